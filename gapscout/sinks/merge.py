@@ -1,0 +1,46 @@
+"""Merging numbered batches into tables so that a batch that is repeated after a stop counts once.
+
+Before a batch rewrites partitions, their rows are saved. A second attempt merges into the saved rows
+instead of the table, which the first attempt may have left half or wholly updated.
+"""
+
+from collections.abc import Callable, Collection
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gapscout.scratch import hadoop_path, path_exists
+from gapscout.sinks.warehouse import PartitionValue, Table
+
+
+class Batch:
+    """A numbered set of changes, with the place where the rows that it replaces are saved."""
+
+    def __init__(self, spark: SparkSession, undo_folder: str, batch_id: int):
+        self.id = batch_id
+        self._spark = spark
+        self._folder = f"{undo_folder}/{batch_id}"
+        self._written: list[str] = []
+
+    def rows_before(self, table: Table, partitions: Collection[PartitionValue] | None = None) -> DataFrame:
+        """The rows of the table, or of some partitions, as they were when this batch was first tried."""
+        folder = f"{self._folder}-{table.spec.name}"
+        if not path_exists(self._spark, f"{folder}/_SUCCESS"):
+            writer = table.read(partitions).write.mode("overwrite")
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+            self._written.append(folder)
+        return self._spark.read.schema(table.spec.schema).parquet(folder)
+
+    def merge_into(
+        self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> list[PartitionValue]:
+        """Rewrite the partitions that ``rows`` touch as ``combine`` of old and new rows, and return them."""
+        touched = table.partitions_of(rows)
+        if touched:
+            table.replace_partitions(combine(rows.unionByName(self.rows_before(table, touched))))
+        return touched
+
+    def release(self) -> None:
+        """Drop the rows that this object saved. Call it once the batch is sure not to be repeated."""
+        while self._written:
+            file_system, path = hadoop_path(self._spark, self._written.pop())
+            file_system.delete(path, True)

@@ -1,0 +1,20 @@
+"""What readers return for a table that hasn't been created yet."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+log = logging.getLogger(__name__)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A typed frame that the optimizer knows to be empty."""
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(*columns).limit(0)
+
+
+def stand_in_for_missing(spark: SparkSession, name: str, schema: StructType) -> DataFrame:
+    log.warning("%s does not exist yet and is read as empty", name)
+    return no_rows(spark, schema)
