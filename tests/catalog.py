@@ -1,0 +1,21 @@
+"""The ready-made queries, found by looking through the families in ``gapscout.plans``."""
+
+import importlib
+import inspect
+import pkgutil
+
+from gapscout import plans
+from gapscout.plans.statements import statement_files
+
+_MODULES = [
+    importlib.import_module(f"{plans.__name__}.{family.name}.queries")
+    for family in pkgutil.iter_modules(plans.__path__)
+    if family.ispkg
+]
+QUERIES = {
+    name: function
+    for module in _MODULES
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
+STATED_IN_SQL = sorted(QUERIES.keys() & statement_files().keys())
