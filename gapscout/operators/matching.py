@@ -78,27 +78,6 @@ def article_postings(articles: DataFrame) -> DataFrame:
     return postings.select("article_id", "token", "n_tokens", "n_articles")
 
 
-def weigh_by_rarity(candidates: DataFrame, trends: DataFrame, articles: DataFrame) -> DataFrame:
-    """Add ``weighted_score``: the overlap with each keyword weighted by how few articles have it."""
-    n_all = articles.agg(F.count("*")).scalar()
-    weight = 1 + F.ln((1 + n_all) / (1 + F.coalesce("n_articles", F.lit(0))))
-    frequencies = token_frequencies(articles)
-
-    def weights_per(texts: DataFrame, key: str, name: str) -> DataFrame:
-        tokens = texts.select(key, F.explode("tokens").alias("token")).join(frequencies, "token", "left")
-        entries = F.sort_array(F.collect_list(F.struct("token", weight.alias("weight"))))
-        return tokens.groupBy(key).agg(entries.alias(name))
-
-    def total_weight(entries: Column) -> Column:
-        return F.aggregate(entries["weight"], F.lit(0.0), lambda so_far, value: so_far + value)
-
-    searches = weights_per(distinct_searches(trends), "query", "of_query")
-    pairs = candidates.join(searches, "query").join(weights_per(articles, "article_id", "of_article"), "article_id")
-    shared = total_weight(F.array_intersect("of_query", "of_article"))
-    either = total_weight(F.array_union("of_query", "of_article"))
-    return pairs.select(*MATCH_KEY, "match_score", (shared / either).alias("weighted_score"))
-
-
 def _postings(texts: DataFrame, columns: list[str], size_name: str) -> DataFrame:
     # The size is taken first, so that the exploded rows don't each carry the whole array.
     sized = texts.select(*columns, F.size("tokens").alias(size_name), "tokens")

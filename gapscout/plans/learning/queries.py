@@ -1 +1,83 @@
-"""Models learned from the tables."""
+"""Each predictive model learns from the snapshot's earlier part and is returned for the later part."""
+
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gapscout.functions.times import utc_date
+from gapscout.models import click_rates, demand, paraphrases
+from gapscout.models.sections import SectionModel
+from gapscout.models.topics import topic_demand
+from gapscout.models.verdicts import VerdictModel, describe_pairs, labelled_pairs
+from gapscout.operators.verdicts import latest_verdicts
+from gapscout.plans.snapshot import Snapshot
+from gapscout.schemas import QUESTION_KEY
+from gapscout.scratch import materialize, new_folder
+from gapscout.sources.articles import with_publish_date
+
+_HELD_OUT_DAYS = 30
+_HELD_OUT_VERDICT_DAYS = 21
+
+
+def verdict_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The recent verdicts beside the chance of yes from a saved model of the earlier ones."""
+    data = Snapshot(spark, folder)
+    pairs = materialize(describe_pairs(labelled_pairs(data.read("model_answers")), data.read("cms_articles")))
+    is_past = utc_date("answered_at") < _days_back(data, _HELD_OUT_VERDICT_DAYS)
+    model = VerdictModel.train(pairs.where(is_past))
+    model.save(new_folder(spark, "verdict-model"))
+    return model.score(pairs.where(~is_past)).select(*QUESTION_KEY, "is_yes", "p_yes")
+
+
+def article_section_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The predicted section of every recent, undated or sectionless article."""
+    data = Snapshot(spark, folder)
+    is_past = utc_date("publish_date") < _days_back(data, _HELD_OUT_DAYS)
+    is_example = (is_past & F.col("primary_section").isNotNull()).eqNullSafe(True).alias("is_example")
+    dated = with_publish_date(data.read("cms_articles"))
+    articles = materialize(dated.select("article_id", "headline", "dek", "primary_section", is_example).distinct())
+    predicted = SectionModel.train(articles.where("is_example")).predict(articles.where(~F.col("is_example")))
+    return predicted.select("article_id", "primary_section", "predicted_section")
+
+
+def spike_continuation_model(spark: SparkSession, folder: str) -> DataFrame:
+    """On the first day of each recent spike, the chance that it becomes a trend."""
+    data = Snapshot(spark, folder)
+    return demand.predict_continuation(data.facts(), data.settings, _days_back(data, _HELD_OUT_DAYS))
+
+
+def impressions_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """For each recent day of a sizeable search, the forecast of its next day."""
+    data = Snapshot(spark, folder)
+    return demand.forecast_impressions(data.facts(), data.settings, _days_back(data, _HELD_OUT_DAYS))
+
+
+def expected_ctr_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """The click rate to expect at each search position."""
+    return click_rates.fit_ctr_curve(Snapshot(spark, folder).facts())
+
+
+def missed_click_value(spark: SparkSession, folder: str) -> DataFrame:
+    """The clicks that each uncovered trend would have brought with a well-ranking article."""
+    analysis = Snapshot(spark, folder).classified_analysis()
+    curve = click_rates.fit_ctr_curve(analysis.facts)
+    return click_rates.value_missed_trends(analysis.facts, materialize(analysis.uncovered_trends), curve)
+
+
+def semantic_gap_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The articles that cover a trend in other words, with the evidence for each."""
+    data = Snapshot(spark, folder)
+    analysis, verdicts = data.keyword_analysis(), latest_verdicts(data.read("model_answers"))
+    implications = paraphrases.learn_implications(data.eligible_articles(), analysis.articles, data.facts(), verdicts)
+    return paraphrases.match_by_meaning(analysis.trends, analysis.articles, implications, data.settings.match)
+
+
+def headline_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Learned topics, each with its share of trending demand and its share of the articles."""
+    data = Snapshot(spark, folder)
+    return topic_demand(data.facts(), data.trends(), data.eligible_articles())
+
+
+def _days_back(data: Snapshot, days: int) -> date:
+    return data.settings.run_date - timedelta(days=days)

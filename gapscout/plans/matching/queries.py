@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gapscout.jobs.daily_gaps import report_fallback_trends
 from gapscout.operators import archive, matching, verdicts
 from gapscout.operators.assignments import plan_assignments
+from gapscout.operators.rarity import weigh_candidates
 from gapscout.operators.stories import cluster_stories
 from gapscout.plans.snapshot import Snapshot
 from gapscout.reports import matching as reports
@@ -74,7 +75,7 @@ def match_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 def rarity_weighted_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The candidates rescored so that a shared rare name counts for more than a shared common word."""
     analysis = Snapshot(spark, folder).keyword_analysis()
-    return matching.weigh_by_rarity(analysis.candidates, analysis.trends, analysis.articles)
+    return weigh_candidates(analysis.candidates, analysis.trends, analysis.articles)
 
 
 def classifier_backlog(spark: SparkSession, folder: str) -> DataFrame:
