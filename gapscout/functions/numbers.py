@@ -37,23 +37,14 @@ def total(values: Column | str) -> Column:
     return F.coalesce(F.sum(values), F.lit(0))
 
 
-def lenient_double(text: Column) -> Column:
-    """Decimal text as a number; 0 for anything else, such as "1,234", "5%" or a value beyond 64 bits."""
-    decimal_text = _decimal_text(text)
-    return F.when(_whole_part(decimal_text).isNotNull(), decimal_text.try_cast("double")).otherwise(0.0)
+def decimal_text(text: Column) -> Column:
+    """The stripped text if it is a decimal number; empty for anything else, such as "1,234" or "5%"."""
+    return F.regexp_extract(strip(text), _DECIMAL_TEXT, 0)
 
 
-def lenient_long(text: Column) -> Column:
-    """Like :func:`lenient_double`, truncated toward zero."""
-    return F.coalesce(_whole_part(_decimal_text(text)), F.lit(0))
-
-
-def _decimal_text(text: Column) -> Column:
-    return F.regexp_substr(strip(text), F.lit(_DECIMAL_TEXT))
-
-
-def _whole_part(decimal_text: Column) -> Column:
+def whole_part(number_text: Column) -> Column:
+    """A :func:`decimal_text` truncated toward zero; null if it is empty or beyond the range of 64 bits."""
     # A decimal keeps all 19 digits; the double only shields it from extreme exponents.
-    magnitude = F.abs(decimal_text.try_cast("double"))
-    exact = decimal_text.try_cast("decimal(38,19)").try_cast("long")
+    magnitude = F.abs(number_text.try_cast("double"))
+    exact = number_text.try_cast("decimal(38,19)").try_cast("long")
     return F.when(magnitude < 1, 0).when(in_long_range(magnitude), exact)

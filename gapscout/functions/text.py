@@ -20,8 +20,8 @@ WHITE_SPACE = "".join(
     )
 )
 
-# Consumes each run of word characters whole, and captures it only if it is two or more letters a-z.
-_WORD_RUN = r"([a-z]{2,}+)(?![\p{L}\p{N}_])|[\p{L}\p{N}_]+"
+# Consumes each run of word characters whole, and captures it only if it is a keyword.
+_WORD_RUN = rf"(?!(?:{'|'.join(STOP_WORDS)})(?![a-z]))" + r"([a-z]{2,}+)(?![\p{L}\p{N}_])|[\p{L}\p{N}_]+"
 
 
 def strip(text: Column | str) -> Column:
@@ -41,8 +41,7 @@ def keywords(text: Column | str) -> Column:
     "don", while "café", "ab12" and "ab_cd" give nothing.
     """
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD_RUN), 1)
-    uncaptured_or_stop_word = F.split(F.lit(",".join(("", *STOP_WORDS))), ",")
-    return F.array_except(words, uncaptured_or_stop_word)
+    return F.array_distinct(F.array_remove(words, ""))
 
 
 def joint_keywords(*texts: Column | str) -> Column:

@@ -5,18 +5,15 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_SECOND = 1_000_000
-MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
+MICROS_PER_MINUTE = 60_000_000
+MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 _ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_HOUR = r"([01]\d|2[0-3])"
-_SIXTIETH = r"([0-5]\d)"
-# Groups: date, hour, minute, second, fraction, then the offset's sign, hours and minutes.
-_ISO_INSTANT = (
-    rf"\A({_ISO_DATE})"
-    rf"(?:[T ]{_HOUR}:{_SIXTIETH}(?::{_SIXTIETH}(?:\.(\d+))?)?(?:Z|([+-]){_HOUR}:{_SIXTIETH})?)?\z"
-)
+_HOUR_AND_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
+_ISO_TIME = rf"[T ]{_HOUR_AND_MINUTE}(?::[0-5]\d(?:\.\d+)?)?"
+# Captures the date and time without the zone, which may only follow a time.
+_ISO_INSTANT = rf"\A({_ISO_DATE}(?:{_ISO_TIME}|\z))(?:Z|[+-]{_HOUR_AND_MINUTE})?\z"
 
 
 def epoch_micros(moment: datetime) -> int:
@@ -65,14 +62,10 @@ def parse_iso_instant(text: Column | str) -> Column:
     No time means midnight and no zone means UTC. Spark's own cast would apply the session zone and
     accept fragments such as "2025" or "today".
     """
-
-    def part(group: int) -> Column:
-        return F.regexp_extract(text, _ISO_INSTANT, group)
-
-    def number(group: int) -> Column:
-        return F.lpad(part(group), 2, "0").cast("long")
-
-    offset_minutes = F.when(part(6) == "-", -1).otherwise(1) * (number(7) * 60 + number(8))
-    seconds = (number(2) * 60 + number(3) - offset_minutes) * 60 + number(4)
-    micros = seconds * MICROS_PER_SECOND + F.rpad(part(5), 6, "0").cast("long")
-    return F.timestamp_micros(F.unix_micros(midnight(part(1).try_cast("date"))) + micros)
+    local_time = F.regexp_extract(text, _ISO_INSTANT, 1).try_cast("timestamp_ntz")
+    as_if_utc = F.concat(local_time.cast("string"), F.lit("Z")).cast("timestamp")
+    has_offset = (F.length(text) > len("YYYY-MM-DD")) & F.substring(text, -6, 1).isin("+", "-")
+    offset = F.when(has_offset, F.substring(text, -6, 6)).otherwise("00:00")
+    return F.timestamp_micros(
+        F.unix_micros(as_if_utc) - offset.try_cast("interval hour to minute").cast("long") * MICROS_PER_MINUTE
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gapscout.functions.numbers import total
 from gapscout.functions.text import keywords
 from gapscout.scratch import materialize
+from gapscout.sources.literals import literal_rows
 
 _PLAN_SCHEMA = "pick_no int, token string, n_trends long, gain long, cumulative_share double"
 
@@ -29,4 +30,4 @@ def plan_assignments(uncovered_trends: DataFrame, n_picks: int = 20) -> DataFram
         picked.append(best.token)
         closed += best.gain
         plan.append((pick_no, best.token, best.n_trends, best.gain, closed / all_demand))
-    return uncovered_trends.sparkSession.createDataFrame(plan, _PLAN_SCHEMA)
+    return literal_rows(uncovered_trends.sparkSession, plan, _PLAN_SCHEMA)

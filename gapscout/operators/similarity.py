@@ -7,6 +7,7 @@ sets need two tokens in common to be similar, and are joined on *pairs* of leadi
 """
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -44,18 +45,23 @@ def similar_sets(left: DataFrame, right: DataFrame, min_similarity: float) -> Da
     def signed(name: str) -> DataFrame:
         signatures = F.concat(_pair_signatures(limit), _single_signatures(limit, is_left=name == "left"))
         sized = side(name).withColumn(f"{name}_size", F.size("tokens"))
-        return sized.select(f"{name}_id", f"{name}_size", F.explode(signatures).alias("signature"))
+        return sized.select(f"{name}_id", f"{name}_size", F.inline(signatures).alias("signature", f"{name}_reach"))
 
-    sizes_allow = F.least("left_size", "right_size") / F.greatest("left_size", "right_size") >= min_similarity
-    meetings = tiled_join(signed("left"), signed("right"), ["signature"]).where(sizes_allow)
+    def is_enough(n_shared: Column, n_left: Column, n_right: Column) -> Column:
+        return n_shared.cast("long") * (limit.numerator + limit.denominator) >= (n_left + n_right).cast("long") * limit.numerator
+
+    meetings = tiled_join(signed("left"), signed("right"), ["signature"]).where(
+        is_enough(F.least("left_reach", "right_reach"), F.col("left_size"), F.col("right_size"))
+    )
     candidates = (
         meetings.select("left_id", "right_id")
         .distinct()
         .join(side("left").withColumnRenamed("tokens", "left_tokens"), "left_id")
         .join(side("right").withColumnRenamed("tokens", "right_tokens"), "right_id")
     )
-    scored = candidates.select("left_id", "right_id", jaccard("left_tokens", "right_tokens").alias("similarity"))
-    return scored.where(F.col("similarity") >= min_similarity)
+    n_shared = F.size(F.array_intersect("left_tokens", "right_tokens"))
+    similar = candidates.where(is_enough(n_shared, F.size("left_tokens"), F.size("right_tokens")))
+    return similar.select("left_id", "right_id", jaccard("left_tokens", "right_tokens").alias("similarity"))
 
 
 def similar_texts(left: DataFrame, right: DataFrame, min_similarity: float) -> DataFrame:
@@ -77,17 +83,20 @@ def required_overlap(left_size: int, right_size: int, limit: Fraction) -> int:
 
 
 def _rarest_first(left: DataFrame, right: DataFrame) -> DataFrame:
-    def postings(texts: DataFrame, is_left: bool) -> DataFrame:
-        return texts.select("set_id", F.lit(is_left).alias("is_left"), F.explode("tokens").alias("token"))
-
-    members = postings(left, True).union(postings(right, False))
-    distinct = members.groupBy("set_id", "token").agg(
-        F.bool_or("is_left").alias("on_left"), F.bool_or(~F.col("is_left")).alias("on_right")
+    """The distinct sets with their tokens in order, and whether they are ``on_left`` and ``on_right``."""
+    sides = left.select("set_id", "tokens", F.lit(True).alias("is_left")).union(
+        right.select("set_id", "tokens", F.lit(False))
     )
-    counts = members.groupBy("token").agg(F.count("*").alias("frequency"))
+    counts = sides.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("frequency"))
     commonest = counts.orderBy(F.desc("frequency"), "token").limit(_MAX_RANKED_TOKENS)
+    sets = sides.groupBy("set_id").agg(
+        F.bool_or("is_left").alias("on_left"),
+        F.bool_or(~F.col("is_left")).alias("on_right"),
+        F.any_value("tokens").alias("tokens"),
+    )
+    # The rows stay partitioned by set through the broadcast join, so regrouping them needs no shuffle.
+    ranked = sets.withColumn("token", F.explode("tokens")).join(F.broadcast(commonest), "token", "left")
     in_order = F.sort_array(F.collect_list(F.struct("frequency", "token")))["token"]
-    ranked = distinct.join(F.broadcast(commonest), "token", "left")
     return ranked.groupBy("set_id", "on_left", "on_right").agg(in_order.alias("tokens"))
 
 
@@ -98,11 +107,17 @@ def _prefix(limit: Fraction, n_shared: int) -> Column:
     return F.slice("tokens", 1, size - least_overlap + n_shared)
 
 
+def _signature(parts: Sequence[Column], n_tokens: int, last_place: Column) -> Column:
+    """A join key, with the largest overlap that is possible if its tokens are the first shared ones."""
+    reach = n_tokens + F.size("tokens") - last_place - 1
+    return F.struct(F.xxhash64(*parts).alias("signature"), reach.alias("reach"))
+
+
 def _pair_signatures(limit: Fraction) -> Column:
     prefix = _prefix(limit, 2)
 
     def with_earlier(token: Column, place: Column) -> Column:
-        return F.transform(F.slice("tokens", 1, place), lambda earlier: F.xxhash64(earlier, token))
+        return F.transform(F.slice("tokens", 1, place), lambda earlier: _signature([earlier, token], 2, place))
 
     pairs = F.flatten(F.transform(prefix, with_earlier))
     return F.when(F.size("tokens") <= _MAX_PAIRED_TOKENS, pairs).otherwise(F.array())
@@ -126,6 +141,6 @@ def _single_signatures(limit: Fraction, is_left: bool) -> Column:
 
     def for_partner(partner: Column) -> Column:
         both_sizes = (size, partner) if is_left else (partner, size)
-        return F.transform(_prefix(limit, 1), lambda token: F.xxhash64(token, *both_sizes))
+        return F.transform(_prefix(limit, 1), lambda token, place: _signature([token, *both_sizes], 1, place))
 
     return F.flatten(F.transform(partners, for_partner))

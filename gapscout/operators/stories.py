@@ -11,6 +11,7 @@ from gapscout.operators.components import connected_components
 from gapscout.operators.similarity import required_overlap, similar_texts
 from gapscout.schemas import TREND_KEY
 from gapscout.scratch import materialize
+from gapscout.sources.literals import literal_rows
 
 # Searches of up to this many keywords are linked through their subsets, of which they have 2 ** n.
 _MAX_SHORT_TOKENS = 7
@@ -60,7 +61,8 @@ def _links_between_short(nodes: DataFrame, limit: Fraction) -> DataFrame:
     """
     sizes = range(1, _MAX_SHORT_TOKENS + 1)
     # For each size and size of a partner, the subsets that are just enough overlap, as bit masks.
-    subset_masks = nodes.sparkSession.createDataFrame(
+    subset_masks = literal_rows(
+        nodes.sparkSession,
         [
             (size, partner_size, mask)
             for size, partner_size in product(sizes, sizes)

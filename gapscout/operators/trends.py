@@ -72,12 +72,17 @@ def with_baseline(series: DataFrame, rule: SpikeRule, keys: Sequence[str] = BY_Q
 
     The baseline's two parts are added as well, as ``prior_total`` and ``prior_dates``.
     """
-    prior = along_series(keys).rangeBetween(-rule.baseline_dates, -1)
+
+    def total_until(dates_back: int) -> Column:
+        frame = along_series(keys).rangeBetween(Window.unboundedPreceding, -dates_back)
+        return F.coalesce(F.sum("impressions").over(frame), F.lit(0))
+
     impressions, prior_total, prior_dates = F.col("impressions"), F.col("prior_total"), F.col("prior_dates")
     return (
         series.withColumns(
             {
-                "prior_total": F.coalesce(F.sum(impressions).over(prior), F.lit(0)),
+                # Two running totals are cheaper than a sliding frame, which Spark sums anew for each row.
+                "prior_total": total_until(1) - total_until(rule.baseline_dates + 1),
                 "prior_dates": F.least("date_no", F.lit(rule.baseline_dates)),
             }
         )

@@ -12,6 +12,7 @@ from gapscout.operators.spelling import spelling_variants
 from gapscout.operators.stories import cluster_stories
 from gapscout.plans.snapshot import Snapshot
 from gapscout.reports import detection
+from gapscout.reports.replay import replay_runs
 
 
 def query_day_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +47,7 @@ def incremental_trend_update(spark: SparkSession, folder: str) -> DataFrame:
 def trend_replay(spark: SparkSession, folder: str) -> DataFrame:
     """When each trend was reported in two weeks of daily runs, given the facts each run could see."""
     data = Snapshot(spark, folder)
-    return detection.replay_runs(data.facts(), data.settings)
+    return replay_runs(data.facts(), data.settings)
 
 
 def spike_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:

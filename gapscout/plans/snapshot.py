@@ -1,30 +1,37 @@
 """A read-only copy of a newsroom's tables, together with the moment at which it was taken."""
 
-from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from gapscout.operators.gaps import GapAnalysis
 from gapscout.operators.trends import detect_trends
 from gapscout.operators.verdicts import Classifier, logged_answers
-from gapscout.scratch import materialize, new_folder
+from gapscout.scratch import materialize, new_folder, path_exists
 from gapscout.settings import Publication, Settings
 from gapscout.sinks import tables
 from gapscout.sinks.warehouse import Warehouse
 from gapscout.sources.articles import eligible_articles, index_articles
 from gapscout.sources.folder import TableFolder
 
-SNAPSHOT_SETTINGS = Settings(
+# The moment and the newsroom of the sample tables, for which the SQL statements are written.
+SAMPLE_SETTINGS = Settings(
     run_time=datetime(2025, 7, 1, 12, tzinfo=UTC),
     publication=Publication(name="Tarvelin Gazette", location="Tarvelin"),
     pin_views=True,
 )
 
 
-@dataclass(frozen=True)
 class Snapshot(TableFolder):
-    settings: Settings = SNAPSHOT_SETTINGS
+    @cached_property
+    def settings(self) -> Settings:
+        """The folder's ``settings.toml``, which states its ``run_time``; without one, those of the sample."""
+        file = f"{self.location}/settings.toml"
+        if not path_exists(self.spark, file):
+            return SAMPLE_SETTINGS
+        (toml,) = self.spark.read.text(file, wholetext=True).first()
+        return Settings(SAMPLE_SETTINGS.run_time, pin_views=True).overridden_by(toml)
 
     def trends(self) -> DataFrame:
         return materialize(detect_trends(self.facts(), self.settings))

@@ -1,13 +1,11 @@
-"""Insight into the detector: the course of each trend, its sensitivity, and what past runs could see."""
+"""Insight into the detector: the course of each trend, and how much depends on its limits."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapscout.functions.numbers import total
-from gapscout.functions.times import MICROS_PER_DAY, epoch_micros, midnight
 from gapscout.operators import trends
 from gapscout.schemas import TREND_KEY
 from gapscout.scratch import materialize
@@ -85,50 +83,5 @@ def sweep_spike_thresholds(
     )
 
 
-def replay_runs(facts: DataFrame, settings: Settings, n_runs: int = 14) -> DataFrame:
-    """When each trend was first and last found by the latest ``n_runs`` daily runs.
-
-    A run sees the facts that were loaded by its time. The facts are read and shuffled once for all the
-    runs, and only searches that can reach the noise floor are repeated per run.
-    """
-    rule = settings.spike
-    first_run = settings.run_time - timedelta(days=n_runs - 1)
-    due_at = midnight(F.date_add("search_date", settings.load.reporting_lag_days))
-    days_after_first = (F.unix_micros(F.coalesce("ingested_at", due_at)) - epoch_micros(first_run)) / MICROS_PER_DAY
-    seen = (
-        trends.since(facts, settings.first_fact_date - timedelta(days=n_runs - 1))
-        .withColumn("first_run_no", F.greatest(F.ceil(days_after_first), F.lit(0)).cast("int"))
-        .where(F.col("impressions").isNotNull() & (F.col("first_run_no") < n_runs))
-    )
-
-    def per_run(rows: DataFrame) -> DataFrame:
-        first_seen = F.date_sub(F.lit(settings.run_date), n_runs - 1 - F.col("first_run_no"))
-        repeated = rows.withColumn("run_date", F.explode(F.sequence(first_seen, F.lit(settings.run_date))))
-        return repeated.where(F.col("search_date") >= F.date_sub("run_date", rule.lookback_days))
-
-    impressions = F.sum("impressions").alias("impressions")
-    arrivals = seen.groupBy(F.lower("query").alias("query"), "search_date", "first_run_no").agg(impressions)
-    most_seen = F.sum(F.greatest("impressions", F.lit(0))).over(
-        Window.partitionBy("query").orderBy("search_date").rangeBetween(0, 0)
-    )
-    sizeable = (
-        arrivals.withColumn("most_seen", most_seen)
-        .withColumn("most_seen", F.max("most_seen").over(Window.partitionBy("query")))
-        .where(F.col("most_seen") >= rule.min_impressions)
-    )
-    totals = per_run(sizeable).groupBy("query", "run_date", "search_date").agg(impressions)
-    calendars = trends.observed_dates(per_run(seen.groupBy("search_date", "first_run_no").agg(impressions)), ["run_date"])
-    keys = ("query", "run_date")
-    series = totals.join(F.broadcast(calendars), ["run_date", "search_date"])
-    found = trends.trends_of(trends.with_baseline(series, rule, keys), rule, keys)
-    return found.groupBy(*TREND_KEY).agg(
-        F.min("run_date").alias("first_run_date"),
-        F.max("run_date").alias("last_run_date"),
-        F.count("*").cast("int").alias("n_runs"),
-        F.min_by("peak_impressions", "run_date").alias("first_peak"),
-        F.max_by("peak_impressions", "run_date").alias("last_peak"),
-    )
-
-
 def _per_choice(rows: DataFrame, name: str, values: Sequence[float]) -> DataFrame:
     return rows.withColumn(name, F.explode(F.lit(list(values))))

@@ -12,6 +12,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A run has many short stages; the default cache would compile the same code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column costs more than building the plans does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -96,16 +96,14 @@ class Settings:
         if self.run_time.tzinfo is None:
             raise ValueError("run_time must carry a time zone")
 
-    @classmethod
-    def from_toml(cls, text: str, run_time: datetime) -> "Settings":
-        """Override the defaults from TOML that has one table per rule, such as ``[spike]``."""
-        defaults = cls(run_time)
-        overrides = tomllib.loads(text)
+    def overridden_by(self, toml: str) -> "Settings":
+        """These settings with the values of a TOML text, which has a table per rule, such as ``[spike]``."""
+        overrides = tomllib.loads(toml)
         for name, value in overrides.items():
-            default = getattr(defaults, name, None)
-            if is_dataclass(default):
-                overrides[name] = replace(default, **value)
-        return replace(defaults, **overrides)
+            current = getattr(self, name, None)
+            if is_dataclass(current):
+                overrides[name] = replace(current, **value)
+        return replace(self, **overrides)
 
     @property
     def run_date(self) -> date:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from gapscout.scratch import path_exists
-from gapscout.sources.missing import no_rows, stand_in_for_missing
+from gapscout.sources.literals import literal_rows, stand_in_for_missing
 
 PartitionValue = date | int
 
@@ -151,7 +151,7 @@ class Table:
         return self.spec.partition_by[0]
 
     def _no_rows(self) -> DataFrame:
-        return no_rows(self.spark, StructType(self.spec.stored_fields))
+        return literal_rows(self.spark, [], StructType(self.spec.stored_fields))
 
     def _stored_form(self, rows: DataFrame) -> DataFrame:
         derived = rows.withColumns({name: derive() for name, derive in self.spec.derived_dates.items()})

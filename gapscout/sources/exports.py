@@ -3,11 +3,11 @@
 Both are handled as rows of ``line_no`` and ``line``, in which the lowest number is the header.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapscout.functions.csv_lines import split_fields, unquoted
-from gapscout.functions.numbers import lenient_double, lenient_long
+from gapscout.functions.numbers import decimal_text, whole_part
 from gapscout.functions.text import normalized
 from gapscout.functions.times import parse_iso_date
 from gapscout.sources.brands import flag_brand_searches
@@ -23,20 +23,30 @@ def read_export_lines(spark: SparkSession, csv_file: str) -> DataFrame:
 
 
 def parse_query_totals(lines: DataFrame, brand_terms: DataFrame) -> DataFrame:
-    """One row per line below the header, with the ``status`` ok, brand, blank or malformed."""
-    well_formed = F.array_size("fields") == len(_QUERY_FIELDS)
-
-    def field(name: str, read) -> Column:
-        text = unquoted(F.get("fields", _QUERY_FIELDS.index(name)))
-        return F.when(well_formed, read(text)).alias(name)
+    """One row per line below the header, with the ``status`` ok, brand, blank or malformed.
 
-    parsed = _below_header(lines).select("line_no", split_fields("line").alias("fields")).select(
+    A field that is no number counts as 0; a malformed line has nothing but nulls.
+    """
+    # Each step has a projection of its own, so that Spark evaluates it once per line.
+    split = _below_header(lines).select("line_no", split_fields("line").alias("fields"))
+    well_formed = F.array_size("fields") == len(_QUERY_FIELDS)
+    fields = split.select(
+        "line_no",
+        *(F.when(well_formed, unquoted(F.get("fields", place))).alias(name) for place, name in enumerate(_QUERY_FIELDS)),
+    )
+    texts = fields.select(
         "line_no",
-        field("query", normalized),
-        field("clicks", lenient_long),
-        field("impressions", lenient_long),
-        field("avg_position", lenient_double),
+        normalized("query").alias("query"),
+        *(decimal_text(F.col(name)).alias(name) for name in ("clicks", "impressions", "avg_position")),
     )
+    position = F.col("avg_position")
+    numbers = {
+        "clicks": whole_part(F.col("clicks")),
+        "impressions": whole_part(F.col("impressions")),
+        "avg_position": F.when(whole_part(position).isNotNull(), position.cast("double")),
+    }
+    zero_unless_malformed = F.when(F.col("query").isNotNull(), 0)
+    parsed = texts.withColumns({name: F.coalesce(value, zero_unless_malformed) for name, value in numbers.items()})
     status = (
         F.when(F.col("query").isNull(), "malformed")
         .when(F.col("query") == "", "blank")

@@ -1,16 +1,16 @@
 """A folder that holds each input table as ``<name>.parquet``, be it one file or a folder of files."""
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gapscout import schemas
-from gapscout.scratch import hadoop_path, path_exists
-from gapscout.sources.missing import stand_in_for_missing
+from gapscout.scratch import path_exists
+from gapscout.sources.inputs import read_input, stream_input
+from gapscout.sources.literals import stand_in_for_missing
 
-_SCHEMAS = {
+TABLE_SCHEMAS = {
     "search_daily": schemas.SEARCH_FACTS,
     "api_responses": schemas.API_RESPONSES,
     "cms_articles": schemas.CMS_ARTICLES,
@@ -35,27 +35,13 @@ class TableFolder:
         return f"parquet.`{self.path(name)}`"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(_SCHEMAS[name]).parquet(self.path(name))
+        return read_input(self.spark, self.path(name), TABLE_SCHEMAS[name])
 
     def stream(self, name: str) -> DataFrame:
-        return stream_parquet(self.spark, self.path(name), _SCHEMAS[name])
+        return stream_input(self.spark, self.path(name), TABLE_SCHEMAS[name])
 
     def facts(self) -> DataFrame:
         """The search facts, which are the one table that may be missing: nothing was loaded yet."""
         if not path_exists(self.spark, self.path("search_daily")):
             return stand_in_for_missing(self.spark, self.path("search_daily"), schemas.SEARCH_FACTS)
         return self.read("search_daily")
-
-
-def stream_parquet(
-    spark: SparkSession, location: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """Follow the Parquet files that land in a folder, or read a single file as a stream."""
-    file_system, path = hadoop_path(spark, location)
-    if file_system.isFile(path):
-        # The file source refuses the path of a file, but takes a pattern that matches only that file.
-        location = re.sub(r"([^/]+)$", r"{\1}", location)
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(location)

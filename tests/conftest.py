@@ -5,6 +5,7 @@ import pytest
 
 from gapscout.session import build_session
 from gapscout.sinks.warehouse import Warehouse
+from tests.odd_snapshot import write_odd_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +31,11 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory) -> Path:
+    return write_odd_snapshot(tmp_path_factory.mktemp("odd"), seed=1)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -1,13 +1,31 @@
 """Every query that SQL can state returns what DuckDB computes from the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from gapscout.plans.statements import statement
-from tests.catalog import QUERIES, STATED_IN_SQL
+from gapscout.plans.catalog import ready_made_queries
+from gapscout.plans.statements import statement, statement_files
 from tests.comparing import assert_same_table, run_sql
 
+QUERIES = ready_made_queries()
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, odd_folder):
+    """The selected comparisons, started side by side, as one small query can't keep the cores busy."""
+    folders = {"sample": data_root / "sf0.01", "odd": odd_folder}
+
+    def compare(name: str, tables: str) -> None:
+        assert_same_table(QUERIES[name](spark, str(folders[tables])), run_sql(folders[tables], statement(name)))
+
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_equals_its_statement(spark, data_root, name):
-    folder = data_root / "sf0.01"
-    assert_same_table(QUERIES[name](spark, str(folder)), run_sql(folder, statement(name)))
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() & statement_files().keys()))
+def test_query_equals_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
