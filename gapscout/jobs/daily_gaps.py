@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapscout.operators.gaps import GapAnalysis
+from gapscout.operators.gaps import GapAnalysis, RunCounters, count_statuses
 from gapscout.operators.verdicts import Classifier
+from gapscout.session import concurrently
 from gapscout.settings import Settings
 from gapscout.sinks import tables, views
-from gapscout.sinks.warehouse import Warehouse
+from gapscout.sinks.warehouse import Table, Warehouse
 from gapscout.sources.articles import report_unreadable_dates
 
 log = logging.getLogger(__name__)
@@ -20,7 +21,7 @@ _TRENDS_NAMED_IN_LOG = 20
 
 @dataclass(frozen=True)
 class RunReport:
-    counters: dict[str, int]
+    counters: RunCounters
     rows_per_status: dict[str, int]
     n_unreadable_dates: int
 
@@ -39,22 +40,30 @@ def run_daily_gaps(
     ``facts`` if they are kept elsewhere than in the warehouse.
     """
     facts = warehouse.read(tables.FACTS) if facts is None else facts
-    results = warehouse.table(tables.GAPS)
-    views.replace_best_match_view(warehouse, results.name)
-    views.replace_not_covered_view(warehouse, results.name, settings)
-    n_unreadable_dates = report_unreadable_dates(cms)
-
     analysis = GapAnalysis(facts, cms, settings, classifier)
-    results.replace_partitions(analysis.rows, [settings.run_date])
+    rows, results, n_unreadable_dates = concurrently(
+        warehouse.spark,
+        lambda: analysis.rows,
+        lambda: create_results(warehouse, settings),
+        lambda: report_unreadable_dates(cms),
+    )
+    results.replace_partitions(rows, [settings.run_date])
 
-    written = results.read([settings.run_date])
-    counters = analysis.counters(written).first().asDict()
-    per_status = sorted(written.groupBy("gap_status").count().collect(), key=lambda row: -row["count"])
+    rows_per_status = count_statuses(results.read([settings.run_date]))
+    counters = analysis.counters(rows_per_status)
     log.info("Run of %s: %s", settings.run_date, counters)
-    log.info("Rows per gap status: %s", dict(per_status))
-    if classifier and counters["n_fallback_trends"]:
+    log.info("Rows per gap status: %s", rows_per_status)
+    if classifier and counters.n_fallback_trends:
         report_fallback_trends(analysis)
-    return RunReport(counters, dict(per_status), n_unreadable_dates)
+    return RunReport(counters, rows_per_status, n_unreadable_dates)
+
+
+def create_results(warehouse: Warehouse, settings: Settings) -> Table:
+    """The result table, created if it is absent, with both of its views defined anew."""
+    results = warehouse.table(tables.GAPS)
+    views.replace_best_match_view(warehouse, results.name)
+    views.replace_not_covered_view(warehouse, results.name, settings)
+    return results
 
 
 def report_fallback_trends(analysis: GapAnalysis) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gapscout.functions.text import keywords
 from gapscout.models.article_words import clicked_searches, subject_words
 from gapscout.operators import matching
-from gapscout.operators.rarity import total_weight, weighted_token_lists
+from gapscout.operators.rarity import Rarity, total_weight
 from gapscout.operators.verdicts import YES
 from gapscout.schemas import MATCH_KEY, TREND_KEY
 from gapscout.scratch import materialize
@@ -51,11 +51,12 @@ def match_by_meaning(
     ``semantic_score`` is the share of the search's keyword weight that is implied, and ``evidence``
     names the implication that contributes most.
     """
-    weighted = weighted_token_lists(matching.distinct_searches(trends), "query", indexed, "sought")
+    weighted = Rarity(indexed).weighted_tokens(matching.distinct_searches(trends), "query", "sought")
     per_token = trends.join(weighted, "query").select(
         *TREND_KEY, total_weight(F.col("sought")).alias("search_weight"), F.inline("sought")
     )
-    sought = materialize(per_token.select(*TREND_KEY, "token", (F.col("weight") / F.col("search_weight")).alias("share")))
+    share = F.col("weight") / F.col("search_weight")
+    sought = materialize(per_token.select(*TREND_KEY, "token", share.alias("share")))
 
     cues = indexed.select("article_id", "publish_date", F.explode("tokens").alias("cue"))
     relevant = cues.join(materialize(implications.join(sought, "token", "left_semi")), "cue")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from gapscout.functions.text import jaccard, joint_keywords, keywords
 from gapscout.functions.times import instant
 from gapscout.models.linear import fit_chance
-from gapscout.operators.rarity import total_weight, weighted_token_lists
+from gapscout.operators.rarity import Rarity, total_weight
+from gapscout.operators.skew import lookup_join
 from gapscout.operators.verdicts import NO, YES, Classifier, latest_verdicts
 from gapscout.schemas import QUESTION_KEY
 from gapscout.scratch import materialize
@@ -41,7 +42,7 @@ class VerdictModel:
         """A classifier for the daily job that says yes where a yes is more likely than not."""
 
         def answer(prompts: DataFrame) -> DataFrame:
-            questions = materialize(prompts.select(*QUESTION_KEY).distinct())
+            questions = prompts.select(*QUESTION_KEY).distinct()
             return self.score(describe_pairs(questions, cms)).select(
                 F.xxhash64(*QUESTION_KEY).alias("answer_id"),
                 *QUESTION_KEY,
@@ -61,14 +62,15 @@ def labelled_pairs(answers: DataFrame) -> DataFrame:
 
 def describe_pairs(pairs: DataFrame, cms: DataFrame) -> DataFrame:
     """Add the model's features to the pairs whose article is in the CMS, whatever its status."""
+    pairs = materialize(pairs)
     texts = cms.select("article_id", "headline", "url_slug", "dek").distinct()
     parts = texts.select(
         "article_id", joint_keywords("headline", "url_slug").alias("in_title"), keywords("dek").alias("in_dek")
     )
     articles = materialize(parts.withColumn("tokens", F.array_union("in_title", "in_dek")))
     searches = pairs.select("query").distinct().withColumn("tokens", keywords("query"))
-    sought = weighted_token_lists(searches, "query", articles, "sought")
-    joined = pairs.join(articles, "article_id").join(sought, "query", "left")
+    sought = Rarity(articles).weighted_tokens(searches, "query", "sought")
+    joined = lookup_join(pairs, sought, "query", "left").join(articles, "article_id")
     return joined.select(
         *pairs.columns,
         *(F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in _features().items()),

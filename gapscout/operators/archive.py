@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gapscout.operators.components import connected_components
 from gapscout.operators.matching import distinct_searches
 from gapscout.operators.similarity import similar_sets, similar_texts, with_set_id
+from gapscout.operators.skew import lookup_join
 from gapscout.scratch import materialize
 
 
@@ -34,5 +35,5 @@ def duplicate_groups(articles: DataFrame, min_similarity: float = 0.8) -> DataFr
     groups = labelled.groupBy("component").agg(
         F.min("article_id").alias("group_article_id"), F.count("*").alias("group_size")
     )
-    grouped = labelled.join(groups.where(F.col("group_size") > 1), "component")
+    grouped = lookup_join(labelled, groups.where(F.col("group_size") > 1), "component")
     return grouped.select("article_id", "group_article_id", "group_size")

@@ -1,26 +1,29 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapscout.scratch import materialize
 
+# Keeping a ranking for a few passes lets the winners of one pass absorb their surroundings in the next.
+_PASSES_PER_RANKING = 3
+
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to each ``node`` a ``component`` that it shares with exactly the nodes it is connected to.
 
-    ``links`` has the columns ``node`` and ``neighbour``, in either direction. Each pass merges every
-    node into whichever of itself and its neighbours has the lowest hash. As the hash changes from pass
-    to pass, the graph shrinks by a constant share whatever its shape, and no task holds a component.
+    ``links`` has the columns ``node`` and ``neighbour``, in either direction. Each pass merges every node
+    into the lowest ranking of itself and its neighbours. A fresh random ranking shrinks the graph by a
+    constant share whatever its shape, and no task ever holds a component.
     """
     labelled = nodes.withColumn("component", F.col("node"))
     edges = _proper_edges(links)
     n_passes = 0
     while not edges.isEmpty():
-        n_passes += 1
-        merges = materialize(_merge_targets(edges, seed=n_passes))
+        merges = materialize(_merge_targets(edges, seed=n_passes // _PASSES_PER_RANKING))
         labelled = _relabel(labelled, "component", merges)
         edges = _proper_edges(_relabel(_relabel(edges, "node", merges), "neighbour", merges))
+        n_passes += 1
     return labelled
 
 
@@ -32,9 +35,13 @@ def _proper_edges(links: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    ends = ("node", "neighbour")
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("target")) for end in ends]
-    offers = edges.select(F.least(*ranked).alias("best"), F.explode(F.array(*ends)).alias("merged"))
+    def ranked(end: str) -> Column:
+        # The first ranking is by the ids themselves, which settles a star around its lowest id at once.
+        rank = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("target"))
+
+    best = F.least(ranked("node"), ranked("neighbour"))
+    offers = edges.select(best.alias("best"), F.explode(F.array("node", "neighbour")).alias("merged"))
     return offers.groupBy("merged").agg(F.min("best")["target"].alias("target"))
 
 

@@ -1,23 +1,34 @@
 """From search facts and articles to the rows of the result table."""
 
-from datetime import datetime
-from functools import cached_property, reduce
+from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from gapscout.functions.coverage import NO_COVERAGE, is_covered
+from gapscout.functions.coverage import NO_COVERAGE
 from gapscout.functions.numbers import rounded_quotient, total
 from gapscout.functions.times import MICROS_PER_HOUR, instant, micros_since
 from gapscout.operators import matching, verdicts
 from gapscout.operators.repeat import repeat_rows
-from gapscout.operators.trends import daily_totals, detect_trends, since
-from gapscout.schemas import GAP_ROWS, MATCH_KEY, TREND_KEY
+from gapscout.operators.trends import scored_days, trends_of
+from gapscout.schemas import GAP_ROWS, TREND_KEY
 from gapscout.scratch import materialize
+from gapscout.session import concurrently
 from gapscout.settings import Settings
 from gapscout.sources.articles import eligible_articles, index_articles
 
 
+class RunCounters(NamedTuple):
+    n_query_days: int
+    n_articles: int
+    n_trends: int
+    n_trending_queries: int
+    n_matched_rows: int
+    n_uncovered: int
+    n_fallback_trends: int
+
+
 class GapAnalysis:
     """The stages of one run. Each is built when first asked for, and stored if several others read it.
 
@@ -25,28 +36,32 @@ class GapAnalysis:
     """
 
     def __init__(
-        self,
-        facts: DataFrame,
-        cms: DataFrame,
-        settings: Settings,
-        classifier: verdicts.Classifier | None = None,
+        self, facts: DataFrame, cms: DataFrame, settings: Settings, classifier: verdicts.Classifier | None = None
     ):
         self.facts = facts
         self.cms = cms
         self.settings = settings
         self.classifier = classifier
+        # Both are taken behind the last shuffle of a stage, where Spark counts a retried task only once.
+        self._fact_figures = Observation()
+        self._article_figures = Observation()
 
     @cached_property
     def trends(self) -> DataFrame:
-        return materialize(detect_trends(self.facts, self.settings))
+        days = scored_days(self.facts, self.settings).observe(self._fact_figures, F.count("*").alias("n_query_days"))
+        return materialize(trends_of(days, self.settings.spike))
 
     @cached_property
     def articles(self) -> DataFrame:
-        return materialize(index_articles(eligible_articles(self.cms, self.settings)))
+        """The eligible articles, each once, with their tokens."""
+        indexed = index_articles(eligible_articles(self.cms, self.settings))
+        figures = [total("copies").alias("n_articles"), F.max("copies").alias("most_copies")]
+        return materialize(indexed.observe(self._article_figures, *figures))
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return matching.match_candidates(self.trends, self.articles, self.settings.match)
+        trends, articles = concurrently(self.facts.sparkSession, lambda: self.trends, lambda: self.articles)
+        return matching.match_candidates(trends, articles, self.settings.match)
 
     @cached_property
     def prompts(self) -> DataFrame:
@@ -56,13 +71,13 @@ class GapAnalysis:
     def judged(self) -> DataFrame:
         """The candidates with their verdicts."""
         if self.classifier is None:
-            return self.candidates.withColumn("verdict", F.lit(None).cast("string"))
+            return materialize(self.candidates).withColumn("verdict", F.lit(None).cast("string"))
         latest = verdicts.latest_verdicts(self.classifier(self.prompts))
         return materialize(verdicts.with_verdicts(self.candidates, latest))
 
     @cached_property
     def decisions(self) -> DataFrame:
-        return verdicts.decide_trends(self.judged)
+        return materialize(verdicts.decide_trends(self.judged))
 
     @cached_property
     def fallback_trends(self) -> DataFrame:
@@ -72,45 +87,50 @@ class GapAnalysis:
     @cached_property
     def matches(self) -> DataFrame:
         if self.classifier is None:
-            by_keywords = matching.keyword_matches(self.candidates, self.settings.match)
+            by_keywords = matching.keyword_matches(self.judged.drop("verdict"), self.settings.match)
             return by_keywords.withColumn("decided_by", F.lit(verdicts.BY_FALLBACK))
         return verdicts.confirm_matches(self.judged, self.decisions, self.settings.match)
 
     @cached_property
     def uncovered_trends(self) -> DataFrame:
-        return matching.matchable(self.trends).join(self.matches.select(*TREND_KEY).distinct(), TREND_KEY, "anti")
+        covered = self.matches.select(*TREND_KEY).distinct()
+        return matching.matchable(self.trends).join(covered, TREND_KEY, "left_anti")
 
     @cached_property
     def rows(self) -> DataFrame:
-        return gap_rows(self.trends, self.matches, self.articles, self.settings.run_time)
-
-    def counters(self, rows: DataFrame | None = None) -> DataFrame:
-        """The run's health figures as one row. Pass its ``rows`` if they are stored already."""
-        rows = self.rows if rows is None else rows
-        parts = [
-            daily_totals(since(self.facts, self.settings.first_fact_date)).agg(F.count("*").alias("n_query_days")),
-            self.articles.agg(F.sum("copies").alias("n_articles")),
-            self.trends.agg(F.count("*").alias("n_trends"), F.count_distinct("query").alias("n_trending_queries")),
-            rows.agg(
-                F.count_if(is_covered()).alias("n_matched_rows"), F.count_if(~is_covered()).alias("n_uncovered")
-            ),
-            self.fallback_trends.agg(F.count("*").alias("n_fallback_trends")),
-        ]
-        stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
-        return stacked.agg(*(total(name).alias(name) for name in stacked.columns))
-
-
-def gap_rows(trends: DataFrame, matches: DataFrame, articles: DataFrame, run_time: datetime) -> DataFrame:
-    """One row per match and copy of its article, and a ``no_coverage`` row for each other trend."""
-    covered = matches.select(*MATCH_KEY, "match_score", "gap_status").join(articles, "article_id")
-    rows = matching.matchable(trends).join(covered, TREND_KEY, "left")
-    stored_form = {
-        "gap_hours": rounded_quotient(micros_since("trend_onset_date", "publish_date"), MICROS_PER_HOUR, 1),
-        # bround works on the shortest decimal form, which is the exact value wherever there is a tie.
-        "match_score": F.coalesce(F.bround("match_score", 3), F.lit(0.0)),
-        "gap_status": F.coalesce("gap_status", F.lit(NO_COVERAGE)),
-        "calculated_at": instant(run_time),
-    }
-    (most_copies,) = articles.agg(F.max("copies")).first()
-    repeated = repeat_rows(rows.withColumns(stored_form), F.coalesce("copies", F.lit(1)), most_copies or 1)
-    return repeated.select(*GAP_ROWS.names)
+        """One row per match and copy of its article, and a ``no_coverage`` row per uncovered trend."""
+        matched = self.matches.join(self.articles, "article_id").join(self.trends, TREND_KEY)
+        rounded = matched.withColumns(
+            {
+                "gap_hours": rounded_quotient(micros_since("trend_onset_date", "publish_date"), MICROS_PER_HOUR, 1),
+                # bround works on the shortest decimal form, which is the exact value wherever there is a tie.
+                "match_score": F.bround("match_score", 3),
+            }
+        )
+        covered = repeat_rows(rounded, F.col("copies"), self._article_figures.get["most_copies"] or 1)
+        missed = self.uncovered_trends.withColumns({"match_score": F.lit(0.0), "gap_status": F.lit(NO_COVERAGE)})
+        both = covered.unionByName(missed, allowMissingColumns=True)
+        return both.withColumn("calculated_at", instant(self.settings.run_time)).select(*GAP_ROWS.names)
+
+    def counters(self, rows_per_status: dict[str, int]) -> RunCounters:
+        """The run's health figures, given :func:`count_statuses` of its rows."""
+        n_uncovered = rows_per_status.get(NO_COVERAGE, 0)
+        (n_trends, n_trending_queries), n_fallback_trends = concurrently(
+            self.facts.sparkSession,
+            self.trends.agg(F.count("*"), F.count_distinct("query")).first,
+            self.fallback_trends.count,
+        )
+        return RunCounters(
+            n_query_days=self._fact_figures.get["n_query_days"],
+            n_articles=self._article_figures.get["n_articles"],
+            n_trends=n_trends,
+            n_trending_queries=n_trending_queries,
+            n_matched_rows=sum(rows_per_status.values()) - n_uncovered,
+            n_uncovered=n_uncovered,
+            n_fallback_trends=n_fallback_trends,
+        )
+
+
+def count_statuses(rows: DataFrame) -> dict[str, int]:
+    """The number of a run's rows per gap status, the commonest first."""
+    return dict(sorted(rows.groupBy("gap_status").count().collect(), key=lambda status: -status["count"]))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gapscout.functions.coverage import gap_status, in_publish_window
 from gapscout.functions.text import keywords, overlap_score
 from gapscout.functions.times import hours_since, utc_date
-from gapscout.operators.skew import tiled_join
+from gapscout.operators.skew import lookup_join, tiled_join
 from gapscout.schemas import MATCH_KEY, TREND_KEY
 from gapscout.settings import MatchRule
 
@@ -67,14 +67,13 @@ def distinct_searches(facts: DataFrame) -> DataFrame:
 
 def token_frequencies(articles: DataFrame) -> DataFrame:
     """For each ``token``, the number ``n_articles`` of indexed articles that have it."""
-    return articles.select(F.explode("tokens").alias("token")).groupBy("token").agg(
-        F.count("*").alias("n_articles")
-    )
+    tokens = articles.select(F.explode("tokens").alias("token"))
+    return tokens.groupBy("token").agg(F.count("*").alias("n_articles"))
 
 
 def article_postings(articles: DataFrame) -> DataFrame:
     """One row per indexed article and token, with the article's and the token's counts."""
-    postings = _postings(articles, ["article_id"], "n_tokens").join(token_frequencies(articles), "token")
+    postings = lookup_join(_postings(articles, ["article_id"], "n_tokens"), token_frequencies(articles), "token")
     return postings.select("article_id", "token", "n_tokens", "n_articles")
 
 

@@ -4,21 +4,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapscout.operators.matching import distinct_searches, token_frequencies
+from gapscout.operators.skew import lookup_join
 from gapscout.schemas import MATCH_KEY
+from gapscout.scratch import materialize
 
 
-def weighted_tokens(texts: DataFrame, key: str, corpus: DataFrame) -> DataFrame:
-    """One row per ``key`` and token, with ``n_articles`` of the corpus that have it and its ``weight``."""
-    tokens = texts.select(key, F.explode("tokens").alias("token"))
-    counted = tokens.join(token_frequencies(corpus), "token", "left").fillna({"n_articles": 0})
-    n_all = corpus.agg(F.count("*")).scalar()
-    return counted.withColumn("weight", 1 + F.ln((1 + n_all) / (1 + F.col("n_articles"))))
+class Rarity:
+    """The inverse document frequencies of the ``tokens`` in a corpus of distinct articles."""
 
+    def __init__(self, corpus: DataFrame):
+        self._frequencies = materialize(token_frequencies(corpus))
+        self._n_articles = corpus.count()
 
-def weighted_token_lists(texts: DataFrame, key: str, corpus: DataFrame, name: str) -> DataFrame:
-    """The rows of :func:`weighted_tokens` as one sorted array per text that has any."""
-    entries = F.sort_array(F.collect_list(F.struct("token", "n_articles", "weight")))
-    return weighted_tokens(texts, key, corpus).groupBy(key).agg(entries.alias(name))
+    def weighted_tokens(self, texts: DataFrame, key: str, name: str) -> DataFrame:
+        """Per text that has tokens, the sorted array ``name`` of each ``token``, ``n_articles`` and ``weight``."""
+        tokens = texts.select(key, F.explode("tokens").alias("token"))
+        counted = tokens.join(self._frequencies, "token", "left").fillna({"n_articles": 0})
+        weight = 1 + F.ln((1 + self._n_articles) / (1 + F.col("n_articles")))
+        entries = F.collect_list(F.struct("token", "n_articles", weight.alias("weight")))
+        return counted.groupBy(key).agg(F.sort_array(entries).alias(name))
 
 
 def total_weight(entries: Column) -> Column:
@@ -27,9 +31,10 @@ def total_weight(entries: Column) -> Column:
 
 def weigh_candidates(candidates: DataFrame, trends: DataFrame, articles: DataFrame) -> DataFrame:
     """The candidates with a ``weighted_score``: the weight of the shared keywords over that of all."""
-    of_query = weighted_token_lists(distinct_searches(trends), "query", articles, "of_query")
-    of_article = weighted_token_lists(articles, "article_id", articles, "of_article")
-    pairs = candidates.join(of_query, "query").join(of_article, "article_id")
+    rarity = Rarity(articles)
+    of_query = rarity.weighted_tokens(distinct_searches(trends), "query", "of_query")
+    of_article = rarity.weighted_tokens(articles, "article_id", "of_article")
+    pairs = lookup_join(lookup_join(candidates, of_query, "query"), of_article, "article_id")
     shared = total_weight(F.array_intersect("of_query", "of_article"))
     either = total_weight(F.array_union("of_query", "of_article"))
     return pairs.select(*MATCH_KEY, "match_score", (shared / either).alias("weighted_score"))

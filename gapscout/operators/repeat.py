@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gapscout.session import shuffle_partitions
+
 COPIES_PER_BLOCK = 100_000
 
 
@@ -14,8 +16,7 @@ def repeat_rows(
     If a row can have very many copies, they are dealt out in blocks over the cluster before they are made.
     """
     if most_copies > copies_per_block:
-        n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         blocks = F.explode(F.sequence(copies, F.lit(1), F.lit(-copies_per_block)))
-        rows = rows.withColumn("copy_no", blocks).repartition(n_tasks)
+        rows = rows.withColumn("copy_no", blocks).repartition(shuffle_partitions(rows.sparkSession))
         copies = F.least("copy_no", F.lit(copies_per_block))
     return rows.withColumn("copy_no", F.explode(F.sequence(F.lit(1), copies))).drop("copy_no")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapscout.functions.text import strip
+from gapscout.operators.skew import lookup_join
 from gapscout.scratch import materialize
 from gapscout.sources.brands import flag_brand_searches
 
@@ -18,8 +19,7 @@ def propagate_sections(facts: DataFrame, cms: DataFrame, brand_terms: DataFrame)
     columns are null for one that no label reaches. Only the links of searches that are still unlabelled
     are carried on, so each step costs less than the one before.
     """
-    links = _click_links(facts, brand_terms).join(_article_sections(cms), "page", "left")
-    open_links = materialize(links)
+    open_links = materialize(lookup_join(_click_links(facts, brand_terms), _article_sections(cms), "page", "left"))
     routed = None
     for step in count(1):
         searches = materialize(_heaviest_section(open_links, "query", "page_section", "primary_section"))
@@ -31,7 +31,7 @@ def propagate_sections(facts: DataFrame, cms: DataFrame, brand_terms: DataFrame)
         pages = _heaviest_section(to_new_pages, "page", "primary_section", "page_section")
         # A search that is still unlabelled has no page that was labelled before this step.
         remaining = open_links.drop("page_section").join(searches, "query", "left_anti")
-        open_links = materialize(remaining.join(pages, "page", "left"))
+        open_links = materialize(lookup_join(remaining, pages, "page", "left"))
 
 
 def _click_links(facts: DataFrame, brand_terms: DataFrame) -> DataFrame:

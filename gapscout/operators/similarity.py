@@ -48,7 +48,7 @@ def similar_sets(left: DataFrame, right: DataFrame, min_similarity: float) -> Da
         return sized.select(f"{name}_id", f"{name}_size", F.inline(signatures).alias("signature", f"{name}_reach"))
 
     def is_enough(n_shared: Column, n_left: Column, n_right: Column) -> Column:
-        return n_shared.cast("long") * (limit.numerator + limit.denominator) >= (n_left + n_right).cast("long") * limit.numerator
+        return n_shared / (n_left + n_right) >= float(limit / (1 + limit))
 
     meetings = tiled_join(signed("left"), signed("right"), ["signature"]).where(
         is_enough(F.least("left_reach", "right_reach"), F.col("left_size"), F.col("right_size"))

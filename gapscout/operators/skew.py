@@ -1,64 +1,103 @@
-"""A many-to-many join that stays balanced when a few keys make most of the pairs.
-
-Adaptive execution splits a join partition by the size of its *input*. It doesn't notice a key that has
-a modest number of rows on each side and their product as output.
-"""
+"""Joins that stay balanced when a few keys hold much of the data."""
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
+from gapscout.functions.numbers import total
+from gapscout.scratch import materialize
+from gapscout.session import shuffle_partitions
+
 ROWS_PER_STRIP = 2_000
-PAIRS_PER_TASK = 50_000_000
+_PAIRS_PER_TASK = 50_000_000
 # Keys beyond these are joined untiled, each making less than a thousandth of the pairs.
-MAX_TILED_KEYS = 1_000
+_MAX_TILED_KEYS = 1_000
+_MAX_BROADCAST_BYTES = 32 * 2**20
+# A broadcast leaves the larger side in the few tasks that its size earns, so it must not multiply much.
+_MAX_BROADCAST_FAN_OUT = 10
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, whose keys may be hot, to an aggregate that has one row or few per key.
+
+    Adaptive execution splits a hot key over many tasks only if both sides come straight from a shuffle,
+    which an aggregate on the same key does not. Stored first, the aggregate is either small enough to
+    be broadcast, or is shuffled anew and lets the split happen.
+    """
+    return rows.join(materialize(lookup), keys, how)
 
 
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_strip: int = ROWS_PER_STRIP
 ) -> DataFrame:
-    """The inner join on ``keys``, with the pairs of each heavy key cut into tiles for separate tasks.
+    """The many-to-many inner join on ``keys``, with the pairs of each heavy key cut into tiles.
 
-    On each side, a heavy key's rows are hashed into strips of about ``rows_per_strip`` rows and
-    repeated for every strip of the other side, so that every pair meets in exactly one tile. Both
-    sides are read once to find the heavy keys, and should be cheap to compute again.
+    Adaptive execution goes by the size of a join's input, and misses a key that has a modest number of
+    rows on each side and their product as output. Here such a key's rows are hashed into strips of
+    about ``rows_per_strip`` and repeated for every strip of the other side, so that each pair meets in
+    exactly one tile. Both sides are read once to measure them, so they should be cheap to compute
+    again and hold no nested columns.
     """
-    heavy = _heavy_keys(left, right, keys, rows_per_strip)
-    if not heavy:
-        return left.join(right, list(keys))
-
-    def strips(side: str) -> Column:
-        hashes = [key.key_hash for key in heavy]
-        counts = [math.ceil(key[side] / rows_per_strip) for key in heavy]
-        by_hash = F.map_from_arrays(_longs(hashes), _longs(counts))
-        return F.when(F.xxhash64(*keys).isin(hashes), by_hash[F.xxhash64(*keys)]).otherwise(1)
-
-    default_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_tasks = max(default_tasks, sum(key.n_left * key.n_right for key in heavy) // PAIRS_PER_TASK)
-    tile = [*keys, "left_strip", "right_strip"]
-    n_strips = {"left_strip": strips("n_left"), "right_strip": strips("n_right")}
+    size = _measure(left, right, keys, rows_per_strip)
+    has_small_side = min(size.left_bytes, size.right_bytes) <= _MAX_BROADCAST_BYTES
+    if has_small_side and size.n_pairs <= max(size.n_left, size.n_right) * _MAX_BROADCAST_FAN_OUT:
+        small, large = (left, right) if size.left_bytes < size.right_bytes else (right, left)
+        joined = large.join(F.broadcast(small), list(keys))
+    else:
+        joined = _join_tiles(left, right, keys, size, rows_per_strip)
+    return joined.select(*keys, *(name for name in left.columns + right.columns if name not in keys))
 
-    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
-        own_strip = F.pmod(F.xxhash64(*rows.columns), n_strips[own])
-        other_strips = F.explode(F.sequence(F.lit(0), n_strips[other] - 1))
-        # A stated number of partitions keeps adaptive execution from merging the tiles again.
-        return rows.select("*", own_strip.alias(own), other_strips.alias(other)).repartition(n_tasks, *tile)
 
-    left_tiles = tiled(left, "left_strip", "right_strip").hint("merge")
-    return left_tiles.join(tiled(right, "right_strip", "left_strip"), tile).drop(*n_strips)
+@dataclass(frozen=True)
+class _JoinSize:
+    n_left: int
+    n_right: int
+    left_bytes: int
+    right_bytes: int
+    n_pairs: float
+    heavy_keys: list[Row]
 
 
-def _heavy_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_strip: int) -> list[Row]:
-    key_hash = F.xxhash64(*keys).alias("key_hash")
-    sides = left.select(key_hash, F.lit(True).alias("is_left")).union(right.select(key_hash, F.lit(False)))
-    counts = sides.groupBy("key_hash").agg(
-        F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right")
+def _measure(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_strip: int) -> _JoinSize:
+    def weighed(rows: DataFrame, name: str) -> DataFrame:
+        texts = (F.octet_length(column) for column, kind in rows.dtypes if kind in ("string", "binary"))
+        n_bytes = sum((F.coalesce(length, F.lit(0)) for length in texts), F.lit(8 * len(rows.columns)))
+        return rows.select(F.xxhash64(*keys).alias("key_hash"), n_bytes.alias(name))
+
+    sides = weighed(left, "left_bytes").unionByName(weighed(right, "right_bytes"), allowMissingColumns=True)
+    per_key = sides.groupBy("key_hash").agg(
+        F.count("left_bytes").alias("n_left"),
+        F.count("right_bytes").alias("n_right"),
+        F.sum("left_bytes").alias("left_bytes"),
+        F.sum("right_bytes").alias("right_bytes"),
+        (F.count("left_bytes").cast("double") * F.count("right_bytes")).alias("n_pairs"),
     )
-    n_pairs = F.col("n_left").cast("double") * F.col("n_right")
-    return counts.where(n_pairs > rows_per_strip**2).orderBy(n_pairs.desc()).take(MAX_TILED_KEYS)
+    totals = Observation()
+    observed = per_key.observe(totals, *(total(name).alias(name) for name in per_key.columns[1:]))
+    heavy = observed.where(F.col("n_pairs") > rows_per_strip**2).orderBy(F.desc("n_pairs")).take(_MAX_TILED_KEYS)
+    return _JoinSize(**totals.get, heavy_keys=heavy)
+
+
+def _join_tiles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], size: _JoinSize, rows_per_strip: int
+) -> DataFrame:
+    key_hash, hashes = F.xxhash64(*keys), [key.key_hash for key in size.heavy_keys]
 
+    def n_strips(side: str) -> Column:
+        counts = [math.ceil(key[f"n_{side}"] / rows_per_strip) for key in size.heavy_keys]
+        by_hash = F.map_from_arrays(F.lit(hashes).cast("array<long>"), F.lit(counts).cast("array<long>"))
+        return F.when(key_hash.isin(hashes), by_hash[key_hash]).otherwise(1)
+
+    # A stated number of partitions keeps adaptive execution from merging the tiles again.
+    n_tasks = max(shuffle_partitions(left.sparkSession), int(size.n_pairs // _PAIRS_PER_TASK))
+    tile = [*keys, "left_strip", "right_strip"]
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_strip = F.pmod(F.xxhash64(*rows.columns), n_strips(own)).alias(f"{own}_strip")
+        other_strips = F.explode(F.sequence(F.lit(0), n_strips(other) - 1)).alias(f"{other}_strip")
+        return rows.select("*", own_strip, other_strips).repartition(n_tasks, *tile)
 
-def _longs(values: Sequence[int]) -> Column:
-    return F.lit(list(values)).cast("array<long>")
+    return tiled(left, "left", "right").hint("merge").join(tiled(right, "right", "left"), tile)

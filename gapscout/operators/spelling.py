@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gapscout.functions.numbers import total
 from gapscout.scratch import materialize
+from gapscout.session import shuffle_partitions
 
 
 def spelling_variants(facts: DataFrame, trends: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def spelling_variants(facts: DataFrame, trends: DataFrame) -> DataFrame:
         edited.distinct()
         .join(trending, F.col("query_hash") == F.xxhash64("query"))
         .join(nearby, F.col("variant_hash") == F.xxhash64("variant_query"))
-        .where(F.levenshtein("query", "variant_query") == 1)
+        .where(F.levenshtein("query", "variant_query", threshold=1) == 1)
     )
     also_trending = trending.select(F.col("query").alias("variant_query"), F.lit(True).alias("variant_trends"))
     flagged = pairs.join(also_trending, "variant_query", "left").fillna({"variant_trends": False})
@@ -52,7 +53,7 @@ def _sharing_a_half(totals: DataFrame, trending: DataFrame) -> DataFrame:
 
 def _gaps(texts: DataFrame, text: str, hash_name: str) -> DataFrame:
     """Every way to open a gap in a text: between two characters (width 0) or over one (width 1)."""
-    places = texts.select(
+    places = texts.repartition(shuffle_partitions(texts.sparkSession), text).select(
         text,
         F.xxhash64(text).alias(hash_name),
         F.explode(F.sequence(F.lit(0), F.length(text))).alias("place"),

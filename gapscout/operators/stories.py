@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gapscout.functions.text import keywords
 from gapscout.operators.components import connected_components
 from gapscout.operators.similarity import required_overlap, similar_texts
+from gapscout.operators.skew import lookup_join
 from gapscout.schemas import TREND_KEY
 from gapscout.scratch import materialize
 from gapscout.sources.literals import literal_rows
@@ -42,7 +43,7 @@ def cluster_stories(trends: DataFrame, min_similarity: float = 0.5, max_days_apa
         F.count("*").alias("story_size"),
         F.max("peak_impressions").alias("story_peak"),
     )
-    return labelled.join(stories, "component").select(
+    return lookup_join(labelled, stories, "component").select(
         *TREND_KEY,
         F.col("first.query").alias("story_query"),
         F.col("first.trend_onset_date").alias("story_onset_date"),
@@ -79,5 +80,5 @@ def _links_between_short(nodes: DataFrame, limit: Fraction) -> DataFrame:
     )
     groups = subsets.groupBy("subset", "size", "partner_size", "onset").agg(F.min("node"))
     anchors = groups.toDF("subset", "partner_size", "size", "neighbour_onset", "neighbour")
-    links = subsets.join(anchors, ["subset", "size", "partner_size"])
+    links = lookup_join(subsets, anchors, ["subset", "size", "partner_size"])
     return links.select("node", "onset", "neighbour", "neighbour_onset")

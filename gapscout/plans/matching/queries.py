@@ -11,6 +11,7 @@ from gapscout.operators.stories import cluster_stories
 from gapscout.plans.snapshot import Snapshot
 from gapscout.reports import matching as reports
 from gapscout.reports import newsroom
+from gapscout.scratch import materialize
 
 
 def query_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +93,7 @@ def gap_assignment_plan(spark: SparkSession, folder: str) -> DataFrame:
 def story_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How early each story was covered under any of its wordings."""
     analysis = Snapshot(spark, folder).classified_analysis()
-    return newsroom.story_coverage(cluster_stories(analysis.trends), analysis.matches)
+    return newsroom.story_coverage(materialize(cluster_stories(analysis.trends)), analysis.matches)
 
 
 def approx_archive_matches(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,8 +4,8 @@ confirmed AS (SELECT query, trend_onset_date, count(*) AS n FROM {{confirmed_mat
 counts AS (
     SELECT query, trend_onset_date, len(tokens)::INTEGER AS n_tokens,
         (SELECT count(*) FROM articles
-         WHERE publish_date BETWEEN (trend.trend_onset_date - 7)::TIMESTAMP AND (trend.trend_onset_date + 14)::TIMESTAMP)
-            AS n_in_window,
+         WHERE publish_date BETWEEN (trend.trend_onset_date - 7)::TIMESTAMP
+            AND (trend.trend_onset_date + 14)::TIMESTAMP) AS n_in_window,
         coalesce(candidates.n, 0) AS n_candidates, coalesce(confirmed.n, 0) AS n_confirmed
     FROM {{trends_with_keywords}} AS trend
         LEFT JOIN candidates USING (query, trend_onset_date)

@@ -1,5 +1,7 @@
 WITH earliest AS (
-    SELECT query, trend_onset_date, arg_min(gap_status, gap_hours) AS gap_status FROM {{confirmed_matches}} GROUP BY 1, 2
+    SELECT query, trend_onset_date, arg_min(gap_status, gap_hours) AS gap_status
+    FROM {{confirmed_matches}}
+    GROUP BY 1, 2
 )
 SELECT coalesce(gap_status, 'no_coverage') AS first_status, count(DISTINCT (query, trend_onset_date)) AS n_trends,
     coalesce(sum(clicks), 0)::BIGINT AS clicks, sum(impressions)::BIGINT AS impressions,

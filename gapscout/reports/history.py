@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gapscout.functions.coverage import is_covered
 from gapscout.functions.times import hours_since, instant, utc_date
 from gapscout.operators.ranking import with_running_total
+from gapscout.operators.skew import lookup_join
 from gapscout.schemas import MATCH_KEY, TREND_KEY
 from gapscout.settings import Settings
 
@@ -17,9 +18,9 @@ def with_run_date(results: DataFrame) -> DataFrame:
 
 
 def current_rows(dated: DataFrame) -> DataFrame:
-    """The rows of each trend's own latest ``run_date``, found by a join that Spark can split."""
+    """The rows of each trend's own latest ``run_date``. A window would put a large trend into one task."""
     latest = dated.groupBy(*TREND_KEY).agg(F.max("run_date").alias("run_date"))
-    return dated.join(latest, [*TREND_KEY, "run_date"], "left_semi")
+    return lookup_join(dated, latest, [*TREND_KEY, "run_date"], "left_semi")
 
 
 def status_summary(results: DataFrame) -> DataFrame:

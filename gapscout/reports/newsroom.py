@@ -8,6 +8,7 @@ from gapscout.functions.numbers import is_finite, total
 from gapscout.functions.text import normalized
 from gapscout.functions.times import week_start
 from gapscout.operators.ranking import with_running_total
+from gapscout.operators.skew import lookup_join
 from gapscout.reports.history import current_rows, with_run_date
 from gapscout.schemas import TREND_KEY
 from gapscout.scratch import materialize
@@ -39,12 +40,9 @@ def section_response_times(results: DataFrame) -> DataFrame:
 
 def author_scorecard(results: DataFrame) -> DataFrame:
     """Per author, the articles and trends they covered, and the trends they were first on."""
-    per_article = _timed_matches(results).where(F.col("article_id").isNotNull()).groupBy(
-        *TREND_KEY, "article_id", "author_bylines"
-    )
-    matches = materialize(per_article.agg(F.min("gap_hours").alias("gap_hours")))
+    matches = _timed_matches(results).where(F.col("article_id").isNotNull())
     earliest = matches.groupBy(*TREND_KEY).agg(F.min("gap_hours").alias("earliest_hours"))
-    named = matches.join(earliest, TREND_KEY).withColumn("name", F.explode(F.split("author_bylines", ",")))
+    named = lookup_join(matches, earliest, TREND_KEY).withColumn("name", F.explode(F.split("author_bylines", ",")))
     credited = named.withColumn("author", normalized("name")).where(F.col("author") != "")
     query_if_first = F.when(F.col("gap_hours") == F.col("earliest_hours"), F.col("query"))
     return credited.groupBy("author").agg(
@@ -77,9 +75,9 @@ def story_coverage(stories: DataFrame, matches: DataFrame) -> DataFrame:
     """Coverage per story instead of per wording: a story is missed only if none of its trends matched."""
     story = ["story_query", "story_onset_date", "story_size", "story_peak"]
     since_story_onset = F.col("gap_hours") + 24 * F.datediff("trend_onset_date", "story_onset_date")
-    covered_query = F.when(F.col("article_id").isNotNull(), F.col("query"))
-    per_story = stories.join(matches, TREND_KEY, "left").groupBy(*story).agg(
-        F.count_distinct(covered_query, "trend_onset_date").alias("n_covered_trends"),
+    covered = matches.join(stories, TREND_KEY).unionByName(stories.select(*story), allowMissingColumns=True)
+    per_story = covered.groupBy(*story).agg(
+        F.count_distinct(*TREND_KEY).alias("n_covered_trends"),
         F.count_distinct("article_id").alias("n_articles"),
         F.min(since_story_onset).alias("gap_hours"),
     )

@@ -30,9 +30,8 @@ def parse_query_totals(lines: DataFrame, brand_terms: DataFrame) -> DataFrame:
     # Each step has a projection of its own, so that Spark evaluates it once per line.
     split = _below_header(lines).select("line_no", split_fields("line").alias("fields"))
     well_formed = F.array_size("fields") == len(_QUERY_FIELDS)
-    fields = split.select(
-        "line_no",
-        *(F.when(well_formed, unquoted(F.get("fields", place))).alias(name) for place, name in enumerate(_QUERY_FIELDS)),
+    fields = split.withColumns(
+        {name: F.when(well_formed, unquoted(F.get("fields", place))) for place, name in enumerate(_QUERY_FIELDS)}
     )
     texts = fields.select(
         "line_no",

@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType
 
 from gapscout.schemas import API_RESPONSES, SEARCH_FACTS, without
 from gapscout.sinks import tables

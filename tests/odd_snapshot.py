@@ -161,5 +161,6 @@ def _export_lines(random: Random) -> list[dict]:
     numbers = ["60", "12", "36", "3.9", "-3.9", " 7 ", "+.5e3", "24E2", "2400", '"1,200"', "<10", "", "1e30", "nan"]
     searches = [*SEARCHES, *WORDS, "null", "NaN", "\xa0"]
     quoted = ['"' + search.replace('"', '""') + '"' for search in searches]
-    whole = [f"{search},{random.choice(numbers)},{random.choice(numbers)},1%,{random.choice(numbers)}" for search in quoted]
-    return lines("a,b,c,d,e", *whole, "Plain Mayor ,5,4800,,", "", "a,1,2,3", "a,1,2,3,4,5", '"a,1,2,3,4', 'a"b,1,2,3,4')
+    whole = [",".join([search, *random.choices(numbers, k=4)]) for search in quoted]
+    malformed = ["", "a,1,2,3", "a,1,2,3,4,5", '"a,1,2,3,4', 'a"b,1,2,3,4']
+    return lines("a,b,c,d,e", *whole, "Plain Mayor ,5,4800,,", *malformed)

@@ -79,7 +79,8 @@ def test_the_similarity_join_finds_exactly_the_pairs_of_all_against_all(spark, l
         literal_rows(spark, enumerate(right), "j int, tokens array<string>"),
         limit,
     )
-    assert rows_of(found, "i", "j", "similarity") == [(*pair, score) for pair, score in scores.items() if score >= limit]
+    expected = [(*pair, score) for pair, score in scores.items() if score >= limit]
+    assert rows_of(found, "i", "j", "similarity") == expected
 
 
 def test_components_of_a_long_path_a_star_and_lone_nodes(spark):

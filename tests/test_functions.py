@@ -145,7 +145,8 @@ def test_an_answer_is_yes_by_its_first_letters(evaluate):
 
 @pytest.mark.parametrize(("location", "clause"), [("Port 100%", " based in Port 100%"), ("", "")])
 def test_prompt_takes_its_values_unchanged(spark, location, clause):
-    pair = literal_rows(spark, [("it's %s", '"{x}"\n', "News")], "query string, headline string, primary_section string")
+    schema = "query string, headline string, primary_section string"
+    pair = literal_rows(spark, [("it's %s", '"{x}"\n', "News")], schema)
     assert rows_of(pair.select(coverage.classifier_prompt(Publication("Joe's Post", location)))) == [
         (
             f"Joe's Post is a news publication{clause}. A reader searched for \"it's %s\". Did Joe's Post publish "

@@ -72,5 +72,6 @@ def test_only_failed_and_new_pairs_are_asked_again(warehouse, questions, tmp_pat
     agreeing = recorder.client(lambda prompts: ["yes"] * len(prompts))
     classify(agreeing)
     log = classify(agreeing, "a x", "b x", "c x", "c x")
-    assert rows_of(latest_verdicts(log), "query", "verdict", "n_answers") == [("a", "no", 1), ("b", "yes", 2), ("c", "yes", 1)]
+    verdicts = rows_of(latest_verdicts(log), "query", "verdict", "n_answers")
+    assert verdicts == [("a", "no", 1), ("b", "yes", 2), ("c", "yes", 1)]
     assert recorder.calls() == [["b x"], ["c x"]]

@@ -16,7 +16,21 @@ from gapscout.sinks import views
 from gapscout.sinks.tables import FACTS, GAPS, UNREADABLE_RESPONSES
 from tests.comparing import assert_same_table, rows_of
 from tests.faults import Stopped, stop_after_write
-from tests.rows import ONSET, SETTINGS, TRENDING, article, body, day, fact, frame, lines, moment, response, result, series
+from tests.rows import (
+    ONSET,
+    SETTINGS,
+    TRENDING,
+    article,
+    body,
+    day,
+    fact,
+    frame,
+    lines,
+    moment,
+    response,
+    result,
+    series,
+)
 
 LOAD_DATE = date(2025, 6, 28)
 
@@ -36,7 +50,7 @@ def test_the_daily_job_replaces_its_own_day_only_and_can_be_repeated(spark, ware
         stored = rows_of(warehouse.read(GAPS), "query", "article_id")
         assert stored == [("herons", None), ("otters", "a"), ("yesterday", None)]
     assert report.rows_per_status == {"within_24h": 1, "no_coverage": 1}
-    assert list(report.counters.values()) == [42, 1, 2, 2, 1, 1, 1]
+    assert report.counters == (42, 1, 2, 2, 1, 1, 1)
     assert report.n_unreadable_dates == 1
     assert "fell back to keyword matching, most recently 'otters'" in caplog.text
     assert rows_of(warehouse.view(views.BEST_MATCH), "query") == [("otters",)]
@@ -47,7 +61,7 @@ def test_a_run_without_a_fact_table_still_withdraws_its_day(spark, warehouse, st
     store(GAPS, [result("yesterday", moment(20)), result("this morning", moment(21))])
     report = run_daily_gaps(warehouse, frame(spark, schemas.CMS_ARTICLES, []), SETTINGS)
     assert rows_of(warehouse.read(GAPS), "query") == [("yesterday",)]
-    assert set(report.counters.values()) == {0}
+    assert set(report.counters) == {0}
 
 
 def test_a_load_takes_the_latest_good_pull_and_reports_the_bad_ones(spark, warehouse, store):
@@ -108,7 +122,8 @@ def test_seeding_spreads_totals_and_boosts_the_largest_search_at_the_end(warehou
     store(FACTS, [fact(day(-9), "stored", 1)])
     totals = ["gazette,9,900,,1", "first,6,10,,1", "tied,2,10,,1", "First,0,0,,1", "broken"]
     report = seed(totals, [day(3), day(0), day(1), day(3)], replace(SETTINGS, seed=SeedRule(boosted_queries=1)))
-    calm, boosted = [("first", 0, 1), ("first", 2, 2), ("tied", 0, 2)], [("first", 0, 5), ("first", 10, 10), ("tied", 0, 2)]
+    calm = [("first", 0, 1), ("first", 2, 2), ("tied", 0, 2)]
+    boosted = [("first", 0, 5), ("first", 10, 10), ("tied", 0, 2)]
     expected = [(day(offset), *row) for offset in (0, 1, 3, 3) for row in (boosted if offset else calm)]
     assert rows_of(warehouse.read(FACTS), "search_date", "query", "clicks", "impressions") == sorted(expected)
     assert (report.first_boosted_date, report.n_rows) == (day(1), 12)

@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from gapscout.operators.gaps import GapAnalysis
+from gapscout.operators.gaps import GapAnalysis, count_statuses
 from gapscout.operators.verdicts import logged_answers
 from gapscout.schemas import CMS_ARTICLES, MODEL_ANSWERS, SEARCH_FACTS
 from tests.comparing import rows_of
@@ -53,7 +53,7 @@ def test_the_slug_counts_and_the_dek_does_not(analyse):
         ([answer(1, "otters", "loose", None, ok=False), answer(2, "otters", "loose", "yes")], [("loose", "model")]),
         ([answer(1, "otters", "other", None, ok=False), answer(2, "otters", "loose", "yes")], [("loose", "model")]),
     ],
-    ids=["no classifier", "never asked", "overruled", "partly asked", "all no", "failed", "asked again", "stray failure"],
+    ids=["no classifier", "never asked", "overruled", "partly asked", "all no", "failed", "retried", "stray failure"],
 )
 def test_who_decides_a_trend(analyse, answers, expected):
     assert rows_of(analyse([CLOSE, LOOSE], answers).matches, "article_id", "decided_by") == expected
@@ -75,4 +75,4 @@ def test_gap_rows_repeat_copies_mark_misses_and_skip_searches_without_keywords(a
     match = ("otters", ONSET, 5.0, 100, *details, 24.0, 0.333, "within_3_days", run_time)
     miss = ("herons", ONSET, 5.0, 100, *[None] * 7, 0.0, "no_coverage", run_time)
     assert rows_of(analysis.rows) == [miss, match, match]
-    assert rows_of(analysis.counters()) == [(48, 2, 3, 3, 2, 1, 1)]
+    assert analysis.counters(count_statuses(analysis.rows)) == (48, 2, 3, 3, 2, 1, 1)

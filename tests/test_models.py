@@ -1,6 +1,7 @@
 """The learned models, judged on rows that they haven't seen."""
 
 from datetime import date
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,7 @@ from gapscout.plans.statements import statement
 from gapscout.sources.articles import eligible_articles, index_articles
 from gapscout.sources.literals import literal_rows
 from tests.comparing import rows_of, run_sql
+from tests.odd_snapshot import write_empty_snapshot
 from tests.rows import ONSET, SETTINGS, answer, article, fact, frame, moment
 
 
@@ -58,7 +60,8 @@ def test_the_section_model_is_right_nine_times_in_ten(spark, sample):
 
 def test_the_section_model_falls_back_to_the_commonest_section(spark):
     examples = [article("a", "Storm"), article("b", "Flood"), article("c", "Derby", primary_section="Sports")]
-    unseen = frame(spark, schemas.CMS_ARTICLES, [article("x", None, dek="Derby"), article("y", "Opera"), article("z", None)])
+    new = [article("x", None, dek="Derby"), article("y", "Opera"), article("z", None)]
+    unseen = frame(spark, schemas.CMS_ARTICLES, new)
 
     def predictions(rows: list[dict]) -> list[str | None]:
         predicted = SectionModel.train(frame(spark, schemas.CMS_ARTICLES, rows)).predict(unseen)
@@ -110,7 +113,8 @@ def test_a_nickname_learned_from_summaries_and_clicks_carries_over_to_a_new_arti
     ]
     articles = eligible_articles(frame(spark, schemas.CMS_ARTICLES, rows + others), SETTINGS)
     indexed = index_articles(articles)
-    facts = frame(spark, schemas.SEARCH_FACTS, [fact(ONSET, "Otters", 9, clicks=1, page="https://news.example/clicked#a")])
+    click = fact(ONSET, "Otters", 9, clicks=1, page="https://news.example/clicked#a")
+    facts = frame(spark, schemas.SEARCH_FACTS, [click])
     verdicts = latest_verdicts(frame(spark, schemas.MODEL_ANSWERS, [answer(1, "otters", "confirmed", "yes")]))
     trends = literal_rows(spark, [("otters", ONSET), ("herons", ONSET)], "query string, trend_onset_date date")
     implications = paraphrases.learn_implications(articles, indexed, facts, verdicts, min_strength=0.5)
@@ -121,7 +125,8 @@ def test_a_nickname_learned_from_summaries_and_clicks_carries_over_to_a_new_arti
 def test_paraphrases_learned_without_clicks_find_the_articles_that_readers_clicked(spark, sample):
     data = Snapshot(spark, sample)
     analysis, verdicts = data.keyword_analysis(), latest_verdicts(data.read("model_answers"))
-    learned = paraphrases.learn_implications(data.eligible_articles(), analysis.articles, data.facts().limit(0), verdicts)
+    no_clicks = frame(spark, schemas.SEARCH_FACTS, [])
+    learned = paraphrases.learn_implications(data.eligible_articles(), analysis.articles, no_clicks, verdicts)
     matches = paraphrases.match_by_meaning(analysis.trends, analysis.articles, learned, SETTINGS.match)
     clicked_without_overlap = run_sql(
         sample,
@@ -136,9 +141,8 @@ def test_paraphrases_learned_without_clicks_find_the_articles_that_readers_click
 
 def test_topics_separate_words_that_never_meet(spark):
     subjects = [["derby", "keeper", "trophy"], ["senate", "ballot", "levy"], ["clinic", "nurses", "ward"]]
-    article_words = [
-        (f"{words[0]} {left_out}", word) for words in subjects for left_out in words for word in words if word != left_out
-    ]
+    texts = {f"{words[0]} {pair}": pair for words in subjects for pair in combinations(words, 2)}
+    article_words = [(name, word) for name, pair in texts.items() for word in pair]
     articles, searches = topics.learn_topics(
         literal_rows(spark, article_words, "article_id string, token string"),
         literal_rows(spark, [("ward", "ward"), ("opera", "opera")], "query string, token string"),
@@ -155,3 +159,8 @@ def test_topics_account_for_every_article_and_trend(spark, sample):
     assert table.n_trends.sum() == run_sql(sample, statement("trend_onsets")).num_rows
     assert [table.article_share.sum(), table.demand_share.sum()] == pytest.approx([1, 1])
     assert table.top_words.nunique() == 10
+
+
+@pytest.mark.parametrize("query", [queries.verdict_model, queries.expected_ctr_curve, queries.headline_topics])
+def test_empty_tables_give_empty_results(spark, tmp_path, query):
+    assert query(spark, str(write_empty_snapshot(tmp_path))).isEmpty()

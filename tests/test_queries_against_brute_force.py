@@ -84,12 +84,13 @@ def test_the_click_rate_curve_and_the_value_of_missed_trends(spark, folder, sele
 
     third_place = next(rate for bucket, rate in zip(buckets, fit) if bucket[0] >= 3)
     missed = select(
-        f"""SELECT query, trend_onset_date, greatest(0, sum(impressions) * {third_place!r}::DOUBLE - sum(ifnull(clicks, 0)))
-        FROM ({statement("facts_of_trends")}) SEMI JOIN ({statement("uncovered_trends")}) USING (query, trend_onset_date)
+        f"""SELECT query, trend_onset_date, sum(impressions)::BIGINT, sum(ifnull(clicks, 0))::BIGINT
+        FROM ({statement("facts_of_trends")})
+            SEMI JOIN ({statement("uncovered_trends")}) USING (query, trend_onset_date)
         GROUP BY ALL"""
     )
-    values = rows_of(missed_click_value(spark, folder), "query", "trend_onset_date", "missed_clicks")
-    assert values == [(query, onset, pytest.approx(clicks)) for query, onset, clicks in missed]
+    expected = [(*trend, pytest.approx(max(0, shown * third_place - clicks))) for *trend, shown, clicks in missed]
+    assert rows_of(missed_click_value(spark, folder), "query", "trend_onset_date", "missed_clicks") == expected
 
 
 def test_reach_estimates_are_within_three_percent(spark, folder, select):

@@ -74,9 +74,8 @@ def test_a_pull_is_ok_only_if_every_site_is_paged_to_its_end(parse):
 
 
 def test_export_files_are_read_by_position_and_in_order(spark, tmp_path):
-    (tmp_path / "totals.csv").write_bytes(
-        '\ufeffSuche,K,I,R,P\r\n" Storm, Harbor",3.9,"1,234",5%,2.5\r\nnull,1,2,,\r\nGazette,1,1,,1\r\n ,1,1,,1\r\nx\r\n'.encode()
-    )
+    written = ["Suche,K,I,R,P", '" Storm, Harbor",3.9,"1,234",5%,2.5', "null,1,2,,", "Gazette,1,1,,1", " ,1,1,,1", "x"]
+    (tmp_path / "totals.csv").write_bytes("\r\n".join(written).encode("utf-8-sig"))
     (tmp_path / "chart.csv").write_text("Clicks, Date \n1,2025-06-02\n1,2025-06-01\n1,2025-06-02\n\n1,June\n")
     terms = frame(spark, schemas.BRAND_TERMS, [{"term": "gazette"}])
     totals = exports.parse_query_totals(exports.read_export_lines(spark, str(tmp_path / "totals.csv")), terms)
