@@ -3,7 +3,7 @@
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapscout.functions.coverage import NO_COVERAGE
@@ -17,6 +17,7 @@ from gapscout.scratch import materialize
 from gapscout.session import concurrently
 from gapscout.settings import Settings
 from gapscout.sources.articles import eligible_articles, index_articles
+from gapscout.tally import Tally
 
 
 class RunCounters(NamedTuple):
@@ -42,21 +43,15 @@ class GapAnalysis:
         self.cms = cms
         self.settings = settings
         self.classifier = classifier
-        # Both are taken behind the last shuffle of a stage, where Spark counts a retried task only once.
-        self._fact_figures = Observation()
-        self._article_figures = Observation()
 
     @cached_property
     def trends(self) -> DataFrame:
-        days = scored_days(self.facts, self.settings).observe(self._fact_figures, F.count("*").alias("n_query_days"))
-        return materialize(trends_of(days, self.settings.spike))
+        return materialize(trends_of(self._scored_days.rows, self.settings.spike))
 
     @cached_property
     def articles(self) -> DataFrame:
         """The eligible articles, each once, with their tokens."""
-        indexed = index_articles(eligible_articles(self.cms, self.settings))
-        figures = [total("copies").alias("n_articles"), F.max("copies").alias("most_copies")]
-        return materialize(indexed.observe(self._article_figures, *figures))
+        return materialize(self._indexed_articles.rows)
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -107,7 +102,7 @@ class GapAnalysis:
                 "match_score": F.bround("match_score", 3),
             }
         )
-        covered = repeat_rows(rounded, F.col("copies"), self._article_figures.get["most_copies"] or 1)
+        covered = repeat_rows(rounded, F.col("copies"), self._indexed_articles.figures()["most_copies"] or 1)
         missed = self.uncovered_trends.withColumns({"match_score": F.lit(0.0), "gap_status": F.lit(NO_COVERAGE)})
         both = covered.unionByName(missed, allowMissingColumns=True)
         return both.withColumn("calculated_at", instant(self.settings.run_time)).select(*GAP_ROWS.names)
@@ -121,8 +116,8 @@ class GapAnalysis:
             self.fallback_trends.count,
         )
         return RunCounters(
-            n_query_days=self._fact_figures.get["n_query_days"],
-            n_articles=self._article_figures.get["n_articles"],
+            n_query_days=self._scored_days.figures()["n_rows"],
+            n_articles=self._indexed_articles.figures()["n_rows"],
             n_trends=n_trends,
             n_trending_queries=n_trending_queries,
             n_matched_rows=sum(rows_per_status.values()) - n_uncovered,
@@ -130,6 +125,15 @@ class GapAnalysis:
             n_fallback_trends=n_fallback_trends,
         )
 
+    @cached_property
+    def _scored_days(self) -> Tally:
+        return Tally(scored_days(self.facts, self.settings), n_rows=F.count("*"))
+
+    @cached_property
+    def _indexed_articles(self) -> Tally:
+        indexed = index_articles(eligible_articles(self.cms, self.settings))
+        return Tally(indexed, n_rows=total("copies"), most_copies=F.max("copies"))
+
 
 def count_statuses(rows: DataFrame) -> dict[str, int]:
     """The number of a run's rows per gap status, the commonest first."""

@@ -4,12 +4,13 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from gapscout.functions.numbers import total
 from gapscout.scratch import materialize
 from gapscout.session import shuffle_partitions
+from gapscout.tally import Tally
 
 ROWS_PER_STRIP = 2_000
 _PAIRS_PER_TASK = 50_000_000
@@ -75,10 +76,9 @@ def _measure(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_st
         F.sum("right_bytes").alias("right_bytes"),
         (F.count("left_bytes").cast("double") * F.count("right_bytes")).alias("n_pairs"),
     )
-    totals = Observation()
-    observed = per_key.observe(totals, *(total(name).alias(name) for name in per_key.columns[1:]))
-    heavy = observed.where(F.col("n_pairs") > rows_per_strip**2).orderBy(F.desc("n_pairs")).take(_MAX_TILED_KEYS)
-    return _JoinSize(**totals.get, heavy_keys=heavy)
+    totals = Tally(per_key, **{name: total(name) for name in per_key.columns[1:]})
+    heavy = totals.rows.where(F.col("n_pairs") > rows_per_strip**2).orderBy(F.desc("n_pairs")).take(_MAX_TILED_KEYS)
+    return _JoinSize(**totals.figures(), heavy_keys=heavy)
 
 
 def _join_tiles(

@@ -10,12 +10,13 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from gapscout.scratch import path_exists
 from gapscout.sources.literals import literal_rows, stand_in_for_missing
+from gapscout.tally import Tally
 
 PartitionValue = date | int
 
@@ -132,9 +133,9 @@ class Table:
         if not partitions:
             self._overwrite(stored, "dynamic")
             return
-        written = Observation()
-        self._overwrite(stored.observe(written, F.collect_set(self._partition).alias("values")), "dynamic")
-        for value in set(partitions) - set(written.get["values"]):
+        written = Tally(stored, partitions=F.collect_set(self._partition))
+        self._overwrite(written.rows, "dynamic")
+        for value in set(partitions) - set(written.figures()["partitions"]):
             nothing = self._no_rows().drop(self._partition)
             self._overwrite(nothing, "static", f"PARTITION ({self._partition} = '{value}')")
 
