@@ -111,7 +111,7 @@ class _Commands:
             case "trend-alerts":
                 facts.maintain_trend_alerts(warehouse, rows, self.settings, args.every)
             case "article-coverage":
-                trends = materialize(warehouse.read(trend_update.TRENDS))
+                trends = materialize(warehouse.read(tables.TRENDS))
                 coverage.maintain_article_coverage(warehouse, rows, trends, self.settings, args.every)
             case "current-gaps":
                 coverage.maintain_current_gaps(warehouse, rows, args.every)

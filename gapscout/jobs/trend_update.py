@@ -11,30 +11,28 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructType
 
 from gapscout.operators import trends
-from gapscout.schemas import TREND_KEY
+from gapscout.schemas import TREND_KEY, without
 from gapscout.scratch import materialize
 from gapscout.settings import Settings, SpikeRule
+from gapscout.sinks import tables
 from gapscout.sinks.merge import Batch
-from gapscout.sinks.tables import per_trend_table
 from gapscout.sinks.warehouse import TableSpec, Warehouse
+from gapscout.sources.literals import literal_rows
 
 log = logging.getLogger(__name__)
 
-TRENDS = per_trend_table(
-    "trends",
-    StructType().add("run_days", IntegerType()).add("peak_impressions", LongType()).add("spike_ratio", DoubleType()),
-)
-_BATCH_AND_DATE = StructType().add("batch_id", LongType()).add("search_date", DateType())
-_SUMS = TableSpec(
-    "trend_batch_sums",
-    StructType(list(_BATCH_AND_DATE)).add("query", StringType()).add("impressions", LongType()),
-    ("batch_id",),
+_BATCH_SUMS = (
+    StructType()
+    .add("batch_id", LongType())
+    .add("search_date", DateType())
+    .add("query", StringType())
+    .add("impressions", LongType())
 )
 # The observed dates of the lookback period as of each batch.
-_CALENDARS = TableSpec("trend_batch_calendars", _BATCH_AND_DATE, ("batch_id",))
+_BATCH_DATES = without(_BATCH_SUMS, "query", "impressions")
 
 
 def update_trends(warehouse: Warehouse, arrivals: DataFrame, batch_id: int, settings: Settings) -> DataFrame:
@@ -43,35 +41,56 @@ def update_trends(warehouse: Warehouse, arrivals: DataFrame, batch_id: int, sett
     Batches are numbered upward. After a stop, apply the interrupted batch again before the next.
     """
     batch = Batch(warehouse.spark, f"{warehouse.location}/_undo", batch_id)
-    changes = apply_arrivals(warehouse, arrivals, batch, settings)
+    changes = TrendStore(warehouse, tables.TRENDS).apply(arrivals, batch, settings)
     batch.release()
     return changes
 
 
-def apply_arrivals(warehouse: Warehouse, arrivals: DataFrame, batch: Batch, settings: Settings) -> DataFrame:
-    """The work of :func:`update_trends`, for a caller that manages the ``batch`` itself."""
-    sums, stored = warehouse.table(_SUMS), warehouse.table(TRENDS)
-    new_sums = trends.daily_totals(arrivals.where(F.col("impressions").isNotNull()))
-    sums.replace_partitions(new_sums.withColumn("batch_id", F.lit(batch.id)), [batch.id])
-
-    recent = trends.since(sums.read(), settings.first_fact_date)
-    calendar, shifted_dates = _advance_calendar(warehouse, recent, batch.id, settings.spike)
-    is_affected = (F.col("batch_id") == batch.id) | F.col("search_date").isin(shifted_dates)
-    affected = sums.read().where(is_affected).select("query").distinct()
-    totals = recent.join(affected, "query", "left_semi").groupBy("query", "search_date").agg(
-        F.sum("impressions").alias("impressions")
-    )
-    scored = trends.with_baseline(trends.on_calendar(totals, calendar), settings.spike)
-
-    old = batch.rows_before(stored)
-    new = old.join(affected, "query", "left_anti").unionByName(trends.trends_of(scored, settings.spike))
-    changes = materialize(compare_trends(old, new))
-    touched = stored.partitions_of(changes.where(F.col("change_kind") != "unchanged"))
-    if touched:
-        standing = changes.where((F.col("change_kind") != "deleted") & stored.partition_of_row().isin(touched))
-        stored.replace_partitions(standing, touched)
-    log.info("Batch %d changed the trends of %d weeks", batch.id, len(touched))
-    return changes
+class TrendStore:
+    """A table of ``trends`` together with the sums and dates that they were found in."""
+
+    def __init__(self, warehouse: Warehouse, spec: TableSpec):
+        self.trends = warehouse.table(spec)
+        self._sums = warehouse.table(TableSpec(f"{spec.name}_sums", _BATCH_SUMS, ("batch_id",)))
+        self._dates = warehouse.table(TableSpec(f"{spec.name}_dates", _BATCH_DATES, ("batch_id",)))
+        self._spark = warehouse.spark
+
+    def apply(self, arrivals: DataFrame, batch: Batch, settings: Settings) -> DataFrame:
+        """Merge what ``arrivals`` change into the trends, and return :func:`compare_trends` of old and new."""
+        dates_before = self._dates_before(batch.id)
+        new_sums = trends.daily_totals(arrivals.where(F.col("impressions").isNotNull()))
+        self._sums.replace_partitions(new_sums.withColumn("batch_id", F.lit(batch.id)), [batch.id])
+        recent = trends.since(self._sums.read(), settings.first_fact_date)
+        dates = _distinct_dates(recent)
+        dated_batch = literal_rows(self._spark, [(batch.id, day) for day in dates], _BATCH_DATES)
+        self._dates.replace_partitions(dated_batch, [batch.id])
+
+        is_shifted = F.col("search_date").isin(_shifted_dates(dates_before, dates, settings.spike))
+        affected = self._sums.read().where((F.col("batch_id") == batch.id) | is_shifted).select("query").distinct()
+        found = self._detect(recent.join(affected, "query", "left_semi"), dates, settings.spike)
+        old = batch.rows_before(self.trends)
+        changes = materialize(compare_trends(old, old.join(affected, "query", "left_anti").unionByName(found)))
+        self._merge(changes)
+        return changes
+
+    def _dates_before(self, batch_id: int) -> list[date]:
+        applied = [int(partition) for partition in self._dates.partitions()]
+        if batch_id < max(applied, default=batch_id):
+            raise ValueError(f"batch {batch_id} is out of order, as batch {max(applied)} has been applied")
+        earlier = [number for number in applied if number < batch_id]
+        return _distinct_dates(self._dates.read([max(earlier)])) if earlier else []
+
+    def _detect(self, sums: DataFrame, dates: Sequence[date], rule: SpikeRule) -> DataFrame:
+        totals = sums.groupBy("query", "search_date").agg(F.sum("impressions").alias("impressions"))
+        calendar = literal_rows(self._spark, enumerate(dates), "date_no int, search_date date")
+        return trends.trends_of(trends.with_baseline(trends.on_calendar(totals, calendar), rule), rule)
+
+    def _merge(self, changes: DataFrame) -> None:
+        weeks = self.trends.partitions_of(changes.where(F.col("change_kind") != "unchanged"))
+        if weeks:
+            standing = changes.where((F.col("change_kind") != "deleted") & self.trends.partition_of_row().isin(weeks))
+            self.trends.replace_partitions(standing, weeks)
+        log.info("Trends changed in %d weeks of %s", len(weeks), self.trends.name)
 
 
 def compare_trends(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -88,25 +107,15 @@ def compare_trends(old: DataFrame, new: DataFrame) -> DataFrame:
     return paired.select(*TREND_KEY, "newest.*", change_kind.alias("change_kind"))
 
 
-def _advance_calendar(
-    warehouse: Warehouse, recent: DataFrame, batch_id: int, rule: SpikeRule
-) -> tuple[DataFrame, list[date]]:
-    """Store this batch's observed dates. Return them, and the dates whose baseline has shifted.
+def _distinct_dates(rows: DataFrame) -> list[date]:
+    return sorted(day for (day,) in rows.select("search_date").distinct().collect())
 
-    A baseline shifts when a late date becomes observed within it or an old one leaves the lookback period.
-    """
-    calendars = warehouse.table(_CALENDARS)
-    dates = recent.select("search_date").distinct().withColumn("batch_id", F.lit(batch_id))
-    calendars.replace_partitions(dates, [batch_id])
-    stored = calendars.read()
-    previous_id = stored.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).scalar()
-    both = stored.where((F.col("batch_id") == batch_id) | (F.col("batch_id") == previous_id)).collect()
-    now = _baseline_spans([row.search_date for row in both if row.batch_id == batch_id], rule)
-    before = _baseline_spans([row.search_date for row in both if row.batch_id != batch_id], rule)
-    shifted = [day for day in now.keys() | before.keys() if now.get(day) != before.get(day)]
-    return trends.numbered_dates(calendars.read([batch_id])), shifted
-
-
-def _baseline_spans(dates: Sequence[date], rule: SpikeRule) -> dict[date, list[date]]:
-    ordered = sorted(dates)
-    return {day: ordered[max(0, place - rule.baseline_dates) : place] for place, day in enumerate(ordered)}
+
+def _shifted_dates(before: Sequence[date], now: Sequence[date], rule: SpikeRule) -> list[date]:
+    """The dates whose baseline has gained a late date, or lost one that left the lookback period."""
+
+    def spans(dates: Sequence[date]) -> dict[date, Sequence[date]]:
+        return {day: dates[max(0, place - rule.baseline_dates) : place] for place, day in enumerate(dates)}
+
+    old_spans, new_spans = spans(before), spans(now)
+    return [day for day in old_spans | new_spans if old_spans.get(day) != new_spans.get(day)]

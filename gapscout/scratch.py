@@ -2,9 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -33,10 +38,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = new_folder(spark, "rows")
     file_system, path = hadoop_path(spark, folder)
     rows.write.parquet(folder)
-    file_system.deleteOnExit(path)
+    if cleanup := _cleanup.get():
+        cleanup.callback(file_system.delete, path, True)
+    else:
+        file_system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch tables made in the block when it ends, for applications that run on and on."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def path_exists(spark: SparkSession, location: str) -> bool:
     file_system, path = hadoop_path(spark, location)
     return file_system.exists(path)

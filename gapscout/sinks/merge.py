@@ -4,13 +4,16 @@ Before a batch rewrites partitions, their rows are saved. A second attempt merge
 instead of the table, which the first attempt may have left half or wholly updated.
 """
 
+import uuid
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapscout.scratch import hadoop_path, path_exists
+from gapscout.scratch import hadoop_path
 from gapscout.sinks.warehouse import PartitionValue, Table
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class Batch:
     """A numbered set of changes, with the place where the rows that it replaces are saved."""
@@ -23,10 +26,13 @@ class Batch:
 
     def rows_before(self, table: Table, partitions: Collection[PartitionValue] | None = None) -> DataFrame:
         """The rows of the table, or of some partitions, as they were when this batch was first tried."""
-        folder = f"{self._folder}-{table.spec.name}"
-        if not path_exists(self._spark, f"{folder}/_SUCCESS"):
-            writer = table.read(partitions).write.mode("overwrite")
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        prefix = f"{self._folder}-{table.spec.name}"
+        file_system, finished = hadoop_path(self._spark, f"{prefix}-*/_SUCCESS")
+        if markers := file_system.globStatus(finished):
+            folder = markers[0].getPath().getParent().toString()
+        else:
+            folder = f"{prefix}-{uuid.uuid4().hex}"
+            table.read(partitions).write.option(_MARK_SUCCESS, "true").parquet(folder)
             self._written.append(folder)
         return self._spark.read.schema(table.spec.schema).parquet(folder)
 

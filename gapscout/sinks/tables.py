@@ -1,6 +1,6 @@
 """The layouts of the tables that the batch jobs write."""
 
-from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, StringType, StructType
+from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, LongType, StringType, StructType
 
 from gapscout import schemas
 from gapscout.functions.times import utc_date, week_start
@@ -27,6 +27,11 @@ UNREADABLE_RESPONSES = TableSpec(
     "unreadable_responses", schemas.without(schemas.API_RESPONSES, "row_limit", "body"), ("search_date",)
 )
 
+TRENDS = per_trend_table(
+    "trends",
+    StructType().add("run_days", IntegerType()).add("peak_impressions", LongType()).add("spike_ratio", DoubleType()),
+)
+
 MATCH_PERIODS = per_trend_table(
     "match_periods",
     StructType()

@@ -111,6 +111,11 @@ class Table:
             rows = rows.where(F.col(self._partition).isin(*partitions))
         return rows.select(*self.spec.schema.names)
 
+    def partitions(self) -> list[str]:
+        """The stored partitions according to the catalog, as text."""
+        names = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        return sorted({name.split("/")[0].removeprefix(f"{self._partition}=") for (name,) in names})
+
     def partition_of_row(self) -> Column:
         """The partition in which a row belongs."""
         derive = self.spec.derived_dates.get(self._partition)

@@ -45,5 +45,6 @@ def maintain_classifier_health(warehouse: Warehouse, answers: DataFrame, every:
     def apply_batch(all_windows: DataFrame, batch: Batch) -> None:
         health.replace_partitions(all_windows)
 
-    run_stream(weekly_answer_counts(answers), warehouse, CLASSIFIER_HEALTH.name, apply_batch, every, "complete")
+    counts = weekly_answer_counts(answers)
+    run_stream(counts, warehouse, CLASSIFIER_HEALTH.name, apply_batch, every, "complete", state_partitions=2)
     return health

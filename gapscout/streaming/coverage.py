@@ -58,14 +58,15 @@ def maintain_article_coverage(
     """
     coverage, covering = warehouse.table(ARTICLE_COVERAGE), warehouse.table(_COVERING_ARTICLES)
     tracked = matchable(trends).select(*TREND_KEY)
-    if coverage.read().isEmpty():
-        coverage.replace_partitions(_first_coverage(tracked, covering.read()))
+    # Every trend has its row from the start, also if no article ever arrives.
+    coverage.replace_partitions(_first_coverage(tracked, covering.read()))
 
     def apply_batch(rows: DataFrame, batch: Batch) -> None:
         report_unreadable_dates(rows)
         articles = materialize(index_articles(eligible_articles(rows, settings)))
         matches = keyword_matches(match_candidates(tracked, articles, settings.match), settings.match)
-        weeks = batch.merge_into(covering, materialize(matches.select(*MATCH_KEY, "gap_hours")), _distinct)
+        arrived = materialize(matches.select(*MATCH_KEY, "gap_hours"))
+        weeks = batch.merge_into(covering, arrived, lambda merged: merged.distinct())
         touched = tracked.where(coverage.partition_of_row().isin(weeks))
         coverage.replace_partitions(_first_coverage(touched, covering.read(weeks)))
 
@@ -86,13 +87,9 @@ def maintain_current_gaps(warehouse: Warehouse, results: DataFrame, every: str |
     return gaps
 
 
-def _distinct(rows: DataFrame) -> DataFrame:
-    return rows.distinct()
-
-
 def _first_coverage(trends: DataFrame, covering: DataFrame) -> DataFrame:
     per_trend = covering.groupBy(*TREND_KEY).agg(
-        F.count_distinct("article_id").alias("n_articles"), F.min(F.struct("gap_hours", "article_id")).alias("first")
+        F.count("*").alias("n_articles"), F.min(F.struct("gap_hours", "article_id")).alias("first")
     )
     return trends.join(per_trend, TREND_KEY, "left").select(
         *TREND_KEY,

@@ -1,13 +1,16 @@
 """Tables that follow a stream of search facts."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructType
 
-from gapscout.jobs.trend_update import TRENDS, apply_arrivals
+from gapscout.jobs.trend_update import TrendStore
 from gapscout.schemas import FACT_KEY, SEARCH_FACTS
 from gapscout.settings import Settings
 from gapscout.sinks.merge import Batch
+from gapscout.sinks.tables import TRENDS
 from gapscout.sinks.warehouse import Table, TableSpec, Warehouse
 from gapscout.streaming.runner import run_stream
 
@@ -22,6 +25,7 @@ DAILY_TOTALS = TableSpec(
     ("search_date",),
 )
 LATEST_FACTS = TableSpec("latest_facts", SEARCH_FACTS, ("search_date",))
+TREND_ALERTS = replace(TRENDS, name="trend_alerts")
 
 
 def maintain_daily_totals(warehouse: Warehouse, facts: DataFrame, every: str | None = None) -> Table:
@@ -58,12 +62,15 @@ def maintain_latest_facts(warehouse: Warehouse, facts: DataFrame, every: str | N
 def maintain_trend_alerts(
     warehouse: Warehouse, facts: DataFrame, settings: Settings, every: str | None = None
 ) -> Table:
-    """Keep one alert per trend: raised with its second spiking day, revised or withdrawn by later facts."""
-    alerts = warehouse.table(TRENDS)
+    """Keep one alert per trend: raised with its second spiking day, revised or withdrawn by later facts.
+
+    The lookback period starts where ``settings`` put it, and moves on when the stream is started anew.
+    """
+    store = TrendStore(warehouse, TREND_ALERTS)
 
     def apply_batch(rows: DataFrame, batch: Batch) -> None:
-        apply_arrivals(warehouse, rows, batch, settings)
+        store.apply(rows, batch, settings)
 
     needed = facts.select("search_date", "query", "clicks", "impressions")
-    run_stream(needed, warehouse, TRENDS.name, apply_batch, every)
-    return alerts
+    run_stream(needed, warehouse, TREND_ALERTS.name, apply_batch, every)
+    return store.trends

@@ -1,9 +1,12 @@
 """Running a stream into the tables of a warehouse."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from gapscout.scratch import path_exists, short_lived_scratch
+from gapscout.session import shuffle_partitions
 from gapscout.sinks.merge import Batch
 from gapscout.sinks.warehouse import Warehouse
 
@@ -15,6 +18,7 @@ def run_stream(
     apply_batch: Callable[[DataFrame, Batch], object],
     every: str | None = None,
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
     """Pass each micro-batch of ``rows`` to ``apply_batch``, going on from where the stream last stopped.
 
@@ -34,10 +38,25 @@ def run_stream(
         release_committed()
         batch = Batch(warehouse.spark, f"{folder}/undo", batch_id)
         uncommitted.append(batch)
-        apply_batch(micro_batch, batch)
+        with short_lived_scratch():
+            apply_batch(micro_batch, batch)
 
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/progress")
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer.trigger(**trigger).foreachBatch(handle).start().awaitTermination()
-    if not every:
+    with _shuffle_partitions_set_to(state_partitions, rows.sparkSession) if state_partitions else nullcontext():
+        query = writer.trigger(**trigger).foreachBatch(handle).start()
+    query.awaitTermination()
+    # A stream that is stopped from outside ends without error, yet may not have committed its last batch.
+    if uncommitted and path_exists(warehouse.spark, f"{folder}/progress/commits/{uncommitted[-1].id}"):
         release_committed()
+
+
+@contextmanager
+def _shuffle_partitions_set_to(n_partitions: int, spark: SparkSession) -> Iterator[None]:
+    """A stream keeps one state store per shuffle partition of the session at the moment it starts."""
+    before = shuffle_partitions(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", n_partitions)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

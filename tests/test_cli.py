@@ -4,8 +4,7 @@ import pytest
 
 from gapscout import schemas
 from gapscout.cli import main
-from gapscout.jobs.trend_update import TRENDS
-from gapscout.sinks.tables import FACTS, GAPS, MATCH_PERIODS
+from gapscout.sinks.tables import FACTS, GAPS, MATCH_PERIODS, TRENDS
 from gapscout.streaming.coverage import ARTICLE_COVERAGE
 from tests.comparing import rows_of
 from tests.rows import ONSET, TRENDING, answer, article, body, day, response, series, write_parquet

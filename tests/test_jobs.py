@@ -9,11 +9,11 @@ from gapscout import LoadRule, SeedRule, schemas
 from gapscout.jobs.api_load import load_responses
 from gapscout.jobs.daily_gaps import run_daily_gaps
 from gapscout.jobs.export_seed import seed_from_export
-from gapscout.jobs.trend_update import TRENDS, update_trends
+from gapscout.jobs.trend_update import update_trends
 from gapscout.operators.trends import detect_trends
 from gapscout.operators.verdicts import logged_answers
 from gapscout.sinks import views
-from gapscout.sinks.tables import FACTS, GAPS, UNREADABLE_RESPONSES
+from gapscout.sinks.tables import FACTS, GAPS, TRENDS, UNREADABLE_RESPONSES
 from tests.comparing import assert_same_table, rows_of
 from tests.faults import Stopped, stop_after_write
 from tests.rows import (
@@ -148,6 +148,8 @@ def test_a_late_date_revises_the_trends_of_searches_that_got_no_facts(spark, war
     assert apply(0, first) == [("derby", 5.0, "inserted"), ("storm", 5.0, "inserted")]
     assert apply(1, late) == [("derby", 5.0, "deleted"), ("storm", 5.38, "updated")]
     assert apply(1, late) == [("storm", 5.38, "unchanged")]
+    with pytest.raises(ValueError, match="batch 1 has been applied"):
+        apply(0, first)
     assert rows_of(warehouse.read(TRENDS)) == [("storm", ONSET, 2, 100, 5.38)]
 
 

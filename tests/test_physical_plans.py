@@ -11,7 +11,7 @@ from gapscout.plans.detection.queries import trend_onsets
 from gapscout.plans.history.queries import best_match_view
 from gapscout.plans.matching.queries import match_candidates
 from gapscout.plans.traffic.queries import approx_top_queries, trend_landing_pages
-from gapscout.scratch import materialize, shared_root
+from gapscout.scratch import materialize, path_exists, shared_root, short_lived_scratch
 
 
 @pytest.fixture
@@ -60,6 +60,14 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert shared_root(spark).removeprefix("file:") in file
 
 
+def test_short_lived_scratch_removes_only_what_was_made_within_it(spark):
+    (before,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
+    with short_lived_scratch():
+        (within,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
+    (after,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
+    assert [path_exists(spark, file) for file in (before, within, after)] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
