@@ -3,7 +3,7 @@
 import argparse
 import logging
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
 from functools import cached_property
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from gapscout import schemas
 from gapscout.functions.text import normalized
-from gapscout.jobs import api_load, compaction, daily_gaps, export_seed, flows, trend_update
+from gapscout.jobs import api_fetch, api_load, compaction, daily_gaps, export_seed, flows, trend_update
 from gapscout.models.hosted import hosted_classifier
 from gapscout.models.verdicts import VerdictModel, describe_pairs, labelled_pairs
 from gapscout.operators.verdicts import Classifier, logged_answers
@@ -66,6 +66,11 @@ class _Commands:
         settings = Settings(datetime.now(UTC)).overridden_by(toml)
         return replace(settings, run_time=self.args.run_time or settings.run_time)
 
+    def fetch(self) -> None:
+        args, client = self.args, pkgutil.resolve_name(self.args.api_client)
+        pulled_at = datetime.now(UTC)
+        api_fetch.fetch_responses(self.spark, client, args.site, args.landing, pulled_at, self.settings, args.backfill)
+
     def load(self) -> None:
         landed = self._read(self.args.responses, schemas.API_RESPONSES)
         api_load.load_responses(self.warehouse, landed, self.settings, self.args.backfill)
@@ -147,16 +152,25 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gapscout", description="Find trending searches and the gaps in coverage.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(function, summary: str, writes_tables: bool = True) -> argparse.ArgumentParser:
-        added = subcommands.add_parser(function.__name__.replace("_", "-"), help=summary, description=summary)
+    timed = argparse.ArgumentParser(add_help=False)
+    timed.add_argument("--run-time", type=_instant, help="ISO 8601, in UTC unless a zone is given; by default now")
+    timed.add_argument("--settings", type=Path, help="a TOML file that overrides thresholds")
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--warehouse", required=True, help="the folder that holds the stored tables")
+    stored.add_argument("--database", help="the catalog name of the warehouse")
+
+    def command(function: Callable, summary: str, shared=(stored, timed)) -> argparse.ArgumentParser:
+        name = function.__name__.replace("_", "-")
+        added = subcommands.add_parser(name, help=summary, description=summary, parents=list(shared))
         added.set_defaults(command=function)
-        if writes_tables:
-            added.add_argument("--warehouse", required=True, help="the folder that holds the stored tables")
-            added.add_argument("--database", help="the catalog name of the warehouse")
-            added.add_argument("--run-time", type=_instant, help="ISO 8601, UTC unless a zone is given; default now")
-            added.add_argument("--settings", type=Path, help="a TOML file that overrides thresholds")
         return added
 
+    fetch = command(_Commands.fetch, "land the search API's responses", shared=[timed])
+    fetch.add_argument("--api-client", required=True, metavar="MODULE:FUNCTION", help="posts one request for a site")
+    fetch.add_argument("--site", required=True, action="append", help="a site's URL; repeatable")
+    fetch.add_argument("--landing", required=True, help="the folder to add the responses to")
+    fetch.add_argument("--backfill", action="store_true", help="fetch the whole backfill range, not just one date")
+
     load = command(_Commands.load, "load landed API responses into the fact table")
     load.add_argument("--responses", required=True, help=_SOURCE_HELP)
     load.add_argument("--backfill", action="store_true", help="load the whole backfill range, not just one date")
@@ -188,12 +202,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help='keep running, with a batch every "5 minutes" or the like')
     stream.add_argument("--files-per-batch", type=int, help="take at most this many files into a batch")
 
-    train = command(_Commands.train_verdicts, "learn a local classifier from logged answers", writes_tables=False)
+    train = command(_Commands.train_verdicts, "learn a local classifier from logged answers", shared=[])
     train.add_argument("--answers", required=True, help=_SOURCE_HELP)
     train.add_argument("--articles", required=True, help=_SOURCE_HELP)
     train.add_argument("--model", required=True, help="a new folder for the model")
 
-    query = command(_Commands.query, "run a ready-made query over a snapshot of the tables", writes_tables=False)
+    query = command(_Commands.query, "run a ready-made query over a snapshot of the tables", shared=[])
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME", help="one of %(choices)s")
     query.add_argument("--tables", required=True, help="the folder of the snapshot")
     query.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")

@@ -4,8 +4,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapscout.functions.numbers import is_finite, total
-from gapscout.reports.traffic import facts_of_trends
+from gapscout.functions.numbers import is_finite
 from gapscout.schemas import TREND_KEY
 from gapscout.scratch import materialize
 
@@ -31,12 +30,8 @@ def fit_ctr_curve(facts: DataFrame) -> DataFrame:
     return regression.fit(points).transform(points).select(*sums.columns, "expected_ctr")
 
 
-def value_missed_trends(
-    facts: DataFrame, uncovered_trends: DataFrame, curve: DataFrame, position: int = 3
-) -> DataFrame:
-    """Per uncovered trend, the ``missed_clicks`` that an article ranking at ``position`` would have added."""
+def value_missed_trends(uncovered_trends: DataFrame, curve: DataFrame, position: int = 3) -> DataFrame:
+    """For uncovered trends with their traffic, the ``missed_clicks`` of an article ranking at ``position``."""
     rate = curve.where(F.col("position_bucket") >= position).agg(F.max("expected_ctr")).scalar()
-    traffic = facts_of_trends(facts, uncovered_trends).groupBy(*TREND_KEY).agg(
-        total("clicks").alias("clicks"), total("impressions").alias("impressions")
-    )
-    return traffic.withColumn("missed_clicks", F.greatest(F.col("impressions") * rate - F.col("clicks"), F.lit(0.0)))
+    missed_clicks = F.greatest(F.col("impressions") * rate - F.col("clicks"), F.lit(0.0))
+    return uncovered_trends.select(*TREND_KEY, "clicks", "impressions", missed_clicks.alias("missed_clicks"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gapscout.operators.components import connected_components
 from gapscout.operators.matching import distinct_searches
-from gapscout.operators.similarity import similar_sets, similar_texts, with_set_id
+from gapscout.operators.similarity import rows_of_set_pairs, similar_sets_among, similar_texts, with_set_id
 from gapscout.operators.skew import lookup_join
 from gapscout.scratch import materialize
 
@@ -21,16 +21,20 @@ def near_duplicates(articles: DataFrame, min_similarity: float = 0.8) -> DataFra
 
     The result itself is quadratic in the copies of a text; :func:`duplicate_groups` is the linear form.
     """
-    texts = articles.select("article_id", "tokens")
-    pairs = similar_texts(texts, texts.withColumnRenamed("article_id", "other_article_id"), min_similarity)
-    ordered = pairs.where(F.col("article_id") < F.col("other_article_id"))
-    return ordered.select("article_id", "other_article_id", "similarity")
+    texts = with_set_id(articles.select("article_id", "tokens"))
+    shared_sets = texts.groupBy("set_id").count().where(F.col("count") > 1)
+    set_pairs = similar_sets_among(texts, min_similarity).union(shared_sets.select("set_id", "set_id", F.lit(1.0)))
+    pairs = rows_of_set_pairs(texts, set_pairs, texts.withColumnRenamed("article_id", "other_article_id"))
+    ids = F.col("article_id"), F.col("other_article_id")
+    # Articles with the same set meet in both orders, and all others in just one.
+    once = pairs.where((F.col("similarity") < 1) | (ids[0] < ids[1]))
+    return once.select(F.least(*ids).alias("article_id"), F.greatest(*ids).alias("other_article_id"), "similarity")
 
 
 def duplicate_groups(articles: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Each article that has a near duplicate, with the lowest id and the size of its chain of versions."""
     texts = with_set_id(articles.select("article_id", "tokens"))
-    links = similar_sets(texts, texts, min_similarity).toDF("node", "neighbour", "similarity")
+    links = similar_sets_among(texts, min_similarity).toDF("node", "neighbour", "similarity")
     labelled = materialize(connected_components(texts.select("article_id", F.col("set_id").alias("node")), links))
     groups = labelled.groupBy("component").agg(
         F.min("article_id").alias("group_article_id"), F.count("*").alias("group_size")

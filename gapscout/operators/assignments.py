@@ -1,6 +1,10 @@
 """Choosing the keywords whose coverage would close the most missed demand (greedy maximum coverage)."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from itertools import accumulate
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapscout.functions.numbers import total
@@ -8,26 +12,71 @@ from gapscout.functions.text import keywords
 from gapscout.scratch import materialize
 from gapscout.sources.literals import literal_rows
 
+# A pass fetches this many keywords, and at most its square of their overlaps.
+_LEADERS_PER_PASS = 100
 _PLAN_SCHEMA = "pick_no int, token string, n_trends long, gain long, cumulative_share double"
 
 
-def plan_assignments(uncovered_trends: DataFrame, n_picks: int = 20) -> DataFrame:
-    """Pick keywords one after another, each closing the greatest peak demand that is still open.
+class _Offer(NamedTuple):
+    """What picking a keyword would close."""
 
-    Every pick is one aggregation over the open trends, of which only the winning row is fetched.
-    """
+    token: str
+    n_trends: int
+    gain: int
+
+    @property
+    def rank(self) -> tuple[int, str]:
+        return -self.gain, self.token
+
+
+def plan_assignments(
+    uncovered_trends: DataFrame, n_picks: int = 20, leaders_per_pass: int = _LEADERS_PER_PASS
+) -> DataFrame:
+    """Pick keywords one after another, each closing the greatest peak demand that is still open."""
     wordings = uncovered_trends.groupBy(F.sort_array(keywords("query")).alias("tokens"))
     demand = materialize(wordings.agg(F.count("*").alias("n_trends"), F.sum("peak_impressions").alias("gain")))
-    (all_demand,) = demand.agg(total("gain")).first()
-    plan, picked, closed = [], [], 0
-    for pick_no in range(1, n_picks + 1):
-        still_open = demand.where(~F.arrays_overlap("tokens", F.lit(picked).cast("array<string>")))
-        offers = still_open.select(F.explode("tokens").alias("token"), "n_trends", "gain").groupBy("token")
-        gains = offers.agg(F.sum("n_trends").alias("n_trends"), F.sum("gain").alias("gain"))
-        best = gains.orderBy(F.desc("gain"), "token").first()
-        if best is None:
+    picks: list[_Offer] = []
+    while len(picks) < n_picks:
+        still_open = demand.where(~F.arrays_overlap("tokens", _tokens_of(picks)))
+        certain = list(_certain_picks(still_open, leaders_per_pass))
+        if not certain:
             break
+        picks = (picks + certain)[:n_picks]
+
+    (all_demand,) = demand.agg(total("gain")).first()
+    shares = [closed / all_demand for closed in accumulate(pick.gain for pick in picks)]
+    plan = [(pick_no, *pick, share) for pick_no, (pick, share) in enumerate(zip(picks, shares), start=1)]
+    return literal_rows(demand.sparkSession, plan, _PLAN_SCHEMA)
+
+
+def _certain_picks(still_open: DataFrame, n_leaders: int) -> Iterator[_Offer]:
+    """As many of the next greedy picks as one pass over the open trends can prove; at least the first.
+
+    While the picks share no trend, what is left of a leading keyword's gain follows exactly from its
+    overlaps with them. The best such keyword is the next pick, unless one beyond the leaders could beat it.
+    """
+    sums = [F.sum("n_trends").alias("n_trends"), F.sum("gain").alias("gain")]
+    per_token = still_open.withColumn("token", F.explode("tokens")).groupBy("token").agg(*sums)
+    offers = [_Offer(*row) for row in per_token.orderBy(F.desc("gain"), "token").take(n_leaders)]
+    if not offers:
+        return
+    rank_to_reach = offers[-1].rank if len(offers) == n_leaders else (0, "")
+    leading = still_open.withColumn("tokens", F.array_intersect("tokens", _tokens_of(offers)))
+    together = leading.withColumn("token", F.explode("tokens")).withColumn("other", F.explode("tokens"))
+    overlaps = {(token, other): rest for token, other, *rest in together.groupBy("token", "other").agg(*sums).collect()}
+
+    def without(offer: _Offer, pick: _Offer) -> _Offer:
+        n_trends, gain = overlaps.get((offer.token, pick.token), (0, 0))
+        return _Offer(offer.token, offer.n_trends - n_trends, offer.gain - gain)
+
+    picked: list[str] = []
+    while (best := min(offers, key=lambda offer: offer.rank)).rank <= rank_to_reach:
+        yield best
+        if any((best.token, token) in overlaps for token in picked):
+            return
         picked.append(best.token)
-        closed += best.gain
-        plan.append((pick_no, best.token, best.n_trends, best.gain, closed / all_demand))
-    return literal_rows(uncovered_trends.sparkSession, plan, _PLAN_SCHEMA)
+        offers = [without(offer, best) for offer in offers]
+
+
+def _tokens_of(offers: list[_Offer]) -> Column:
+    return F.lit([offer.token for offer in offers]).cast("array<string>")

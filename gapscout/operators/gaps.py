@@ -11,7 +11,7 @@ from gapscout.functions.numbers import rounded_quotient, total
 from gapscout.functions.times import MICROS_PER_HOUR, instant, micros_since
 from gapscout.operators import matching, verdicts
 from gapscout.operators.repeat import repeat_rows
-from gapscout.operators.trends import scored_days, trends_of
+from gapscout.operators.trends import BY_QUERY, scored_days, traffic_totals, trends_of
 from gapscout.schemas import GAP_ROWS, TREND_KEY
 from gapscout.scratch import materialize
 from gapscout.session import concurrently
@@ -33,20 +33,27 @@ class RunCounters(NamedTuple):
 class GapAnalysis:
     """The stages of one run. Each is built when first asked for, and stored if several others read it.
 
-    Without a ``classifier``, keywords alone decide every trend.
+    Without a ``classifier``, keywords alone decide every trend. ``with_traffic`` adds to each trend its
+    ``clicks`` and ``impressions``, at no further pass over the facts.
     """
 
     def __init__(
-        self, facts: DataFrame, cms: DataFrame, settings: Settings, classifier: verdicts.Classifier | None = None
+        self,
+        facts: DataFrame,
+        cms: DataFrame,
+        settings: Settings,
+        classifier: verdicts.Classifier | None = None,
+        with_traffic: bool = False,
     ):
         self.facts = facts
         self.cms = cms
         self.settings = settings
         self.classifier = classifier
+        self._trend_measures = traffic_totals() if with_traffic else []
 
     @cached_property
     def trends(self) -> DataFrame:
-        return materialize(trends_of(self._scored_days.rows, self.settings.spike))
+        return materialize(trends_of(self._scored_days.rows, self.settings.spike, BY_QUERY, *self._trend_measures))
 
     @cached_property
     def articles(self) -> DataFrame:

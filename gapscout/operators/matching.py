@@ -15,7 +15,8 @@ CANDIDATE_COLUMNS = [*MATCH_KEY, "match_score", "gap_hours", "gap_status"]
 
 def matchable(trends: DataFrame) -> DataFrame:
     """The trends whose search has keywords. The others can't be matched, so they aren't gaps either."""
-    return trends.where(F.size(keywords("query")) > 0)
+    # Spark would copy a filter to whatever is joined on the search, and tokenize every row of that.
+    return trends.withColumn("first_token", F.explode(F.slice(keywords("query"), 1, 1))).drop("first_token")
 
 
 def match_candidates(trends: DataFrame, articles: DataFrame, rule: MatchRule) -> DataFrame:
@@ -65,6 +66,12 @@ def distinct_searches(facts: DataFrame) -> DataFrame:
     return facts.select(F.lower("query").alias("query")).distinct().withColumn("tokens", keywords("query"))
 
 
+def search_postings(facts: DataFrame) -> DataFrame:
+    """One row per lowercased search and ``token`` of it."""
+    # Exploding the named column instead would make Spark test every fact row for keywords beforehand.
+    return distinct_searches(facts).select("query", F.explode(keywords("query")).alias("token"))
+
+
 def token_frequencies(articles: DataFrame) -> DataFrame:
     """For each ``token``, the number ``n_articles`` of indexed articles that have it."""
     tokens = articles.select(F.explode("tokens").alias("token"))

@@ -33,8 +33,11 @@ def weigh_candidates(candidates: DataFrame, trends: DataFrame, articles: DataFra
     """The candidates with a ``weighted_score``: the weight of the shared keywords over that of all."""
     rarity = Rarity(articles)
     of_query = rarity.weighted_tokens(distinct_searches(trends), "query", "of_query")
-    of_article = rarity.weighted_tokens(articles, "article_id", "of_article")
+    of_article = rarity.weighted_tokens(articles, "article_id", "entries").select(
+        "article_id", F.col("entries.token").alias("tokens"), total_weight(F.col("entries")).alias("article_weight")
+    )
     pairs = lookup_join(lookup_join(candidates, of_query, "query"), of_article, "article_id")
-    shared = total_weight(F.array_intersect("of_query", "of_article"))
-    either = total_weight(F.array_union("of_query", "of_article"))
-    return pairs.select(*MATCH_KEY, "match_score", (shared / either).alias("weighted_score"))
+    shared = total_weight(F.filter("of_query", lambda entry: F.array_contains("tokens", entry["token"])))
+    unshared = total_weight(F.filter("of_query", lambda entry: ~F.array_contains("tokens", entry["token"])))
+    weighted_score = shared / (F.col("article_weight") + unshared)
+    return pairs.select(*MATCH_KEY, "match_score", weighted_score.alias("weighted_score"))

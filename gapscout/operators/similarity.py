@@ -6,6 +6,7 @@ sets need two tokens in common to be similar, and are joined on *pairs* of leadi
 2012): a word that a third of all texts have then brings no two of them together by itself.
 """
 
+import json
 import math
 from collections.abc import Sequence
 from fractions import Fraction
@@ -29,15 +30,45 @@ def with_set_id(texts: DataFrame) -> DataFrame:
     return texts.where(F.size("tokens") > 0).withColumn("set_id", set_id)
 
 
-def similar_sets(left: DataFrame, right: DataFrame, min_similarity: float) -> DataFrame:
-    """Every ``left_id`` and ``right_id`` of two sets whose ``similarity`` reaches the limit.
+def similar_texts(left: DataFrame, right: DataFrame, min_similarity: float) -> DataFrame:
+    """Every pair of a left and a right row whose ``tokens`` are similar, with their ``similarity``.
 
-    Both inputs come from :func:`with_set_id`. A set that is on both sides is paired with itself.
+    Both inputs are read several times, and may have no column but ``tokens`` in common.
     """
+    left, right = with_set_id(left), with_set_id(right)
+    sides = _tagged(left, on_left=True, on_right=False).union(_tagged(right, on_left=False, on_right=True))
+    return rows_of_set_pairs(left, _similar_sets(sides, min_similarity, wanted=F.lit(True)), right)
+
+
+def similar_sets_among(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """Each pair of different, similar sets in rows of :func:`with_set_id`, the lower as ``left_id``."""
+    in_order = F.col("left_id") < F.col("right_id")
+    return _similar_sets(_tagged(texts, on_left=True, on_right=True), min_similarity, wanted=in_order)
+
+
+def rows_of_set_pairs(left: DataFrame, set_pairs: DataFrame, right: DataFrame) -> DataFrame:
+    """Expand pairs of ``left_id`` and ``right_id`` to the rows of :func:`with_set_id` that have those sets."""
+    left_rows = left.drop("tokens").withColumnRenamed("set_id", "left_id")
+    right_rows = right.drop("tokens").withColumnRenamed("set_id", "right_id")
+    pairs = tiled_join(tiled_join(left_rows, materialize(set_pairs), ["left_id"]), right_rows, ["right_id"])
+    return pairs.drop("left_id", "right_id")
+
+
+def required_overlap(left_size: int, right_size: int, limit: Fraction) -> int:
+    """How many tokens two sets of these sizes must share to be similar."""
+    return math.ceil(limit / (1 + limit) * (left_size + right_size))
+
+
+def _tagged(texts: DataFrame, on_left: bool, on_right: bool) -> DataFrame:
+    return texts.select("set_id", "tokens", F.lit(on_left).alias("on_left"), F.lit(on_right).alias("on_right"))
+
+
+def _similar_sets(tagged: DataFrame, min_similarity: float, wanted: Column) -> DataFrame:
+    """The ``wanted`` pairs of a set on the left and one on the right that are similar enough."""
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
     limit = Fraction(str(min_similarity))
-    sets = materialize(_rarest_first(left, right))
+    sets = materialize(_rarest_first(tagged))
 
     def side(name: str) -> DataFrame:
         return sets.where(f"on_{name}").select(F.col("set_id").alias(f"{name}_id"), "tokens")
@@ -50,48 +81,27 @@ def similar_sets(left: DataFrame, right: DataFrame, min_similarity: float) -> Da
     def is_enough(n_shared: Column, n_left: Column, n_right: Column) -> Column:
         return n_shared / (n_left + n_right) >= float(limit / (1 + limit))
 
-    meetings = tiled_join(signed("left"), signed("right"), ["signature"]).where(
-        is_enough(F.least("left_reach", "right_reach"), F.col("left_size"), F.col("right_size"))
-    )
-    candidates = (
-        meetings.select("left_id", "right_id")
+    within_reach = is_enough(F.least("left_reach", "right_reach"), F.col("left_size"), F.col("right_size"))
+    n_shared = F.size(F.array_intersect("left_tokens", "right_tokens"))
+    return (
+        tiled_join(signed("left"), signed("right"), ["signature"])
+        .where(wanted & within_reach)
+        .select("left_id", "right_id")
         .distinct()
         .join(side("left").withColumnRenamed("tokens", "left_tokens"), "left_id")
         .join(side("right").withColumnRenamed("tokens", "right_tokens"), "right_id")
+        .where(is_enough(n_shared, F.size("left_tokens"), F.size("right_tokens")))
+        .select("left_id", "right_id", jaccard("left_tokens", "right_tokens").alias("similarity"))
     )
-    n_shared = F.size(F.array_intersect("left_tokens", "right_tokens"))
-    similar = candidates.where(is_enough(n_shared, F.size("left_tokens"), F.size("right_tokens")))
-    return similar.select("left_id", "right_id", jaccard("left_tokens", "right_tokens").alias("similarity"))
-
-
-def similar_texts(left: DataFrame, right: DataFrame, min_similarity: float) -> DataFrame:
-    """Every pair of a left and a right row whose ``tokens`` are similar, with their ``similarity``.
-
-    Both inputs are read several times, and may have no column but ``tokens`` in common.
-    """
-    left, right = with_set_id(left), with_set_id(right)
-    set_pairs = materialize(similar_sets(left, right, min_similarity))
-    left_rows = left.drop("tokens").withColumnRenamed("set_id", "left_id")
-    right_rows = right.drop("tokens").withColumnRenamed("set_id", "right_id")
-    pairs = tiled_join(tiled_join(left_rows, set_pairs, ["left_id"]), right_rows, ["right_id"])
-    return pairs.drop("left_id", "right_id")
-
 
-def required_overlap(left_size: int, right_size: int, limit: Fraction) -> int:
-    """How many tokens two sets of these sizes must share to be similar."""
-    return math.ceil(limit / (1 + limit) * (left_size + right_size))
 
-
-def _rarest_first(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The distinct sets with their tokens in order, and whether they are ``on_left`` and ``on_right``."""
-    sides = left.select("set_id", "tokens", F.lit(True).alias("is_left")).union(
-        right.select("set_id", "tokens", F.lit(False))
-    )
-    counts = sides.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("frequency"))
+def _rarest_first(tagged: DataFrame) -> DataFrame:
+    """The distinct sets, with their tokens in the global order."""
+    counts = tagged.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("frequency"))
     commonest = counts.orderBy(F.desc("frequency"), "token").limit(_MAX_RANKED_TOKENS)
-    sets = sides.groupBy("set_id").agg(
-        F.bool_or("is_left").alias("on_left"),
-        F.bool_or(~F.col("is_left")).alias("on_right"),
+    sets = tagged.groupBy("set_id").agg(
+        F.bool_or("on_left").alias("on_left"),
+        F.bool_or("on_right").alias("on_right"),
         F.any_value("tokens").alias("tokens"),
     )
     # The rows stay partitioned by set through the broadcast join, so regrouping them needs no shuffle.
@@ -137,7 +147,7 @@ def _single_signatures(limit: Fraction, is_left: bool) -> Column:
     sizes = range(1, long + 1)
     partners_by_size = [[partner for partner in sizes if needs_single(size, partner)] for size in sizes]
     size = F.least(F.size("tokens"), F.lit(long))
-    partners = F.element_at(F.from_json(F.lit(str(partners_by_size)), "array<array<int>>"), size)
+    partners = F.element_at(F.from_json(F.lit(json.dumps(partners_by_size)), "array<array<int>>"), size)
 
     def for_partner(partner: Column) -> Column:
         both_sizes = (size, partner) if is_left else (partner, size)

@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gapscout.functions.numbers import rounded_quotient
+from gapscout.functions.numbers import rounded_quotient, total
 from gapscout.settings import Settings, SpikeRule
 
 BY_QUERY = ("query",)
@@ -33,14 +33,14 @@ def daily_totals(facts: DataFrame, *measures: Column) -> DataFrame:
     )
 
 
-def observed_dates(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The calendar of the dates on which any row has impressions, or one such calendar per ``scope``."""
-    return numbered_dates(rows.where(F.col("impressions").isNotNull()), scope)
+def traffic_totals() -> list[Column]:
+    """The aggregates ``clicks`` and ``impressions``, with nulls counting as 0."""
+    return [total("clicks").alias("clicks"), total("impressions").alias("impressions")]
 
 
-def numbered_dates(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The distinct values of ``search_date``, numbered from 0 as ``date_no`` within each scope."""
-    dates = rows.select(*scope, "search_date").distinct()
+def observed_dates(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The dates on which any row has impressions, numbered from 0 as ``date_no`` within each ``scope``."""
+    dates = rows.where(F.col("impressions").isNotNull()).select(*scope, "search_date").distinct()
     calendars = dates.groupBy(*scope).agg(F.sort_array(F.collect_list("search_date")).alias("dates"))
     return calendars.select(*scope, F.posexplode("dates").alias("date_no", "search_date"))
 
@@ -55,9 +55,7 @@ def along_series(keys: Sequence[str] = BY_QUERY) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("date_no")
 
 
-def ratio_to_baseline(
-    impressions: Column, prior_total: Column, prior_dates: Column, rule: SpikeRule
-) -> Column:
+def ratio_to_baseline(impressions: Column, prior_total: Column, prior_dates: Column, rule: SpikeRule) -> Column:
     """Impressions over their baseline, null without one. A single division keeps comparisons exact."""
     ratio = F.try_divide(impressions.cast("double") * prior_dates, prior_total)
     return F.when(prior_dates >= rule.min_baseline_dates, ratio)
@@ -116,9 +114,7 @@ def spike_runs(spike_days: DataFrame, keys: Sequence[str] = BY_QUERY, *measures:
     ).drop("run")
 
 
-def trends_of(
-    scored: DataFrame, rule: SpikeRule, keys: Sequence[str] = BY_QUERY, *measures: Column
-) -> DataFrame:
+def trends_of(scored: DataFrame, rule: SpikeRule, keys: Sequence[str] = BY_QUERY, *measures: Column) -> DataFrame:
     """The runs of spike days that are long enough to be trends, with the ratio to two decimals."""
     ratio = rounded_quotient(F.col("impressions").cast("double") * F.col("prior_dates"), F.col("prior_total"), 2)
     spike_days = scored.where("spiking").withColumn("spike_ratio", ratio)

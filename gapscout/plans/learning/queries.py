@@ -60,9 +60,8 @@ def expected_ctr_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 def missed_click_value(spark: SparkSession, folder: str) -> DataFrame:
     """The clicks that each uncovered trend would have brought with a well-ranking article."""
-    analysis = Snapshot(spark, folder).classified_analysis()
-    curve = click_rates.fit_ctr_curve(analysis.facts)
-    return click_rates.value_missed_trends(analysis.facts, materialize(analysis.uncovered_trends), curve)
+    analysis = Snapshot(spark, folder).classified_analysis(with_traffic=True)
+    return click_rates.value_missed_trends(analysis.uncovered_trends, click_rates.fit_ctr_curve(analysis.facts))
 
 
 def semantic_gap_matches(spark: SparkSession, folder: str) -> DataFrame:

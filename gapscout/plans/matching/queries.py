@@ -1,7 +1,6 @@
 """The stages of matching, and reports on what it finds and misses."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gapscout.jobs.daily_gaps import report_fallback_trends
 from gapscout.operators import archive, matching, verdicts
@@ -16,8 +15,7 @@ from gapscout.scratch import materialize
 
 def query_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The keywords of every search."""
-    searches = matching.distinct_searches(Snapshot(spark, folder).facts())
-    return searches.select("query", F.explode("tokens").alias("token"))
+    return matching.search_postings(Snapshot(spark, folder).facts())
 
 
 def article_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,8 +49,8 @@ class Snapshot(TableFolder):
     def keyword_analysis(self) -> GapAnalysis:
         return GapAnalysis(self.facts(), self.read("cms_articles"), self.settings)
 
-    def classified_analysis(self) -> GapAnalysis:
-        return GapAnalysis(self.facts(), self.read("cms_articles"), self.settings, self.classifier())
+    def classified_analysis(self, with_traffic: bool = False) -> GapAnalysis:
+        return GapAnalysis(self.facts(), self.read("cms_articles"), self.settings, self.classifier(), with_traffic)
 
     def rehearsal(self, with_facts: bool = False, with_results: bool = False) -> Warehouse:
         """A new warehouse on shared storage, optionally starting from the snapshot's facts and results."""

@@ -27,8 +27,8 @@ def article_search_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 def clicks_by_gap_status(spark: SparkSession, folder: str) -> DataFrame:
     """The traffic won on trends that were covered early, late or never."""
-    analysis = Snapshot(spark, folder).classified_analysis()
-    return traffic.clicks_by_first_status(analysis.facts, analysis.trends, analysis.matches)
+    analysis = Snapshot(spark, folder).classified_analysis(with_traffic=True)
+    return traffic.clicks_by_first_status(analysis.trends, analysis.matches)
 
 
 def query_section_propagation(spark: SparkSession, folder: str) -> DataFrame:

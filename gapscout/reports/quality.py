@@ -68,23 +68,21 @@ def fact_restatements(facts: DataFrame, parsed_responses: DataFrame) -> DataFram
 
 def reconcile_export(export_totals: DataFrame, chart_dates: DataFrame, facts: DataFrame) -> DataFrame:
     """Each search's impressions according to the export and to the facts of the export's dates."""
-    exported = export_totals.where(F.col("status").isin("ok", "brand")).select(
-        "query", F.col("impressions").alias("export_impressions")
-    )
+    exported = export_totals.select("query", F.col("impressions").alias("export_impressions"))
+    # The chart has one row per date.
     in_period = facts.join(F.broadcast(chart_dates), "search_date", "left_semi").select(
         normalized("query").alias("query"), F.coalesce("impressions", F.lit(0)).alias("fact_impressions")
     )
-    both = exported.unionByName(in_period.where(F.col("query") != ""), allowMissingColumns=True)
-    sums = both.groupBy("query").agg(
-        *(F.sum(name).alias(name) for name in ("export_impressions", "fact_impressions"))
-    )
+    both = exported.unionByName(in_period, allowMissingColumns=True)
+    sums = both.groupBy("query").agg(*(F.sum(name).alias(name) for name in ("export_impressions", "fact_impressions")))
     status = (
         F.when(F.col("fact_impressions").isNull(), "export_only")
         .when(F.col("export_impressions").isNull(), "facts_only")
         .when(F.col("export_impressions") == F.col("fact_impressions"), "equal")
         .otherwise("differs")
     )
-    return sums.withColumn("status", status)
+    # Blank searches and malformed lines go after the sums; a filter before them would parse all text twice.
+    return sums.withColumn("status", F.when(F.col("query") != "", status)).dropna(subset="status")
 
 
 def audit_results(results: DataFrame) -> DataFrame:

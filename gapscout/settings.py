@@ -51,10 +51,12 @@ class ArticleRule:
 
 @dataclass(frozen=True)
 class LoadRule:
-    """Which dates a load of API responses covers, and how many of them it commits at a time."""
+    """Which dates a load of API responses covers, how they are fetched, and how many commit at a time."""
 
     reporting_lag_days: int = 3
     backfill_dates: int = 90
+    rows_per_request: int = 25_000
+    concurrent_requests: int = 8
     dates_per_commit: int = 15
 
 

@@ -35,10 +35,10 @@ CURRENT_GAPS = per_trend_table(
     .add("gap_hours", DoubleType()),
 )
 # Counting each article once takes a row per trend and article behind each of the two tables.
-_COVERING_ARTICLES = per_trend_table(
+COVERING_ARTICLES = per_trend_table(
     "covering_articles", StructType().add("article_id", StringType()).add("gap_hours", DoubleType())
 )
-_CURRENT_MATCHES = per_trend_table(
+CURRENT_MATCHES = per_trend_table(
     "current_matches",
     StructType()
     .add("run_date", DateType())
@@ -56,7 +56,7 @@ def maintain_article_coverage(
 
     The trends are read for every batch, so they should come from a stored table.
     """
-    coverage, covering = warehouse.table(ARTICLE_COVERAGE), warehouse.table(_COVERING_ARTICLES)
+    coverage, covering = warehouse.table(ARTICLE_COVERAGE), warehouse.table(COVERING_ARTICLES)
     tracked = matchable(trends).select(*TREND_KEY)
     # Every trend has its row from the start, also if no article ever arrives.
     coverage.replace_partitions(_first_coverage(tracked, covering.read()))
@@ -76,14 +76,14 @@ def maintain_article_coverage(
 
 def maintain_current_gaps(warehouse: Warehouse, results: DataFrame, every: str | None = None) -> Table:
     """Keep one row per trend with the number of matches and the best match of its latest run."""
-    gaps, matches = warehouse.table(CURRENT_GAPS), warehouse.table(_CURRENT_MATCHES)
+    gaps, matches = warehouse.table(CURRENT_GAPS), warehouse.table(CURRENT_MATCHES)
 
     def apply_batch(rows: DataFrame, batch: Batch) -> None:
         weeks = batch.merge_into(matches, rows, lambda merged: current_rows(merged).distinct())
         gaps.replace_partitions(_best_current_match(matches.read(weeks)))
 
     dated = with_run_date(results).withColumn("article_id", F.when(is_covered(), F.col("article_id")))
-    run_stream(dated.select(*_CURRENT_MATCHES.schema.names), warehouse, CURRENT_GAPS.name, apply_batch, every)
+    run_stream(dated.select(*CURRENT_MATCHES.schema.names), warehouse, CURRENT_GAPS.name, apply_batch, every)
     return gaps
 
 

@@ -7,6 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from gapscout.operators.assignments import plan_assignments
 from gapscout.operators.components import connected_components
 from gapscout.operators.ranking import with_running_total
 from gapscout.operators.repeat import repeat_rows
@@ -107,6 +108,21 @@ def test_stories_equal_the_components_of_all_pairwise_links(spark):
     assert {row[2:4] for row in stories} == {min(story, key=lambda trend: trend[::-1]) for story in expected}
 
 
+@pytest.mark.parametrize("leaders_per_pass", [1, 4, 100])
+def test_assignments_equal_picking_one_keyword_at_a_time(spark, leaders_per_pass):
+    random = Random(5)
+    trends = [(random.sample(WORDS, random.randint(1, 3)), random.choice([50, 100, 150])) for _ in range(70)]
+    still_open, expected = trends, []
+    for _ in range(12):
+        gains = {word: sum(peak for words, peak in still_open if word in words) for word in WORDS}
+        best = max(WORDS, key=gains.get)
+        expected.append((len(expected) + 1, best, gains[best]))
+        still_open = [trend for trend in still_open if best not in trend[0]]
+    worded = [(" ".join(words), peak) for words, peak in trends]
+    rows = literal_rows(spark, worded, "query string, peak_impressions long")
+    assert rows_of(plan_assignments(rows, 12, leaders_per_pass), "pick_no", "token", "gain") == expected
+
+
 def test_a_running_total_carries_over_from_slice_to_slice(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

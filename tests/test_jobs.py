@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from gapscout import LoadRule, SeedRule, schemas
+from gapscout.jobs.api_fetch import fetch_responses
 from gapscout.jobs.api_load import load_responses
 from gapscout.jobs.daily_gaps import run_daily_gaps
 from gapscout.jobs.export_seed import seed_from_export
@@ -83,6 +84,22 @@ def test_a_load_takes_the_latest_good_pull_and_reports_the_bad_ones(spark, wareh
     assert report.skipped_pulls == {(LOAD_DATE, "incomplete"): 1, (LOAD_DATE, "unreadable"): 1}
 
 
+def test_fetched_pages_load_back_whole_and_a_failed_request_spoils_only_its_date(spark, warehouse, tmp_path):
+    def made_up_api(site: str, request: dict) -> dict:
+        if (site, request["startDate"], request["startRow"]) == ("large", "2025-06-27", 2):
+            raise TimeoutError
+        rows = [{"keys": [f"search {number}", site]} for number in range({"large": 4, "small": 1, "new": 0}[site])]
+        page = rows[request["startRow"] :][: request["rowLimit"]]
+        return {"rows": page} if page else {}
+
+    settings, landing = replace(SETTINGS, load=LoadRule(backfill_dates=3, rows_per_request=2)), str(tmp_path / "landed")
+    fetch_responses(spark, made_up_api, ["large", "small", "new"], landing, moment(21), settings, backfill=True)
+    report = load_responses(warehouse, spark.read.parquet(landing), settings, backfill=True)
+    assert report.rows_per_date == {date(2025, 6, 26): 5, LOAD_DATE: 5}
+    assert report.skipped_pulls == {(date(2025, 6, 27), "unreadable"): 1}
+    assert warehouse.read(FACTS).distinct().count() == 10
+
+
 def test_an_empty_pull_deletes_nothing(spark, warehouse, store):
     store(FACTS, [fact(LOAD_DATE, "stored", 1)])
     load_responses(warehouse, frame(spark, schemas.API_RESPONSES, [response(1, body())]), SETTINGS)
