@@ -20,8 +20,11 @@ WHITE_SPACE = "".join(
     )
 )
 
+# Words that are longer than every stop word are spared the comparisons.
+_STOP_WORD = f"(?![a-z]{{{max(map(len, STOP_WORDS)) + 1}}})(?:{'|'.join(STOP_WORDS)})(?![a-z])"
+_WORD_CHARACTER = r"[\p{L}\p{N}_]"
 # Consumes each run of word characters whole, and captures it only if it is a keyword.
-_WORD_RUN = rf"(?!(?:{'|'.join(STOP_WORDS)})(?![a-z]))" + r"([a-z]{2,}+)(?![\p{L}\p{N}_])|[\p{L}\p{N}_]+"
+_WORD_RUN = f"(?!{_STOP_WORD})([a-z]{{2,}}+)(?!{_WORD_CHARACTER})|{_WORD_CHARACTER}+"
 
 
 def strip(text: Column | str) -> Column:

@@ -13,11 +13,10 @@ from gapscout.settings import Settings
 from gapscout.sinks import tables, views
 from gapscout.sinks.warehouse import Table, Warehouse
 from gapscout.sources.articles import report_unreadable_dates
+from gapscout.tally import count_with_examples
 
 log = logging.getLogger(__name__)
 
-_TRENDS_NAMED_IN_LOG = 20
-
 
 @dataclass(frozen=True)
 class RunReport:
@@ -67,8 +66,8 @@ def create_results(warehouse: Warehouse, settings: Settings) -> Table:
 
 
 def report_fallback_trends(analysis: GapAnalysis) -> None:
-    """Log the newest of the trends that had to be matched without the classifier."""
-    newest = analysis.fallback_trends.orderBy(F.desc("trend_onset_date"), "query").take(_TRENDS_NAMED_IN_LOG)
-    if newest:
+    """Log how many trends had to be matched without the classifier, and name the newest."""
+    n_trends, newest = count_with_examples(analysis.fallback_trends, F.desc("trend_onset_date"), "query")
+    if n_trends:
         names = ", ".join(f"{query!r} ({onset})" for query, onset in newest)
-        log.warning("Trends fell back to keyword matching, most recently %s", names)
+        log.warning("%d trends fell back to keyword matching, most recently %s", n_trends, names)

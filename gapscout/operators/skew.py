@@ -54,6 +54,8 @@ def tiled_join(
 
 @dataclass(frozen=True)
 class _JoinSize:
+    """Upper bounds on a join, and its heaviest keys with their own ``n_left`` and ``n_right``."""
+
     n_left: int
     n_right: int
     left_bytes: int

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from gapscout.scratch import path_exists
+from gapscout.scratch import hadoop_path, path_exists
 from gapscout.sources.literals import literal_rows, stand_in_for_missing
 from gapscout.tally import Tally
 
@@ -48,12 +48,15 @@ class Warehouse:
     """A database whose tables lie in folders under ``location``.
 
     The files are the record: a session without a lasting metastore finds the tables again by their
-    folders. Without a ``database`` name, one is derived from the location.
+    folders, and a table that the catalog has already is used where it lies. Without a ``database``
+    name, one is derived from the location.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
         self.spark = spark
-        self.location = location.rstrip("/")
+        # The catalog would take a relative path to lie within its own folder.
+        file_system, path = hadoop_path(spark, location)
+        self.location = file_system.makeQualified(path).toString()
         self.database = database or f"gapscout_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
 
     def qualified(self, name: str) -> str:
@@ -87,7 +90,9 @@ class Warehouse:
         return f"{self.location}/{spec.name}"
 
     def _register(self, spec: TableSpec) -> None:
-        has_files = path_exists(self.spark, self._folder(spec))
+        file_system, folder = hadoop_path(self.spark, self._folder(spec))
+        has_files = file_system.exists(folder)
+        file_system.mkdirs(folder)
         self.create()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(spec.name)} "

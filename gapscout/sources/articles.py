@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gapscout.functions.text import joint_keywords
 from gapscout.functions.times import midnight, parse_iso_instant
 from gapscout.settings import Settings
+from gapscout.tally import count_with_examples
 
 log = logging.getLogger(__name__)
 
@@ -48,11 +49,11 @@ def index_articles(articles: DataFrame) -> DataFrame:
 
 
 def report_unreadable_dates(cms: DataFrame) -> int:
-    """Log how many articles can't be matched because their date is unreadable, and return the number."""
-    unreadable = with_publish_date(cms).where(F.col("publish_date").isNull())
-    n_articles, example = unreadable.agg(F.count_distinct("article_id"), F.min("article_id")).first()
+    """Log the articles that can't be matched because their date is unreadable, and return their number."""
+    unreadable = with_publish_date(cms).where(F.col("publish_date").isNull()).select("article_id", "display_date")
+    n_articles, examples = count_with_examples(unreadable.distinct(), "article_id")
     if n_articles:
-        log.warning("%d articles have an unreadable date and are left out, such as %s", n_articles, example)
+        log.warning("%d articles have an unreadable date and are left out, such as %s", n_articles, dict(examples))
     return n_articles
 
 

@@ -1,13 +1,14 @@
 """Figures about rows that are on their way somewhere else."""
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Row
 
 
 class Tally:
     """Aggregates that are taken while an action consumes ``rows``, which saves a pass over them.
 
-    Use it only behind a plan's last shuffle, where Spark counts a retried task once.
+    They are exact if no shuffle or global sort follows: in a job's last stage, Spark counts even a
+    retried task once. Anywhere else, sums and counts can come out too high.
     """
 
     def __init__(self, rows: DataFrame, **aggregates: Column):
@@ -23,3 +24,9 @@ class Tally:
         except Py4JJavaError:
             # Adaptive execution drops a branch that turns out empty, and the observation with it.
             return self._source.agg(*self._aggregates).first().asDict()
+
+
+def count_with_examples(rows: DataFrame, *order: Column | str, n_examples: int = 10) -> tuple[int, list[Row]]:
+    """The number of rows and the first few in ``order``: what a log message can hold."""
+    examples = rows.orderBy(*order).take(n_examples)
+    return rows.count() if len(examples) == n_examples else len(examples), examples

@@ -1,5 +1,6 @@
 """Stored tables and the views over them."""
 
+import os
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
@@ -50,6 +51,14 @@ def test_a_catalog_that_lacks_a_table_finds_it_by_its_folder(spark, warehouse, f
     assert rows_of(reopened.read(FACTS), "search_date", "query") == stored(facts)
 
 
+def test_a_location_may_be_relative_and_hold_odd_characters(spark, tmp_path):
+    folder = tmp_path / "desk's tables"
+    table = Warehouse(spark, os.path.relpath(folder)).table(FACTS)
+    table.replace_partitions(frame(spark, SEARCH_FACTS, [fact(day(0), "new", 1)]))
+    assert stored(table) == [(day(0), "new")]
+    assert (folder / FACTS.name / f"search_date={day(0)}").is_dir()
+
+
 def test_reading_a_missing_table_warns_and_creates_nothing(spark, warehouse, caplog):
     assert warehouse.read(FACTS).count() == 0
     assert "does not exist" in caplog.text
