@@ -1,27 +1,31 @@
 """Loading landed API responses into the fact table, a whole date at a time."""
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapscout.functions.times import instant
-from gapscout.scratch import materialize
+from gapscout.scratch import materialize, short_lived_scratch
 from gapscout.settings import Settings
 from gapscout.sinks import tables
-from gapscout.sinks.warehouse import Warehouse
+from gapscout.sinks.warehouse import Table, Warehouse
 from gapscout.sources import api_responses
+from gapscout.sources.literals import literal_rows
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
+@dataclass
 class LoadReport:
-    rows_per_date: dict[date, int]
+    # The dates that an earlier attempt of the same run had finished.
+    already_loaded: list[date]
+    rows_per_date: dict[date, int] = field(default_factory=dict)
     # The number of pulls that were passed over, by date and status.
-    skipped_pulls: dict[tuple[date, str], int]
+    skipped_pulls: dict[tuple[date, str], int] = field(default_factory=dict)
 
 
 def load_responses(
@@ -29,25 +33,24 @@ def load_responses(
 ) -> LoadReport:
     """Replace the newest final date, or every date of a ``backfill``, by its latest good pull.
 
-    A date without a good pull keeps its stored rows. Dates are committed in groups, oldest first, so
-    the finished ones survive a stop and a restart completes the rest.
+    A date without a good pull keeps its stored rows. Dates are loaded in groups, oldest first, and noted
+    in the load log once they are stored. A restart with the same run time passes over the noted dates,
+    unless more responses have landed for them.
     """
-    facts = warehouse.table(tables.FACTS)
+    facts, load_log = warehouse.table(tables.FACTS), warehouse.table(tables.LOAD_LOG)
     in_range = responses.where(F.col("search_date").between(*settings.load_dates(backfill)))
-    parsed = parse_and_set_aside(warehouse, in_range)
-    audit = materialize(api_responses.audit_pulls(parsed))
-    report = _summarize(audit)
-    for (day, status), n_pulls in report.skipped_pulls.items():
-        log.warning("%s: skipped %d %s pull(s)", day, n_pulls, status)
-
-    rows = api_responses.rows_of_pulls(parsed, api_responses.latest_good_pulls(audit))
-    loaded = rows.withColumn("ingested_at", instant(settings.run_time))
-    dates, group_size = list(report.rows_per_date), settings.load.dates_per_commit
-    for start in range(0, len(dates), group_size):
-        group = dates[start : start + group_size]
-        facts.replace_partitions(loaded.where(F.col("search_date").isin(group)), group)
-        for day in group:
-            log.info("%s: wrote %d rows", day, report.rows_per_date[day])
+    n_landed = dict(in_range.groupBy("search_date").count().collect())
+    report = LoadReport(_finished_dates(load_log, n_landed, settings))
+    pending, group_size = sorted(n_landed.keys() - report.already_loaded), settings.load.dates_per_commit
+
+    for start in range(0, len(pending), group_size):
+        group = responses.where(F.col("search_date").isin(pending[start : start + group_size]))
+        with short_lived_scratch():
+            written, skipped = _replace_dates(facts, parse_and_set_aside(warehouse, group), settings)
+        entries = [(day, settings.run_time, n_landed[day], n_rows) for day, n_rows in written.items()]
+        load_log.append(literal_rows(warehouse.spark, entries, load_log.spec.schema).coalesce(1))
+        report.rows_per_date |= written
+        report.skipped_pulls |= skipped
     return report
 
 
@@ -58,14 +61,28 @@ def parse_and_set_aside(warehouse: Warehouse, responses: DataFrame) -> DataFrame
     return parsed
 
 
-def _summarize(audit: DataFrame) -> LoadReport:
-    per_status = audit.groupBy("search_date", "status").agg(
-        F.count("*").alias("n_pulls"), F.max_by("n_rows", "pulled_at").alias("latest_rows")
-    )
-    groups = sorted(per_status.collect())
-    return LoadReport(
-        rows_per_date={group.search_date: group.latest_rows for group in groups if group.status == "ok"},
-        skipped_pulls={
-            (group.search_date, group.status): group.n_pulls for group in groups if group.status != "ok"
-        },
-    )
+def _finished_dates(load_log: Table, n_landed: Mapping[date, int], settings: Settings) -> list[date]:
+    of_this_run = load_log.read([settings.run_date]).where(F.col("ingested_at") == instant(settings.run_time))
+    noted = of_this_run.select("search_date", "n_landed").collect()
+    return sorted({day for day, n_landed_then in noted if n_landed.get(day) == n_landed_then})
+
+
+def _replace_dates(
+    facts: Table, parsed: DataFrame, settings: Settings
+) -> tuple[dict[date, int], dict[tuple[date, str], int]]:
+    """Store each date's latest good pull, and return the rows written and the pulls skipped."""
+    audit = materialize(api_responses.audit_pulls(parsed))
+    per_status = audit.groupBy("search_date", "status").agg(F.count("*"), F.max_by("n_rows", "pulled_at"))
+    written, skipped = {}, {}
+    for day, status, n_pulls, n_latest_rows in sorted(per_status.collect()):
+        if status == "ok":
+            written[day] = n_latest_rows
+        else:
+            skipped[day, status] = n_pulls
+            log.warning("%s: skipped %d %s pull(s)", day, n_pulls, status)
+    if written:
+        rows = api_responses.rows_of_pulls(parsed, api_responses.latest_good_pulls(audit))
+        facts.replace_partitions(rows.withColumn("ingested_at", instant(settings.run_time)), list(written))
+    for day, n_rows in written.items():
+        log.info("%s: wrote %d rows", day, n_rows)
+    return written, skipped

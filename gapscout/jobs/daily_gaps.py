@@ -52,7 +52,7 @@ def run_daily_gaps(
     counters = analysis.counters(rows_per_status)
     log.info("Run of %s: %s", settings.run_date, counters)
     log.info("Rows per gap status: %s", rows_per_status)
-    if classifier and counters.n_fallback_trends:
+    if counters.n_fallback_trends:
         report_fallback_trends(analysis)
     return RunReport(counters, rows_per_status, n_unreadable_dates)
 

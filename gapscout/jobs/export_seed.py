@@ -11,7 +11,7 @@ from gapscout.operators.seeding import first_boosted_date, seed_facts
 from gapscout.scratch import materialize
 from gapscout.settings import Settings
 from gapscout.sinks import tables
-from gapscout.sinks.warehouse import Warehouse
+from gapscout.sinks.warehouse import Table, Warehouse
 from gapscout.sources.exports import parse_chart_dates, parse_query_totals
 
 log = logging.getLogger(__name__)
@@ -43,7 +43,7 @@ def seed_from_export(
     totals = materialize(parse_query_totals(query_lines, brand_terms))
     lines_per_status = _report_lines(totals)
     usable = totals.where(F.col("status") == "ok")
-    warehouse.table(tables.FACTS).replace_all(seed_facts(usable, lines_per_date, settings))
+    _facts_to_discard(warehouse).replace_all(seed_facts(usable, lines_per_date, settings))
 
     n_queries = lines_per_status.get("ok", 0)
     n_rows = n_queries * sum(lines_per_date.values())
@@ -54,11 +54,19 @@ def seed_from_export(
 
 def clear_facts(warehouse: Warehouse) -> None:
     """Empty the fact table and load nothing, for instance to be rid of seeded rows."""
-    facts = warehouse.table(tables.FACTS)
+    facts = _facts_to_discard(warehouse)
     facts.clear()
     log.info("Cleared %s", facts.name)
 
 
+def _facts_to_discard(warehouse: Warehouse) -> Table:
+    """The fact table, after voiding the load log so that no restarted load trusts the old content."""
+    load_log = warehouse.table(tables.LOAD_LOG)
+    if load_log.partitions():
+        load_log.clear()
+    return warehouse.table(tables.FACTS)
+
+
 def _report_lines(totals: DataFrame) -> dict[str, int]:
     per_status = totals.groupBy("status").agg(F.count("*"), F.min("line_no")).collect()
     for status, n_lines, first_line_no in per_status:

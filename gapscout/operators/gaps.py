@@ -71,9 +71,9 @@ class GapAnalysis:
 
     @cached_property
     def judged(self) -> DataFrame:
-        """The candidates with their verdicts."""
+        """The candidates with their verdicts, which are all null without a classifier."""
         if self.classifier is None:
-            return materialize(self.candidates).withColumn("verdict", F.lit(None).cast("string"))
+            return self.candidates.withColumn("verdict", F.lit(None).cast("string"))
         latest = verdicts.latest_verdicts(self.classifier(self.prompts))
         return materialize(verdicts.with_verdicts(self.candidates, latest))
 
@@ -83,13 +83,15 @@ class GapAnalysis:
 
     @cached_property
     def fallback_trends(self) -> DataFrame:
-        """The trends that have candidates but no usable verdicts."""
+        """The trends that have candidates but got no usable verdicts from the classifier."""
+        if self.classifier is None:
+            return self.trends.select(*TREND_KEY).limit(0)
         return self.decisions.where(F.col("decided_by") == verdicts.BY_FALLBACK).select(*TREND_KEY)
 
     @cached_property
     def matches(self) -> DataFrame:
         if self.classifier is None:
-            by_keywords = matching.keyword_matches(self.judged.drop("verdict"), self.settings.match)
+            by_keywords = materialize(matching.keyword_matches(self.candidates, self.settings.match))
             return by_keywords.withColumn("decided_by", F.lit(verdicts.BY_FALLBACK))
         return verdicts.confirm_matches(self.judged, self.decisions, self.settings.match)
 
@@ -114,8 +116,10 @@ class GapAnalysis:
         both = covered.unionByName(missed, allowMissingColumns=True)
         return both.withColumn("calculated_at", instant(self.settings.run_time)).select(*GAP_ROWS.names)
 
-    def counters(self, rows_per_status: dict[str, int]) -> RunCounters:
-        """The run's health figures, given :func:`count_statuses` of its rows."""
+    def counters(self, rows_per_status: dict[str, int] | None = None) -> RunCounters:
+        """The run's health figures. If its rows are stored, pass their :func:`count_statuses`."""
+        rows = self.rows  # Building them runs the stages whose tallies are read below.
+        rows_per_status = count_statuses(rows) if rows_per_status is None else rows_per_status
         n_uncovered = rows_per_status.get(NO_COVERAGE, 0)
         (n_trends, n_trending_queries), n_fallback_trends = concurrently(
             self.facts.sparkSession,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gapscout.session import shuffle_partitions
 
-COPIES_PER_BLOCK = 100_000
+COPIES_PER_BLOCK = 1_000
 
 
 def repeat_rows(

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from gapscout.jobs.daily_gaps import run_daily_gaps
 from gapscout.jobs.export_seed import clear_facts
 from gapscout.jobs.flows import load_and_run, seed_and_run
-from gapscout.operators.gaps import count_statuses
 from gapscout.plans.snapshot import Snapshot
 from gapscout.sinks.tables import GAPS
 from gapscout.sources.literals import literal_rows
@@ -56,6 +55,5 @@ def clear_then_gap_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_counters(spark: SparkSession, folder: str) -> DataFrame:
     """The health figures that the daily job logs, from rows loaded to trends left uncovered."""
-    analysis = Snapshot(spark, folder).classified_analysis()
-    counters = analysis.counters(count_statuses(analysis.rows))
+    counters = Snapshot(spark, folder).classified_analysis().counters()
     return literal_rows(spark, [counters], ", ".join(f"{name} long" for name in counters._fields))

@@ -28,9 +28,10 @@ def match_funnel(analysis: GapAnalysis) -> DataFrame:
         "n_candidates": "no_overlap",
         "n_confirmed": "not_confirmed",
     }
+    per_onset = articles_per_onset(analysis.articles, analysis.settings.match)
     counts = (
         analysis.trends.select(*TREND_KEY, F.size(keywords("query")).alias("n_tokens"))
-        .join(articles_per_onset(analysis.articles, analysis.settings.match), "trend_onset_date", "left")
+        .join(F.broadcast(per_onset), "trend_onset_date", "left")
         .join(analysis.judged.groupBy(*TREND_KEY).agg(F.count("*").alias("n_candidates")), TREND_KEY, "left")
         .join(analysis.matches.groupBy(*TREND_KEY).agg(F.count("*").alias("n_confirmed")), TREND_KEY, "left")
         .fillna(0)

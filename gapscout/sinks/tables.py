@@ -1,6 +1,15 @@
 """The layouts of the tables that the batch jobs write."""
 
-from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructType,
+    TimestampType,
+)
 
 from gapscout import schemas
 from gapscout.functions.times import utc_date, week_start
@@ -15,6 +24,18 @@ def per_trend_table(name: str, measures: StructType) -> TableSpec:
 
 FACTS = TableSpec("search_daily", schemas.SEARCH_FACTS, ("search_date",))
 
+# A row per date and load: how many responses had landed for the date, and how many facts were written.
+LOAD_LOG = TableSpec(
+    "load_log",
+    StructType()
+    .add("search_date", DateType())
+    .add("ingested_at", TimestampType())
+    .add("n_landed", LongType())
+    .add("n_rows", LongType()),
+    ("run_date",),
+    {"run_date": lambda: utc_date("ingested_at")},
+)
+
 GAPS = TableSpec(
     "coverage_gaps", schemas.GAP_ROWS, ("run_date",), {"run_date": lambda: utc_date("calculated_at")}
 )

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 from unittest.mock import patch
 
 from gapscout.sinks.warehouse import Table, TableSpec
@@ -12,13 +13,13 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stop_after_write(spec: TableSpec) -> Iterator[None]:
-    """Raise :class:`Stopped` once partitions of the table have been replaced, before the job can go on."""
-    replace_partitions = Table.replace_partitions
+def stop_after_write(spec: TableSpec, n_writes: int = 1) -> Iterator[None]:
+    """Raise :class:`Stopped` once the table has been written to ``n_writes`` times, before the job goes on."""
+    replace_partitions, writes = Table.replace_partitions, count(1)
 
     def write_then_stop(table: Table, *args) -> None:
         replace_partitions(table, *args)
-        if table.spec is spec:
+        if table.spec is spec and next(writes) >= n_writes:
             raise Stopped
 
     with patch.object(Table, "replace_partitions", write_then_stop):

@@ -7,9 +7,9 @@ import pytest
 
 from gapscout import LoadRule, SeedRule, schemas
 from gapscout.jobs.api_fetch import fetch_responses
-from gapscout.jobs.api_load import load_responses
+from gapscout.jobs.api_load import LoadReport, load_responses
 from gapscout.jobs.daily_gaps import run_daily_gaps
-from gapscout.jobs.export_seed import seed_from_export
+from gapscout.jobs.export_seed import clear_facts, seed_from_export
 from gapscout.jobs.trend_update import update_trends
 from gapscout.operators.trends import detect_trends
 from gapscout.operators.verdicts import logged_answers
@@ -74,14 +74,27 @@ def test_a_load_takes_the_latest_good_pull_and_reports_the_bad_ones(spark, wareh
         response(4, "<html>", pulled_at=moment(21, hours=4)),
         response(5, body("other date"), search_date=day(0)),
     ]
+    reports = []
     for _ in range(2):
-        report = load_responses(warehouse, frame(spark, schemas.API_RESPONSES, landed), SETTINGS)
+        reports.append(load_responses(warehouse, frame(spark, schemas.API_RESPONSES, landed), SETTINGS))
         loaded = (LOAD_DATE, "second", datetime(2025, 7, 1, 12))
         stored = rows_of(warehouse.read(FACTS), "search_date", "query", "ingested_at")
         assert stored == [(day(0), "stored", None), loaded, loaded]
         assert rows_of(warehouse.read(UNREADABLE_RESPONSES), "response_id") == [(4,)]
-    assert report.rows_per_date == {LOAD_DATE: 2}
-    assert report.skipped_pulls == {(LOAD_DATE, "incomplete"): 1, (LOAD_DATE, "unreadable"): 1}
+    skipped = {(LOAD_DATE, "incomplete"): 1, (LOAD_DATE, "unreadable"): 1}
+    assert reports == [LoadReport([], {LOAD_DATE: 2}, skipped), LoadReport(already_loaded=[LOAD_DATE])]
+
+
+def test_a_finished_date_is_loaded_again_after_new_responses_or_a_clear(spark, warehouse):
+    def load(*landed: dict) -> list[tuple]:
+        load_responses(warehouse, frame(spark, schemas.API_RESPONSES, list(landed)), SETTINGS)
+        return rows_of(warehouse.read(FACTS), "query")
+
+    first, second = response(1, body("first")), response(2, body("second"), pulled_at=moment(22))
+    assert load(first) == [("first",)]
+    assert load(first, second) == [("second",)]
+    clear_facts(warehouse)
+    assert load(first, second) == [("second",)]
 
 
 def test_fetched_pages_load_back_whole_and_a_failed_request_spoils_only_its_date(spark, warehouse, tmp_path):
@@ -112,8 +125,8 @@ def test_a_stopped_backfill_keeps_its_finished_dates_and_is_completed_by_a_resta
     landed = [response(number, body("loaded"), search_date=search_date) for number, search_date in enumerate(dates)]
     settings = replace(SETTINGS, load=LoadRule(dates_per_commit=1))
 
-    def backfill() -> None:
-        load_responses(warehouse, frame(spark, schemas.API_RESPONSES, landed), settings, backfill=True)
+    def backfill() -> LoadReport:
+        return load_responses(warehouse, frame(spark, schemas.API_RESPONSES, landed), settings, backfill=True)
 
     def queries_by_date() -> list[str]:
         return [query for _, query in rows_of(warehouse.read(FACTS), "search_date", "query")]
@@ -121,7 +134,9 @@ def test_a_stopped_backfill_keeps_its_finished_dates_and_is_completed_by_a_resta
     with stop_after_write(FACTS), pytest.raises(Stopped):
         backfill()
     assert queries_by_date() == ["stored", "loaded", "stored"]
-    backfill()
+    with stop_after_write(FACTS, n_writes=2), pytest.raises(Stopped):
+        backfill()
+    assert backfill() == LoadReport(already_loaded=[dates[1]], rows_per_date={LOAD_DATE: 1})
     assert queries_by_date() == ["stored", "loaded", "loaded"]
 
 

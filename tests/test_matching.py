@@ -4,7 +4,7 @@ from datetime import datetime
 
 import pytest
 
-from gapscout.operators.gaps import GapAnalysis, count_statuses
+from gapscout.operators.gaps import GapAnalysis
 from gapscout.operators.verdicts import logged_answers
 from gapscout.schemas import CMS_ARTICLES, MODEL_ANSWERS, SEARCH_FACTS
 from tests.comparing import rows_of
@@ -66,13 +66,14 @@ def test_a_failure_makes_only_its_own_trend_fall_back(analyse):
     assert rows_of(analysis.fallback_trends) == [("otters", ONSET)]
 
 
-def test_gap_rows_repeat_copies_mark_misses_and_skip_searches_without_keywords(analyse):
+@pytest.mark.parametrize(("answers", "n_fallback"), [(None, 0), ([], 1)], ids=["no classifier", "never asked"])
+def test_gap_rows_repeat_copies_mark_misses_and_skip_searches_without_keywords(analyse, answers, n_fallback):
     late = article("a", "Otters reach final", moment(1, seconds=1))
-    analysis = analyse([late, late], queries=("otters", "herons", "2026"))
+    analysis = analyse([late, late], answers, queries=("otters", "herons", "2026"))
     run_time, published = datetime(2025, 7, 1, 12), datetime(2025, 6, 11, 0, 0, 1)
     details = ("a", "Otters reach final", "News", "Staff", "https://news.example/a", published)
     # The status follows the unrounded gap, which is a second more than the stored 24 hours.
     match = ("otters", ONSET, 5.0, 100, *details, 24.0, 0.333, "within_3_days", run_time)
     miss = ("herons", ONSET, 5.0, 100, *[None] * 7, 0.0, "no_coverage", run_time)
     assert rows_of(analysis.rows) == [miss, match, match]
-    assert analysis.counters(count_statuses(analysis.rows)) == (48, 2, 3, 3, 2, 1, 1)
+    assert analysis.counters() == (48, 2, 3, 3, 2, 1, n_fallback)
