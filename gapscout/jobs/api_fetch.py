@@ -28,7 +28,7 @@ def fetch_responses(
     settings: Settings,
     backfill: bool = False,
 ) -> None:
-    """Add one pull per date of a load to the Parquet folder ``landing``, for the load job to judge.
+    """Add one pull per date of a load to the Parquet folder ``landing``, for the load job to check.
 
     A request that fails lands without a body, so its pull is reported and replaces nothing. To try
     again, fetch with a later ``pulled_at``.

@@ -21,8 +21,8 @@ def replay_runs(facts: DataFrame, settings: Settings, n_runs: int = 14) -> DataF
     seen = _with_first_run(facts, settings, n_runs)
     days = _large_days(seen, settings).join(F.broadcast(_baseline_spans(seen, settings)), "search_date")
     in_reach = F.filter("sums", lambda part: part["date"].between(F.col("earliest_start"), F.col("search_date")))
-    runs_to_judge = F.when(_may_spike(rule), F.col("runs"))
-    per_run = days.withColumn("sums", in_reach).select("query", "search_date", "sums", F.inline(runs_to_judge))
+    possible_runs = F.when(_may_spike(rule), F.col("runs"))
+    per_run = days.withColumn("sums", in_reach).select("query", "search_date", "sums", F.inline(possible_runs))
 
     def seen_between(first: Column, last: Column) -> Column:
         def add(so_far: Column, part: Column) -> Column:

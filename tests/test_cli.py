@@ -1,10 +1,13 @@
 """The command line, from files to stored tables."""
 
+import sys
+from types import SimpleNamespace
+
 import pytest
 
 from gapscout import schemas
 from gapscout.cli import main
-from gapscout.sinks.tables import FACTS, GAPS, MATCH_PERIODS, TRENDS
+from gapscout.sinks.tables import FACTS, GAPS, MATCH_PERIODS, MODEL_ANSWERS, TRENDS
 from gapscout.streaming.coverage import ARTICLE_COVERAGE
 from tests.comparing import rows_of
 from tests.rows import ONSET, TRENDING, answer, article, body, day, response, series, write_parquet
@@ -48,6 +51,20 @@ def test_a_backfill_followed_by_a_run_with_logged_answers(command, warehouse, ar
     assert rows_of(warehouse.read(GAPS), "query", "gap_status") == [("otters", "no_coverage")]
 
 
+def test_fetching_and_asking_through_own_clients(spark, command, warehouse, articles, tmp_path, monkeypatch):
+    def made_up_api(site: str, request: dict) -> dict:
+        return {"rows": [{"keys": ["otters", site], "impressions": 100 if request["endDate"] >= "2025-06-10" else 20}]}
+
+    clients = SimpleNamespace(api=made_up_api, model=lambda prompts: ["Yes."] * len(prompts))
+    monkeypatch.setitem(sys.modules, "made_up_clients", clients)
+    (tmp_path / "short.toml").write_text("run_time = 2025-06-14T06:00:00Z\n[load]\nbackfill_dates = 12")
+    landing, dates = str(tmp_path / "landing"), ["--backfill", "--settings", str(tmp_path / "short.toml")]
+    main(["fetch", "--api-client", "made_up_clients:api", "--site", "news.example", "--landing", landing, *dates])
+    command("run", "--articles", articles, "--responses", landing, "--model-client", "made_up_clients:model", *dates)
+    assert rows_of(warehouse.read(GAPS), "query", "trend_onset_date", "article_id") == [("otters", ONSET, "a")]
+    assert rows_of(warehouse.read(MODEL_ANSWERS), "article_id", "answer") == [("a", "Yes.")]
+
+
 def test_stored_trends_under_own_thresholds_feed_the_coverage_stream(command, warehouse, articles, tmp_path):
     write_parquet(tmp_path / "facts.parquet", schemas.SEARCH_FACTS, series("otters", [2] * 14 + [10, 10]))
     (tmp_path / "small.toml").write_text("[spike]\nmin_impressions = 10")
