@@ -52,6 +52,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 class _Commands:
+    """One method per subcommand, over the parsed arguments."""
+
     def __init__(self, args: argparse.Namespace):
         self.args = args
         self.spark = build_session()

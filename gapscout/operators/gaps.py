@@ -53,6 +53,7 @@ class GapAnalysis:
 
     @cached_property
     def trends(self) -> DataFrame:
+        """The trends of the lookback period, also those without keywords."""
         return materialize(trends_of(self._scored_days.rows, self.settings.spike, BY_QUERY, *self._trend_measures))
 
     @cached_property
@@ -62,11 +63,13 @@ class GapAnalysis:
 
     @cached_property
     def candidates(self) -> DataFrame:
+        """The pairs of trend and article that are close in time and share enough keywords."""
         trends, articles = concurrently(self.facts.sparkSession, lambda: self.trends, lambda: self.articles)
         return matching.match_candidates(trends, articles, self.settings.match)
 
     @cached_property
     def prompts(self) -> DataFrame:
+        """The classifier's question about each candidate."""
         return verdicts.build_prompts(self.candidates, self.articles, self.settings.publication)
 
     @cached_property
@@ -79,6 +82,7 @@ class GapAnalysis:
 
     @cached_property
     def decisions(self) -> DataFrame:
+        """For each trend with candidates, whether the classifier or the keyword score decides."""
         return materialize(verdicts.decide_trends(self.judged))
 
     @cached_property
@@ -90,6 +94,7 @@ class GapAnalysis:
 
     @cached_property
     def matches(self) -> DataFrame:
+        """The candidates that count as coverage."""
         if self.classifier is None:
             by_keywords = materialize(matching.keyword_matches(self.candidates, self.settings.match))
             return by_keywords.withColumn("decided_by", F.lit(verdicts.BY_FALLBACK))
@@ -97,6 +102,7 @@ class GapAnalysis:
 
     @cached_property
     def uncovered_trends(self) -> DataFrame:
+        """The trends that have keywords but no match."""
         covered = self.matches.select(*TREND_KEY).distinct()
         return matching.matchable(self.trends).join(covered, TREND_KEY, "left_anti")
 

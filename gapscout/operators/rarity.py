@@ -26,6 +26,7 @@ class Rarity:
 
 
 def total_weight(entries: Column) -> Column:
+    """The sum of the weights in an array of :meth:`Rarity.weighted_tokens`."""
     return F.aggregate(entries["weight"], F.lit(0.0), lambda so_far, weight: so_far + weight)
 
 

@@ -23,6 +23,7 @@ TREND_MEASURES = ["run_days", "peak_impressions", "spike_ratio"]
 
 
 def since(rows: DataFrame, first_date: date) -> DataFrame:
+    """The rows whose ``search_date`` is ``first_date`` or later."""
     return rows.where(F.col("search_date") >= F.lit(first_date))
 
 

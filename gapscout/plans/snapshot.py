@@ -24,6 +24,8 @@ SAMPLE_SETTINGS = Settings(
 
 
 class Snapshot(TableFolder):
+    """The tables of a folder, with the steps that many queries begin with."""
+
     @cached_property
     def settings(self) -> Settings:
         """The folder's ``settings.toml``, which states its ``run_time``; without one, those of the sample."""

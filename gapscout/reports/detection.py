@@ -15,7 +15,8 @@ from gapscout.settings import Settings
 def trend_lifecycle(facts: DataFrame, settings: Settings) -> DataFrame:
     """Per trend: its peak, the demand above its baseline, the days until it halved and since it last began."""
     ever_spikes = F.bool_or("spiking").over(Window.partitionBy("query"))
-    series = materialize(trends.scored_days(facts, settings).withColumn("kept", ever_spikes).where("kept"))
+    flagged = trends.scored_days(facts, settings).withColumn("ever_spikes", ever_spikes)
+    series = materialize(flagged.where("ever_spikes").drop("ever_spikes", "clicks"))
     peak_first = F.struct("impressions", -F.col("date_no"))
     found = trends.trends_of(
         series,

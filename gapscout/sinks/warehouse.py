@@ -105,6 +105,8 @@ class Warehouse:
 
 @dataclass(frozen=True)
 class Table:
+    """A table that exists in the catalog under ``name``. Rows are matched to its columns by name."""
+
     spark: SparkSession
     name: str
     spec: TableSpec

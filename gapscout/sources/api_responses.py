@@ -95,9 +95,7 @@ def audit_pulls(parsed: DataFrame) -> DataFrame:
 def latest_good_pulls(audit: DataFrame) -> DataFrame:
     """For each date that has one, the audit row of the latest pull whose status is ok."""
     latest = F.max(F.struct("pulled_at", "n_responses", "n_rows")).alias("latest")
-    return audit.where(F.col("status") == "ok").groupBy("search_date").agg(latest).select(
-        "search_date", "latest.*"
-    )
+    return audit.where(F.col("status") == "ok").groupBy("search_date").agg(latest).select("search_date", "latest.*")
 
 
 def rows_of_pulls(parsed: DataFrame, pulls: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Running a stream into the tables of a warehouse."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,7 +43,7 @@ def run_stream(
 
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/progress")
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _shuffle_partitions_set_to(state_partitions, rows.sparkSession) if state_partitions else nullcontext():
+    with _state_partitions(rows.sparkSession, state_partitions):
         query = writer.trigger(**trigger).foreachBatch(handle).start()
     query.awaitTermination()
     # A stream that is stopped from outside ends without error, yet may not have committed its last batch.
@@ -52,8 +52,11 @@ def run_stream(
 
 
 @contextmanager
-def _shuffle_partitions_set_to(n_partitions: int, spark: SparkSession) -> Iterator[None]:
+def _state_partitions(spark: SparkSession, n_partitions: int | None) -> Iterator[None]:
     """A stream keeps one state store per shuffle partition of the session at the moment it starts."""
+    if n_partitions is None:
+        yield
+        return
     before = shuffle_partitions(spark)
     spark.conf.set("spark.sql.shuffle.partitions", n_partitions)
     try:
