@@ -17,18 +17,36 @@ _PAIRS_PER_TASK = 50_000_000
 # Keys beyond these are joined untiled, each making less than a thousandth of the pairs.
 _MAX_TILED_KEYS = 1_000
 _MAX_BROADCAST_BYTES = 32 * 2**20
+_HASH_ENTRY_BYTES = 32
 # A broadcast leaves the larger side in the few tasks that its size earns, so it must not multiply much.
 _MAX_BROADCAST_FAN_OUT = 10
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+def splittable_join(rows: DataFrame, lookup: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to an aggregate that has one row or few per key.
 
-    Adaptive execution splits a hot key over many tasks only if both sides come straight from a shuffle,
-    which an aggregate on the same key does not. Stored first, the aggregate is either small enough to
-    be broadcast, or is shuffled anew and lets the split happen.
+    Adaptive execution splits a hot key over many tasks only if the join shares its partitioning with no
+    aggregation before or after it. Joining on a hash of the keys as well gives it a partitioning of its own.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    key_hash = F.hash(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    left, right = rows.withColumn("_key_hash", key_hash), lookup.withColumn("_key_hash", key_hash)
+    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """:func:`splittable_join` with the lookup stored first, so that the planner can broadcast it if it is small."""
+    return splittable_join(rows, materialize(lookup), keys, how)
+
+
+def bulky_join(rows: DataFrame, lookup: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """:func:`lookup_join` for rows that are costly to move: the lookup is measured, and broadcast up to 32 MB.
+
+    The lookup must hold no nested columns.
     """
-    return rows.join(materialize(lookup), keys, how)
+    stored = materialize(lookup)
+    (n_bytes,) = stored.agg(total(_row_bytes(stored) + _HASH_ENTRY_BYTES)).first()
+    return splittable_join(rows, F.broadcast(stored) if n_bytes <= _MAX_BROADCAST_BYTES else stored, keys, how)
 
 
 def tiled_join(
@@ -64,11 +82,14 @@ class _JoinSize:
     heavy_keys: list[Row]
 
 
+def _row_bytes(rows: DataFrame) -> Column:
+    texts = (F.octet_length(column) for column, kind in rows.dtypes if kind in ("string", "binary"))
+    return sum((F.coalesce(length, F.lit(0)) for length in texts), F.lit(8 * len(rows.columns)))
+
+
 def _measure(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_strip: int) -> _JoinSize:
     def weighed(rows: DataFrame, name: str) -> DataFrame:
-        texts = (F.octet_length(column) for column, kind in rows.dtypes if kind in ("string", "binary"))
-        n_bytes = sum((F.coalesce(length, F.lit(0)) for length in texts), F.lit(8 * len(rows.columns)))
-        return rows.select(F.xxhash64(*keys).alias("key_hash"), n_bytes.alias(name))
+        return rows.select(F.xxhash64(*keys).alias("key_hash"), _row_bytes(rows).alias(name))
 
     sides = weighed(left, "left_bytes").unionByName(weighed(right, "right_bytes"), allowMissingColumns=True)
     per_key = sides.groupBy("key_hash").agg(
