@@ -2,7 +2,8 @@
 
 import os
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -49,30 +50,38 @@ class Tokenizer:
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids: empty for null, with U+FFFD for null or unknown ids and broken characters."""
+        return map_arrays(lambda rows: pa.array(map(self._text_of, _id_rows(rows)), pa.string()), "string", ids)
 
-        def texts(rows: pa.Array) -> pa.Array:
-            decoder, all_ids = _decoder(self), rows.flatten().fill_null(-1).to_numpy()
-            offsets = offsets_of(rows.value_lengths().fill_null(0).to_numpy())
-            return pa.array((_decoded(decoder, own) for own in np.split(all_ids, offsets[1:-1])), pa.string())
+    def audit(self, ids: Column | str) -> Column:
+        """A struct of the ``token_ids`` themselves, ``ids_sha256`` and ``decoded_sha256``, the digest of their text.
 
-        return map_arrays(texts, "string", ids)
+        The ids are digested as little-endian unsigned 32-bit integers. It is all one column because Spark would
+        repeat the encoding for every further Python function of the ids.
+        """
 
+        def digests(rows: pa.Array) -> pa.Array:
+            of_ids = [sha256(own.astype("<u4")).hexdigest() for own in _id_rows(rows)]
+            of_texts = [sha256(self._text_of(own).encode()).hexdigest() for own in _id_rows(rows)]
+            return pa.StructArray.from_arrays([rows, of_ids, of_texts], ["token_ids", "ids_sha256", "decoded_sha256"])
 
-def encode_documents(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Per document: ``doc_id``, ``token_ids`` and ``n_tokens``. A null text is encoded as the empty one."""
-    encoded = documents.select("doc_id", tokenizer.encode().alias("token_ids"))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+        return map_arrays(digests, "token_ids array<int>, ids_sha256 string, decoded_sha256 string", ids)
+
+    def _text_of(self, ids: np.ndarray) -> str:
+        parts = [self._decoder.feed(ids[start : start + _IDS_PER_FEED]) for start in range(0, len(ids), _IDS_PER_FEED)]
+        return "".join(parts) + self._decoder.finish()
 
+    @cached_property
+    def _decoder(self) -> StreamDecoder:
+        return StreamDecoder(parse_ranks(self.rank_file))
 
-def packed_ids(ids: Column | str) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers, the form in which data loaders map them."""
 
-    def pack(rows: pa.Array) -> pa.Array:
-        content = pa.py_buffer(rows.flatten().to_numpy().astype("<i4", copy=False))
-        offsets = offsets_of(4 * rows.value_lengths().fill_null(0).to_numpy())
-        return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets.astype(np.int32)), content])
+def encode_documents(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Per document: ``doc_id``, ``token_ids``, ``n_tokens`` and the digests of :meth:`Tokenizer.audit`.
 
-    return map_arrays(pack, "binary", ids)
+    A null text is encoded as the empty one, which has no tokens.
+    """
+    encoded = documents.select("doc_id", tokenizer.audit(tokenizer.encode()).alias("encoded"))
+    return encoded.select("doc_id", "encoded.*").withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 class _EncodedPieces(dict):
@@ -96,11 +105,6 @@ def _encoded_pieces(tokenizer: Tokenizer) -> _EncodedPieces:
     return _EncodedPieces(MergeTransducer(parse_ranks(tokenizer.rank_file)))
 
 
-@lru_cache(maxsize=1)
-def _decoder(tokenizer: Tokenizer) -> StreamDecoder:
-    return StreamDecoder(parse_ranks(tokenizer.rank_file))
-
-
-def _decoded(decoder: StreamDecoder, ids: np.ndarray) -> str:
-    parts = [decoder.feed(ids[start : start + _IDS_PER_FEED]) for start in range(0, len(ids), _IDS_PER_FEED)]
-    return "".join(parts) + decoder.finish()
+def _id_rows(rows: pa.Array) -> list[np.ndarray]:
+    offsets = offsets_of(rows.value_lengths().fill_null(0).to_numpy())
+    return np.split(rows.flatten().fill_null(-1).to_numpy(), offsets[1:-1])

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapscout.llm import toxicity
-from gapscout.llm.bpe import Tokenizer, encode_documents, packed_ids
+from gapscout.llm.bpe import Tokenizer, encode_documents
 from gapscout.llm.corpus import is_held_out, read_table, training_labels
 from gapscout.llm.decontamination import mark_contaminated
 from gapscout.llm.jaccard import ShingleRule, near_duplicate_groups
@@ -60,13 +60,8 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text that they decode to."""
-    tokenizer = Tokenizer.load(spark)
-    return encode_documents(read_table(spark, folder, "documents"), tokenizer).select(
-        "doc_id",
-        "n_tokens",
-        F.sha2(packed_ids("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
-    )
+    encoded = encode_documents(read_table(spark, folder, "documents"), Tokenizer.load(spark))
+    return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,4 +55,5 @@ def test_each_stage_removes_its_own_cases_and_passes_odd_rows(spark, folder, odd
 def test_a_run_over_no_documents_is_empty(spark, folder, no_documents):
     no_documents.write.parquet(str(folder / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(folder))
-    assert result.columns == ["doc_id", "token_ids", "n_tokens", "decoded_sha256"] and result.collect() == []
+    assert result.columns == ["doc_id", "token_ids", "ids_sha256", "decoded_sha256", "n_tokens"]
+    assert result.collect() == []
