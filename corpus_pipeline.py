@@ -42,9 +42,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give ``doc_id``, ``token_ids``, ``n_tokens`` and a digest of the decoded ids. A null text has no tokens."""
-    tokenizer = Tokenizer.load(spark)
-    return encode_documents(docs, tokenizer).withColumn("decoded_sha256", F.sha2(tokenizer.decode("token_ids"), 256))
+    """Give ``doc_id``, ``token_ids``, ``n_tokens`` and digests of the ids and their decoding. Null has no tokens."""
+    return encode_documents(docs, Tokenizer.load(spark))
 
 
 STAGES = [
