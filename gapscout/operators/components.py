@@ -9,7 +9,7 @@ from gapscout.scratch import materialize
 _PASSES_PER_RANKING = 3
 
 
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame, max_links: int | None = None) -> DataFrame:
     """Add to each ``node`` a ``component`` that it shares with exactly the nodes it is connected to.
 
     ``links`` has the columns ``node`` and ``neighbour``, in either direction. Each pass merges every node
@@ -17,21 +17,21 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     constant share whatever its shape, and no task ever holds a component.
     """
     labelled = nodes.withColumn("component", F.col("node"))
-    edges = _proper_edges(links)
+    edges = _proper_edges(links, max_links)
     n_passes = 0
-    while not edges.isEmpty():
-        merges = materialize(_merge_targets(edges, seed=n_passes // _PASSES_PER_RANKING))
+    while n_edges := edges.count():
+        merges = materialize(_merge_targets(edges, seed=n_passes // _PASSES_PER_RANKING), 2 * n_edges)
         labelled = _relabel(labelled, "component", merges)
-        edges = _proper_edges(_relabel(_relabel(edges, "node", merges), "neighbour", merges))
+        edges = _proper_edges(_relabel(_relabel(edges, "node", merges), "neighbour", merges), n_edges)
         n_passes += 1
     return labelled
 
 
-def _proper_edges(links: DataFrame) -> DataFrame:
+def _proper_edges(links: DataFrame, max_links: int | None) -> DataFrame:
     ordered = links.select(
         F.least("node", "neighbour").alias("node"), F.greatest("node", "neighbour").alias("neighbour")
     )
-    return materialize(ordered.where(F.col("node") != F.col("neighbour")).distinct())
+    return materialize(ordered.where(F.col("node") != F.col("neighbour")).distinct(), max_links)
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:

@@ -39,12 +39,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: str | list[str], how:
     return splittable_join(rows, materialize(lookup), keys, how)
 
 
-def bulky_join(rows: DataFrame, lookup: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
-    """:func:`lookup_join` for rows that are costly to move: the lookup is measured, and broadcast up to 32 MB.
+def bulky_join(rows: DataFrame, stored: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """:func:`splittable_join` for rows that are costly to move: the lookup is measured, and broadcast up to 32 MB.
 
-    The lookup must hold no nested columns.
+    The lookup must be ``stored`` and hold no nested columns.
     """
-    stored = materialize(lookup)
     (n_bytes,) = stored.agg(total(_row_bytes(stored) + _HASH_ENTRY_BYTES)).first()
     return splittable_join(rows, F.broadcast(stored) if n_bytes <= _MAX_BROADCAST_BYTES else stored, keys, how)
 

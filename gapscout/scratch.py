@@ -8,6 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_ROWS_PER_TASK = 1_000_000
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -28,13 +29,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/gapscout-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which is removed when the application ends.
 
     Besides cutting the lineage, this tells the planner the true size of the rows: it broadcasts
     them only while they fit ``spark.sql.autoBroadcastJoinThreshold`` and shuffles them beyond it.
+
+    If it is known about how many rows the last stage handles, ``n_rows`` sizes it by :func:`in_tasks_for`.
     """
     spark = rows.sparkSession
+    rows = rows if n_rows is None else in_tasks_for(rows, n_rows)
     folder = new_folder(spark, "rows")
     file_system, path = hadoop_path(spark, folder)
     rows.write.parquet(folder)
@@ -45,6 +49,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def in_tasks_for(rows: DataFrame, n_rows: int) -> DataFrame:
+    """The rows in no more tasks than it takes to keep all cores busy, or to handle ``n_rows`` small rows.
+
+    The number of shuffle partitions is set for the largest tables, and would scatter a small one over tiny files.
+    """
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _ROWS_PER_TASK))
+
+
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
     """Remove the scratch tables made in the block when it ends, for applications that run on and on."""
