@@ -64,8 +64,7 @@ class GapAnalysis:
     @cached_property
     def candidates(self) -> DataFrame:
         """The pairs of trend and article that are close in time and share enough keywords."""
-        trends, articles = concurrently(self.facts.sparkSession, lambda: self.trends, lambda: self.articles)
-        return matching.match_candidates(trends, articles, self.settings.match)
+        return matching.match_candidates(*self._both_sides(), self.settings.match)
 
     @cached_property
     def prompts(self) -> DataFrame:
@@ -96,7 +95,7 @@ class GapAnalysis:
     def matches(self) -> DataFrame:
         """The candidates that count as coverage."""
         if self.classifier is None:
-            by_keywords = materialize(matching.keyword_matches(self.candidates, self.settings.match))
+            by_keywords = materialize(matching.keyword_matches(*self._both_sides(), self.settings.match))
             return by_keywords.withColumn("decided_by", F.lit(verdicts.BY_FALLBACK))
         return verdicts.confirm_matches(self.judged, self.decisions, self.settings.match)
 
@@ -142,6 +141,9 @@ class GapAnalysis:
             n_fallback_trends=n_fallback_trends,
         )
 
+    def _both_sides(self) -> list[DataFrame]:
+        return concurrently(self.facts.sparkSession, lambda: self.trends, lambda: self.articles)
+
     @cached_property
     def _scored_days(self) -> Tally:
         return Tally(scored_days(self.facts, self.settings), n_rows=F.count("*"))

@@ -1,16 +1,19 @@
 """Pairing trends with the articles that were published around them and share their keywords."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapscout.functions.coverage import gap_status, in_publish_window
-from gapscout.functions.text import keywords, overlap_score
+from gapscout.functions.text import jaccard, keywords, overlap_score
 from gapscout.functions.times import hours_since, utc_date
-from gapscout.operators.skew import lookup_join, tiled_join
+from gapscout.operators.skew import lookup_join, splittable_join, tiled_join
 from gapscout.schemas import MATCH_KEY, TREND_KEY
+from gapscout.scratch import materialize
 from gapscout.settings import MatchRule
 
 CANDIDATE_COLUMNS = [*MATCH_KEY, "match_score", "gap_hours", "gap_status"]
+# From this score on, the score itself is a tight enough bound on the searches that one keyword can match.
+_MIN_BOUNDING_SCORE = 0.05
 
 
 def matchable(trends: DataFrame) -> DataFrame:
@@ -37,13 +40,39 @@ def match_candidates(trends: DataFrame, articles: DataFrame, rule: MatchRule) ->
     return with_gap(scored).select(*CANDIDATE_COLUMNS)
 
 
-def keyword_matches(candidates: DataFrame, rule: MatchRule) -> DataFrame:
-    """The candidates whose overlap is large enough to count without a classifier."""
-    return candidates.where(F.col("match_score") >= rule.fallback_score)
+def keyword_matches(trends: DataFrame, articles: DataFrame, rule: MatchRule) -> DataFrame:
+    """The candidates whose overlap is large enough to count without a classifier, without forming the others."""
+    pairs = promising_pairs(trends, articles, rule).distinct()
+    scored = pairs.join(articles.select("article_id", "publish_date", "tokens"), "article_id")
+    scored = scored.withColumn("match_score", jaccard(keywords("query"), "tokens"))
+    return with_gap(scored.where(F.col("match_score") >= _keyword_limit(rule))).select(*CANDIDATE_COLUMNS)
 
 
-def join_within_window(trend_tokens: DataFrame, article_tokens: DataFrame, rule: MatchRule) -> DataFrame:
-    """Join rows of trends and of articles on ``token``, where the article lies in the trend's window.
+def promising_pairs(trends: DataFrame, articles: DataFrame, rule: MatchRule) -> DataFrame:
+    """The pairs, some of them repeatedly, that the length and position bounds leave for :func:`keyword_matches`.
+
+    A pair is found through the rarest keyword that it shares, which leaves it an overlap of at most that keyword
+    and the commoner ones of the search. The commonest keyword of a search therefore only meets the articles that
+    are so short that it is enough by itself.
+    """
+    limit = _keyword_limit(rule)
+    commonest_first = Window.partitionBy(*TREND_KEY).orderBy(F.desc("n_articles"), "token")
+    sought = _postings(trends.withColumn("tokens", keywords("query")), TREND_KEY, "n_query_tokens")
+    sought = splittable_join(sought, token_frequencies(articles), "token")
+    sought = materialize(sought.withColumn("reach", F.row_number().over(commonest_first)).drop("n_articles"))
+    # Part of the join key: the size of a search that rests on one keyword, and 0 for all others.
+    sought = sought.withColumn("lone_size", F.when(F.col("reach") == 1, F.col("n_query_tokens")).otherwise(0))
+    (longest,) = sought.agg(F.max("n_query_tokens")).first() if limit < _MIN_BOUNDING_SCORE else (int(1 / limit),)
+    sizes = F.lit(list(range((longest or 0) + 1)))
+    fitting = F.filter(sizes, lambda n: (n == 0) | (overlap_score(F.lit(1), n, F.col("n_article_tokens")) >= limit))
+    offered = _postings(articles, ["article_id", "publish_date"], "n_article_tokens")
+    joined = join_within_window(sought, offered.withColumn("lone_size", F.explode(fitting)), rule, "lone_size")
+    best_score = overlap_score(F.least("reach", "n_article_tokens"), F.col("n_query_tokens"), F.col("n_article_tokens"))
+    return joined.where(best_score >= limit).select(*MATCH_KEY)
+
+
+def join_within_window(trend_tokens: DataFrame, article_tokens: DataFrame, rule: MatchRule, *keys: str) -> DataFrame:
+    """Join rows of trends and of articles on ``token`` and any ``keys``, where the article lies in the trend's window.
 
     The week of publication is part of the join key, so a trend never meets the rest of the archive.
     """
@@ -51,7 +80,7 @@ def join_within_window(trend_tokens: DataFrame, article_tokens: DataFrame, rule:
     last_week = _week_no(F.date_add("trend_onset_date", rule.days_after))
     trend_weeks = trend_tokens.withColumn("week", F.explode(F.sequence(first_week, last_week)))
     article_weeks = article_tokens.withColumn("week", _week_no(utc_date("publish_date")))
-    joined = tiled_join(article_weeks, trend_weeks, ["token", "week"])
+    joined = tiled_join(article_weeks, trend_weeks, ["token", "week", *keys])
     return joined.where(in_publish_window(rule)).drop("week")
 
 
@@ -84,6 +113,10 @@ def article_postings(articles: DataFrame) -> DataFrame:
     return postings.select("article_id", "token", "n_tokens", "n_articles")
 
 
+def _keyword_limit(rule: MatchRule) -> float:
+    return max(rule.min_score, rule.fallback_score)
+
+
 def _postings(texts: DataFrame, columns: list[str], size_name: str) -> DataFrame:
     # The size is taken first, so that the exploded rows don't each carry the whole array.
     sized = texts.select(*columns, F.size("tokens").alias(size_name), "tokens")

@@ -12,7 +12,7 @@ from gapscout.scratch import materialize
 from gapscout.session import shuffle_partitions
 from gapscout.tally import Tally
 
-ROWS_PER_STRIP = 2_000
+ROWS_PER_STRIP = 500
 _PAIRS_PER_TASK = 50_000_000
 # Keys beyond these are joined untiled, each making less than a thousandth of the pairs.
 _MAX_TILED_KEYS = 1_000
@@ -56,16 +56,21 @@ def tiled_join(
     Adaptive execution goes by the size of a join's input, and misses a key that has a modest number of
     rows on each side and their product as output. Here such a key's rows are hashed into strips of
     about ``rows_per_strip`` and repeated for every strip of the other side, so that each pair meets in
-    exactly one tile. Both sides are read once to measure them, so they should be cheap to compute
-    again and hold no nested columns.
+    exactly one tile. The other keys are joined by broadcast if a side is small. Both sides are read once
+    to measure them, so they should be cheap to compute again and hold no nested columns.
     """
     size = _measure(left, right, keys, rows_per_strip)
     has_small_side = min(size.left_bytes, size.right_bytes) <= _MAX_BROADCAST_BYTES
-    if has_small_side and size.n_pairs <= max(size.n_left, size.n_right) * _MAX_BROADCAST_FAN_OUT:
-        small, large = (left, right) if size.left_bytes < size.right_bytes else (right, left)
-        joined = large.join(F.broadcast(small), list(keys))
-    else:
+    n_light_pairs = size.n_pairs - sum(key.n_pairs for key in size.heavy_keys)
+    small, large = (left, right) if size.left_bytes < size.right_bytes else (right, left)
+    if not has_small_side or n_light_pairs > max(size.n_left, size.n_right) * _MAX_BROADCAST_FAN_OUT:
         joined = _join_tiles(left, right, keys, size, rows_per_strip)
+    elif size.heavy_keys:
+        is_heavy = F.xxhash64(*keys).isin([key.key_hash for key in size.heavy_keys])
+        light = large.where(~is_heavy).join(F.broadcast(small.where(~is_heavy)), list(keys))
+        joined = light.unionByName(_join_tiles(left.where(is_heavy), right.where(is_heavy), keys, size, rows_per_strip))
+    else:
+        joined = large.join(F.broadcast(small), list(keys))
     return joined.select(*keys, *(name for name in left.columns + right.columns if name not in keys))
 
 
@@ -122,4 +127,5 @@ def _join_tiles(
         other_strips = F.explode(F.sequence(F.lit(0), n_strips(other) - 1)).alias(f"{other}_strip")
         return rows.select("*", own_strip, other_strips).repartition(n_tasks, *tile)
 
-    return tiled(left, "left", "right").hint("merge").join(tiled(right, "right", "left"), tile)
+    joined = tiled(left, "left", "right").hint("merge").join(tiled(right, "right", "left"), tile)
+    return joined.drop("left_strip", "right_strip")

@@ -10,7 +10,7 @@ from gapscout.functions.numbers import total
 from gapscout.functions.text import bare_url, keywords
 from gapscout.functions.times import midnight, utc_date
 from gapscout.operators.gaps import GapAnalysis
-from gapscout.operators.matching import keyword_matches, match_candidates
+from gapscout.operators.matching import keyword_matches
 from gapscout.operators.skew import tiled_join
 from gapscout.operators.verdicts import FAILED, NO, YES
 from gapscout.reports.traffic import facts_of_trends
@@ -60,7 +60,7 @@ def excluded_coverage(analysis: GapAnalysis) -> DataFrame:
     rule = analysis.settings.match
     dated = excluded_articles(analysis.cms, analysis.settings).where(F.col("publish_date").isNotNull())
     excluded = materialize(index_articles(dated.select("article_id", "headline", "url_slug", "publish_date", "reason")))
-    matches = keyword_matches(match_candidates(materialize(analysis.uncovered_trends), excluded, rule), rule)
+    matches = keyword_matches(materialize(analysis.uncovered_trends), excluded, rule)
     with_reason = matches.join(excluded.select("article_id", "reason"), "article_id")
     return with_reason.select(*MATCH_KEY, "reason", "match_score", "gap_hours")
 

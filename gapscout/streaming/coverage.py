@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructType
 
 from gapscout.functions.coverage import gap_status, is_covered
-from gapscout.operators.matching import keyword_matches, match_candidates, matchable
+from gapscout.operators.matching import keyword_matches, matchable
 from gapscout.reports.history import current_rows, with_run_date
 from gapscout.schemas import MATCH_KEY, TREND_KEY
 from gapscout.scratch import materialize
@@ -64,7 +64,7 @@ def maintain_article_coverage(
     def apply_batch(rows: DataFrame, batch: Batch) -> None:
         report_unreadable_dates(rows)
         articles = materialize(index_articles(eligible_articles(rows, settings)))
-        matches = keyword_matches(match_candidates(tracked, articles, settings.match), settings.match)
+        matches = keyword_matches(tracked, articles, settings.match)
         arrived = materialize(matches.select(*MATCH_KEY, "gap_hours"))
         weeks = batch.merge_into(covering, arrived, lambda merged: merged.distinct())
         touched = tracked.where(coverage.partition_of_row().isin(weeks))
