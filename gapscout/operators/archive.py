@@ -1,9 +1,12 @@
 """Similarity across the whole article archive, regardless of publish dates."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapscout.operators.components import connected_components
+from gapscout.operators.grouping import spanning_links
 from gapscout.operators.matching import distinct_searches
 from gapscout.operators.similarity import rows_of_set_pairs, similar_sets_among, similar_texts, with_set_id
 from gapscout.operators.skew import lookup_join
@@ -34,7 +37,8 @@ def near_duplicates(articles: DataFrame, min_similarity: float = 0.8) -> DataFra
 def duplicate_groups(articles: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Each article that has a near duplicate, with the lowest id and the size of its chain of versions."""
     texts = with_set_id(articles.select("article_id", "tokens"))
-    links = similar_sets_among(texts, min_similarity).toDF("node", "neighbour", "similarity")
+    sets = texts.select(F.col("set_id").alias("node"), F.sort_array("tokens").alias("tokens"), F.lit(0).alias("day"))
+    links = spanning_links(sets.distinct(), Fraction(str(min_similarity)))
     labelled = materialize(connected_components(texts.select("article_id", F.col("set_id").alias("node")), links))
     groups = labelled.groupBy("component").agg(
         F.min("article_id").alias("group_article_id"), F.count("*").alias("group_size")

@@ -59,6 +59,26 @@ def required_overlap(left_size: int, right_size: int, limit: Fraction) -> int:
     return math.ceil(limit / (1 + limit) * (left_size + right_size))
 
 
+def is_enough(n_shared: Column, n_left: Column, n_right: Column, limit: Fraction) -> Column:
+    return n_shared / (n_left + n_right) >= float(limit / (1 + limit))
+
+
+def are_similar(left: str, right: str, limit: Fraction) -> Column:
+    return is_enough(F.size(F.array_intersect(left, right)), F.size(left), F.size(right), limit)
+
+
+def with_rarest_first(texts: DataFrame) -> DataFrame:
+    """The rows that have any ``tokens``, with these in the order that :func:`signatures` needs."""
+    texts = with_set_id(texts)
+    sets = _rarest_first(_tagged(texts, on_left=True, on_right=True)).select("set_id", "tokens")
+    return texts.drop("tokens").join(sets, "set_id").drop("set_id")
+
+
+def signatures(limit: Fraction, is_left: bool) -> Column:
+    """A set's join keys, each a ``signature`` with its ``reach``. Similar left and right sets have one in common."""
+    return F.concat(_pair_signatures(limit), _single_signatures(limit, is_left))
+
+
 def _tagged(texts: DataFrame, on_left: bool, on_right: bool) -> DataFrame:
     return texts.select("set_id", "tokens", F.lit(on_left).alias("on_left"), F.lit(on_right).alias("on_right"))
 
@@ -74,15 +94,10 @@ def _similar_sets(tagged: DataFrame, min_similarity: float, wanted: Column) -> D
         return sets.where(f"on_{name}").select(F.col("set_id").alias(f"{name}_id"), "tokens")
 
     def signed(name: str) -> DataFrame:
-        signatures = F.concat(_pair_signatures(limit), _single_signatures(limit, is_left=name == "left"))
-        sized = side(name).withColumn(f"{name}_size", F.size("tokens"))
-        return sized.select(f"{name}_id", f"{name}_size", F.inline(signatures).alias("signature", f"{name}_reach"))
-
-    def is_enough(n_shared: Column, n_left: Column, n_right: Column) -> Column:
-        return n_shared / (n_left + n_right) >= float(limit / (1 + limit))
+        keys = F.inline(signatures(limit, is_left=name == "left")).alias("signature", f"{name}_reach")
+        return side(name).withColumn(f"{name}_size", F.size("tokens")).select(f"{name}_id", f"{name}_size", keys)
 
-    within_reach = is_enough(F.least("left_reach", "right_reach"), F.col("left_size"), F.col("right_size"))
-    n_shared = F.size(F.array_intersect("left_tokens", "right_tokens"))
+    within_reach = is_enough(F.least("left_reach", "right_reach"), F.col("left_size"), F.col("right_size"), limit)
     return (
         tiled_join(signed("left"), signed("right"), ["signature"])
         .where(wanted & within_reach)
@@ -90,7 +105,7 @@ def _similar_sets(tagged: DataFrame, min_similarity: float, wanted: Column) -> D
         .distinct()
         .join(side("left").withColumnRenamed("tokens", "left_tokens"), "left_id")
         .join(side("right").withColumnRenamed("tokens", "right_tokens"), "right_id")
-        .where(is_enough(n_shared, F.size("left_tokens"), F.size("right_tokens")))
+        .where(are_similar("left_tokens", "right_tokens", limit))
         .select("left_id", "right_id", jaccard("left_tokens", "right_tokens").alias("similarity"))
     )
 

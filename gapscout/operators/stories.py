@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from gapscout.functions.text import keywords
 from gapscout.operators.components import connected_components
-from gapscout.operators.similarity import required_overlap, similar_texts
+from gapscout.operators.grouping import spanning_links
+from gapscout.operators.similarity import required_overlap
 from gapscout.operators.skew import lookup_join
 from gapscout.schemas import TREND_KEY
 from gapscout.scratch import materialize
@@ -27,17 +28,15 @@ def cluster_stories(trends: DataFrame, min_similarity: float = 0.5, max_days_apa
     # Trends with the same keywords and onset are one node; one without keywords stands alone.
     wording = F.when(F.size("tokens") > 0, F.array_join("tokens", " ")).otherwise(F.col("query"))
     members = worded.withColumn("node", F.unhex(F.md5(F.concat_ws(" ", "trend_onset_date", wording))))
-    nodes = members.select("node", F.col("trend_onset_date").alias("onset"), "tokens").distinct()
+    nodes = members.select("node", F.unix_date("trend_onset_date").alias("day"), "tokens").distinct()
 
-    links = _links_between_short(nodes, Fraction(str(min_similarity)))
-    long_nodes = nodes.where(F.size("tokens") > _MAX_SHORT_TOKENS)
-    if not long_nodes.isEmpty():
+    limit = Fraction(str(min_similarity))
+    links = _links_between_short(nodes, limit, max_days_apart)
+    if not nodes.where(F.size("tokens") > _MAX_SHORT_TOKENS).isEmpty():
         partners = nodes.where(F.size("tokens") >= min_similarity * _MAX_SHORT_TOKENS)
-        partners = partners.toDF("neighbour", "neighbour_onset", "tokens")
-        links = links.unionByName(similar_texts(long_nodes, partners, min_similarity).drop("similarity"))
-    close_links = links.where(F.abs(F.datediff("onset", "neighbour_onset")) <= max_days_apart)
+        links = links.unionByName(spanning_links(partners, limit, max_days_apart, _MAX_SHORT_TOKENS + 1))
 
-    labelled = materialize(connected_components(members.drop("tokens"), close_links))
+    labelled = materialize(connected_components(members.drop("tokens"), links))
     stories = labelled.groupBy("component").agg(
         F.min(F.struct("trend_onset_date", "query")).alias("first"),
         F.count("*").alias("story_size"),
@@ -52,7 +51,7 @@ def cluster_stories(trends: DataFrame, min_similarity: float = 0.5, max_days_apa
     )
 
 
-def _links_between_short(nodes: DataFrame, limit: Fraction) -> DataFrame:
+def _links_between_short(nodes: DataFrame, limit: Fraction, max_days_apart: int) -> DataFrame:
     """Enough links to connect similar short searches, in number linear in the searches.
 
     A big story has thousands of wordings that are all alike, and linking them pairwise would be
@@ -76,9 +75,10 @@ def _links_between_short(nodes: DataFrame, limit: Fraction) -> DataFrame:
     subsets = (
         nodes.withColumn("size", F.size("tokens"))
         .join(F.broadcast(subset_masks), "size")
-        .select("node", "onset", "size", "partner_size", F.array_join(subset, " ").alias("subset"))
+        .select("node", "day", "size", "partner_size", F.array_join(subset, " ").alias("subset"))
     )
-    groups = subsets.groupBy("subset", "size", "partner_size", "onset").agg(F.min("node"))
-    anchors = groups.toDF("subset", "partner_size", "size", "neighbour_onset", "neighbour")
-    links = lookup_join(subsets, anchors, ["subset", "size", "partner_size"])
-    return links.select("node", "onset", "neighbour", "neighbour_onset")
+    groups = subsets.groupBy("subset", "size", "partner_size", "day").agg(F.min("node"))
+    anchors = groups.toDF("subset", "partner_size", "size", "day", "neighbour")
+    near_days = F.explode(F.sequence(F.col("day") - max_days_apart, F.col("day") + max_days_apart))
+    links = lookup_join(subsets, anchors.withColumn("day", near_days), ["subset", "size", "partner_size", "day"])
+    return links.select("node", "neighbour")

@@ -1,22 +1,26 @@
 """The general operators against brute force, with limits low enough to take their paths for skew."""
 
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import accumulate, product
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from gapscout.operators import grouping
 from gapscout.operators.assignments import plan_assignments
 from gapscout.operators.components import connected_components
+from gapscout.operators.matching import keyword_matches, match_candidates, promising_pairs
 from gapscout.operators.ranking import with_running_total
 from gapscout.operators.repeat import repeat_rows
 from gapscout.operators.similarity import similar_texts
 from gapscout.operators.skew import tiled_join
 from gapscout.operators.stories import cluster_stories
+from gapscout.scratch import materialize
 from gapscout.sources.literals import literal_rows
 from tests.comparing import assert_same_table, rows_of
-from tests.rows import day
+from tests.rows import SETTINGS, day, moment
 
 WORDS = [f"word{first}{second}" for first, second in product("abcdefgh", repeat=2)]
 
@@ -52,6 +56,36 @@ def test_a_tiled_join_equals_the_plain_join_and_spreads_a_hot_key(spark):
     assert largest_share(tiled) < 0.25
 
 
+def test_a_heavy_key_is_tiled_also_where_the_rest_is_broadcast(spark):
+    def side(name: str, size: int):
+        return spark.range(size).select(F.greatest("id", F.lit(3_999)).alias("key"), F.col("id").alias(name))
+
+    # The hot rows lie together, and the join as a whole multiplies little.
+    joined = tiled_join(side("left_value", 2_000_000), side("right_value", 10_000), ["key"])
+    assert joined.count() == 4_000**2 + 6_000
+    assert largest_share(joined) < 0.25
+
+
+@pytest.mark.parametrize("n_words, limit, n_days", [(12, "0.8", 1), (20, "0.8", 1), (9, "0.5", 5)])
+def test_thousands_of_edits_of_a_text_are_grouped_with_linear_work(spark, monkeypatch, n_words, limit, n_days):
+    n_compared, verified = [], grouping._verified
+
+    def counting(pairs, *arguments):
+        n_compared.append(pairs.select("node", "neighbour").distinct().count())
+        return verified(pairs, *arguments)
+
+    monkeypatch.setattr(grouping, "_verified", counting)
+    text = WORDS[:n_words]
+    edits = [(n, [*text[: n % n_words], f"new{n}", *text[n % n_words + 1 :]], n % n_days) for n in range(3_000)]
+    nodes = literal_rows(spark, edits, "node int, tokens array<string>, day int")
+    links = materialize(grouping.spanning_links(nodes, Fraction(limit), max_days_apart=3))
+    assert links.count() < 2 * len(edits) and sum(n_compared) < 25 * len(edits)
+    # Edits of different words share all but two, which twelve words can't afford.
+    n_groups = n_words if n_words == 12 else 1
+    found = groups_of(rows_of(connected_components(nodes, links), "node", "component"))
+    assert found == groups_of((n, n % n_groups) for n in range(len(edits)))
+
+
 @pytest.mark.parametrize("copies_per_block", [7, 1000])
 def test_repeating_rows(spark, copies_per_block):
     copies = {"a": 1, "b": 7, "c": 8, "d": 700}
@@ -131,3 +165,14 @@ def test_a_running_total_carries_over_from_slice_to_slice(spark):
     totals = with_running_total(rows, "so_far", F.col("n"), [F.desc("n")], within=["name"])
     expected = [(name, *pair) for name, ns in values.items() for pair in zip(ns[::-1], accumulate(ns[::-1]))]
     assert rows_of(totals) == sorted(expected)
+
+
+def test_a_common_word_alone_pairs_no_trend_with_a_long_headline(spark):
+    searches = [(f"city {word}", day(0)) for word in WORDS]
+    trends = literal_rows(spark, searches, "query string, trend_onset_date date")
+    headlines = [(word, moment(), ["city", word, *"council votes new budget plan".split()]) for word in WORDS]
+    schema = "article_id string, publish_date timestamp, tokens array<string>"
+    articles = literal_rows(spark, [*headlines, ("short", moment(), ["city"])], schema)
+    assert promising_pairs(trends, articles, SETTINGS.match).count() == 2 * len(WORDS)
+    by_filter = match_candidates(trends, articles, SETTINGS.match).where("match_score >= 0.15")
+    assert_same_table(keyword_matches(trends, articles, SETTINGS.match), by_filter)
