@@ -33,7 +33,17 @@ def with_publish_date(cms: DataFrame) -> DataFrame:
 
 def eligible_articles(cms: DataFrame, settings: Settings) -> DataFrame:
     """The published, recent, news-driven articles. Repeated rows stay."""
-    return with_publish_date(cms).where(_exclusion_reason(settings).isNull()).select(*ARTICLE_COLUMNS)
+    rule = settings.articles
+    # Plain conditions, which the source can apply.
+    current = cms.where(
+        (F.col("published_status") == rule.published_status)
+        & F.col("primary_section").isNotNull()
+        & ~F.col("primary_section").isin(*rule.evergreen_sections)
+        & F.col("headline").isNotNull()
+    )
+    # Spark would parse the date once more for a filter, unless a generator stands between.
+    dated = with_publish_date(current).withColumn("publish_date", F.explode(F.array("publish_date")))
+    return dated.where(_is_recent(settings)).select(*ARTICLE_COLUMNS)
 
 
 def excluded_articles(cms: DataFrame, settings: Settings) -> DataFrame:
@@ -57,13 +67,16 @@ def report_unreadable_dates(cms: DataFrame) -> int:
     return n_articles
 
 
+def _is_recent(settings: Settings) -> Column:
+    return F.col("publish_date") >= midnight(F.lit(settings.first_article_date))
+
+
 def _exclusion_reason(settings: Settings) -> Column:
     rule = settings.articles
-    recent = F.col("publish_date") >= midnight(F.lit(settings.first_article_date))
     return (
         F.when(~F.col("published_status").eqNullSafe(rule.published_status), "not_published")
         .when(F.col("publish_date").isNull(), "unreadable_date")
-        .when(~recent, "too_old")
+        .when(~_is_recent(settings), "too_old")
         .when(F.col("primary_section").isNull(), "no_section")
         .when(F.col("primary_section").isin(*rule.evergreen_sections), "evergreen")
         .when(F.col("headline").isNull(), "no_headline")
