@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapscout.functions.text import strip
-from gapscout.operators.skew import lookup_join
+from gapscout.operators.skew import splittable_join
 from gapscout.scratch import materialize
 from gapscout.sources.brands import flag_brand_searches
 
@@ -16,22 +16,22 @@ def propagate_sections(facts: DataFrame, cms: DataFrame, brand_terms: DataFrame)
 
     In every step, searches take the section with the most clicks among their labelled pages, and then
     pages do the same among their searches. ``round_no`` is the step that labelled the search; both
-    columns are null for one that no label reaches. Only the links of searches that are still unlabelled
-    are carried on, so each step costs less than the one before.
+    columns are null for one that no label reaches. The links are stored once, and each step joins them
+    with only what the step before has labelled.
     """
-    open_links = materialize(lookup_join(_click_links(facts, brand_terms), _article_sections(cms), "page", "left"))
-    routed = None
+    links = materialize(_click_links(facts, brand_terms))
+    pages = materialize(_article_sections(cms).dropna())
+    searches, routed = links.select("query").limit(0), links.select("query")
     for step in count(1):
-        searches = materialize(_heaviest_section(open_links, "query", "page_section", "primary_section"))
-        labelled = searches.withColumn("round_no", F.lit(step))
-        routed = labelled if routed is None else routed.union(labelled)
+        # Whatever is linked with the newest labels and has one already got it just before them.
+        reached = _heaviest_section(splittable_join(links, pages, "page"), "query", "page_section", "primary_section")
+        searches = materialize(reached.join(searches, "query", "left_anti"))
+        routed = routed.unionByName(searches.withColumn("round_no", F.lit(step)), allowMissingColumns=True)
         if searches.isEmpty():
-            return routed.unionByName(open_links.select("query").distinct(), allowMissingColumns=True)
-        to_new_pages = open_links.where(F.col("page_section").isNull()).join(searches, "query")
-        pages = _heaviest_section(to_new_pages, "page", "primary_section", "page_section")
-        # A search that is still unlabelled has no page that was labelled before this step.
-        remaining = open_links.drop("page_section").join(searches, "query", "left_anti")
-        open_links = materialize(lookup_join(remaining, pages, "page", "left"))
+            return routed.groupBy("query").agg(*(F.max(name).alias(name) for name in ("primary_section", "round_no")))
+        offers = splittable_join(links, searches, "query")
+        reached = _heaviest_section(offers, "page", "primary_section", "page_section")
+        pages = materialize(reached.join(pages, "page", "left_anti"))
 
 
 def _click_links(facts: DataFrame, brand_terms: DataFrame) -> DataFrame:
@@ -45,5 +45,5 @@ def _article_sections(cms: DataFrame) -> DataFrame:
 
 
 def _heaviest_section(links: DataFrame, node: str, offered: str, name: str) -> DataFrame:
-    votes = links.where(F.col(offered).isNotNull()).groupBy(node, offered).agg(F.sum("weight").alias("weight"))
+    votes = links.groupBy(node, offered).agg(F.sum("weight").alias("weight"))
     return votes.groupBy(node).agg(F.min(F.struct(-F.col("weight"), offered))[offered].alias(name))
