@@ -1,5 +1,6 @@
 """Each predictive model learns from the snapshot's earlier part and is returned for the later part."""
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,18 +17,24 @@ from gapscout.schemas import QUESTION_KEY
 from gapscout.scratch import materialize, new_folder
 from gapscout.sources.articles import with_publish_date
 
+log = logging.getLogger(__name__)
+
 _HELD_OUT_DAYS = 30
 _HELD_OUT_VERDICT_DAYS = 21
 
 
-def verdict_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The recent verdicts beside the chance of yes from a saved model of the earlier ones."""
+def verdict_model(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
+    """The recent verdicts beside the chance of yes from a saved model of the earlier ones.
+
+    The model is saved in ``model_folder``, or else in a new folder under the shared root, which is logged.
+    """
     data = Snapshot(spark, folder)
     pairs = materialize(describe_pairs(labelled_pairs(data.read("model_answers")), data.read("cms_articles")))
     is_past = utc_date("answered_at") < _days_back(data, _HELD_OUT_VERDICT_DAYS)
-    model = VerdictModel.train(pairs.where(is_past))
-    model.save(new_folder(spark, "verdict-model"))
-    return model.score(pairs.where(~is_past)).select(*QUESTION_KEY, "is_yes", "p_yes")
+    model_folder = model_folder or new_folder(spark, "verdict-model")
+    VerdictModel.train(pairs.where(is_past)).save(model_folder)
+    log.info("Saved the verdict model in %s", model_folder)
+    return VerdictModel.load(model_folder).score(pairs.where(~is_past)).select(*QUESTION_KEY, "is_yes", "p_yes")
 
 
 def article_section_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,9 @@ from gapscout.sources.articles import eligible_articles, index_articles
 from gapscout.sources.literals import literal_rows
 from tests.comparing import rows_of, run_sql
 from tests.odd_snapshot import write_empty_snapshot
-from tests.rows import ONSET, SETTINGS, answer, article, fact, frame, moment
+from tests.rows import ONSET, SETTINGS, TRENDING, answer, article, fact, frame, moment, series, write_parquet
+
+WORDS = "sign lose hire train travel rest debate vote delay approve reject plan fund close".split()
 
 
 @pytest.fixture
@@ -33,8 +35,11 @@ def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
     return (scores.rank()[outcomes].sum() - n_true * (n_true + 1) / 2) / (n_true * n_false)
 
 
-def test_the_verdict_model_beats_the_keyword_score(spark, sample):
-    scored = describe_pairs(queries.verdict_model(spark, sample), Snapshot(spark, sample).read("cms_articles"))
+def test_the_verdict_model_beats_the_keyword_score(spark, sample, tmp_path, caplog):
+    with caplog.at_level("INFO", "gapscout"):
+        predicted = queries.verdict_model(spark, sample, str(tmp_path / "model"))
+    assert str(tmp_path / "model") in caplog.text and (tmp_path / "model").is_dir()
+    scored = describe_pairs(predicted, Snapshot(spark, sample).read("cms_articles"))
     pairs = scored.toArrow().to_pandas()
     assert len(pairs) > 300 and pairs.p_yes.between(0, 1).all()
     assert area_under_roc(pairs.p_yes, pairs.is_yes) > area_under_roc(pairs.keyword_score, pairs.is_yes) + 0.1
@@ -145,12 +150,37 @@ def test_topics_separate_words_that_never_meet(spark):
     article_words = [(name, word) for name, pair in texts.items() for word in pair]
     articles, searches = topics.learn_topics(
         literal_rows(spark, article_words, "article_id string, token string"),
-        literal_rows(spark, [("ward", "ward"), ("opera", "opera")], "query string, token string"),
+        literal_rows(spark, [("ward photos", "ward"), ("ward photos", "photos")], "query string, token string"),
         n_topics=3,
     )
     topic_of = {(name.split()[0], topic) for name, topic in rows_of(articles)}
     assert len(topic_of) == len({topic for _, topic in topic_of}) == 3
-    assert rows_of(searches) == [("ward", dict(topic_of)["clinic"])]
+    assert rows_of(searches) == [("ward photos", dict(topic_of)["clinic"])]
+
+
+def test_a_theme_that_is_only_searched_for_becomes_a_topic_with_demand(spark):
+    def wordings(theme: str) -> list[str]:
+        return [" ".join(words) for words in combinations(theme.split(), 3)]
+
+    written = wordings("derby keeper trophy coach league") + wordings("senate ballot levy mayor council")
+    searched = [(query, ONSET, 100) for query in [*wordings("comet meteor eclipse orbit telescope"), "derby coach"]]
+    articles = eligible_articles(frame(spark, schemas.CMS_ARTICLES, [article(own, own) for own in written]), SETTINGS)
+    trends = literal_rows(spark, searched, "query string, trend_onset_date date, peak_impressions long")
+    table = topics.topic_demand(frame(spark, schemas.SEARCH_FACTS, []), trends, articles, n_topics=3)
+    unmet = rows_of(table.where("n_articles = 0"), "top_words", "n_trends")
+    assert unmet == [("comet eclipse meteor orbit telescope", 10)]
+
+
+def test_clicks_on_a_shared_url_teach_a_nickname_and_decoys_stay_unmatched(spark, tmp_path):
+    shared = "https://news.example/shared"
+    earlier = [article(verb, f"Paddlers {verb}", moment(-30), canonical_url=shared) for verb in WORDS[:6]]
+    decoys = [article(f"decoy {word}", f"Council {word} final") for word in WORDS]
+    write_empty_snapshot(tmp_path)
+    articles = [*earlier, *decoys, article("new", "Paddlers reach final"), article("plain", "Otters", moment(-30))]
+    write_parquet(tmp_path / "cms_articles.parquet", schemas.CMS_ARTICLES, articles)
+    facts = series("otters", TRENDING, page=shared, clicks=1) + series("herons", TRENDING)
+    write_parquet(tmp_path / "search_daily.parquet", schemas.SEARCH_FACTS, facts)
+    assert rows_of(queries.semantic_gap_matches(spark, str(tmp_path)), "query", "article_id") == [("otters", "new")]
 
 
 def test_topics_account_for_every_article_and_trend(spark, sample):
