@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapscout.functions.times import instant
+from gapscout.operators.ranking import with_running_total
 from gapscout.operators.verdicts import FAILED, Classifier, latest_verdicts
 from gapscout.schemas import QUESTION_KEY
 from gapscout.scratch import materialize
@@ -29,27 +30,30 @@ class CallPolicy:
     concurrent_calls: int = 8
     attempts: int = 3
     first_retry_seconds: float = 1.0
+    # The most answers that a stop or a lost executor can cost.
+    prompts_per_commit: int = 20_000
 
 
 def hosted_classifier(
     warehouse: Warehouse, client: ModelClient, settings: Settings, policy: CallPolicy = CallPolicy()
 ) -> Classifier:
-    """A classifier that logs every answer and failure in the warehouse, and pays for no answer twice.
+    """A classifier that logs every answer and failure in the warehouse, and never asks for a logged answer.
 
     A run is decided from the log rather than from the calls, so recomputing a lost stage neither asks
-    again nor changes a verdict.
+    again nor changes a verdict. Answers are logged a chunk at a time, so a stopped run keeps what it has.
     """
 
     def classify(prompts: DataFrame) -> DataFrame:
         log_table = warehouse.table(tables.MODEL_ANSWERS)
         answered = latest_verdicts(log_table.read()).where(F.col("verdict") != FAILED)
         questions = prompts.select(*QUESTION_KEY, "prompt").join(answered, QUESTION_KEY, "left_anti").distinct()
-        (last_id,) = log_table.read().agg(F.max("answer_id")).first()
-        stamps = {
-            "answer_id": F.monotonically_increasing_id() + (last_id or 0) + 1,
-            "answered_at": instant(settings.run_time),
-        }
-        log_table.append(ask_model(materialize(questions), client, policy).withColumns(stamps))
+        for chunk in _in_chunks(materialize(questions), policy.prompts_per_commit):
+            (last_id,) = log_table.read().agg(F.max("answer_id")).first()
+            stamps = {
+                "answer_id": F.monotonically_increasing_id() + (last_id or 0) + 1,
+                "answered_at": instant(settings.run_time),
+            }
+            log_table.append(ask_model(chunk, client, policy).withColumns(stamps))
         return log_table.read()
 
     return classify
@@ -88,3 +92,12 @@ def ask_model(questions: DataFrame, client: ModelClient, policy: CallPolicy = Ca
     return spread.sortWithinPartitions(*QUESTION_KEY).mapInPandas(
         ask, "query string, article_id string, answer string, ok boolean"
     )
+
+
+def _in_chunks(questions: DataFrame, size: int) -> Iterator[DataFrame]:
+    if (n_questions := questions.count()) <= size:
+        yield questions
+        return
+    numbered = materialize(with_running_total(questions, "question_no", F.lit(1), QUESTION_KEY))
+    for n_before in range(0, n_questions, size):
+        yield numbered.where(F.col("question_no").between(n_before + 1, n_before + size))

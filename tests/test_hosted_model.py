@@ -2,13 +2,17 @@
 
 import json
 import uuid
+from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 
 from gapscout.models.hosted import CallPolicy, ask_model, hosted_classifier
 from gapscout.operators.verdicts import latest_verdicts
+from gapscout.sinks.warehouse import Table
 from gapscout.sources.literals import literal_rows
 from tests.comparing import rows_of
+from tests.faults import Stopped
 from tests.rows import SETTINGS
 
 POLICY = CallPolicy(prompts_per_call=2, concurrent_calls=1, attempts=2, first_retry_seconds=0.0)
@@ -75,3 +79,19 @@ def test_only_failed_and_new_pairs_are_asked_again(warehouse, questions, tmp_pat
     verdicts = rows_of(latest_verdicts(log), "query", "verdict", "n_answers")
     assert verdicts == [("a", "no", 1), ("b", "yes", 2), ("c", "yes", 1)]
     assert recorder.calls() == [["b x"], ["c x"]]
+
+
+def test_a_stopped_run_keeps_its_answers_and_asks_only_the_rest(warehouse, questions, tmp_path):
+    recorder, pairs, append = Recorder(tmp_path), [f"{search} x" for search in "abcde"], Table.append
+    agreeing = recorder.client(lambda prompts: ["yes"] * len(prompts))
+    classify = hosted_classifier(warehouse, agreeing, SETTINGS, replace(POLICY, prompts_per_commit=2))
+
+    def append_then_stop(table: Table, rows) -> None:
+        append(table, rows)
+        raise Stopped
+
+    with patch.object(Table, "append", append_then_stop), pytest.raises(Stopped):
+        classify(questions(*pairs))
+    assert len(recorder.calls()) == 2
+    assert classify(questions(*pairs)).select("answer_id").distinct().count() == 5
+    assert recorder.calls() == [[pair] for pair in pairs]
