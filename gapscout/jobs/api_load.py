@@ -35,19 +35,20 @@ def load_responses(
 
     A date without a good pull keeps its stored rows. Dates are loaded in groups, oldest first, and noted
     in the load log once they are stored. A restart with the same run time passes over the noted dates,
-    unless more responses have landed for them.
+    unless the responses that have landed for them are others by now.
     """
     facts, load_log = warehouse.table(tables.FACTS), warehouse.table(tables.LOAD_LOG)
     in_range = responses.where(F.col("search_date").between(*settings.load_dates(backfill)))
-    n_landed = dict(in_range.groupBy("search_date").count().collect())
-    report = LoadReport(_finished_dates(load_log, n_landed, settings))
-    pending, group_size = sorted(n_landed.keys() - report.already_loaded), settings.load.dates_per_commit
+    fingerprint = F.xxhash64(F.sum(F.xxhash64("response_id", "pulled_at").cast("decimal(28)")))
+    landed = dict(in_range.groupBy("search_date").agg(fingerprint).collect())
+    report = LoadReport(_finished_dates(load_log, landed, settings))
+    pending, group_size = sorted(landed.keys() - report.already_loaded), settings.load.dates_per_commit
 
     for start in range(0, len(pending), group_size):
         group = responses.where(F.col("search_date").isin(pending[start : start + group_size]))
         with short_lived_scratch():
             written, skipped = _replace_dates(facts, parse_and_set_aside(warehouse, group), settings)
-        entries = [(day, settings.run_time, n_landed[day], n_rows) for day, n_rows in written.items()]
+        entries = [(day, settings.run_time, landed[day], n_rows) for day, n_rows in written.items()]
         load_log.append(literal_rows(warehouse.spark, entries, load_log.spec.schema).coalesce(1))
         report.rows_per_date |= written
         report.skipped_pulls |= skipped
@@ -61,10 +62,10 @@ def parse_and_set_aside(warehouse: Warehouse, responses: DataFrame) -> DataFrame
     return parsed
 
 
-def _finished_dates(load_log: Table, n_landed: Mapping[date, int], settings: Settings) -> list[date]:
+def _finished_dates(load_log: Table, landed: Mapping[date, int], settings: Settings) -> list[date]:
     of_this_run = load_log.read([settings.run_date]).where(F.col("ingested_at") == instant(settings.run_time))
-    noted = of_this_run.select("search_date", "n_landed").collect()
-    return sorted({day for day, n_landed_then in noted if n_landed.get(day) == n_landed_then})
+    noted = of_this_run.select("search_date", "fingerprint").collect()
+    return sorted({day for day, landed_then in noted if landed.get(day) == landed_then})
 
 
 def _replace_dates(

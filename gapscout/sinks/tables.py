@@ -24,13 +24,13 @@ def per_trend_table(name: str, measures: StructType) -> TableSpec:
 
 FACTS = TableSpec("search_daily", schemas.SEARCH_FACTS, ("search_date",))
 
-# A row per date and load: how many responses had landed for the date, and how many facts were written.
+# A row per date and load: a fingerprint of the responses that had landed, and how many facts were written.
 LOAD_LOG = TableSpec(
     "load_log",
     StructType()
     .add("search_date", DateType())
     .add("ingested_at", TimestampType())
-    .add("n_landed", LongType())
+    .add("fingerprint", LongType())
     .add("n_rows", LongType()),
     ("run_date",),
     {"run_date": lambda: utc_date("ingested_at")},
@@ -40,6 +40,13 @@ GAPS = TableSpec(
     "coverage_gaps", schemas.GAP_ROWS, ("run_date",), {"run_date": lambda: utc_date("calculated_at")}
 )
 
+# The trends of each run that had to be matched without the classifier.
+FALLBACK_TRENDS = TableSpec(
+    "fallback_trends",
+    StructType([schemas.GAP_ROWS[column] for column in schemas.TREND_KEY]).add("run_date", DateType()),
+    ("run_date",),
+)
+
 MODEL_ANSWERS = TableSpec(
     "model_answers", schemas.MODEL_ANSWERS, ("answer_date",), {"answer_date": lambda: utc_date("answered_at")}
 )

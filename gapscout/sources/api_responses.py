@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapscout.functions.numbers import in_long_range
+from gapscout.operators.skew import lookup_join
 
 PULL_KEY = ["search_date", "pulled_at"]
 
-# Keys and counts are variants, which keep the JSON type: a string column would accept the number 1
-# as a search, and a double would lose the last digits of a large count.
-_ROW_SCHEMA = "struct<keys array<variant>, clicks variant, impressions variant, ctr double, position double>"
-_ENVELOPE_SCHEMA = f"parts array<struct<rows array<{_ROW_SCHEMA}>, end_of_body boolean>>, corrupt string"
+# Counts are variants, which keep the JSON type and the last digits of a large number.
+_ROW_SCHEMA = "struct<keys array<string>, clicks variant, impressions variant, ctr double, position double>"
+_ENVELOPE_SCHEMA = f"parts array<struct<rows array<{_ROW_SCHEMA}>, end_of_body string>>, corrupt string"
+# A string column takes any JSON value, such as the number 1, so the keys are also judged as they are written.
+_WRITTEN_KEYS_SCHEMA = "rows array<struct<keys string>>"
+_STARTS_WITH_TWO_STRINGS = r'\A\[\s*+"(?:[^"\\]++|\\.)*+"\s*+,\s*+"'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -28,21 +31,16 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     A response is all or nothing: if any part of it breaks the schema, it isn't ``readable`` and has
     no rows.
     """
-    # Spark's parser stops after the first JSON value. A marker behind the body exposes trailing junk.
-    envelope = F.concat(F.lit('{"parts":['), "body", F.lit(',{"end_of_body":true}]}'))
-    parsed = responses.dropDuplicates(["response_id"]).withColumn(
-        "body", F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON)
-    )
-    content, marker = F.get("body.parts", 0), F.get("body.parts", 1)
-    is_one_object = (F.size("body.parts") == 2) & content.isNotNull() & marker["end_of_body"]
-    rows_fit = content["rows"].isNull() | F.forall(content["rows"], _fits_schema)
-    readable = F.coalesce(F.col("body.corrupt").isNull() & is_one_object & rows_fit, F.lit(False))
-    return (
-        parsed.withColumn("readable", readable)
-        .withColumn("rows", F.when(F.col("readable"), F.transform(content["rows"], _typed_row)))
-        .withColumn("n_rows", F.coalesce(F.array_size("rows"), F.lit(0)))
-        .drop("body")
-    )
+    repeated = responses.groupBy("response_id").agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+    counted = lookup_join(responses, repeated, "response_id", "left")
+    # Only the few repeated bodies are shuffled.
+    once = counted.where(F.col("copies").isNotNull()).dropDuplicates(["response_id"])
+    return _parse_bodies(counted.where(F.col("copies").isNull()).unionByName(once).drop("copies"))
+
+
+def judge_responses(responses: DataFrame) -> DataFrame:
+    """:func:`parse_responses` without the ``rows``, for which no body is shuffled."""
+    return _parse_bodies(responses).drop("rows").distinct()
 
 
 def response_rows(parsed: DataFrame) -> DataFrame:
@@ -103,8 +101,28 @@ def rows_of_pulls(parsed: DataFrame, pulls: DataFrame) -> DataFrame:
     return response_rows(parsed.join(F.broadcast(pulls), PULL_KEY, "left_semi"))
 
 
+def _parse_bodies(responses: DataFrame) -> DataFrame:
+    # Spark's parser stops after the first JSON value. A marker behind the body exposes trailing junk, and
+    # being the body's own hash, it can't be imitated.
+    marked = responses.withColumn("marker", F.xxhash64("body").cast("string"))
+    envelope = F.concat(F.lit('{"parts":['), "body", F.lit(',{"end_of_body":"'), "marker", F.lit('"}]}'))
+    written_keys = F.from_json("body", _WRITTEN_KEYS_SCHEMA, _STRICT_JSON)["rows"]["keys"]
+    keys_fit = F.forall(written_keys, lambda keys: keys.rlike(_STARTS_WITH_TWO_STRINGS))
+    parsed = marked.withColumns({"body": F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON), "keys_fit": keys_fit})
+    content, end = F.get("body.parts", 0), F.get("body.parts", 1)
+    is_one_object = (F.size("body.parts") == 2) & content.isNotNull() & (end["end_of_body"] == F.col("marker"))
+    rows_fit = content["rows"].isNull() | (F.col("keys_fit") & F.forall(content["rows"], _fits_schema))
+    readable = F.coalesce(F.col("body.corrupt").isNull() & is_one_object & rows_fit, F.lit(False))
+    return (
+        parsed.withColumn("readable", readable)
+        .withColumn("rows", F.when(F.col("readable"), F.transform(content["rows"], _typed_row)))
+        .withColumn("n_rows", F.coalesce(F.when(F.col("readable"), F.array_size(content["rows"])), F.lit(0)))
+        .drop("body", "marker", "keys_fit")
+    )
+
+
 def _fits_schema(row: Column) -> Column:
-    fits = _is_string(F.get(row["keys"], 0)) & _is_string(F.get(row["keys"], 1))
+    fits = F.array_size(row["keys"]) >= 2
     for name in ("clicks", "impressions"):
         fits &= row[name].isNull() | F.is_variant_null(row[name]) | _is_count(row[name])
     for name in ("ctr", "position"):
@@ -112,18 +130,14 @@ def _fits_schema(row: Column) -> Column:
     return fits
 
 
-def _is_string(value: Column) -> Column:
-    return F.schema_of_variant(value) == "STRING"
-
-
 def _is_count(value: Column) -> Column:
     return value.try_cast("long").isNotNull() & ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
 
 
 def _typed_row(row: Column) -> Column:
     return F.struct(
-        F.get(row["keys"], 0).cast("string").alias("query"),
-        F.get(row["keys"], 1).cast("string").alias("page"),
+        F.get(row["keys"], 0).alias("query"),
+        F.get(row["keys"], 1).alias("page"),
         F.coalesce(row["clicks"].try_cast("long"), F.lit(0)).alias("clicks"),
         F.coalesce(row["impressions"].try_cast("long"), F.lit(0)).alias("impressions"),
         F.coalesce(row["ctr"], F.lit(0.0)).alias("ctr"),

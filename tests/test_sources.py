@@ -50,6 +50,17 @@ def test_one_flaw_makes_a_whole_response_unreadable(parse):
     assert rows_of(parsed, "response_id", "readable", "n_rows") == expected
 
 
+def test_a_body_can_neither_clash_with_the_end_marker_nor_imitate_it(parse):
+    bodies = [
+        '{"rows":[{"keys":["a","b"]}],"end_of_body":"x"}',
+        '{"rows":[{"keys":["a","b",{"x":1,"x":2}]}]}',
+        '{"rows":[{"keys":["a","b"]}]},{"end_of_body":true}]} junk',
+        json.dumps({"rows": [{"keys": '["a","b"]'}]}),
+    ]
+    parsed = parse([response(number, content) for number, content in enumerate(bodies)])
+    assert rows_of(parsed, "response_id", "readable") == [(0, True), (1, True), (2, False), (3, False)]
+
+
 def test_a_pull_is_ok_only_if_every_site_is_paged_to_its_end(parse):
     full, short, empty = body("a", "b"), body("a"), body()
     pulls = [
