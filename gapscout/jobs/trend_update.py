@@ -1,8 +1,9 @@
 """Keeping a stored trend table current as new and late facts arrive, without reading old facts again.
 
-Every batch of arrivals is stored as its own partition of daily sums, so applying a batch twice
+Every batch of arrivals is stored as its own layer of daily sums, so applying a batch twice
 changes nothing. Trends are then detected anew for the searches that the batch can have affected: those
-it has facts for, and those with facts on a date whose baseline now spans other dates than before.
+it has facts for, and those with facts on a date whose baseline now spans other dates than before. Only
+the buckets of these searches are read, and only the weeks in which a trend changes are rewritten.
 """
 
 import logging
@@ -14,82 +15,85 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructType
 
 from gapscout.operators import trends
-from gapscout.schemas import TREND_KEY, without
+from gapscout.schemas import TREND_KEY
 from gapscout.scratch import materialize
 from gapscout.settings import Settings, SpikeRule
 from gapscout.sinks import tables
+from gapscout.sinks.layers import LayeredSpec, LayeredTable
 from gapscout.sinks.merge import Batch
 from gapscout.sinks.warehouse import TableSpec, Warehouse
 from gapscout.sources.literals import literal_rows
 
 log = logging.getLogger(__name__)
 
-_BATCH_SUMS = (
-    StructType()
-    .add("batch_id", LongType())
-    .add("search_date", DateType())
-    .add("query", StringType())
-    .add("impressions", LongType())
-)
-# The observed dates of the lookback period as of each batch.
-_BATCH_DATES = without(_BATCH_SUMS, "query", "impressions")
+_SUMS = StructType().add("search_date", DateType()).add("query", StringType()).add("impressions", LongType())
+_N_QUERY_BUCKETS = 32
+# The observed dates of the lookback period as of the last two batches, and a null that marks each batch.
+_BATCH_DATES = StructType().add("batch_id", LongType()).add("search_date", DateType())
 
 
 def update_trends(warehouse: Warehouse, arrivals: DataFrame, batch_id: int, settings: Settings) -> DataFrame:
     """Apply a batch of new fact rows, and return every old and new trend with its ``change_kind``.
 
-    Batches are numbered upward. After a stop, apply the interrupted batch again before the next.
+    Batches are numbered upward, and the run time never goes back. After a stop, apply the interrupted batch
+    again before the next.
     """
-    batch = Batch(warehouse.spark, f"{warehouse.location}/_undo", batch_id)
-    changes = TrendStore(warehouse, tables.TRENDS).apply(arrivals, batch, settings)
+    batch, store = Batch(warehouse, batch_id), TrendStore(warehouse, tables.TRENDS)
+    changes = store.apply(arrivals, batch, settings)
     batch.release()
-    return changes
+    untouched = store.trends.read().join(changes, TREND_KEY, "left_anti")
+    return changes.unionByName(untouched.withColumn("change_kind", F.lit("unchanged")))
 
 
 class TrendStore:
-    """A table of ``trends`` together with the sums and dates that they were found in."""
+    """A table of ``trends`` together with the ``sums`` and dates that they were found in."""
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
         self.trends = warehouse.table(spec)
-        self._sums = warehouse.table(TableSpec(f"{spec.name}_sums", _BATCH_SUMS, ("batch_id",)))
+        sums = LayeredSpec(f"{spec.name}_sums", _SUMS, {"impressions": "sum(impressions)"}, _N_QUERY_BUCKETS)
+        self.sums = LayeredTable(warehouse, sums)
         self._dates = warehouse.table(TableSpec(f"{spec.name}_dates", _BATCH_DATES, ("batch_id",)))
         self._spark = warehouse.spark
 
     def apply(self, arrivals: DataFrame, batch: Batch, settings: Settings) -> DataFrame:
-        """Merge what ``arrivals`` change into the trends, and return :func:`compare_trends` of old and new."""
+        """Merge ``arrivals`` into the trends, and return :func:`compare_trends` for the searches affected."""
         dates_before = self._dates_before(batch.id)
-        new_sums = trends.daily_totals(arrivals.where(F.col("impressions").isNotNull()))
-        self._sums.replace_partitions(new_sums.withColumn("batch_id", F.lit(batch.id)), [batch.id])
-        recent = trends.since(self._sums.read(), settings.first_fact_date)
-        dates = _distinct_dates(recent)
-        dated_batch = literal_rows(self._spark, [(batch.id, day) for day in dates], _BATCH_DATES)
-        self._dates.replace_partitions(dated_batch, [batch.id])
+        counted = arrivals.where(F.col("impressions").isNotNull()).withColumn("query", F.lower("query"))
+        new_sums = self.sums.add(counted, batch.id)
+        dates = sorted(day for day in {*dates_before, *_distinct_dates(new_sums)} if day >= settings.first_fact_date)
+        dated_batch = literal_rows(self._spark, [(batch.id, day) for day in [None, *dates]], _BATCH_DATES)
+        self._dates.replace_partitions(dated_batch.coalesce(1), [batch.id])
 
         is_shifted = F.col("search_date").isin(_shifted_dates(dates_before, dates, settings.spike))
-        affected = self._sums.read().where((F.col("batch_id") == batch.id) | is_shifted).select("query").distinct()
+        affected = new_sums.union(self.sums.unmerged().where(is_shifted))
+        affected = materialize(affected.select("query", "bucket").distinct())
+        buckets = [bucket for (bucket,) in affected.select("bucket").distinct().collect()]
+        recent = trends.since(self.sums.unmerged(), settings.first_fact_date).where(F.col("bucket").isin(buckets))
         found = self._detect(recent.join(affected, "query", "left_semi"), dates, settings.spike)
-        old = batch.rows_before(self.trends)
-        changes = materialize(compare_trends(old, old.join(affected, "query", "left_anti").unionByName(found)))
-        self._merge(changes)
+        old = batch.rows_before(self.trends).join(affected, "query", "left_semi")
+        changes = materialize(compare_trends(old, found))
+        self._merge(changes.where(F.col("change_kind") != "unchanged"), batch)
         return changes
 
     def _dates_before(self, batch_id: int) -> list[date]:
         applied = [int(partition) for partition in self._dates.partitions()]
         if batch_id < max(applied, default=batch_id):
             raise ValueError(f"batch {batch_id} is out of order, as batch {max(applied)} has been applied")
-        earlier = [number for number in applied if number < batch_id]
-        return _distinct_dates(self._dates.read([max(earlier)])) if earlier else []
+        *outdated, latest = sorted(number for number in applied if number < batch_id) or [None]
+        self._dates.drop_partitions(outdated)
+        return [] if latest is None else _distinct_dates(self._dates.read([latest]).dropna())
 
     def _detect(self, sums: DataFrame, dates: Sequence[date], rule: SpikeRule) -> DataFrame:
         totals = sums.groupBy("query", "search_date").agg(F.sum("impressions").alias("impressions"))
         calendar = literal_rows(self._spark, enumerate(dates), "date_no int, search_date date")
         return trends.trends_of(trends.with_baseline(trends.on_calendar(totals, calendar), rule), rule)
 
-    def _merge(self, changes: DataFrame) -> None:
-        weeks = self.trends.partitions_of(changes.where(F.col("change_kind") != "unchanged"))
-        if weeks:
-            standing = changes.where((F.col("change_kind") != "deleted") & self.trends.partition_of_row().isin(weeks))
-            self.trends.replace_partitions(standing, weeks)
+    def _merge(self, changes: DataFrame, batch: Batch) -> None:
+        if weeks := self.trends.partitions_of(changes):
+            batch.save(self.trends, weeks)
+            kept = batch.saved_rows(self.trends).join(changes, TREND_KEY, "left_anti")
+            standing = changes.where(F.col("change_kind") != "deleted").drop("change_kind")
+            self.trends.replace_partitions(kept.unionByName(standing), weeks)
         log.info("Trends changed in %d weeks of %s", len(weeks), self.trends.name)
 
 

@@ -1,52 +1,72 @@
-"""Merging numbered batches into tables so that a batch that is repeated after a stop counts once.
+"""Rewriting partitions in numbered batches, so that a batch that is repeated after a stop counts once.
 
-Before a batch rewrites partitions, their rows are saved. A second attempt merges into the saved rows
-instead of the table, which the first attempt may have left half or wholly updated.
+Before a batch rewrites partitions, their rows are saved in an undo table. A second attempt starts from the
+saved rows instead of the table, which the first attempt may have left half or wholly updated. An undo table
+holds one batch at most, so no attempt leaves anything behind for good.
 """
 
-import uuid
 from collections.abc import Callable, Collection
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructType
 
-from gapscout.scratch import hadoop_path
-from gapscout.sinks.warehouse import PartitionValue, Table
-
-_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+from gapscout.sinks.warehouse import Table, TableSpec, Warehouse
+from gapscout.sources.literals import literal_rows
 
 
 class Batch:
-    """A numbered set of changes, with the place where the rows that it replaces are saved."""
+    """A numbered set of changes to the tables of a warehouse, which are partitioned by dates."""
 
-    def __init__(self, spark: SparkSession, undo_folder: str, batch_id: int):
+    def __init__(self, warehouse: Warehouse, batch_id: int):
         self.id = batch_id
-        self._spark = spark
-        self._folder = f"{undo_folder}/{batch_id}"
-        self._written: list[str] = []
-
-    def rows_before(self, table: Table, partitions: Collection[PartitionValue] | None = None) -> DataFrame:
-        """The rows of the table, or of some partitions, as they were when this batch was first tried."""
-        prefix = f"{self._folder}-{table.spec.name}"
-        file_system, finished = hadoop_path(self._spark, f"{prefix}-*/_SUCCESS")
-        if markers := file_system.globStatus(finished):
-            folder = markers[0].getPath().getParent().toString()
-        else:
-            folder = f"{prefix}-{uuid.uuid4().hex}"
-            table.read(partitions).write.option(_MARK_SUCCESS, "true").parquet(folder)
-            self._written.append(folder)
-        return self._spark.read.schema(table.spec.schema).parquet(folder)
-
-    def merge_into(
-        self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> list[PartitionValue]:
+        self._warehouse = warehouse
+        self._undo_tables: dict[str, Table] = {}
+
+    def rows_before(self, table: Table) -> DataFrame:
+        """The rows of the table as they were when this batch was first tried."""
+        if not (saved := self._saved_partitions(table)):
+            return table.read()
+        untouched = {date.fromisoformat(partition) for partition in table.partitions()} - set(saved)
+        return table.read(untouched).unionByName(self.saved_rows(table))
+
+    def _saved_partitions(self, table: Table) -> list[date]:
+        """The partitions that an attempt of this batch has set out to rewrite."""
+        undo = self._undo_table(table)
+        if str(self.id) not in undo.partitions():
+            return []
+        return sorted(partition for (partition,) in undo.read([self.id]).select("saved").dropna().collect())
+
+    def save(self, table: Table, partitions: Collection[date]) -> None:
+        """Keep the rows of the partitions that are about to be rewritten, unless an earlier attempt has."""
+        if not self._saved_partitions(table):
+            names = literal_rows(table.spark, [(partition,) for partition in partitions], "saved date").coalesce(1)
+            rows = table.read(partitions).select(F.struct("*").alias("row"))
+            both = rows.unionByName(names, allowMissingColumns=True)
+            self._undo_table(table).replace_all(both.withColumn("batch_id", F.lit(self.id)))
+
+    def merge_into(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[date]:
         """Rewrite the partitions that ``rows`` touch as ``combine`` of old and new rows, and return them."""
         touched = table.partitions_of(rows)
         if touched:
-            table.replace_partitions(combine(rows.unionByName(self.rows_before(table, touched))))
+            self.save(table, touched)
+            table.replace_partitions(combine(rows.unionByName(self.saved_rows(table))))
         return touched
 
     def release(self) -> None:
-        """Drop the rows that this object saved. Call it once the batch is sure not to be repeated."""
-        while self._written:
-            file_system, path = hadoop_path(self._spark, self._written.pop())
-            file_system.delete(path, True)
+        """Drop the saved rows. Call it once the batch is sure not to be repeated."""
+        for undo in self._undo_tables.values():
+            if undo.partitions():
+                undo.clear()
+
+    def saved_rows(self, table: Table) -> DataFrame:
+        return self._undo_table(table).read([self.id]).where(F.col("saved").isNull()).select("row.*")
+
+    def _undo_table(self, table: Table) -> Table:
+        """A ``row`` for each saved row, and a row that names each ``saved`` partition, which may have been empty."""
+        if table.name not in self._undo_tables:
+            schema = StructType().add("row", table.spec.schema.toNullable()).add("saved", DateType())
+            spec = TableSpec(f"{table.spec.name}_undo", schema.add("batch_id", LongType()), ("batch_id",))
+            self._undo_tables[table.name] = self._warehouse.table(spec)
+        return self._undo_tables[table.name]

@@ -1,4 +1,4 @@
-"""Partitioned Parquet tables in the Spark catalog, written by replacing partitions.
+"""Partitioned tables in a Spark catalog, written by replacing partitions.
 
 Replacing is what makes every job safe to run again. Spark stages the new files and swaps them in at
 the end, so a write that fails while computing leaves the stored rows as they were. One writer per
@@ -18,7 +18,10 @@ from gapscout.scratch import hadoop_path, path_exists
 from gapscout.sources.literals import literal_rows, stand_in_for_missing
 from gapscout.tally import Tally
 
-PartitionValue = date | int
+PartitionValue = date | int | str
+
+_FILE_FORMATS = ("parquet", "orc", "json", "avro")
+_OPTIONS = {"json": "OPTIONS (timestampFormat 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX')"}
 
 
 @dataclass(frozen=True)
@@ -49,21 +52,34 @@ class Warehouse:
 
     The files are the record: a session without a lasting metastore finds the tables again by their
     folders, and a table that the catalog has already is used where it lies. Without a ``database``
-    name, one is derived from the location.
+    name, one is derived from the location. New tables are made in ``catalog`` and ``storage_format``;
+    tables that are found by their folders keep the format of their files.
     """
 
-    def __init__(self, spark: SparkSession, location: str, database: str | None = None):
-        self.spark = spark
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        database: str | None = None,
+        catalog: str = "spark_catalog",
+        storage_format: str = "parquet",
+    ):
+        if storage_format.lower() in ("csv", "text"):
+            raise ValueError(f"{storage_format} can't keep types, nulls and empty texts apart")
+        self.spark, self.catalog, self.storage_format = spark, catalog, storage_format.lower()
         # The catalog would take a relative path to lie within its own folder.
         file_system, path = hadoop_path(spark, location)
         self.location = file_system.makeQualified(path).toString()
         self.database = database or f"gapscout_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
 
-    def qualified(self, name: str) -> str:
-        return f"`{self.database}`.`{name}`"
+    def qualified(self, *name: str) -> str:
+        return ".".join(f"`{part}`" for part in (self.catalog, self.database, *name))
 
     def create(self) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.location)}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.qualified()} LOCATION {_quoted(self.location)}")
+
+    def has(self, spec: TableSpec) -> bool:
+        return self.spark.catalog.tableExists(self.qualified(spec.name)) or path_exists(self.spark, self._folder(spec))
 
     def table(self, spec: TableSpec) -> "Table":
         """The table, created if it is absent."""
@@ -74,10 +90,9 @@ class Warehouse:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The rows of a table without creating it: a missing one is empty, with a warning."""
-        name = self.qualified(spec.name)
-        if self.spark.catalog.tableExists(name) or path_exists(self.spark, self._folder(spec)):
+        if self.has(spec):
             return self.table(spec).read()
-        return stand_in_for_missing(self.spark, name, spec.schema)
+        return stand_in_for_missing(self.spark, self.qualified(spec.name), spec.schema)
 
     def replace_view(self, name: str, query: str) -> None:
         self.create()
@@ -93,10 +108,11 @@ class Warehouse:
         file_system, folder = hadoop_path(self.spark, self._folder(spec))
         has_files = file_system.exists(folder)
         file_system.mkdirs(folder)
+        storage_format = has_files and _format_of(file_system.listFiles(folder, True)) or self.storage_format
         self.create()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(spec.name)} "
-            f"({StructType(spec.stored_fields).toDDL()}) USING parquet "
+            f"({StructType(spec.stored_fields).toDDL()}) USING `{storage_format}` {_OPTIONS.get(storage_format, '')} "
             f"PARTITIONED BY ({', '.join(spec.partition_by)}) LOCATION {_quoted(self._folder(spec))}"
         )
         if has_files:
@@ -145,15 +161,19 @@ class Table:
         if not partitions:
             self._overwrite(stored, "dynamic")
             return
-        written = Tally(stored, partitions=F.collect_set(self._partition))
-        self._overwrite(written.rows, "dynamic")
-        for value in set(partitions) - set(written.figures()["partitions"]):
-            nothing = self._no_rows().drop(self._partition)
-            self._overwrite(nothing, "static", f"PARTITION ({self._partition} = '{value}')")
+        self.drop_partitions(set(map(str, partitions)) - self._write_partitions(stored))
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Replace the whole content. Unlike partitions, the old rows go before the new ones are there."""
-        self._overwrite(self._stored_form(rows).hint("rebalance", self._partition), "static")
+        """Replace the whole content. No old row goes before the new ones are there."""
+        before = self.partitions()
+        written = self._write_partitions(self._stored_form(rows).hint("rebalance", self._partition))
+        self.drop_partitions(set(before) - written)
+
+    def drop_partitions(self, partitions: Collection[PartitionValue]) -> None:
+        for value in partitions:
+            levels = [f"{self._partition} = '{value}'", *self.spec.partition_by[1:]]
+            self._overwrite(self._no_rows().drop(self._partition), "static", f"PARTITION ({', '.join(levels)})")
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({levels[0]})")
 
     def clear(self) -> None:
         """Remove every row; the table keeps its columns."""
@@ -177,6 +197,11 @@ class Table:
         refusal = F.raise_error(f"{self.spec.name}.{column.name} must not be null")
         return F.coalesce(column.name, refusal).alias(column.name)
 
+    def _write_partitions(self, stored: DataFrame) -> set[str]:
+        written = Tally(stored, partitions=F.collect_set(self._partition))
+        self._overwrite(written.rows, "dynamic")
+        return set(map(str, written.figures()["partitions"]))
+
     def _overwrite(self, rows: DataFrame, mode: str, partition_clause: str = "") -> None:
         # The mode goes with the statement, so no other job in the session can change it.
         target = f"{self.name} WITH ('partitionOverwriteMode' = '{mode}') {partition_clause}"
@@ -185,5 +210,13 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
 
 
+def _format_of(files) -> str | None:
+    """The format of the first data file in a Hadoop listing."""
+    while files.hasNext():
+        if (suffix := files.next().getPath().getName().rpartition(".")[2]) in _FILE_FORMATS:
+            return suffix
+    return None
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

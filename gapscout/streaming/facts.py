@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructType
 
 from gapscout.jobs.trend_update import TrendStore
-from gapscout.schemas import FACT_KEY, SEARCH_FACTS
+from gapscout.schemas import SEARCH_FACTS
 from gapscout.settings import Settings
+from gapscout.sinks.layers import LayeredSpec, LayeredTable
 from gapscout.sinks.merge import Batch
 from gapscout.sinks.tables import TRENDS
-from gapscout.sinks.warehouse import Table, TableSpec, Warehouse
+from gapscout.sinks.warehouse import Table, Warehouse
 from gapscout.streaming.runner import run_stream
 
-DAILY_TOTALS = TableSpec(
+DAILY_TOTALS = LayeredSpec(
     "query_day_totals",
     StructType()
     .add("search_date", DateType(), nullable=False)
@@ -22,41 +23,24 @@ DAILY_TOTALS = TableSpec(
     .add("clicks", LongType())
     .add("impressions", LongType())
     .add("n_rows", LongType()),
-    ("search_date",),
+    {name: f"sum({name})" for name in ("clicks", "impressions", "n_rows")},
+)
+_NEWEST_FIRST = ("ingested_at", "impressions", "clicks", "ctr", "avg_position")
+LATEST_FACTS = LayeredSpec(
+    "latest_facts", SEARCH_FACTS, {name: f"max(struct({', '.join(_NEWEST_FIRST)})).{name}" for name in _NEWEST_FIRST}
 )
-LATEST_FACTS = TableSpec("latest_facts", SEARCH_FACTS, ("search_date",))
 TREND_ALERTS = replace(TRENDS, name="trend_alerts")
 
 
-def maintain_daily_totals(warehouse: Warehouse, facts: DataFrame, every: str | None = None) -> Table:
+def maintain_daily_totals(warehouse: Warehouse, facts: DataFrame, every: str | None = None) -> LayeredTable:
     """Keep the clicks, impressions and number of fact rows per date and lowercased search."""
-    totals = warehouse.table(DAILY_TOTALS)
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("clicks", "impressions", "n_rows"))
-        return rows.groupBy("search_date", "query").agg(*sums)
-
-    def apply_batch(rows: DataFrame, batch: Batch) -> None:
-        batch.merge_into(totals, rows.withColumns({"query": F.lower("query"), "n_rows": F.lit(1)}), add_up)
-
-    needed = facts.select("search_date", "query", "clicks", "impressions")
-    run_stream(needed, warehouse, DAILY_TOTALS.name, apply_batch, every)
-    return totals
+    counted = facts.withColumns({"query": F.lower("query"), "n_rows": F.lit(1)})
+    return _maintain_layers(warehouse, counted, DAILY_TOTALS, every)
 
 
-def maintain_latest_facts(warehouse: Warehouse, facts: DataFrame, every: str | None = None) -> Table:
+def maintain_latest_facts(warehouse: Warehouse, facts: DataFrame, every: str | None = None) -> LayeredTable:
     """Keep one row per date, search and page: the one loaded last, then the one with the most traffic."""
-    latest = warehouse.table(LATEST_FACTS)
-
-    def keep_latest(rows: DataFrame) -> DataFrame:
-        newest = F.max(F.struct("ingested_at", "impressions", "clicks", "ctr", "avg_position"))
-        return rows.groupBy(*FACT_KEY).agg(newest.alias("newest")).select(*FACT_KEY, "newest.*")
-
-    def apply_batch(rows: DataFrame, batch: Batch) -> None:
-        batch.merge_into(latest, rows, keep_latest)
-
-    run_stream(facts, warehouse, LATEST_FACTS.name, apply_batch, every)
-    return latest
+    return _maintain_layers(warehouse, facts, LATEST_FACTS, every)
 
 
 def maintain_trend_alerts(
@@ -74,3 +58,10 @@ def maintain_trend_alerts(
     needed = facts.select("search_date", "query", "clicks", "impressions")
     run_stream(needed, warehouse, TREND_ALERTS.name, apply_batch, every)
     return store.trends
+
+
+def _maintain_layers(warehouse: Warehouse, stream: DataFrame, spec: LayeredSpec, every: str | None) -> LayeredTable:
+    table = LayeredTable(warehouse, spec)
+    needed = stream.select(*spec.schema.names)
+    run_stream(needed, warehouse, spec.name, lambda rows, batch: table.add(rows, batch.id), every)
+    return table

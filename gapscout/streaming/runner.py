@@ -1,12 +1,11 @@
 """Running a stream into the tables of a warehouse."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from gapscout.scratch import path_exists, short_lived_scratch
-from gapscout.session import shuffle_partitions
 from gapscout.sinks.merge import Batch
 from gapscout.sinks.warehouse import Warehouse
 
@@ -36,30 +35,27 @@ def run_stream(
     def handle(micro_batch: DataFrame, batch_id: int) -> None:
         # Spark starts a batch only after it has committed the one before.
         release_committed()
-        batch = Batch(warehouse.spark, f"{folder}/undo", batch_id)
+        batch = Batch(warehouse, batch_id)
         uncommitted.append(batch)
         with short_lived_scratch():
             apply_batch(micro_batch, batch)
 
+    rows = _with_state_partitions(rows, state_partitions) if state_partitions else rows
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/progress")
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _state_partitions(rows.sparkSession, state_partitions):
-        query = writer.trigger(**trigger).foreachBatch(handle).start()
+    query = writer.trigger(**trigger).foreachBatch(handle).start()
     query.awaitTermination()
     # A stream that is stopped from outside ends without error, yet may not have committed its last batch.
     if uncommitted and path_exists(warehouse.spark, f"{folder}/progress/commits/{uncommitted[-1].id}"):
         release_committed()
 
 
-@contextmanager
-def _state_partitions(spark: SparkSession, n_partitions: int | None) -> Iterator[None]:
-    """A stream keeps one state store per shuffle partition of the session at the moment it starts."""
-    if n_partitions is None:
-        yield
-        return
-    before = shuffle_partitions(spark)
-    spark.conf.set("spark.sql.shuffle.partitions", n_partitions)
+def _with_state_partitions(rows: DataFrame, n_partitions: int) -> DataFrame:
+    """The stream in a session of its own, as it keeps one state store per shuffle partition of its session."""
+    session, name = rows.sparkSession.newSession(), f"stream_{uuid.uuid4().hex}"
+    session.conf.set("spark.sql.shuffle.partitions", n_partitions)
+    rows.createGlobalTempView(name)
     try:
-        yield
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+        session.catalog.dropGlobalTempView(name)
