@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from gapscout.operators.gaps import GapAnalysis, RunCounters, count_statuses
 from gapscout.operators.verdicts import Classifier
+from gapscout.scratch import short_lived_scratch
 from gapscout.session import concurrently
 from gapscout.settings import Settings
 from gapscout.sinks import tables, views
-from gapscout.sinks.warehouse import Table, Warehouse
+from gapscout.sinks.warehouse import Warehouse
 from gapscout.sources.articles import report_unreadable_dates
 from gapscout.tally import count_with_examples
 
@@ -25,6 +26,7 @@ class RunReport:
     n_unreadable_dates: int
 
 
+@short_lived_scratch()
 def run_daily_gaps(
     warehouse: Warehouse,
     cms: DataFrame,
@@ -36,17 +38,22 @@ def run_daily_gaps(
 
     Rows of other dates are history and stay. A run that finds nothing still withdraws what an earlier
     run of the same date wrote. Without a ``classifier``, keywords alone decide the matches. Pass
-    ``facts`` if they are kept elsewhere than in the warehouse.
+    ``facts`` if they are kept elsewhere than in the warehouse. The trends on which a classifier failed are
+    listed in a table of their own.
     """
     facts = warehouse.read(tables.FACTS) if facts is None else facts
     analysis = GapAnalysis(facts, cms, settings, classifier)
     rows, results, n_unreadable_dates = concurrently(
         warehouse.spark,
         lambda: analysis.rows,
-        lambda: create_results(warehouse, settings),
+        lambda: views.open_results(warehouse, settings),
         lambda: report_unreadable_dates(cms),
     )
-    results.replace_partitions(rows, [settings.run_date])
+    concurrently(
+        warehouse.spark,
+        lambda: results.replace_partitions(rows, [settings.run_date]),
+        lambda: _store_fallback_trends(warehouse, analysis),
+    )
 
     rows_per_status = count_statuses(results.read([settings.run_date]))
     counters = analysis.counters(rows_per_status)
@@ -57,17 +64,16 @@ def run_daily_gaps(
     return RunReport(counters, rows_per_status, n_unreadable_dates)
 
 
-def create_results(warehouse: Warehouse, settings: Settings) -> Table:
-    """The result table, created if it is absent, with both of its views defined anew."""
-    results = warehouse.table(tables.GAPS)
-    views.replace_best_match_view(warehouse, results.name)
-    views.replace_not_covered_view(warehouse, results.name, settings)
-    return results
-
-
 def report_fallback_trends(analysis: GapAnalysis) -> None:
     """Log how many trends had to be matched without the classifier, and name the newest."""
     n_trends, newest = count_with_examples(analysis.fallback_trends, F.desc("trend_onset_date"), "query")
     if n_trends:
         names = ", ".join(f"{query!r} ({onset})" for query, onset in newest)
         log.warning("%d trends fell back to keyword matching, most recently %s", n_trends, names)
+
+
+def _store_fallback_trends(warehouse: Warehouse, analysis: GapAnalysis) -> None:
+    if analysis.classifier or warehouse.has(tables.FALLBACK_TRENDS):
+        run_date = analysis.settings.run_date
+        trends = analysis.fallback_trends.withColumn("run_date", F.lit(run_date))
+        warehouse.table(tables.FALLBACK_TRENDS).replace_partitions(trends, [run_date])

@@ -29,6 +29,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/gapscout-{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A :func:`new_folder` that is removed when the application ends."""
+    file_system, path = hadoop_path(spark, folder := new_folder(spark, purpose))
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def materialize(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which is removed when the application ends.
 

@@ -4,12 +4,24 @@ from gapscout.functions.coverage import NO_COVERAGE
 from gapscout.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_micros
 from gapscout.schemas import GAP_ROWS
 from gapscout.settings import Settings
-from gapscout.sinks.warehouse import Warehouse
+from gapscout.sinks.tables import GAPS
+from gapscout.sinks.warehouse import Table, Warehouse
 
 BEST_MATCH = "best_match"
 NOT_COVERED = "not_covered"
 
 
+def open_results(warehouse: Warehouse, settings: Settings) -> Table:
+    """The result table, found by its folder or else created, with both views defined anew. No row changes.
+
+    This is all that a process needs to read the views if its catalog doesn't last.
+    """
+    results = warehouse.table(GAPS)
+    replace_best_match_view(warehouse, results.name)
+    replace_not_covered_view(warehouse, results.name, settings)
+    return results
+
+
 def replace_best_match_view(warehouse: Warehouse, results: str) -> None:
     """Define the view of each trend's best article, over all runs stored in the table ``results``.
 
