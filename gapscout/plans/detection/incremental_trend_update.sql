@@ -1,13 +1,13 @@
 WITH seen AS (
     SELECT 'old' AS scope, * FROM search_daily
-    WHERE ingested_at IS NULL OR epoch_us(ingested_at) < epoch_us(TIMESTAMP '2025-06-28')
+    WHERE ingested_at IS NULL OR epoch_us(ingested_at) < epoch_us(TIMESTAMP '${last_load_date}')
     UNION ALL
     SELECT 'new', * FROM search_daily
 ),
 series AS (
     SELECT scope, lower(query) AS term, search_date, sum(impressions) AS impressions
     FROM seen
-    WHERE search_date >= DATE '2025-03-30' AND impressions IS NOT NULL
+    WHERE search_date >= DATE '${first_fact_date}' AND impressions IS NOT NULL
     GROUP BY 1, 2, 3
 ),
 calendar AS (SELECT DISTINCT scope, search_date FROM series)

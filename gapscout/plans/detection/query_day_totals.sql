@@ -1,4 +1,4 @@
 SELECT search_date, lower(query) AS query, sum(clicks)::BIGINT AS clicks, sum(impressions)::BIGINT AS impressions
 FROM search_daily
-WHERE search_date >= DATE '2025-03-30'
+WHERE search_date >= DATE '${first_fact_date}'
 GROUP BY 1, 2

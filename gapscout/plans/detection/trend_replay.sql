@@ -1,5 +1,5 @@
 WITH per_run AS (
-    SELECT *, unnest(range(TIMESTAMP '2025-06-18 12:00', TIMESTAMP '2025-07-02', INTERVAL 1 DAY)) AS run_time
+    SELECT *, unnest(range(TIMESTAMP '${run_time}' - INTERVAL 13 DAY, TIMESTAMP '${run_date}' + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS run_time
     FROM search_daily
     WHERE impressions IS NOT NULL
 ),

@@ -1,4 +1,4 @@
 SELECT query, trend_onset_date, spike_ratio, peak_impressions,
-    (DATE '2025-07-01' - trend_onset_date) * 24 + 12 AS hours_since_onset, calculated_at
+    (DATE '${run_date}' - trend_onset_date) * 24 + hour(TIMESTAMP '${run_time}') AS hours_since_onset, calculated_at
 FROM {{dated_results}}
-WHERE gap_status = 'no_coverage' AND trend_onset_date >= DATE '2025-06-17'
+WHERE gap_status = 'no_coverage' AND trend_onset_date >= DATE '${first_open_gap_date}'

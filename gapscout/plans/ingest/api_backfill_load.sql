@@ -1,7 +1,7 @@
 WITH loaded AS (
-    SELECT * EXCLUDE (pulled_at), TIMESTAMP '2025-07-01 12:00' AS ingested_at
+    SELECT * EXCLUDE (pulled_at), TIMESTAMP '${run_time}' AS ingested_at
     FROM {{stream_api_load}}
-    WHERE search_date BETWEEN DATE '2025-03-31' AND DATE '2025-06-28'
+    WHERE search_date BETWEEN DATE '${first_load_date}' AND DATE '${last_load_date}'
 )
 SELECT * FROM loaded
 UNION ALL

@@ -1 +1 @@
-SELECT * FROM {{api_backfill_load}} WHERE search_date = DATE '2025-06-28'
+SELECT * FROM {{api_backfill_load}} WHERE search_date = DATE '${last_load_date}'

@@ -14,5 +14,5 @@ SELECT search_date, query, 'https://www.site.example/' AS page,
     clicks * factor AS clicks, impressions * factor AS impressions,
     (scaled // impressions + (2 * (scaled % impressions) + (scaled // impressions) % 2 > impressions)::INTEGER) / 10000
         AS ctr,
-    avg_position, TIMESTAMP '2025-07-01 12:00' AS ingested_at
+    avg_position, TIMESTAMP '${run_time}' AS ingested_at
 FROM (SELECT *, 10000 * clicks AS scaled, if(boosted AND search_date >= boost_from, 5, 1) AS factor FROM spread)

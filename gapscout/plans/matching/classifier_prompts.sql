@@ -1,6 +1,6 @@
 SELECT query, trend_onset_date, article_id, concat_ws(chr(10),
-    'Tarvelin Gazette is a news publication based in Tarvelin. A reader searched for "' || query
-        || '". Did Tarvelin Gazette publish an article specifically about this topic?',
+    '${publication} is a news publication based in ${location}. A reader searched for "' || query
+        || '". Did ${publication} publish an article specifically about this topic?',
     'Headline: "' || headline || '"',
     'Section: ' || primary_section,
     'Answer yes or no.') AS prompt

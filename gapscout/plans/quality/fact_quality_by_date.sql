@@ -5,5 +5,5 @@ SELECT search_date, count(query) AS n_rows,
     count(query) FILTER (make_timestamp(epoch_us(ingested_at))::DATE > search_date + 3) AS n_late,
     count(impressions) > 0 AS observed
 FROM search_daily
-    FULL JOIN (SELECT DATE '2025-03-31' + range::INTEGER AS search_date FROM range(90)) USING (search_date)
+    FULL JOIN (SELECT DATE '${first_load_date}' + range::INTEGER AS search_date FROM range(90)) USING (search_date)
 GROUP BY 1

@@ -1 +1 @@
-SELECT * EXCLUDE (run_date) FROM {{dated_results}} WHERE run_date <> DATE '2025-07-01'
+SELECT * EXCLUDE (run_date) FROM {{dated_results}} WHERE run_date <> DATE '${run_date}'

@@ -7,6 +7,6 @@ WITH covered AS (
 SELECT query, trend_onset_date, spike_ratio, peak_impressions, article_id, headline, primary_section, author_bylines,
     canonical_url, publish_date, round_even(micros / 360000000, 0) / 10 AS gap_hours,
     coalesce(round_even(round(match_score * 1000, 9), 0) / 1000, 0) AS match_score,
-    coalesce(gap_status, 'no_coverage') AS gap_status, TIMESTAMP '2025-07-01 12:00' AS calculated_at
+    coalesce(gap_status, 'no_coverage') AS gap_status, TIMESTAMP '${run_time}' AS calculated_at
 FROM {{trends_with_keywords}} LEFT JOIN covered USING (query, trend_onset_date)
 WHERE len(tokens) > 0

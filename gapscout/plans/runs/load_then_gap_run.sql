@@ -3,4 +3,4 @@ SELECT * FROM (
     WITH search_daily AS (SELECT * FROM backfilled)
     SELECT * FROM {{daily_gap_run}}
 )
-WHERE calculated_at::DATE = DATE '2025-07-01'
+WHERE calculated_at::DATE = DATE '${run_date}'

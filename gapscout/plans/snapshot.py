@@ -1,26 +1,36 @@
 """A read-only copy of a newsroom's tables, together with the moment at which it was taken."""
 
-from datetime import UTC, datetime
+import os
+import tomllib
 from functools import cached_property
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from gapscout.operators.gaps import GapAnalysis
 from gapscout.operators.trends import detect_trends
 from gapscout.operators.verdicts import Classifier, logged_answers
-from gapscout.scratch import materialize, new_folder, path_exists
-from gapscout.settings import Publication, Settings
+from gapscout.scratch import materialize, path_exists, temporary_folder
+from gapscout.settings import Settings
 from gapscout.sinks import tables
 from gapscout.sinks.warehouse import Warehouse
 from gapscout.sources.articles import eligible_articles, index_articles
 from gapscout.sources.folder import TableFolder
 
-# The moment and the newsroom of the sample tables, for which the SQL statements are written.
-SAMPLE_SETTINGS = Settings(
-    run_time=datetime(2025, 7, 1, 12, tzinfo=UTC),
-    publication=Publication(name="Tarvelin Gazette", location="Tarvelin"),
-    pin_views=True,
-)
+SETTINGS_VARIABLE = "GAPSCOUT_SETTINGS"
+
+
+def snapshot_settings(toml: str) -> Settings:
+    """The settings of a TOML text, which must state the ``run_time`` at which the snapshot was taken."""
+    if (run_time := tomllib.loads(toml).get("run_time")) is None:
+        raise ValueError("the settings of a snapshot must state its run_time")
+    return Settings(run_time, pin_views=True).overridden_by(toml)
+
+
+def settings_from_environment() -> Settings:
+    if SETTINGS_VARIABLE not in os.environ:
+        raise ValueError(f"a snapshot needs a settings.toml, in its folder or named by {SETTINGS_VARIABLE}")
+    return snapshot_settings(Path(os.environ[SETTINGS_VARIABLE]).read_text(encoding="utf-8"))
 
 
 class Snapshot(TableFolder):
@@ -28,12 +38,11 @@ class Snapshot(TableFolder):
 
     @cached_property
     def settings(self) -> Settings:
-        """The folder's ``settings.toml``, which states its ``run_time``; without one, those of the sample."""
+        """The folder's ``settings.toml``, or else the file that the variable ``GAPSCOUT_SETTINGS`` names."""
         file = f"{self.location}/settings.toml"
         if not path_exists(self.spark, file):
-            return SAMPLE_SETTINGS
-        (toml,) = self.spark.read.text(file, wholetext=True).first()
-        return Settings(SAMPLE_SETTINGS.run_time, pin_views=True).overridden_by(toml)
+            return settings_from_environment()
+        return snapshot_settings("".join(row.value for row in self.spark.read.text(file, wholetext=True).take(1)))
 
     def trends(self) -> DataFrame:
         return materialize(detect_trends(self.facts(), self.settings))
@@ -55,8 +64,8 @@ class Snapshot(TableFolder):
         return GapAnalysis(self.facts(), self.read("cms_articles"), self.settings, self.classifier(), with_traffic)
 
     def rehearsal(self, with_facts: bool = False, with_results: bool = False) -> Warehouse:
-        """A new warehouse on shared storage, optionally starting from the snapshot's facts and results."""
-        warehouse = Warehouse(self.spark, new_folder(self.spark, "rehearsal"))
+        """A new warehouse that lasts as long as the application, optionally with the snapshot's facts and results."""
+        warehouse = Warehouse(self.spark, temporary_folder(self.spark, "rehearsal"))
         if with_facts:
             warehouse.table(tables.FACTS).replace_all(self.facts())
         if with_results:

@@ -1,14 +1,36 @@
 """The DuckDB statements that say what the queries return, independently of how Spark computes it."""
 
 import re
+from datetime import UTC
 from pathlib import Path
 
+from gapscout.plans.snapshot import settings_from_environment
+from gapscout.settings import Settings
+
 
 def statement_files() -> dict[str, Path]:
     return {path.stem: path for path in sorted(Path(__file__).parent.glob("*/*.sql"))}
 
 
-def statement(name: str) -> str:
-    """The text of ``<name>.sql``, in which ``{{other}}`` stands for the text of ``other.sql``."""
+def statement(name: str, settings: Settings | None = None) -> str:
+    """The text of ``<name>.sql``, in which ``{{other}}`` stands for the text of ``other.sql``.
+
+    Its dates and the publication come from ``settings``, or else from those of the environment. Thresholds are
+    the default ones.
+    """
+    settings = settings or settings_from_environment()
+    first_load_date, last_load_date = settings.load_dates(backfill=True)
+    values = {
+        "run_time": settings.run_time.astimezone(UTC).replace(tzinfo=None),
+        "run_date": settings.run_date,
+        "first_fact_date": settings.first_fact_date,
+        "first_article_date": settings.first_article_date,
+        "first_open_gap_date": settings.first_open_gap_date,
+        "first_load_date": first_load_date,
+        "last_load_date": last_load_date,
+        "publication": settings.publication.name,
+        "location": settings.publication.location,
+    }
     text = statement_files()[name].read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda included: f"({statement(included[1])})", text)
+    text = re.sub(r"\$\{(\w+)\}", lambda field: str(values[field[1]]).replace("'", "''"), text)
+    return re.sub(r"\{\{(\w+)\}\}", lambda included: f"({statement(included[1], settings)})", text)

@@ -3,9 +3,13 @@ from pathlib import Path
 
 import pytest
 
+from gapscout.plans.snapshot import SETTINGS_VARIABLE
 from gapscout.session import build_session
 from gapscout.sinks.warehouse import Warehouse
 from tests.odd_snapshot import write_odd_snapshot
+from tests.rows import SETTINGS_FILE
+
+os.environ[SETTINGS_VARIABLE] = str(SETTINGS_FILE)
 
 
 @pytest.fixture(scope="session")
@@ -18,8 +22,8 @@ def spark(tmp_path_factory):
             # Far from UTC on purpose: no result may depend on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-            "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },

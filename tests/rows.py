@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gapscout.plans.snapshot import SAMPLE_SETTINGS
+from gapscout.plans.snapshot import snapshot_settings
 
-SETTINGS = SAMPLE_SETTINGS
+SETTINGS_FILE = Path(__file__).with_name("sample_settings.toml")
+SETTINGS = snapshot_settings(SETTINGS_FILE.read_text())
 ONSET = date(2025, 6, 10)
 # Two calm weeks and two spike days, the first of which is ONSET if the series starts by default.
 TRENDING = [20] * 14 + [100, 100]
