@@ -5,7 +5,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import cached_property
 from pathlib import Path
 
@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 from gapscout import schemas
 from gapscout.functions.text import normalized
 from gapscout.jobs import api_fetch, api_load, compaction, daily_gaps, export_seed, flows, trend_update
+from gapscout.jobs.catch_up import catch_up
+from gapscout.jobs.export_import import import_export
+from gapscout.jobs.publish import publish_results
 from gapscout.models.hosted import hosted_classifier
 from gapscout.models.verdicts import VerdictModel, describe_pairs, labelled_pairs
 from gapscout.operators.verdicts import Classifier, logged_answers
@@ -22,7 +25,7 @@ from gapscout.plans.catalog import ready_made_queries
 from gapscout.scratch import materialize
 from gapscout.session import build_session
 from gapscout.settings import Settings
-from gapscout.sinks import tables
+from gapscout.sinks import tables, views
 from gapscout.sinks.warehouse import Warehouse
 from gapscout.sources.exports import read_export_lines
 from gapscout.sources.inputs import read_input, stream_input
@@ -60,7 +63,8 @@ class _Commands:
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.args.warehouse, self.args.database)
+        args = self.args
+        return Warehouse(self.spark, args.warehouse, args.database, args.catalog, args.format)
 
     @cached_property
     def settings(self) -> Settings:
@@ -81,14 +85,26 @@ class _Commands:
         if self.args.clear:
             export_seed.clear_facts(self.warehouse)
             return
+        self.import_export()
+        export_seed.seed_from_import(self.warehouse, self.settings)
+
+    def import_export(self) -> None:
         terms = literal_rows(self.spark, [(term,) for term in self.args.brand_term], schemas.BRAND_TERMS)
-        export_seed.seed_from_export(
-            self.warehouse,
-            read_export_lines(self.spark, self.args.queries),
-            read_export_lines(self.spark, self.args.chart),
-            terms.withColumn("term", normalized("term")),
-            self.settings,
-        )
+        files = (read_export_lines(self.spark, file) for file in (self.args.queries, self.args.chart))
+        import_export(self.warehouse, *files, terms.withColumn("term", normalized("term"))).show()
+
+    def catch_up(self) -> None:
+        args, facts = self.args, self.warehouse.read(tables.FACTS)
+        cms = self._read(args.articles, schemas.CMS_ARTICLES)
+        answers = self._read(args.answers, schemas.MODEL_ANSWERS) if args.answers else None
+        catch_up(self.warehouse, args.first_day, args.last_day, facts, cms, answers, self.settings)
+
+    def publish(self) -> None:
+        publish_results(self.warehouse, self._read(self.args.results, schemas.GAP_ROWS), self.settings)
+
+    def show(self) -> None:
+        views.open_results(self.warehouse, self.settings)
+        self.warehouse.view(self.args.view).show(self.args.rows, truncate=60)
 
     def run(self) -> None:
         cms = self._read(self.args.articles, schemas.CMS_ARTICLES)
@@ -160,6 +176,8 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="the folder that holds the stored tables")
     stored.add_argument("--database", help="the catalog name of the warehouse")
+    stored.add_argument("--catalog", default="spark_catalog", help="the Spark catalog that holds the database")
+    stored.add_argument("--format", default="parquet", help="the storage format of new tables, such as orc")
 
     def command(function: Callable, summary: str, shared=(stored, timed)) -> argparse.ArgumentParser:
         name = function.__name__.replace("_", "-")
@@ -183,6 +201,24 @@ def _parser() -> argparse.ArgumentParser:
     seed.add_argument("--brand-term", action="append", default=[], help="a search to leave out; repeatable")
     seed.add_argument("--clear", action="store_true", help="only empty the fact table")
 
+    imported = command(_Commands.import_export, "store a CSV export as typed tables, and leave the facts alone")
+    imported.add_argument("--queries", required=True, help="the export's CSV file of totals per search")
+    imported.add_argument("--chart", required=True, help="the export's CSV file of totals per day")
+    imported.add_argument("--brand-term", action="append", default=[], help="a search to leave out; repeatable")
+
+    missed = command(_Commands.catch_up, "fill in the runs of the days that have no results")
+    missed.add_argument("--first-day", required=True, type=date.fromisoformat)
+    missed.add_argument("--last-day", required=True, type=date.fromisoformat)
+    missed.add_argument("--articles", required=True, help=_SOURCE_HELP)
+    missed.add_argument("--answers", help="confirm matches from this log of model answers")
+
+    publish = command(_Commands.publish, "make stored results the result table of this warehouse")
+    publish.add_argument("--results", required=True, help=_SOURCE_HELP)
+
+    show = command(_Commands.show, "show a view of the results")
+    show.add_argument("view", choices=[views.BEST_MATCH, views.NOT_COVERED])
+    show.add_argument("--rows", type=int, default=20, help="how many rows to show")
+
     run = command(_Commands.run, "detect trends, match articles and refresh the results")
     run.add_argument("--articles", required=True, help=_SOURCE_HELP)
     run.add_argument("--responses", help="API responses to load first")

@@ -19,3 +19,9 @@ def unquoted(field: Column) -> Column:
     """The value of one field of :func:`split_fields`."""
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def ends_in_quotes(line: Column | str) -> Column:
+    """Whether a line that starts a record leaves a field open. Only a quote at the start of a field opens one."""
+    opened = r'"[^"]*+(?:""[^"]*+)*+'
+    return F.regexp_like(line, F.lit(rf'\A(?:(?:{opened}"|(?!"))[^,]*+,)*+{opened}\z'))

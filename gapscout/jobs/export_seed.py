@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gapscout.jobs.export_import import EXPORT_DATES, EXPORT_TOTALS
 from gapscout.operators.seeding import first_boosted_date, seed_facts
 from gapscout.scratch import materialize
 from gapscout.settings import Settings
@@ -38,11 +39,25 @@ def seed_from_export(
     An export with too few dates raises ``ValueError`` before the table is touched.
     """
     lines_per_date = dict(sorted(parse_chart_dates(chart_lines).collect()))
-    boost_from = first_boosted_date(lines_per_date, settings.seed)
-
     totals = materialize(parse_query_totals(query_lines, brand_terms))
-    lines_per_status = _report_lines(totals)
-    usable = totals.where(F.col("status") == "ok")
+    return _seed(warehouse, totals.where(F.col("status") == "ok"), lines_per_date, _report_lines(totals), settings)
+
+
+def seed_from_import(warehouse: Warehouse, settings: Settings) -> SeedReport:
+    """:func:`seed_from_export` for the export that was last imported into the warehouse."""
+    totals, dates = warehouse.read(EXPORT_TOTALS), warehouse.read(EXPORT_DATES)
+    lines_per_date = dict(sorted(dates.groupBy("search_date").count().collect()))
+    return _seed(warehouse, totals, lines_per_date, {"ok": totals.count()}, settings)
+
+
+def _seed(
+    warehouse: Warehouse,
+    usable: DataFrame,
+    lines_per_date: dict[date, int],
+    lines_per_status: dict[str, int],
+    settings: Settings,
+) -> SeedReport:
+    boost_from = first_boosted_date(lines_per_date, settings.seed)
     _facts_to_discard(warehouse).replace_all(seed_facts(usable, lines_per_date, settings))
 
     n_queries = lines_per_status.get("ok", 0)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapscout.jobs.api_load import load_responses, parse_and_set_aside
+from gapscout.jobs.export_import import import_export
 from gapscout.jobs.export_seed import seed_from_export
 from gapscout.operators.seeding import boosted_lines
 from gapscout.plans.snapshot import Snapshot
@@ -28,7 +29,7 @@ def api_rows_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 def api_pull_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each landed pull is readable and completely paged, and so may replace its date."""
-    return api_responses.audit_pulls(api_responses.parse_responses(Snapshot(spark, folder).read("api_responses")))
+    return api_responses.audit_pulls(api_responses.judge_responses(Snapshot(spark, folder).read("api_responses")))
 
 
 def api_daily_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,6 +54,12 @@ def export_queries_parse(spark: SparkSession, folder: str) -> DataFrame:
     return parse_query_totals(data.read("export_queries"), data.read("brand_terms"))
 
 
+def export_file_import(spark: SparkSession, folder: str) -> DataFrame:
+    """An account of every line of both export files, read as whole files whose fields may span lines."""
+    data = Snapshot(spark, folder)
+    return import_export(data.rehearsal(), *map(data.read, ("export_queries", "export_chart", "brand_terms")))
+
+
 def export_boosted_queries(spark: SparkSession, folder: str) -> DataFrame:
     """The export lines whose searches seeding would boost, to be looked over before the facts are replaced."""
     usable = export_queries_parse(spark, folder).where(F.col("status") == "ok")

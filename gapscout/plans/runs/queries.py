@@ -1,12 +1,17 @@
 """Each query rehearses a job in a new warehouse and returns what the job left in the result table."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from gapscout.jobs.catch_up import catch_up
 from gapscout.jobs.daily_gaps import run_daily_gaps
 from gapscout.jobs.export_seed import clear_facts
 from gapscout.jobs.flows import load_and_run, seed_and_run
+from gapscout.jobs.publish import publish_results, published_counts
 from gapscout.plans.snapshot import Snapshot
 from gapscout.sinks.tables import GAPS
+from gapscout.sinks.warehouse import Warehouse
 from gapscout.sources.literals import literal_rows
 
 
@@ -53,6 +58,23 @@ def clear_then_gap_run(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(GAPS)
 
 
+def missed_run_catchup(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that catching up adds for the days of the last two weeks on which no run stored any."""
+    data = Snapshot(spark, folder)
+    warehouse, today = data.rehearsal(with_results=True), data.settings.run_date
+    inputs = data.facts(), data.read("cms_articles"), data.read("model_answers")
+    filled = catch_up(warehouse, today - timedelta(weeks=2), today - timedelta(days=1), *inputs, data.settings)
+    return warehouse.table(GAPS).read(filled)
+
+
+def dashboard_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """What a later process, whose catalog knows none of its names, finds per run in a published warehouse."""
+    data = Snapshot(spark, folder)
+    target = data.rehearsal()
+    publish_results(target, data.read("gap_history"), data.settings)
+    return published_counts(Warehouse(spark, target.location, f"{target.database}_reopened"), data.settings)
+
+
 def run_counters(spark: SparkSession, folder: str) -> DataFrame:
     """The health figures that the daily job logs, from rows loaded to trends left uncovered."""
     counters = Snapshot(spark, folder).classified_analysis().counters()

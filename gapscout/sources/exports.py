@@ -3,12 +3,12 @@
 Both are handled as rows of ``line_no`` and ``line``, in which the lowest number is the header.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapscout.functions.csv_lines import split_fields, unquoted
 from gapscout.functions.numbers import decimal_text, whole_part
-from gapscout.functions.text import normalized
+from gapscout.functions.text import normalized, strip
 from gapscout.functions.times import parse_iso_date
 from gapscout.sources.brands import flag_brand_searches
 
@@ -58,11 +58,26 @@ def parse_query_totals(lines: DataFrame, brand_terms: DataFrame) -> DataFrame:
 
 def parse_chart_dates(lines: DataFrame) -> DataFrame:
     """One row per valid ``search_date`` in the chart's date field, with the ``n_lines`` that name it."""
+    dates = _below_header(lines).select(parse_iso_date(_date_field(lines)).alias("search_date")).dropna()
+    return dates.groupBy("search_date").agg(F.count("*").alias("n_lines"))
+
+
+def parse_chart_records(records: DataFrame) -> DataFrame:
+    """Each record below the header with its ``search_date``, and the ``status`` ok or no_date.
+
+    Dates may be written as spreadsheets save them: YYYY-M-D, YYYY/M/D or M/D/YYYY, padded or not.
+    """
+    year_first = F.regexp_replace(strip(_date_field(records)), r"\A(\d\d?)/(\d\d?)/(\d{4})\z", "$3/$1/$2")
+    written = F.regexp_extract(year_first, r"\A(?!0000)\d{4}([-/])\d\d?\1\d\d?\z", 0)
+    search_date = F.translate(written, "/", "-").try_cast("date").alias("search_date")
+    dated = _below_header(records).select("line_no", search_date)
+    return dated.withColumn("status", F.when(F.col("search_date").isNull(), "no_date").otherwise("ok"))
+
+
+def _date_field(lines: DataFrame) -> Column:
     names = F.transform(split_fields(F.min_by("line", "line_no")), lambda name: normalized(unquoted(name)))
     date_place = lines.agg(F.array_position(names, "date").cast("int") - 1).scalar()
-    search_date = parse_iso_date(unquoted(F.get(split_fields("line"), date_place)))
-    dates = _below_header(lines).select(search_date.alias("search_date")).dropna()
-    return dates.groupBy("search_date").agg(F.count("*").alias("n_lines"))
+    return unquoted(F.get(split_fields("line"), date_place))
 
 
 def _below_header(lines: DataFrame) -> DataFrame:

@@ -24,13 +24,15 @@ def articles(tmp_path):
     return tmp_path / "articles.parquet"
 
 
-def test_a_look_back_from_csv_files(command, warehouse, articles, tmp_path):
+def test_a_look_back_from_csv_files(command, warehouse, articles, tmp_path, capsys):
     (tmp_path / "totals.csv").write_text("q,c,i,r,p\nOtters,17,340,5%,2\nHerons,0,510,0%,9\nThe Post,9,900,1%,1\n")
     (tmp_path / "chart.csv").write_text("\n".join(["Date", *(str(day(offset)) for offset in range(-14, 3))]))
     command("seed", "--queries", tmp_path / "totals.csv", "--chart", tmp_path / "chart.csv", "--brand-term", "The Post")
     command("run", "--articles", articles)
     stored = rows_of(warehouse.read(GAPS), "query", "trend_onset_date", "gap_status")
     assert stored == [("herons", ONSET, "no_coverage"), ("otters", ONSET, "within_24h")]
+    command("show", "best_match")
+    assert "Otters reach final" in capsys.readouterr().out
     command("compact")
     assert rows_of(warehouse.read(MATCH_PERIODS), "article_id", "first_run_date") == [("a", day(4))]
     command("seed", "--clear")
@@ -82,6 +84,15 @@ def test_a_ready_made_query_takes_its_run_time_from_the_snapshot(spark, tmp_path
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [("otters", day(-386), 2, 100, 5.0)]
 
 
+def test_a_snapshot_without_a_run_time_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.delenv("GAPSCOUT_SETTINGS")
+    with pytest.raises(ValueError, match="needs a settings.toml"):
+        main(["query", "trend_onsets", "--tables", str(tmp_path)])
+    (tmp_path / "settings.toml").write_text("open_gap_days = 7")
+    with pytest.raises(ValueError, match="must state its run_time"):
+        main(["query", "trend_onsets", "--tables", str(tmp_path)])
+
+
 def test_seeding_needs_both_files(command, capsys):
     with pytest.raises(SystemExit):
         command("seed", "--queries", "totals.csv")

@@ -2,25 +2,31 @@
 
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from gapscout import LoadRule, SeedRule, schemas
 from gapscout.jobs.api_fetch import fetch_responses
 from gapscout.jobs.api_load import LoadReport, load_responses
+from gapscout.jobs.catch_up import catch_up
 from gapscout.jobs.daily_gaps import run_daily_gaps
 from gapscout.jobs.export_seed import clear_facts, seed_from_export
+from gapscout.jobs.flows import load_and_run
 from gapscout.jobs.trend_update import update_trends
 from gapscout.operators.trends import detect_trends
 from gapscout.operators.verdicts import logged_answers
+from gapscout.scratch import shared_root
 from gapscout.sinks import views
-from gapscout.sinks.tables import FACTS, GAPS, TRENDS, UNREADABLE_RESPONSES
+from gapscout.sinks.tables import FACTS, FALLBACK_TRENDS, GAPS, TRENDS, UNREADABLE_RESPONSES
 from tests.comparing import assert_same_table, rows_of
 from tests.faults import Stopped, stop_after_write
 from tests.rows import (
     ONSET,
     SETTINGS,
     TRENDING,
+    answer,
     article,
     body,
     day,
@@ -46,6 +52,7 @@ def test_the_daily_job_replaces_its_own_day_only_and_can_be_repeated(spark, ware
     store(GAPS, [result("yesterday", moment(21, seconds=-1)), result("this morning", moment(21))])
     cms = frame(spark, schemas.CMS_ARTICLES, [article("a", "Otters win"), article("b", "Herons", "soon")])
     silent = logged_answers(frame(spark, schemas.MODEL_ANSWERS, []))
+    scratch_before = set((scratch := Path(shared_root(spark).removeprefix("file:"))).iterdir())
     for _ in range(2):
         report = run_daily_gaps(warehouse, cms, SETTINGS, silent)
         stored = rows_of(warehouse.read(GAPS), "query", "article_id")
@@ -54,6 +61,8 @@ def test_the_daily_job_replaces_its_own_day_only_and_can_be_repeated(spark, ware
     assert report.counters == (42, 1, 2, 2, 1, 1, 1)
     assert report.n_unreadable_dates == 1
     assert "fell back to keyword matching, most recently 'otters'" in caplog.text
+    assert rows_of(warehouse.read(FALLBACK_TRENDS)) == [("otters", ONSET, SETTINGS.run_date)]
+    assert set(scratch.glob("gapscout-rows-*")) <= scratch_before
     assert rows_of(warehouse.view(views.BEST_MATCH), "query") == [("otters",)]
     assert rows_of(warehouse.view(views.NOT_COVERED), "query") == [("herons",)]
 
@@ -95,6 +104,7 @@ def test_a_finished_date_is_loaded_again_after_new_responses_or_a_clear(spark, w
     assert load(first, second) == [("second",)]
     clear_facts(warehouse)
     assert load(first, second) == [("second",)]
+    assert load(first, response(3, body("corrected"), pulled_at=moment(23))) == [("corrected",)]
 
 
 def test_fetched_pages_load_back_whole_and_a_failed_request_spoils_only_its_date(spark, warehouse, tmp_path):
@@ -193,3 +203,62 @@ def test_stored_trends_follow_the_lookback_period_as_it_moves_on(spark, warehous
     changes = update_trends(warehouse, nothing, 1, later)
     assert rows_of(changes, "query", "change_kind") == [("new", "updated"), ("old", "deleted")]
     assert_same_table(warehouse.read(TRENDS), detect_trends(facts, later))
+
+
+def test_one_late_row_reads_one_bucket_and_rewrites_one_week(spark, warehouse, tmp_path):
+    rows = [row for number in range(200) for row in series(f"search {number}", [20] * (number % 2 * 7) + TRENDING)]
+    update_trends(warehouse, frame(spark, schemas.SEARCH_FACTS, rows), 0, SETTINGS)
+    sums, trends = tmp_path / "warehouse" / "trends_sums_layers", tmp_path / "warehouse" / TRENDS.name
+    searches = {file: pq.ParquetFile(file).read()["query"].to_pylist() for file in sums.rglob("*.parquet")}
+    needed = {file for file in searches if "search 0" in searches[file]}
+    # Deliberately corrupted, so that reading any other bucket fails.
+    for file in (others := searches.keys() - needed):
+        file.write_bytes(b"unreadable")
+    trend_files = set(trends.rglob("*.parquet"))
+    changes = update_trends(warehouse, frame(spark, schemas.SEARCH_FACTS, [fact(ONSET, "search 0", 20)]), 1, SETTINGS)
+    assert rows_of(changes.groupBy("change_kind").count()) == [("unchanged", 199), ("updated", 1)]
+    assert len(needed) == 1 < len(others)
+    assert [file.parent.name for file in trend_files & set(trends.rglob("*.parquet"))] == [f"onset_week={day(6)}"]
+
+
+def test_the_whole_flow_survives_stops_within_and_between_its_stages(spark, warehouse, store):
+    store(GAPS, [result("yesterday", moment(20)), result("this morning", moment(21))])
+    days = enumerate(TRENDING, -14)
+    landed = [response(n, body("otters", impressions=impressions), search_date=day(n)) for n, impressions in days]
+    cms = frame(spark, schemas.CMS_ARTICLES, [article("a", "Otters win")])
+
+    def run(classifier=None) -> None:
+        load_and_run(warehouse, frame(spark, schemas.API_RESPONSES, landed), cms, SETTINGS, classifier, backfill=True)
+
+    def stopping_classifier(prompts):
+        raise Stopped
+
+    with stop_after_write(FACTS), pytest.raises(Stopped):
+        run()
+    with pytest.raises(Stopped):
+        run(stopping_classifier)
+    assert rows_of(warehouse.read(GAPS), "query") == [("this morning",), ("yesterday",)]
+    with stop_after_write(GAPS), pytest.raises(Stopped):
+        run()
+    run()
+    assert rows_of(warehouse.read(GAPS), "query", "article_id") == [("otters", "a"), ("yesterday", None)]
+    assert warehouse.read(FACTS).count() == len(TRENDING)
+
+
+def test_missed_days_are_filled_from_what_was_known_then(spark, warehouse, store):
+    store(GAPS, [result("stored", moment(5))])
+    # The second spike day is loaded on day 4, the article appears on day 5 and the refusal is given on day 7.
+    inputs = (
+        frame(spark, schemas.SEARCH_FACTS, series("otters", TRENDING)),
+        frame(spark, schemas.CMS_ARTICLES, [article("a", "Otters win", moment(5))]),
+        frame(spark, schemas.MODEL_ANSWERS, [answer(1, "otters", "a", "No", answered_at=moment(7, hours=12))]),
+    )
+    with stop_after_write(GAPS), pytest.raises(Stopped):
+        catch_up(warehouse, day(4), day(7), *inputs, SETTINGS)
+    assert catch_up(warehouse, day(3), day(7), *inputs, SETTINGS) == {day(3): 0, day(6): 1, day(7): 1}
+    assert rows_of(warehouse.read(GAPS), "calculated_at", "query", "article_id") == [
+        (datetime(2025, 6, 14, 12), "otters", None),
+        (datetime(2025, 6, 15), "stored", None),
+        (datetime(2025, 6, 16, 12), "otters", "a"),
+        (datetime(2025, 6, 17, 12), "otters", None),
+    ]

@@ -4,12 +4,15 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gapscout.operators.skew import lookup_join
 from gapscout.plans.detection.queries import trend_onsets
 from gapscout.plans.history.queries import best_match_view
-from gapscout.plans.matching.queries import match_candidates
+from gapscout.plans.ingest.queries import api_pull_audit, articles_load
+from gapscout.plans.matching.queries import match_candidates, story_coverage
+from gapscout.plans.runs.queries import keyword_gap_run
 from gapscout.plans.traffic.queries import approx_top_queries, trend_landing_pages
 from gapscout.scratch import materialize, path_exists, shared_root, short_lived_scratch
 
@@ -34,8 +37,29 @@ def test_detection_prunes_its_scan_and_shuffles_the_series_twice(plan_of):
     assert len(re.findall(r"^\(\d+\) Sort\b", plan, re.MULTILINE)) == 1
 
 
-def test_matching_is_an_equi_join(plan_of):
-    assert not re.search("CartesianProduct|NestedLoop|Python", plan_of(match_candidates))
+@pytest.mark.parametrize("query", [match_candidates, keyword_gap_run, story_coverage])
+def test_every_stage_of_matching_is_an_equi_join(plan_of, query, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *args, **options):
+        writer._df.explain("formatted")
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    plans = plan_of(query)
+    assert plans.count("== Physical Plan ==") > 2 and not re.search("CartesianProduct|NestedLoop|Python", plans)
+
+
+def test_the_article_filters_reach_the_scan_and_the_date_is_parsed_once(plan_of):
+    plan = plan_of(articles_load)
+    (pushed,) = re.findall(r"PushedFilters: \[(.*)", plan)
+    assert all(column in pushed for column in ("published_status", "primary_section", "headline"))
+    assert plan.count("regexp_extract(") == 1
+
+
+def test_the_pull_audit_shuffles_no_body(plan_of):
+    shuffled = re.findall(r"\(\d+\) Exchange\s*\nInput \[\d+\]: \[(.*)\]", plan_of(api_pull_audit))
+    assert shuffled and not any(re.search(r"\b(body|rows)#", columns) for columns in shuffled)
 
 
 @pytest.mark.parametrize("query", [best_match_view, trend_landing_pages, approx_top_queries])
@@ -45,13 +69,15 @@ def test_leading_rows_are_picked_before_the_shuffle(plan_of, query):
 
 def test_a_hot_key_is_split_when_its_aggregate_is_too_large_to_broadcast(spark, capsys):
     session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     rows = session.range(0, 100_000, numPartitions=8).withColumn("key", F.least("id", F.lit(1000)))
     joined = lookup_join(rows, rows.groupBy("key").count(), "key")
-    assert len(joined.collect()) == 100_000
-    joined.explain()
+    summed = joined.groupBy("key").agg(F.count("*").alias("n_rows"), F.max("id"), F.max("count"))
+    assert sum(row.n_rows for row in summed.collect()) == 100_000
+    summed.explain()
     assert "skew=true" in capsys.readouterr().out
 
 

@@ -3,15 +3,18 @@
 import os
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
 
+from gapscout.jobs.publish import publish_results
 from gapscout.schemas import GAP_ROWS, SEARCH_FACTS
 from gapscout.sinks import views
 from gapscout.sinks.tables import FACTS, GAPS
-from gapscout.sinks.warehouse import Warehouse
-from tests.comparing import rows_of
+from gapscout.sinks.warehouse import Table, Warehouse
+from tests.comparing import assert_same_table, rows_of
+from tests.faults import Stopped
 from tests.rows import SETTINGS, day, fact, frame, moment, result
 
 
@@ -88,3 +91,23 @@ def test_the_not_covered_view_goes_by_the_time_at_which_it_is_read(spark, wareho
     shown = warehouse.view(views.NOT_COVERED).collect()
     assert [row.query for row in shown] == ["large", "small", "older"]
     assert shown[0].hours_since_onset - (48 + now.hour) in (0, 1)
+
+
+@pytest.mark.parametrize("storage_format", ["orc", "json"])
+def test_a_fresh_catalog_reads_the_views_of_a_published_warehouse(spark, tmp_path, storage_format):
+    results = frame(spark, GAP_ROWS, [result("storm", moment(5, microseconds=7), "a", headline="")] * 2)
+    target = Warehouse(spark, str(tmp_path), storage_format=storage_format)
+    for _ in range(2):
+        publish_results(target, results, SETTINGS)
+    assert list(tmp_path.rglob(f"*.{storage_format}"))
+    reopened = Warehouse(spark, str(tmp_path), database=f"{target.database}_reopened")
+    assert_same_table(views.open_results(reopened, SETTINGS).read(), results)
+    reopened.table(GAPS).append(frame(spark, GAP_ROWS, [result("derby", moment(20), trend_onset_date=day(19))]))
+    assert rows_of(reopened.view(views.BEST_MATCH), "query") == [("storm",)]
+    assert rows_of(reopened.view(views.NOT_COVERED), "query") == [("derby",)]
+
+
+def test_a_full_replacement_that_stops_leaves_no_empty_table(spark, facts):
+    with patch.object(Table, "drop_partitions", side_effect=Stopped), pytest.raises(Stopped):
+        facts.replace_all(frame(spark, SEARCH_FACTS, [fact(day(2), "new", 1)]))
+    assert stored(facts) == [(day(0), "old"), (day(1), "old"), (day(2), "new")]
