@@ -65,7 +65,8 @@ def mark_contaminated(documents: DataFrame, benchmark: DataFrame, rule: LeakRule
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows, with all their columns, that :func:`mark_contaminated` finds clean."""
-    leaking = find_leaks(documents, benchmark, rule).select("digest").distinct()
+    leaks = find_leaks(documents, benchmark, rule)
+    leaking = materialize(leaks.select("digest").distinct(), leaks.count())
     rows = documents.select(text_digest().alias("digest"), F.struct("*").alias("row"))
     return bulky_join(rows, leaking, "digest", "left_anti").select("row.*")
 

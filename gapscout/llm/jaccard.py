@@ -1,9 +1,9 @@
 """Groups of near duplicates: the exact Jaccard self-join of word shingles, and its connected components.
 
 1. Equal texts become one set, and a set with too many shingles of its own to resemble any other is left out.
-2. The other sets are ordered by the rarity of their shingles. Each joins the *family* of the longest inverted
-   list in its prefix, and visits the greater families in which the prefix, size and position filters leave it
-   a possible partner. Any two similar sets thus meet in a family.
+2. The other sets are ordered by the rarity of their shingles. Each joins the *family* of one of the
+   commonest shingles in its prefix, and visits the greater families in which the prefix, size and position
+   filters leave it a possible partner. Any two similar sets thus meet in a family.
 3. Families are cut into blocks of bounded size, which :mod:`gapscout.llm.skip_join` joins. A task returns a
    star for each group that it finds, never the pairs.
 4. Every block gets its family's most central set, which ties the blocks of a huge group of near copies together
@@ -20,13 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gapscout.functions.numbers import total
 from gapscout.llm.arrays import from_lists, mix, to_lists
 from gapscout.llm.skip_join import similar_sets
 from gapscout.llm.tasks import map_groups, map_texts, text_digest
 from gapscout.llm.words import Characters, spaced_words
 from gapscout.operators.components import connected_components
 from gapscout.operators.skew import bulky_join, splittable_join
-from gapscout.scratch import materialize
+from gapscout.scratch import in_tasks_for, materialize
 
 # The screen looks at this share of the hash range beyond the share in which similar sets may differ.
 _SCREEN_MARGIN = 0.12
@@ -86,53 +87,60 @@ def _list_documents(documents: DataFrame, rule: ShingleRule) -> DataFrame:
 
 def _group_texts(documents: DataFrame, listed: DataFrame, rule: ShingleRule, count_links: bool) -> DataFrame:
     """The texts of groups of several rows: ``digest``, ``n_links`` and the group's ``first_id`` and its digest."""
-    by_text = listed.where(F.col("n_shingles") > 0).groupBy("digest", F.col("n_shingles").alias("size"))
-    texts = materialize(by_text.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
-    sets = _screened_sets(documents, texts, rule)
+    listed = listed.where(F.col("n_shingles") > 0)
+    sets = _screened_sets(documents, listed, rule)
     seats = _family_seats(sets, rule)
     if count_links:
         stars = _join_across_blocks(seats, seats, sets, rule)
     else:
         stars = _join_within_blocks(seats, sets, rule)
-        if not (strays := stars.where("is_stray").select("family", "set_id")).isEmpty():
+        if (strays := stars.where("is_stray").select("family", "set_id")).count():
             stars = stars.unionByName(_join_across_blocks(seats.join(strays, strays.columns), seats, sets, rule))
 
-    nodes = splittable_join(sets, stars.groupBy("set_id").agg(F.sum("n_links").alias("n_links")), "set_id")
-    nodes = nodes.select(F.col("set_id").alias("node"), "digest", "n_links")
-    links = stars.select(F.col("set_id").alias("node"), F.col("centre").alias("neighbour"))
-    members = texts.join(connected_components(nodes, links), "digest", "left")
+    stars = stars.withColumnsRenamed({"set_id": "node", "centre": "neighbour"})
+    linked = connected_components(stars.select("node", "digest", "n_links"), stars, n_stars := stars.count())
+    texts = listed.unionByName(linked, allowMissingColumns=True).groupBy("digest")
+    texts = texts.agg(
+        F.min("doc_id").alias("doc_id"),
+        F.count("n_shingles").alias("copies"),
+        F.max("component").alias("component"),
+        (total("n_links") + F.count("n_shingles") - 1).alias("n_links"),
+    )
     group = F.coalesce(F.col("component").cast("string"), F.hex("digest"))
-    members = materialize(members.where("component IS NOT NULL OR copies > 1").withColumn("group", group))
+    members = texts.where("component IS NOT NULL OR copies > 1").withColumn("group", group)
+    members = materialize(members, n_rows := listed.count() + n_stars)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest"))
     groups = members.groupBy("group").agg(
         first["doc_id"].alias("first_id"), first["digest"].alias("first_digest"), F.sum("copies").alias("n_rows")
     )
-    n_links = (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     grouped = splittable_join(members, groups.where(F.col("n_rows") > 1), "group")
-    return grouped.select("digest", "first_id", "first_digest", n_links)
+    return materialize(grouped.select("digest", "first_id", "first_digest", "n_links"), n_rows)
 
 
-def _screened_sets(documents: DataFrame, texts: DataFrame, rule: ShingleRule) -> DataFrame:
+def _screened_sets(documents: DataFrame, listed: DataFrame, rule: ShingleRule) -> DataFrame:
     """The ``shingles`` of each text that might be linked with a different text, under a new ``set_id``.
 
     A shingle that no other text has is in no intersection. Counting those in a part of the hash range is proof
     enough against most texts, and a text that it doesn't rule out goes on with all its shingles.
     """
-    texts_with_digests = documents.select(text_digest().alias("digest"), "text")
+    texts = documents.select(text_digest().alias("digest"), "text")
     owner = F.xxhash64("digest").alias("owner")
     share = min(1.0, 1 - rule.min_percent / 100 + _SCREEN_MARGIN)
-    held = texts_with_digests.select(owner, _shingles(rule, share).alias("shingles"))
+    held = texts.select(owner, _shingles(rule, share).alias("shingles"))
     # An outer explode, because the filter that a plain one implies would compute the shingles twice.
     held = held.select("owner", F.explode_outer("shingles").alias("shingle")).where(F.col("shingle").isNotNull())
     holders = held.groupBy("shingle").agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
-    own = holders.where("owner = last_owner").groupBy("owner").agg(F.count("*").alias("n_own"))
-    # Summing the sizes keeps the proof sound if two texts should have the same owner hash.
-    sizes = texts.groupBy(owner).agg(F.sum("size").alias("n_shingles"), F.min("size").alias("size"))
-    n_shared = F.col("n_shingles") - F.coalesce("n_own", F.lit(0))
-    possible = sizes.join(own, "owner", "left").where(n_shared * 100 >= F.col("size") * rule.min_percent)
-
-    kept = bulky_join(texts_with_digests.select("*", owner), possible.select("owner"), "owner", "left_semi")
-    kept = kept.groupBy("digest", "text").agg(F.count("*").alias("copies"))
+    own = holders.where("owner = last_owner").select("owner")
+    sizes = listed.select(owner, F.hash("digest").alias("check"), "n_shingles")
+    counted = sizes.unionByName(own, allowMissingColumns=True).groupBy("owner")
+    n_shared = F.max("n_shingles") - F.count_if(F.col("check").isNull())
+    # Should two texts have the same owner hash, their counts are mixed and prove nothing.
+    may_link = (n_shared * 100 >= F.max("n_shingles") * rule.min_percent) | (F.min("check") < F.max("check"))
+    (n_shingles,) = listed.agg(total("n_shingles")).first()
+    possible = counted.agg(may_link.alias("may_link")).where("may_link").select("owner")
+
+    kept = bulky_join(texts.select("*", owner), materialize(possible, int(share * n_shingles)), "owner", "left_semi")
+    kept = in_tasks_for(kept.groupBy("digest", "text").agg(F.count("*").alias("copies")), n_shingles)
     sets = kept.select("digest", "copies", _shingles(rule).alias("shingles"))
     return materialize(sets.withColumns({"size": F.size("shingles"), "set_id": F.monotonically_increasing_id()}))
 
@@ -145,31 +153,24 @@ def _family_seats(sets: DataFrame, rule: ShingleRule) -> DataFrame:
     """
     held = sets.select("set_id", F.col("size").cast("long"), F.explode("shingles").alias("shingle"))
     shared = held.groupBy("shingle").agg(F.count("*").alias("n_sets")).where(F.col("n_sets") > 1)
-    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("n_sets"), F.desc("shingle"))
-    remaining = F.row_number().over(commonest_first).cast("long").alias("remaining")
-    ranked = splittable_join(held, shared, "shingle").select("set_id", "size", "shingle", remaining)
-    prefixes = materialize(ranked.where(F.col("remaining") * 100 >= F.col("size") * rule.min_percent))
-
-    lists = prefixes.groupBy("shingle").agg(F.count("*").alias("length")).where(F.col("length") > 1)
-    longest = F.max(F.struct("length", "shingle", "remaining"))
-    homes = splittable_join(prefixes, lists, "shingle").groupBy("set_id", "size")
-    homes = materialize(
-        homes.agg(
-            longest["length"].alias("length"),
-            longest["shingle"].alias("family"),
-            (longest["remaining"] / F.col("size")).alias("centrality"),
-            F.max("remaining").alias("reach"),
-        )
-    )
-
-    entries = prefixes.drop("size").join(homes, "set_id")
-    hosts = entries.groupBy("shingle", F.col("length").alias("host_length"), F.col("family").alias("host"))
+    whole_set = Window.partitionBy("set_id")
+    remaining = F.row_number().over(whole_set.orderBy(F.desc("n_sets"), F.desc("shingle"))).cast("long")
+    ranked = splittable_join(held, shared, "shingle").withColumn("remaining", remaining)
+    prefixes = ranked.where(F.col("remaining") * 100 >= F.col("size") * rule.min_percent)
+    # The earliest of the shingles that are about equally common, because near copies agree on that one.
+    home = F.max(F.struct(F.floor(F.log(4.0, "n_sets")).alias("rank"), "remaining", "shingle")).over(whole_set)
+    prefixes = prefixes.withColumns({"home": home, "reach": F.max("remaining").over(whole_set)})
+    family, columns = F.col("home.shingle").alias("family"), ["set_id", "size", "reach"]
+    centrality = (F.col("home.remaining") / F.col("size")).alias("centrality")
+    prefixes = materialize(prefixes.select(*columns, "shingle", "remaining", "home.rank", family, centrality))
+
+    hosts = prefixes.groupBy("shingle", F.col("rank").alias("host_rank"), F.col("family").alias("host"))
     hosts = hosts.agg(F.min("size").alias("least_size"), F.max("remaining").alias("most_reach"))
-    is_greater = F.array("host_length", "host") > F.array("length", "family")
-    visits = splittable_join(entries, hosts, "shingle").where(is_greater & _within_reach("remaining", rule))
-    columns = ["set_id", "size", "reach", "centrality"]
-    visitors = visits.select(*columns, F.col("host").alias("family"), F.lit(False).alias("is_member")).distinct()
-    return materialize(homes.select(*columns, "family", F.lit(True).alias("is_member")).unionByName(visitors))
+    is_member = F.col("host") == F.col("family")
+    is_visitor = (F.array("host_rank", "host") > F.array("rank", "family")) & _within_reach("remaining", rule)
+    seats = splittable_join(prefixes, hosts, "shingle").where(is_member | is_visitor)
+    seats = seats.select(*columns, "centrality", F.col("host").alias("family"), is_member.alias("is_member"))
+    return materialize(seats.distinct(), prefixes.count())
 
 
 def _within_reach(reach: str, rule: ShingleRule) -> Column:
@@ -180,7 +181,8 @@ def _within_reach(reach: str, rule: ShingleRule) -> Column:
 
 def _join_within_blocks(seats: DataFrame, sets: DataFrame, rule: ShingleRule) -> DataFrame:
     anchor = F.max(F.struct("is_member", "centrality", "set_id"))["set_id"].alias("anchor")
-    seats = splittable_join(seats, seats.groupBy("family").agg(_n_blocks(rule).alias("n_blocks"), anchor), "family")
+    families = seats.groupBy("family").agg(F.count("*").alias("n_seats"), _n_blocks(rule).alias("n_blocks"), anchor)
+    seats = splittable_join(seats, families.where(F.col("n_seats") > 1), "family")
     is_anchor = (F.col("set_id") == F.col("anchor")) & (F.col("n_blocks") > 1)
     blocks = F.when(is_anchor, F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(F.array(_own_block()))
     placed = seats.select("family", "set_id", "is_member", is_anchor.alias("is_anchor"), F.explode(blocks))
@@ -215,8 +217,8 @@ def _own_block() -> Column:
 
 
 def _join_tiles(placed: DataFrame, tile: list[str], sets: DataFrame, rule: ShingleRule) -> DataFrame:
-    filled = placed.join(sets.select("set_id", "copies", "shingles"), "set_id")
-    schema = "family long, set_id long, centre long, is_stray boolean, n_links long"
+    filled = placed.join(sets.select("set_id", "digest", "copies", "shingles"), "set_id")
+    schema = "family long, set_id long, digest binary, centre long, is_stray boolean, n_links long"
     return materialize(map_groups(filled, tile, partial(_tile_stars, min_percent=rule.min_percent), schema))
 
 
@@ -236,7 +238,8 @@ def _tile_stars(tile: pa.Table, min_percent: int) -> dict:
         if not is_member[asker]:
             n_links[partners] += copies[asker]
     is_stray = ~np.isin(centres, centres[is_anchor]) & is_anchor.any()
-    return {"family": tile["family"], "set_id": ids, "centre": centres, "is_stray": is_stray, "n_links": n_links}
+    found = {"centre": centres, "is_stray": is_stray, "n_links": n_links}
+    return {name: tile[name] for name in ("family", "set_id", "digest")} | found
 
 
 def _shingles(rule: ShingleRule, share: float = 1.0) -> Column:

@@ -4,6 +4,7 @@ import io
 import itertools
 import math
 import zipfile
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from pathlib import Path
@@ -23,7 +24,8 @@ from gapscout.scratch import hadoop_path, new_folder
 _CHUNK_BYTES = 2**19
 # What a row costs besides its text, so that a chunk of tiny texts stays small too.
 _ROW_BYTES = 64
-_SUM_FAN_IN = 16
+_SLICE_LENGTH = 512
+_SLICES = "start long, sums binary"
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -92,17 +94,29 @@ def map_group_pairs(
 
 
 def sum_over_partitions(rows: DataFrame, add: Callable[[np.ndarray, Batches], None], shape: tuple) -> np.ndarray:
-    """The sum of the arrays that ``add`` fills from each partition's rows, taken in a tree on the executors."""
+    """The sum of the arrays that ``add`` fills from each partition's rows.
 
-    def partial_sum(batches: Batches) -> Iterator[dict]:
+    The arrays are cut into slices, each of which one task adds up, so only the finished sum leaves the executors.
+    """
+
+    def partial_sums(batches: Batches) -> Iterator[dict]:
         batches = iter(batches)
         if (first := next(batches, None)) is not None:
             add(sums := np.zeros(shape), itertools.chain([first], batches))
-            yield {"sums": [sums.tobytes()]}
-
-    partial_sums = map_partitions(rows, partial_sum, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums))
-    depth = math.ceil(math.log(max(partial_sums.getNumPartitions(), 2), _SUM_FAN_IN))
-    return (np.zeros(math.prod(shape)) + partial_sums.treeAggregate(0.0, np.add, np.add, depth)).reshape(shape)
+            starts = range(0, sums.size, _SLICE_LENGTH)
+            yield {"start": starts, "sums": [sums.ravel()[start : start + _SLICE_LENGTH].tobytes() for start in starts]}
+
+    def add_slices(batches: Batches) -> Iterator[dict]:
+        totals = defaultdict(float)
+        for batch in batches:
+            for start, sums in zip(batch["start"].to_pylist(), batch["sums"].to_pylist()):
+                totals[start] += np.frombuffer(sums)
+        yield {"start": list(totals), "sums": [sums.tobytes() for sums in totals.values()]}
+
+    slices, total = map_partitions(rows, partial_sums, _SLICES).repartition("start"), np.zeros(math.prod(shape))
+    for start, sums in map_partitions(slices, add_slices, _SLICES).collect():
+        total[start : start + _SLICE_LENGTH] = np.frombuffer(sums)
+    return total.reshape(shape)
 
 
 def _task_schema(rows: DataFrame, schema: str) -> pa.Schema:
