@@ -8,11 +8,10 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gapscout.llm.arrays import offsets_of, to_lists
 from gapscout.llm.split_pattern import SPLIT_PATTERN, split_pieces
-from gapscout.llm.tasks import map_arrays, map_texts
+from gapscout.llm.tasks import map_arrays, map_texts, replace_texts
 from gapscout.llm.transducer import MergeTransducer, StreamDecoder, parse_ranks
 from gapscout.scratch import hadoop_path
 
@@ -40,48 +39,50 @@ class Tokenizer:
 
     def encode(self, text: Column | str = "text") -> Column:
         """The ids of a whole text, without special tokens: none for a null or empty one."""
-
-        def ids(texts: list[str]) -> pa.Array:
-            ids_of = _encoded_pieces(self).__getitem__
-            packed = [b"".join(map(ids_of, split_pieces(text, self.pattern))) for text in texts]
-            return to_lists(np.frombuffer(b"".join(packed), "<i4"), [len(row) // 4 for row in packed])
-
-        return map_texts(ids, "array<int>", text)
+        return map_texts(lambda texts: _id_lists([self.ids_of(own) for own in texts]), "array<int>", text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids: empty for null, with U+FFFD for null or unknown ids and broken characters."""
-        return map_arrays(lambda rows: pa.array(map(self._text_of, _id_rows(rows)), pa.string()), "string", ids)
-
-    def audit(self, ids: Column | str) -> Column:
-        """A struct of the ``token_ids`` themselves, ``ids_sha256`` and ``decoded_sha256``, the digest of their text.
+        return map_arrays(lambda rows: pa.array(map(self.text_of, _id_rows(rows)), pa.string()), "string", ids)
 
-        The ids are digested as little-endian unsigned 32-bit integers. It is all one column because Spark would
-        repeat the encoding for every further Python function of the ids.
-        """
+    def ids_of(self, text: str) -> np.ndarray:
+        pieces = split_pieces(text, self.pattern)
+        return np.frombuffer(b"".join(map(self._encoded_pieces.__getitem__, pieces)), "<i4")
 
-        def digests(rows: pa.Array) -> pa.Array:
-            of_ids = [sha256(own.astype("<u4")).hexdigest() for own in _id_rows(rows)]
-            of_texts = [sha256(self._text_of(own).encode()).hexdigest() for own in _id_rows(rows)]
-            return pa.StructArray.from_arrays([rows, of_ids, of_texts], ["token_ids", "ids_sha256", "decoded_sha256"])
-
-        return map_arrays(digests, "token_ids array<int>, ids_sha256 string, decoded_sha256 string", ids)
-
-    def _text_of(self, ids: np.ndarray) -> str:
+    def text_of(self, ids: np.ndarray) -> str:
         parts = [self._decoder.feed(ids[start : start + _IDS_PER_FEED]) for start in range(0, len(ids), _IDS_PER_FEED)]
         return "".join(parts) + self._decoder.finish()
 
+    def __reduce__(self) -> tuple:
+        return Tokenizer, (self.rank_file, self.pattern)
+
+    @cached_property
+    def _encoded_pieces(self) -> "_EncodedPieces":
+        return _EncodedPieces(_transducer(self.rank_file))
+
     @cached_property
     def _decoder(self) -> StreamDecoder:
         return StreamDecoder(parse_ranks(self.rank_file))
 
 
 def encode_documents(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Per document: ``doc_id``, ``token_ids``, ``n_tokens`` and the digests of :meth:`Tokenizer.audit`.
+    """Per document: ``doc_id``, ``token_ids``, two digests by which they can be checked, and ``n_tokens``.
 
-    A null text is encoded as the empty one, which has no tokens.
+    ``ids_sha256`` is that of the ids as little-endian unsigned 32-bit integers, and ``decoded_sha256`` that of the
+    text which they decode to. A null text is encoded as the empty one, which has no tokens.
     """
-    encoded = documents.select("doc_id", tokenizer.audit(tokenizer.encode()).alias("encoded"))
-    return encoded.select("doc_id", "encoded.*").withColumn("n_tokens", F.size("token_ids").cast("long"))
+
+    def encode(texts: list[str]) -> dict:
+        rows = [tokenizer.ids_of(text) for text in texts]
+        return {
+            "token_ids": _id_lists(rows),
+            "ids_sha256": [sha256(ids).hexdigest() for ids in rows],
+            "decoded_sha256": [sha256(tokenizer.text_of(ids).encode()).hexdigest() for ids in rows],
+            "n_tokens": [len(ids) for ids in rows],
+        }
+
+    schema = "token_ids array<int>, ids_sha256 string, decoded_sha256 string, n_tokens long"
+    return replace_texts(documents.select("doc_id", "text"), encode, schema)
 
 
 class _EncodedPieces(dict):
@@ -100,9 +101,13 @@ class _EncodedPieces(dict):
 
 
 @lru_cache(maxsize=1)
-def _encoded_pieces(tokenizer: Tokenizer) -> _EncodedPieces:
+def _transducer(rank_file: bytes) -> MergeTransducer:
     """One per Python worker, so that a task starts with the states that earlier tasks have built."""
-    return _EncodedPieces(MergeTransducer(parse_ranks(tokenizer.rank_file)))
+    return MergeTransducer(parse_ranks(rank_file))
+
+
+def _id_lists(rows: list[np.ndarray]) -> pa.Array:
+    return to_lists(np.concatenate(rows), [len(ids) for ids in rows])
 
 
 def _id_rows(rows: pa.Array) -> list[np.ndarray]:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from gapscout.functions.numbers import total
 from gapscout.llm.arrays import from_lists, mix, to_lists
 from gapscout.llm.skip_join import similar_sets
-from gapscout.llm.tasks import map_groups, map_texts, text_digest
+from gapscout.llm.tasks import map_groups, map_texts, replace_texts, text_digest
 from gapscout.llm.words import Characters, spaced_words
 from gapscout.operators.components import connected_components
 from gapscout.operators.skew import bulky_join, splittable_join
@@ -126,9 +126,7 @@ def _screened_sets(documents: DataFrame, listed: DataFrame, rule: ShingleRule) -
     texts = documents.select(text_digest().alias("digest"), "text")
     owner = F.xxhash64("digest").alias("owner")
     share = min(1.0, 1 - rule.min_percent / 100 + _SCREEN_MARGIN)
-    held = texts.select(owner, _shingles(rule, share).alias("shingles"))
-    # An outer explode, because the filter that a plain one implies would compute the shingles twice.
-    held = held.select("owner", F.explode_outer("shingles").alias("shingle")).where(F.col("shingle").isNotNull())
+    held = _shingled(texts.select(owner, "text"), rule, share).select("owner", F.explode("shingles").alias("shingle"))
     holders = held.groupBy("shingle").agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
     own = holders.where("owner = last_owner").select("owner")
     sizes = listed.select(owner, F.hash("digest").alias("check"), "n_shingles")
@@ -141,7 +139,7 @@ def _screened_sets(documents: DataFrame, listed: DataFrame, rule: ShingleRule) -
 
     kept = bulky_join(texts.select("*", owner), materialize(possible, int(share * n_shingles)), "owner", "left_semi")
     kept = in_tasks_for(kept.groupBy("digest", "text").agg(F.count("*").alias("copies")), n_shingles)
-    sets = kept.select("digest", "copies", _shingles(rule).alias("shingles"))
+    sets = _shingled(kept, rule)
     return materialize(sets.withColumns({"size": F.size("shingles"), "set_id": F.monotonically_increasing_id()}))
 
 
@@ -242,15 +240,15 @@ def _tile_stars(tile: pa.Table, min_percent: int) -> dict:
     return {name: tile[name] for name in ("family", "set_id", "digest")} | found
 
 
-def _shingles(rule: ShingleRule, share: float = 1.0) -> Column:
-    """The hashes of the text's distinct shingles that fall in the lowest ``share`` of the hash range."""
+def _shingled(texts: DataFrame, rule: ShingleRule, share: float = 1.0) -> DataFrame:
+    """In place of ``text``, the hashes of its distinct ``shingles`` in the lowest ``share`` of the hash range."""
     highest = np.uint64(int(share * 2**64) - 1)
 
-    def hashes(texts: list[str]) -> pa.Array:
-        sets = [shingles[shingles <= highest] for shingles in _shingle_sets(texts, rule.n_words)]
-        return to_lists(np.concatenate(sets).view(np.int64), [len(shingles) for shingles in sets])
+    def hashes(chunk: list[str]) -> dict:
+        sets = [shingles[shingles <= highest] for shingles in _shingle_sets(chunk, rule.n_words)]
+        return {"shingles": to_lists(np.concatenate(sets).view(np.int64), [len(shingles) for shingles in sets])}
 
-    return map_texts(hashes, "array<long>")
+    return replace_texts(texts, hashes, "shingles array<long>")
 
 
 def _shingle_sets(texts: list[str], n_words: int) -> list[np.ndarray]:

@@ -46,6 +46,8 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[slice, list[str]]]:
     firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // _CHUNK_BYTES, prepend=-1))
     for start, stop in itertools.pairwise([*firsts.tolist(), len(texts)]):
         yield slice(start, stop), texts[start:stop].to_pylist()
+    # Workers outlive their tasks, and Arrow would keep the memory of their largest batches.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(compute: Callable[[list[str]], pa.Array], result_type: str, text: Column | str = "text") -> Column:
@@ -57,6 +59,21 @@ def map_texts(compute: Callable[[list[str]], pa.Array], result_type: str, text:
     return map_arrays(by_chunk, result_type, clean_text(text))
 
 
+def replace_texts(rows: DataFrame, compute: Callable[[list[str]], dict], schema: str) -> DataFrame:
+    """The rows with the columns that ``compute`` gives for their texts in place of ``text``.
+
+    Unlike with :func:`map_texts`, results leave Python a chunk at a time, which suits those larger than the text.
+    """
+    carried = rows.drop("text").schema
+
+    def by_chunk(batches: Batches) -> Iterator[dict]:
+        for batch in batches:
+            for chunk, texts in text_chunks(batch["text"]):
+                yield {name: batch[name][chunk] for name in carried.names} | compute(texts)
+
+    return map_partitions(rows.withColumn("text", clean_text()), by_chunk, f"{carried.toNullable().toDDL()}, {schema}")
+
+
 def map_arrays(compute: Callable[[pa.Array], pa.Array], result_type: str, column: Column | str) -> Column:
     """A column with the one value that ``compute`` gives for each value of another."""
 
