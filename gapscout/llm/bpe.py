@@ -16,7 +16,7 @@ from gapscout.llm.transducer import MergeTransducer, StreamDecoder, parse_ranks
 from gapscout.scratch import hadoop_path
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
-_MAX_REMEMBERED_PIECES = 300_000
+_MAX_REMEMBERED_PIECES = 100_000
 _LONGEST_REMEMBERED_PIECE = 64
 _IDS_PER_FEED = 2**16
 

@@ -46,8 +46,9 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[slice, list[str]]]:
     firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // _CHUNK_BYTES, prepend=-1))
     for start, stop in itertools.pairwise([*firsts.tolist(), len(texts)]):
         yield slice(start, stop), texts[start:stop].to_pylist()
-    # Workers outlive their tasks, and Arrow would keep the memory of their largest batches.
+    # Workers outlive their tasks, and both allocators would keep the memory of their largest batches.
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def map_texts(compute: Callable[[list[str]], pa.Array], result_type: str, text: Column | str = "text") -> Column:
