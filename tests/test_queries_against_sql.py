@@ -1,12 +1,16 @@
 """Every query that SQL can state returns what DuckDB computes from the same tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from datetime import timedelta
 
+import pyarrow as pa
 import pytest
 
 from gapscout.plans.catalog import ready_made_queries
+from gapscout.plans.snapshot import settings_from_environment
 from gapscout.plans.statements import statement, statement_files
-from tests.comparing import assert_same_table, run_sql
+from tests.comparing import assert_same_table, rows_of, run_sql
 
 QUERIES = ready_made_queries()
 
@@ -29,3 +33,12 @@ def comparisons(request, spark, data_root, odd_folder):
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & statement_files().keys()))
 def test_query_equals_its_statement(comparisons, name, tables):
     comparisons[name, tables].result()
+
+
+def test_catching_up_adds_what_each_missed_run_would_have_stored(spark, data_root):
+    folder, today = data_root / "sf0.01", settings_from_environment()
+    stored = set(rows_of(run_sql(folder, statement("dated_results")), "run_date"))
+    runs = (replace(today, run_time=today.run_time - timedelta(days=age)) for age in range(1, 15))
+    missed = [run_sql(folder, statement("gap_rows_as_known", run)) for run in runs if (run.run_date,) not in stored]
+    assert sum(map(len, missed))
+    assert_same_table(QUERIES["missed_run_catchup"](spark, str(folder)), pa.concat_tables(missed))
