@@ -1,4 +1,7 @@
-"""Running numpy code inside Spark tasks, a bounded amount of text at a time."""
+"""Running numpy code inside Spark tasks, a bounded amount of text at a time.
+
+A session that hasn't chosen a size for its Arrow batches is given a small one, on which no result depends.
+"""
 
 import io
 import itertools
@@ -24,6 +27,9 @@ from gapscout.scratch import hadoop_path, new_folder
 _CHUNK_BYTES = 2**19
 # What a row costs besides its text, so that a chunk of tiny texts stays small too.
 _ROW_BYTES = 64
+# Each running task holds its batch several times outside the heap: in Arrow, in a socket buffer and in Python.
+_BATCH_BYTES = 2**22
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SLICE_LENGTH = 512
 _SLICES = "start long, sums binary"
 
@@ -81,7 +87,7 @@ def map_arrays(compute: Callable[[pa.Array], pa.Array], result_type: str, column
     def apply(values: pa.Array) -> pa.Array:
         return compute(values)
 
-    _ship_package(SparkSession.active().sparkContext)
+    _prepare_workers(SparkSession.active())
     return F.arrow_udf(apply, result_type)(column)
 
 
@@ -138,10 +144,16 @@ def sum_over_partitions(rows: DataFrame, add: Callable[[np.ndarray, Batches], No
 
 
 def _task_schema(rows: DataFrame, schema: str) -> pa.Schema:
-    _ship_package(rows.sparkSession.sparkContext)
+    _prepare_workers(rows.sparkSession)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    _ship_package(spark.sparkContext)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 @cache
 def _ship_package(context: SparkContext) -> None:
     """Let the Python workers import this package also where it isn't installed."""
