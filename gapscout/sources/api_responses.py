@@ -15,7 +15,8 @@ PULL_KEY = ["search_date", "pulled_at"]
 # Counts are variants, which keep the JSON type and the last digits of a large number.
 _ROW_SCHEMA = "struct<keys array<string>, clicks variant, impressions variant, ctr double, position double>"
 _ENVELOPE_SCHEMA = f"parts array<struct<rows array<{_ROW_SCHEMA}>, end_of_body string>>, corrupt string"
-# A string column takes any JSON value, such as the number 1, so the keys are also judged as they are written.
+# A string column takes any JSON value, such as the number 1, so keys that read like one are judged as written.
+_READS_LIKE_OTHER_VALUE = r'\A\s*+(?:[\[{]|(?:true|false|[-\d][-+.\deE]*+|"?-?Infinity"?)\s*+\z)'
 _WRITTEN_KEYS_SCHEMA = "rows array<struct<keys string>>"
 _STARTS_WITH_TWO_STRINGS = r'\A\[\s*+"(?:[^"\\]++|\\.)*+"\s*+,\s*+"'
 _STRICT_JSON = {
@@ -106,21 +107,36 @@ def _parse_bodies(responses: DataFrame) -> DataFrame:
     # being the body's own hash, it can't be imitated.
     marked = responses.withColumn("marker", F.xxhash64("body").cast("string"))
     envelope = F.concat(F.lit('{"parts":['), "body", F.lit(',{"end_of_body":"'), "marker", F.lit('"}]}'))
-    written_keys = F.from_json("body", _WRITTEN_KEYS_SCHEMA, _STRICT_JSON)["rows"]["keys"]
-    keys_fit = F.forall(written_keys, lambda keys: keys.rlike(_STARTS_WITH_TWO_STRINGS))
-    parsed = marked.withColumns({"body": F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON), "keys_fit": keys_fit})
-    content, end = F.get("body.parts", 0), F.get("body.parts", 1)
-    is_one_object = (F.size("body.parts") == 2) & content.isNotNull() & (end["end_of_body"] == F.col("marker"))
-    rows_fit = content["rows"].isNull() | (F.col("keys_fit") & F.forall(content["rows"], _fits_schema))
-    readable = F.coalesce(F.col("body.corrupt").isNull() & is_one_object & rows_fit, F.lit(False))
+    parsed = marked.withColumn("json", F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON))
+    content, end = F.get("json.parts", 0), F.get("json.parts", 1)
+    is_one_object = (F.size("json.parts") == 2) & content.isNotNull() & (end["end_of_body"] == F.col("marker"))
+    rows_fit = content["rows"].isNull() | (F.forall(content["rows"], _fits_schema) & _keys_fit(content["rows"]))
+    readable = F.coalesce(F.col("json.corrupt").isNull() & is_one_object & rows_fit, F.lit(False))
     return (
         parsed.withColumn("readable", readable)
         .withColumn("rows", F.when(F.col("readable"), F.transform(content["rows"], _typed_row)))
         .withColumn("n_rows", F.coalesce(F.when(F.col("readable"), F.array_size(content["rows"])), F.lit(0)))
-        .drop("body", "marker", "keys_fit")
+        .drop("body", "marker", "json")
     )
 
 
+def _keys_fit(rows: Column) -> Column:
+    """Whether all rows' keys start with two strings. Only a body that leaves a doubt is parsed a second time."""
+
+    def is_beyond_doubt(row: Column) -> Column:
+        query, page = F.get(row["keys"], 0), F.get(row["keys"], 1)
+        return ~query.rlike(_READS_LIKE_OTHER_VALUE) & ~page.rlike(_READS_LIKE_OTHER_VALUE)
+
+    def fits(row: Column, written: Column) -> Column:
+        # A number too large for a double comes back written as a string, which then reads otherwise than it did.
+        reads_alike = F.slice(F.from_json(written, "array<string>"), 1, 2) == F.slice(row["keys"], 1, 2)
+        return is_beyond_doubt(row) | (written.rlike(_STARTS_WITH_TWO_STRINGS) & reads_alike)
+
+    written_keys = F.from_json("body", _WRITTEN_KEYS_SCHEMA, _STRICT_JSON)["rows"]["keys"]
+    all_fit = F.forall(F.zip_with(rows, written_keys, fits), lambda row_fits: row_fits)
+    return F.when(F.forall(rows, is_beyond_doubt), True).otherwise(all_fit)
+
+
 def _fits_schema(row: Column) -> Column:
     fits = F.array_size(row["keys"]) >= 2
     for name in ("clicks", "impressions"):

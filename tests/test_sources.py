@@ -50,6 +50,15 @@ def test_one_flaw_makes_a_whole_response_unreadable(parse):
     assert rows_of(parsed, "response_id", "readable", "n_rows") == expected
 
 
+def test_a_key_may_spell_any_json_value_but_must_be_a_string(parse):
+    values = ["0", "-12", "1.50", "2E+3", "1e999", "-1e999", "9" * 30, "true", "false", "null", "[]", '{ "a": 1 }']
+    keys = [written for value in values for written in (json.dumps(value), value, f" {value} ")]
+    bodies = [with_row(f'"keys": {pair}') for key in keys for pair in (f'[{key},"p"]', f'["q",{key}]')]
+    parsed = parse([response(number, content) for number, content in enumerate(bodies)])
+    expected = [key.startswith('"') for key in keys for _ in range(2)]
+    assert rows_of(parsed, "response_id", "readable") == list(enumerate(expected))
+
+
 def test_a_body_can_neither_clash_with_the_end_marker_nor_imitate_it(parse):
     bodies = [
         '{"rows":[{"keys":["a","b"]}],"end_of_body":"x"}',
