@@ -6,13 +6,14 @@ word if its articles are about that word far more often than articles in general
 some articles with a nickname thus carries over to others that have neither a summary nor clicks yet.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapscout.functions.text import keywords
 from gapscout.models.article_words import clicked_searches, subject_words
 from gapscout.operators import matching
 from gapscout.operators.rarity import Rarity, total_weight
+from gapscout.operators.skew import lookup_join, tiled_join
 from gapscout.operators.verdicts import YES
 from gapscout.schemas import MATCH_KEY, TREND_KEY
 from gapscout.scratch import materialize
@@ -28,21 +29,30 @@ def learn_implications(
     """
     confirmed = verdicts.where(F.col("verdict") == YES).join(indexed, "article_id", "left_semi")
     searches = clicked_searches(articles, facts).union(confirmed.select("article_id", "query"))
-    about = subject_words(articles, searches)
-    word_counts = materialize(about.groupBy("token").agg(F.count("*").alias("n_about")))
-    cues = matching.article_postings(indexed).select(
-        "article_id", F.col("token").alias("cue"), F.col("n_articles").alias("n_cue")
-    )
-    # A word can't be implied by a cue that is much commoner than itself, which rules out most pairs early.
-    can_imply = (F.col("cue") != F.col("token")) & (F.col("n_about") >= (F.col("n_cue") + 1) * min_strength)
-    together = about.join(word_counts, "token").join(cues, "article_id").where(can_imply)
+    cues = indexed.select("article_id", F.explode("tokens").alias("cue"))
+    together = possible_implications(cues, subject_words(articles, searches), min_strength)
     counts = together.groupBy("cue", "token", "n_cue", "n_about").count()
     base_rate = F.col("n_about") / indexed.agg(F.count("*")).scalar()
-    # The added 1 keeps a single article from counting as proof.
-    strength = F.try_divide(F.col("count") / (F.col("n_cue") + 1) - base_rate, 1 - base_rate)
+    strength = F.try_divide(_share("count", "n_cue") - base_rate, 1 - base_rate)
     return counts.select("cue", "token", strength.alias("strength")).where(F.col("strength") >= min_strength)
 
 
+def possible_implications(cues: DataFrame, about: DataFrame, min_strength: float) -> DataFrame:
+    """Each article's pairs of a ``cue`` and a ``token`` whose counts, ``n_cue`` and ``n_about``, allow the strength.
+
+    Words with too few articles to prove anything are left out before pairs are formed, so the rare words of a long
+    text cost nothing. The pairs of an article that has very many other words are spread over tasks.
+    """
+
+    def counted(words: DataFrame, word: str, count_name: str) -> DataFrame:
+        counts = words.groupBy(word).agg(F.count("*").alias(count_name))
+        return lookup_join(words, counts.where(_share(count_name, count_name) >= min_strength), word)
+
+    pairs = tiled_join(materialize(counted(about, "token", "n_about")), counted(cues, "cue", "n_cue"), ["article_id"])
+    # A word can't be implied by a cue that is much commoner than itself.
+    return pairs.where((F.col("cue") != F.col("token")) & (_share("n_about", "n_cue") >= min_strength))
+
+
 def match_by_meaning(
     trends: DataFrame, indexed: DataFrame, implications: DataFrame, rule: MatchRule, min_score: float = 0.35
 ) -> DataFrame:
@@ -72,3 +82,8 @@ def match_by_meaning(
     strong = scored.where(F.col("semantic_score") >= min_score).join(indexed, "article_id")
     unmatched = strong.where(~F.arrays_overlap("tokens", keywords("query")))
     return matching.with_gap(unmatched).select(*MATCH_KEY, "semantic_score", "evidence", "gap_hours", "gap_status")
+
+
+def _share(n_with_word: str, n_articles: str) -> Column:
+    # The added 1 keeps a single article from counting as proof.
+    return F.col(n_with_word) / (F.col(n_articles) + 1)

@@ -127,6 +127,16 @@ def test_a_nickname_learned_from_summaries_and_clicks_carries_over_to_a_new_arti
     assert rows_of(matches, "query", "article_id", "evidence") == [("otters", "new", "paddlers -> otters")]
 
 
+def test_long_articles_pair_only_the_words_that_recur_and_share_the_work_out(spark):
+    recurring = [(name, f"shared{number}") for name in ("one", "two") for number in range(1_100)]
+    unique = [("one", f"own{number}") for number in range(5_000)]
+    about = literal_rows(spark, recurring + unique, "article_id string, token string")
+    pairs = paraphrases.possible_implications(about.withColumnRenamed("token", "cue"), about, min_strength=0.6)
+    per_task = [n_pairs for _, n_pairs in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2 * 1_100 * 1_099
+    assert max(per_task) < 0.4 * sum(per_task)
+
+
 def test_paraphrases_learned_without_clicks_find_the_articles_that_readers_clicked(spark, sample):
     data = Snapshot(spark, sample)
     analysis, verdicts = data.keyword_analysis(), latest_verdicts(data.read("model_answers"))
