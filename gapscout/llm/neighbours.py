@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by inner product: inverted lists, read by an adaptive dimension scan.
 
 The lists are laid end to end and cut into shards of bounded size, so a list that holds much of the data spans
-many shards. A task takes one shard and a bounded block of the queries that probe it. How many lists a query
-probes is tuned against brute force, since it depends on how clustered the vectors are.
+many shards. A task takes one shard and a bounded block of the queries that probe it, so a shard is copied only as
+often as its own queries call for. How many lists a query probes is tuned against brute force, since it depends on
+how clustered the vectors are.
 """
 
 import logging
@@ -11,12 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapscout.llm.arrays import from_matrix, offsets_of, ranges, to_matrix
 from gapscout.llm.dimension_scan import DimensionScan, Leaders, SearchSpace
 from gapscout.llm.tasks import Batches, map_arrays, map_group_pairs, map_groups, map_partitions
+from gapscout.operators.skew import splittable_join
 from gapscout.scratch import materialize
 from gapscout.session import shuffle_partitions
 from gapscout.sources.literals import literal_rows
@@ -25,6 +27,7 @@ log = logging.getLogger(__name__)
 
 NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 _FOUND = "query_id long, vec_id long, score double"
+_TILE = ["shard", "block"]
 _MAX_LISTS = 4_096
 _SAMPLE_PER_LIST = 64
 _N_CLUSTERING_ROUNDS = 10
@@ -141,8 +144,7 @@ def search(index: VectorIndex, queries: DataFrame, n_probes: int, rule: SearchRu
 
     A query probes further lists as long as these hold too few vectors to fill its result.
     """
-    lists, n_blocks = index.lists, queries.count() // rule.queries_per_task + 1
-    sizes = np.zeros(len(lists.centres), np.int64)
+    lists, sizes = index.lists, np.zeros(len(index.lists.centres), np.int64)
     for number, size in index.vectors.groupBy("list").count().collect():
         sizes[number] = size
 
@@ -171,14 +173,26 @@ def search(index: VectorIndex, queries: DataFrame, n_probes: int, rule: SearchRu
                     leaders.offer(*scan.survivors(askers, blocks), ids, vectors)
         return leaders.columns()
 
-    routed = map_partitions(queries, route, "vec_id long, vector array<double>, shards array<long>")
-    own_block = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int").alias("block")
-    routed = routed.select("vec_id", "vector", own_block, F.explode("shards").alias("shard"))
-    cells = index.cells.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    # A stated number of partitions keeps adaptive execution from merging tiles, whose cost their size doesn't show.
-    tile, n_tasks = ["shard", "block"], shuffle_partitions(queries.sparkSession)
-    cells, routed = cells.repartition(n_tasks, *tile), routed.repartition(n_tasks, *tile)
-    return _best(map_group_pairs(cells, routed, tile, scan_shard, _FOUND), rule.k)
+    routed = materialize(map_partitions(queries, route, "vec_id long, vector array<double>, shards array<long>"))
+    tiles = in_tiles(index.cells, routed, rule.queries_per_task)
+    return _best(map_group_pairs(*tiles, _TILE, scan_shard, _FOUND), rule.k)
+
+
+def in_tiles(cells: DataFrame, routed: DataFrame, queries_per_task: int) -> tuple[DataFrame, DataFrame]:
+    """The cells, and the queries that are ``routed`` to some ``shards``, by the ``shard`` and ``block`` of a task.
+
+    Each shard has as many blocks as its queries fill, and one that no query probes has none.
+    """
+    visits = routed.select("vec_id", "vector", F.explode("shards").alias("shard"))
+    demand = materialize(visits.groupBy("shard").agg(F.ceil(F.count("*") / queries_per_task).alias("n_blocks")))
+
+    def placed(rows: DataFrame, block: Column) -> DataFrame:
+        in_blocks = splittable_join(rows, demand, "shard").withColumn("block", block).drop("n_blocks")
+        # A stated number of partitions keeps adaptive execution from merging tiles, whose cost their size doesn't show.
+        return in_blocks.repartition(shuffle_partitions(rows.sparkSession), *_TILE)
+
+    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    return placed(cells, every_block), placed(visits, F.pmod(F.xxhash64("vec_id"), "n_blocks"))
 
 
 def measure_recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, rule: SearchRule = SearchRule()) -> float:
