@@ -20,6 +20,8 @@ import pyarrow as pa
 
 from gapscout.llm.arrays import offsets_of
 
+# Transitions are remembered too, so only the lookups that many states share are worth a worker's memory.
+_MAX_REMEMBERED_STARTS = 2**15
 # The tokens read but not yet emitted, and the start of the next one.
 Guess = tuple[tuple[bytes, ...], bytes]
 
@@ -36,11 +38,11 @@ def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
 class MergeRules:
     """Which tokens may follow one another, worked out from their ranks on demand."""
 
-    def __init__(self, ranks: dict[bytes, int], max_remembered: int):
+    def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self._in_order = sorted(ranks)
         self._merges = cache(self._merges)
-        self.may_start = lru_cache(max_remembered)(self.may_start)
+        self.may_start = lru_cache(_MAX_REMEMBERED_STARTS)(self.may_start)
 
     def may_follow(self, before: bytes | None, token: bytes) -> bool:
         """Whether merging builds ``token`` from its bytes, and builds both if those of ``before`` come first."""
@@ -82,7 +84,7 @@ class MergeTransducer:
     """The lazily determinised transducer. Beyond ``max_transitions`` it forgets its states and learns them anew."""
 
     def __init__(self, ranks: dict[bytes, int], max_transitions: int = 250_000):
-        self._rules, self._max_transitions = MergeRules(ranks, max_transitions), max_transitions
+        self._rules, self._max_transitions = MergeRules(ranks), max_transitions
         self._forget()
 
     @property
