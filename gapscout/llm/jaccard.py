@@ -91,10 +91,11 @@ def _group_texts(documents: DataFrame, listed: DataFrame, rule: ShingleRule, cou
     sets = _screened_sets(documents, listed, rule)
     seats = _family_seats(sets, rule)
     if count_links:
-        stars = _join_across_blocks(seats, seats, sets, rule)
+        stars = _join_across_blocks(seats, seats.where("is_member"), sets, rule)
     else:
         stars = _join_within_blocks(seats, sets, rule)
         if (strays := stars.where("is_stray").select("family", "set_id")).count():
+            # Visitors answer too: one that is tied to the anchor never asks, yet may be a stray's only partner.
             stars = stars.unionByName(_join_across_blocks(seats.join(strays, strays.columns), seats, sets, rule))
 
     stars = stars.withColumnsRenamed({"set_id": "node", "centre": "neighbour"})
@@ -188,20 +189,20 @@ def _join_within_blocks(seats: DataFrame, sets: DataFrame, rule: ShingleRule) ->
     return _join_tiles(placed, ["family", "block"], sets, rule)
 
 
-def _join_across_blocks(askers: DataFrame, seats: DataFrame, sets: DataFrame, rule: ShingleRule) -> DataFrame:
-    """Compare ``askers`` with their families' members, skipping the blocks whose sets are out of their reach."""
+def _join_across_blocks(askers: DataFrame, answerers: DataFrame, sets: DataFrame, rule: ShingleRule) -> DataFrame:
+    """Compare ``askers`` with their families' ``answerers``, skipping the blocks whose sets are out of their reach."""
 
     def in_blocks(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
         counts = rows.groupBy(*keys).agg(_n_blocks(rule).alias("n_blocks"))
         return splittable_join(rows, counts, keys).withColumn(name, _own_block())
 
     block, tile = ["family", "size_class", "block"], ["family", "size_class", "block", "strip"]
-    members = seats.where("is_member").withColumn("size_class", F.floor(F.log(1.02, "size")))
-    members = materialize(in_blocks(members, ["family", "size_class"], "block"))
-    bounds = members.groupBy(*block).agg(F.min("size").alias("least_size"), F.max("reach").alias("most_reach"))
+    answerers = answerers.withColumn("size_class", F.floor(F.log(1.02, "size")))
+    answerers = materialize(in_blocks(answerers, ["family", "size_class"], "block"))
+    bounds = answerers.groupBy(*block).agg(F.min("size").alias("least_size"), F.max("reach").alias("most_reach"))
     asking = splittable_join(in_blocks(askers, ["family"], "strip"), bounds, "family")
     asking = materialize(asking.where(_within_reach("reach", rule)).select(*tile, "set_id", "is_member"))
-    answering = splittable_join(members, asking.select(*tile).distinct(), block).select(*asking.columns)
+    answering = splittable_join(answerers, asking.select(*tile).distinct(), block).select(*asking.columns)
     placed = asking.withColumn("asks", F.lit(True)).unionByName(answering.withColumn("asks", F.lit(False)))
     return _join_tiles(placed.withColumns({"answers": ~F.col("asks"), "is_anchor": F.lit(False)}), tile, sets, rule)
 

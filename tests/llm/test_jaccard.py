@@ -46,6 +46,16 @@ def tangled_corpus() -> list[tuple]:
     return [*enumerate(texts), *odd_rows()]
 
 
+def star_of_copies(seed: int) -> list[str]:
+    """An original and copies that are 0.9 like it in three-word shingles, but hardly ever like each other."""
+    rng, original = random.Random(seed), prose(seed, 200).split()
+    changes = [[], *(rng.sample(range(200), 3) for _ in range(150))]
+    return [
+        " ".join(f"new{seed}x{copy}" if at in changed else word for at, word in enumerate(original))
+        for copy, changed in enumerate(changes)
+    ]
+
+
 @pytest.mark.parametrize("percent", [30, 60, 80, 90, 100])
 def test_the_skip_join_equals_brute_force(percent):
     rng = random.Random(percent)
@@ -80,6 +90,13 @@ def test_families_in_many_blocks_and_odd_rows_equal_brute_force(spark, count_lin
     assert bag(found) == Counter(row[: 3 + count_links] for row in brute_force(rows, rule))
 
 
+def test_copies_linked_only_with_their_original_find_it_across_blocks(spark):
+    rows = list(enumerate(text for seed in range(6) for text in star_of_copies(seed)))
+    rule = ShingleRule(n_words=3, min_percent=90, shingles_per_block=5_000)
+    found = near_duplicate_groups(documents_of(spark, rows), rule)
+    assert bag(found) == Counter(row[:3] for row in brute_force(rows, rule))
+
+
 def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
     n_placed, join_tiles = [], jaccard._join_tiles
 
