@@ -1,11 +1,14 @@
 """Ridge-penalised logistic regression on a sparse matrix that fits in memory."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 _MAX_NEWTON_STEPS = 30
 _MAX_CONJUGATE_STEPS = 25
+# Products are summed in steps, so that they need no temporary arrays of the matrix's size.
+_ENTRIES_PER_STEP = 2**15
 
 
 @dataclass(frozen=True)
@@ -18,31 +21,56 @@ class SparseRows:
     shape: tuple[int, int]
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
+        sums = np.zeros(self.shape[0])
+        for rows, columns, values in self._steps():
+            np.add.at(sums, rows, values * weights.take(columns))
+        return sums
 
     def column_sums(self, row_weights: np.ndarray, power: int = 1) -> np.ndarray:
-        return np.bincount(self.columns, self.values**power * row_weights[self.rows], self.shape[1])
+        sums = np.zeros(self.shape[1])
+        for rows, columns, values in self._steps():
+            np.add.at(sums, columns, values**power * row_weights.take(rows))
+        return sums
 
     def with_only(self, columns: np.ndarray) -> "SparseRows":
         """The matrix with zeros outside the mask ``columns``."""
         kept = columns[self.columns]
         return SparseRows(self.rows[kept], self.columns[kept], self.values[kept], self.shape)
 
-    def beside(self, dense: np.ndarray) -> "SparseRows":
-        rows, columns = np.indices(dense.shape)
-        return SparseRows(
-            np.append(self.rows, rows),
-            np.append(self.columns, columns + self.shape[1]),
-            np.append(self.values, dense),
-            (self.shape[0], self.shape[1] + dense.shape[1]),
-        )
+    def beside(self, dense: np.ndarray) -> "WidenedRows":
+        return WidenedRows(self, dense)
+
+    def _steps(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for start in range(0, len(self.values), _ENTRIES_PER_STEP):
+            step = slice(start, start + _ENTRIES_PER_STEP)
+            yield self.rows[step], self.columns[step], self.values[step].astype(float)
+
+
+@dataclass(frozen=True)
+class WidenedRows:
+    """A sparse matrix with dense columns to its right, which copies neither."""
+
+    sparse: SparseRows
+    dense: np.ndarray
+
+    @property
+    def shape(self) -> tuple[int, int]:
+        return len(self.dense), self.sparse.shape[1] + self.dense.shape[1]
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        left, right = np.split(weights, [self.sparse.shape[1]])
+        return self.sparse.times(left) + (self.dense * right).sum(axis=1)
+
+    def column_sums(self, row_weights: np.ndarray, power: int = 1) -> np.ndarray:
+        right = (self.dense.T**power * row_weights).sum(axis=1)
+        return np.append(self.sparse.column_sums(row_weights, power), right)
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 
 
-def fit_logistic(inputs: SparseRows, targets: np.ndarray, used: np.ndarray, penalty: float) -> np.ndarray:
+def fit_logistic(inputs: WidenedRows, targets: np.ndarray, used: np.ndarray, penalty: float) -> np.ndarray:
     """The weights that best give ``targets`` on the rows of the mask ``used``, by a truncated Newton method."""
 
     def loss(weights: np.ndarray) -> float:
@@ -63,7 +91,7 @@ def fit_logistic(inputs: SparseRows, targets: np.ndarray, used: np.ndarray, pena
     return weights
 
 
-def _newton_step(inputs: SparseRows, curvatures: np.ndarray, penalty: float, gradient: np.ndarray) -> np.ndarray:
+def _newton_step(inputs: WidenedRows, curvatures: np.ndarray, penalty: float, gradient: np.ndarray) -> np.ndarray:
     """Solve the Hessian's system roughly, by conjugate gradients with its diagonal as the preconditioner."""
     diagonal = inputs.column_sums(curvatures, power=2) + penalty
     step, residual, direction = np.zeros(len(gradient)), gradient, gradient / diagonal

@@ -98,13 +98,14 @@ def with_cued_categories(examples: DataFrame, cues: Mapping[str, Sequence[str]]
     return cued.withColumns({name: F.col("cued")[i] * F.col(TOXIC) for i, name in enumerate(cues)}).drop("cued")
 
 
-def fit_chain(examples: DataFrame, categories: Sequence[str], max_features: int = 1_000) -> ToxicityChain:
+def fit_chain(examples: DataFrame, categories: Sequence[str]) -> ToxicityChain:
     """Learn the ``categories`` of :func:`labelled_examples` in order, so the overall verdict should come last.
 
-    Without examples every probability is 0.5, which flags nothing.
+    Copies of a text are one example, with every category that any of them has. Without examples every probability
+    is 0.5, which flags nothing.
     """
-    examples = materialize(examples.select("text", F.array(*categories).alias("flags")))
-    vocabulary = _telling_features(examples, max_features)
+    examples = materialize(examples.groupBy("text").agg(F.array(*map(F.max, categories)).alias("flags")))
+    vocabulary = _telling_features(examples)
 
     def sparse_row(texts: list[str]) -> pa.Array:
         rows = _feature_rows(texts, vocabulary)
@@ -117,9 +118,8 @@ def fit_chain(examples: DataFrame, categories: Sequence[str], max_features: int
     table = table.flatten().sort_by("text_hash")
     columns, lengths = from_lists(table["row.columns"])
     shape = len(table), len(vocabulary)
-    features = SparseRows(owners_of(lengths), columns, from_lists(table["row.values"])[0], shape)
+    features = SparseRows(owners_of(lengths).astype(np.int32), columns, from_lists(table["row.values"])[0], shape)
     flags = from_lists(table["flags"])[0].reshape(len(table), len(categories))
-    # Copies fall in one fold, so that none vouches for another.
     folds = table["text_hash"].to_numpy() % _N_FOLDS
     return ToxicityChain(list(categories), vocabulary, _fit_links(features, flags, folds))
 
@@ -139,8 +139,8 @@ def _fit_links(features: SparseRows, flags: np.ndarray, folds: np.ndarray) -> li
     return links
 
 
-def _telling_features(examples: DataFrame, max_features: int) -> np.ndarray:
-    """The features that most exceed, by the G statistic, their expected number of documents with any category."""
+def _telling_features(examples: DataFrame) -> np.ndarray:
+    """All features that clearly exceed, by the G statistic, their expected number of documents with any category."""
 
     def distinct_features(texts: list[str]) -> pa.Array:
         hashes, n_words = _feature_hashes(texts)
@@ -158,8 +158,8 @@ def _telling_features(examples: DataFrame, max_features: int) -> np.ndarray:
     # No feature has more evidence than one that is in positive documents only.
     counts = counts.where(F.col("feature").isNotNull() & (F.col("n_positive") >= _MIN_EVIDENCE / -np.log(base_rate)))
     scored = counts.select("feature", map_arrays(evidence, "double", F.struct("n_positive", "n")).alias("evidence"))
-    best = scored.orderBy(F.desc("evidence"), "feature").take(max_features)
-    return np.sort(np.array([row.feature for row in best if row.evidence >= _MIN_EVIDENCE], np.int64).view(np.uint64))
+    telling = scored.where(F.col("evidence") >= _MIN_EVIDENCE).select("feature").toArrow()
+    return np.sort(telling["feature"].to_numpy().view(np.uint64))
 
 
 def _smoothed_share(n_positive: int, n_documents: int) -> float:

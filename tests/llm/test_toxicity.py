@@ -8,7 +8,7 @@ from gapscout.llm.logistic import SparseRows, fit_logistic, sigmoid
 from gapscout.llm.queries import toxicity_scores
 from gapscout.llm.toxicity import TOXIC, fit_chain, labelled_examples, score_toxicity
 from gapscout.sources.literals import literal_rows
-from tests.llm.corpora import documents_of, odd_rows, sample_rows, words
+from tests.llm.corpora import documents_of, odd_rows, prose, sample_rows, words
 
 
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, data_root):
@@ -34,6 +34,32 @@ def test_a_later_category_is_learned_through_the_earlier_ones(spark):
     assert all((row.categories["rude"] > 0.5) == flags[row.doc_id][0] for row in unseen)
 
 
+def fit_on(spark, examples: list[tuple[str, int]]):
+    documents = documents_of(spark, enumerate(text for text, _ in examples))
+    labels = literal_rows(spark, enumerate(flag for _, flag in examples), "doc_id long, toxic int")
+    return fit_chain(labelled_examples(documents, labels), [TOXIC])
+
+
+@pytest.mark.parametrize("ending", ["", " copy{}"], ids=["exact", "near"])
+def test_copies_of_a_long_toxic_text_do_not_push_out_the_toxic_words(spark, ending):
+    # Made-up marker words make every fifth text toxic. The long text is made up too.
+    marked = [(prose(n, 40) + f" grr{n % 3}k" * (n % 5 == 0), int(n % 5 == 0)) for n in range(1_300)]
+    long_text = " ".join(["grr0k", *(f"w{number}" for number in range(1_400))])
+    chain = fit_on(spark, marked[:1_000] + [(long_text + ending.format(copy), 1) for copy in range(500)])
+    held_out = documents_of(spark, [(n, marked[n][0]) for n in range(1_000, 1_300)])
+    found = score_toxicity(held_out, chain).collect()
+    assert np.mean([row.is_toxic for row in found if marked[row.doc_id][1]]) >= 0.9
+    assert np.mean([row.is_toxic for row in found if not marked[row.doc_id][1]]) <= 0.01
+
+
+def test_copies_are_one_example_with_any_of_their_labels(spark):
+    # A made-up marker word.
+    examples = [(prose(n, 40) + " grrk" * (n < 20), int(n < 20)) for n in range(100)]
+    once, copied = fit_on(spark, examples), fit_on(spark, examples + examples[:1] * 50 + [(examples[1][0], 0)])
+    assert copied.vocabulary.tolist() == once.vocabulary.tolist()
+    assert copied.weights[0] == pytest.approx(once.weights[0])
+
+
 def test_the_solver_recovers_known_weights_from_the_rows_it_may_use():
     rng, weights = np.random.default_rng(0), np.array([2.0, -1.0, 0.5])
     dense = rng.normal(size=(30_000, 3))
