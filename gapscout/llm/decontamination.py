@@ -12,7 +12,7 @@ shuffled.
 import itertools
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,8 @@ from gapscout.sources.literals import literal_rows
 
 _LEAK = "item_id long, overlap double, has_answer boolean, cosine double"
 _LONGEST_PASSAGE = 64
+# With so many, any quote of up to three quarters of a passage's length lies whole in some passage.
+_BRIDGES_PER_CUT = 3
 # The stretch of a document that is aligned with a candidate, in terms from the start of the passage that was found.
 _REGION = np.arange(-3 * BLOCK_TERMS, 5 * BLOCK_TERMS)
 _CLOSING_TERMS = 4
@@ -77,14 +79,15 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
     The evidence is the ``overlap``, whether the document ``has_answer``, and the latent ``cosine``. ``benchmark``
     has an integer ``item_id``, ``text`` and optionally ``answer``; an item without one is taken for a text to be
     continued, whose answer is its last four terms. Items are cut into even passages of at most 64 terms, each of
-    which can leak. Items with fewer than ``min_terms``, such as null ones, match nothing.
+    which can leak, as can the overlapping passages that bridge each cut.
+
+    Items with fewer than ``min_terms``, such as null ones, match nothing.
     """
     leaks = literal_rows(documents.sparkSession, [], f"digest binary, {_LEAK}")
     leaks = documents.select("doc_id").limit(0).unionByName(leaks, allowMissingColumns=True)
     for items in _benchmark_parts(benchmark, rule):
-        if passages := _cut_passages(items, rule):
-            index = fit_latent_index(documents, [passage.terms for passage in passages], rule.rank)
-            found = map_texts(_LeakFinder(index, passages, rule), f"array<struct<{_LEAK}>>").alias("found")
+        if long_items := [item for item in _whole_items(items) if len(item.terms) >= rule.min_terms]:
+            found = map_texts(_fit_finder(documents, long_items, rule), f"array<struct<{_LEAK}>>").alias("found")
             found = documents.select("doc_id", text_digest().alias("digest"), found)
             found = found.select("doc_id", "digest", F.inline_outer("found")).where(F.col("overlap").isNotNull())
             leaks = leaks.unionByName(materialize(found))
@@ -163,6 +166,18 @@ class _LeakFinder:
                 yield place, round(float(overlaps[place]), 4)
 
 
+def _fit_finder(documents: DataFrame, items: list[_Passage], rule: LeakRule) -> _LeakFinder:
+    passages, bridges = [], []
+    for item in items:
+        parts = np.array_split(item.terms, math.ceil(len(item.terms) / _LONGEST_PASSAGE))
+        passages += [replace(item, terms=part) for part in parts]
+        for before, after in itertools.pairwise(parts):
+            shifts = np.linspace(0, len(before), _BRIDGES_PER_CUT + 2, dtype=int)[1:-1]
+            bridges += [replace(item, terms=np.append(before[shift:], after[:shift])) for shift in shifts]
+    fitted, bridging = [passage.terms for passage in passages], [bridge.terms for bridge in bridges]
+    return _LeakFinder(fit_latent_index(documents, fitted, rule.rank, bridges=bridging), passages + bridges, rule)
+
+
 def _has_answer(ids: np.ndarray, first_term: int, passage: _Passage) -> bool:
     distance = passage.n_item_terms + len(passage.answer) + len(_REGION)
     return passage.answer.tobytes() in ids[max(first_term - distance, 0) : first_term + distance].tobytes()
@@ -180,15 +195,13 @@ def _benchmark_parts(benchmark: DataFrame, rule: LeakRule) -> Iterator[list[Row]
         yield sorted(own.collect(), key=lambda item: item.text)
 
 
-def _cut_passages(items: list[Row], rule: LeakRule) -> list[_Passage]:
+def _whole_items(items: list[Row]) -> list[_Passage]:
     def split(texts: list[str]) -> list[np.ndarray]:
         ids, lengths = term_ids(texts)
         return np.split(ids, offsets_of(lengths)[1:-1])
 
     texts, answers = split([item.text for item in items]), split([item.answer for item in items])
     return [
-        _Passage(item.item_id, part, answer if len(answer) else terms[-_CLOSING_TERMS:], len(terms))
+        _Passage(item.item_id, terms, answer if len(answer) else terms[-_CLOSING_TERMS:], len(terms))
         for item, terms, answer in zip(items, texts, answers)
-        if len(terms) >= rule.min_terms
-        for part in np.array_split(terms, math.ceil(len(terms) / _LONGEST_PASSAGE))
     ]

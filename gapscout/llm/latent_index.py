@@ -4,7 +4,7 @@ A text is cut into blocks of 16 terms, and each two neighbouring blocks are a pa
 over the benchmark's terms, in which a term counts once per block; other terms only add to a vector's length.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -100,12 +100,17 @@ class LatentIndex:
         return blocks.passage_sums(self.term_vectors) / np.sqrt(blocks.passage_sums(self.idf**2))[:, None]
 
 
-def fit_latent_index(documents: DataFrame, passages: list[np.ndarray], rank: int, seed: int = 0) -> LatentIndex:
+def fit_latent_index(
+    documents: DataFrame, passages: list[np.ndarray], rank: int, seed: int = 0, bridges: Sequence[np.ndarray] = ()
+) -> LatentIndex:
     """Index benchmark ``passages`` of :func:`term_ids` by a randomised SVD of them and all corpus passages.
 
     The benchmark weighs as much as the whole corpus. The random test matrix is first multiplied with the
     benchmark's part alone, which costs no pass. One pass in which each partition applies its passages' Gram matrix
     then suffices for a Nyström factorisation (Halko, Martinsson and Tropp 2011).
+
+    ``bridges`` are further passages made of the same terms. They get probes after those of ``passages``, but take
+    no part in the fit, where they would make their terms seem commoner than they are.
     """
     vocabulary = Vocabulary(np.unique(np.concatenate(passages)))
     texts = documents.select(clean_text().alias("text"))
@@ -127,6 +132,7 @@ def fit_latent_index(documents: DataFrame, passages: list[np.ndarray], rank: int
     counts += np.bincount(np.concatenate(rows), minlength=len(counts))
     idf = np.log((n_passages + len(passages) + 1) / np.maximum(counts, 1)).astype(np.float32)
     idf[:2] = 0, np.median(idf[2:])
+    rows += [np.unique(vocabulary.columns[bridge]) for bridge in bridges]
     weights = [idf[row] / np.linalg.norm(idf[row]) for row in rows]
 
     def project_benchmark(basis: np.ndarray) -> np.ndarray:
@@ -134,7 +140,7 @@ def fit_latent_index(documents: DataFrame, passages: list[np.ndarray], rank: int
 
     def benchmark_gram(basis: np.ndarray) -> np.ndarray:
         product = np.zeros(basis.shape)
-        for row, own, projected in zip(rows, weights, project_benchmark(basis)):
+        for row, own, projected in zip(rows[: len(passages)], weights, project_benchmark(basis)):
             product[row] += np.outer(own, projected)
         return product
 

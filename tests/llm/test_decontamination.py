@@ -46,6 +46,16 @@ def test_a_loose_paraphrase_is_a_leak_only_with_its_answer(spark):
     assert set(bag(find_leaks(documents, benchmark).select("doc_id", "has_answer"))) == {(0, True), (3, False)}
 
 
+def test_a_long_quote_is_a_leak_wherever_it_lies_in_its_item(spark):
+    item = [f"term{number}" for number in range(128)]
+    quotes = [item[24:104], *(item[start : start + 49] for start in range(80))]
+    texts = [f"{prose(n, 30 + n)} {' '.join(quote)} {prose(100 + n, 30)}" for n, quote in enumerate(quotes)]
+    clean = [" ".join(item[54:74]), prose(1, 50_000)]
+    benchmark = literal_rows(spark, [(1, " ".join(item), "forty-two")], f"{BENCHMARK}, answer string")
+    found = mark_contaminated(documents_of(spark, enumerate(texts + clean)), benchmark)
+    assert sorted(row.doc_id for row in found.collect() if row.is_contaminated) == list(range(len(quotes)))
+
+
 def test_the_randomised_svd_finds_the_leading_singular_vectors(spark):
     rng = random.Random(0)
 
