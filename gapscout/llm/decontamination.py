@@ -3,14 +3,16 @@
 Every passage of every document is compared with the benchmark's in the latent space of
 :mod:`gapscout.llm.latent_index`. Around each candidate, the longest common subsequence with the benchmark passage
 is taken, weighted by rarity so that function words prove nothing. A close rendering is a leak by itself, and a
-loose one if the item's answer stands near it.
+loose one if the item's answer stands near it. Items too short for this are looked up verbatim, with their answers.
 
-The benchmark is indexed in parts of bounded size, and the corpus is read three times for each. No text is
-shuffled.
+The benchmark is indexed in parts of bounded size, and the corpus is read three times for each, and once more if
+the part has short items. No text is shuffled.
 """
 
 import itertools
+import logging
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -19,13 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from gapscout.llm.arrays import offsets_of, to_lists
+from gapscout.llm.arrays import offsets_of, owners_of, to_lists
 from gapscout.llm.latent_index import BLOCK_TERMS, Blocks, LatentIndex, fit_latent_index, term_ids
 from gapscout.llm.tasks import clean_text, map_texts, text_digest
+from gapscout.llm.words import RollingHash
 from gapscout.operators.skew import bulky_join, splittable_join
 from gapscout.scratch import materialize
 from gapscout.sources.literals import literal_rows
 
+log = logging.getLogger(__name__)
+
 _LEAK = "item_id long, overlap double, has_answer boolean, cosine double"
 _LONGEST_PASSAGE = 64
 # With so many, any quote of up to three quarters of a passage's length lies whole in some passage.
@@ -44,7 +49,7 @@ class LeakRule:
     # The weighted share of a passage's terms that a leak has in order, without the answer and with it.
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.5
-    # Shorter items can't be told from chance, nor can shorter subsequences of longer ones.
+    # Shorter subsequences can't be told from chance, so shorter items must be verbatim and have their answer near.
     min_terms: int = 8
     characters_per_index: int = 250_000
 
@@ -81,16 +86,27 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
     continued, whose answer is its last four terms. Items are cut into even passages of at most 64 terms, each of
     which can leak, as can the overlapping passages that bridge each cut.
 
-    Items with fewer than ``min_terms``, such as null ones, match nothing.
+    An item with fewer than ``min_terms`` leaks where all its terms stand in a row with its answer near, and has a
+    null ``cosine``. Those that ask nothing can't be matched, and their number is logged: items without terms, and
+    those without an answer that have no more than the four terms that would serve as one.
     """
     leaks = literal_rows(documents.sparkSession, [], f"digest binary, {_LEAK}")
     leaks = documents.select("doc_id").limit(0).unionByName(leaks, allowMissingColumns=True)
-    for items in _benchmark_parts(benchmark, rule):
-        if long_items := [item for item in _whole_items(items) if len(item.terms) >= rule.min_terms]:
-            found = map_texts(_fit_finder(documents, long_items, rule), f"array<struct<{_LEAK}>>").alias("found")
+    n_unmatchable = 0
+    for items in map(_whole_items, _benchmark_parts(benchmark, rule)):
+        finders = []
+        if long_items := [item for item in items if len(item.terms) >= rule.min_terms]:
+            finders.append(_fit_finder(documents, long_items, rule))
+        if short_items := [item for item in items if len(item.terms) < rule.min_terms and item.has_question]:
+            finders.append(_ShortItemFinder(short_items))
+        n_unmatchable += len(items) - len(long_items) - len(short_items)
+        for finder in finders:
+            found = map_texts(finder, f"array<struct<{_LEAK}>>").alias("found")
             found = documents.select("doc_id", text_digest().alias("digest"), found)
             found = found.select("doc_id", "digest", F.inline_outer("found")).where(F.col("overlap").isNotNull())
             leaks = leaks.unionByName(materialize(found))
+    if n_unmatchable:
+        log.warning("%d benchmark items can't be matched: they are empty, or too short with no answer", n_unmatchable)
     return leaks
 
 
@@ -109,6 +125,12 @@ class _Passage:
     terms: np.ndarray
     answer: np.ndarray
     n_item_terms: int
+    # Whether the answer is the item's own closing terms.
+    is_continued: bool
+
+    @property
+    def has_question(self) -> bool:
+        return self.n_item_terms > (len(self.answer) if self.is_continued else 0)
 
 
 class _LeakFinder:
@@ -139,8 +161,7 @@ class _LeakFinder:
                 if has_answer or overlap >= self._rule.min_overlap:
                     leaks.append((passage.item_id, overlap, has_answer, round(cosine, 3)))
                     owners.append(owner)
-        fields = {"item_id": pa.int64(), "overlap": pa.float64(), "has_answer": pa.bool_(), "cosine": pa.float64()}
-        return to_lists(pa.array(leaks, pa.struct(fields)), np.bincount(np.array(owners, int), minlength=len(texts)))
+        return _leak_lists(leaks, owners, len(texts))
 
     def _candidates(self, blocks: Blocks) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """In steps: the first blocks of corpus passages, the benchmark passages near them, and the cosines."""
@@ -166,6 +187,40 @@ class _LeakFinder:
                 yield place, round(float(overlaps[place]), 4)
 
 
+class _ShortItemFinder:
+    """The verbatim search for the short items of one part of the benchmark, as the tasks run it."""
+
+    def __init__(self, items: list[_Passage]):
+        self._items, self._hashes = defaultdict(list), defaultdict(list)
+        for item in items:
+            self._items[item.terms.tobytes()].append(item)
+            self._hashes[len(item.terms)].extend(_run_hashes(item.terms, len(item.terms)))
+
+    def __call__(self, texts: list[str]) -> pa.Array:
+        ids, lengths = term_ids(texts)
+        offsets, owners, found = offsets_of(lengths), owners_of(lengths), {}
+        for n_terms, hashes in self._hashes.items():
+            for start in np.flatnonzero(np.isin(_run_hashes(ids, n_terms), hashes)):
+                owner = owners[start]
+                own, first_term = ids[offsets[owner] : offsets[owner + 1]], start - offsets[owner]
+                quote = own[first_term : first_term + n_terms].tobytes()
+                for number, item in enumerate(self._items.get(quote, ())):
+                    if item.is_continued or _has_answer_beside(own, first_term, item):
+                        found[owner, quote, number] = item.item_id
+        keys = sorted(found)
+        return _leak_lists([(found[key], 1.0, True, None) for key in keys], [key[0] for key in keys], len(texts))
+
+
+def _run_hashes(ids: np.ndarray, n_terms: int) -> np.ndarray:
+    starts = np.arange(len(ids) - n_terms + 1)
+    return RollingHash(ids.view(np.uint64)).between(starts, starts + n_terms)
+
+
+def _leak_lists(leaks: list[tuple], owners: list[int], n_texts: int) -> pa.Array:
+    fields = {"item_id": pa.int64(), "overlap": pa.float64(), "has_answer": pa.bool_(), "cosine": pa.float64()}
+    return to_lists(pa.array(leaks, pa.struct(fields)), np.bincount(np.array(owners, int), minlength=n_texts))
+
+
 def _fit_finder(documents: DataFrame, items: list[_Passage], rule: LeakRule) -> _LeakFinder:
     passages, bridges = [], []
     for item in items:
@@ -183,12 +238,19 @@ def _has_answer(ids: np.ndarray, first_term: int, passage: _Passage) -> bool:
     return passage.answer.tobytes() in ids[max(first_term - distance, 0) : first_term + distance].tobytes()
 
 
+def _has_answer_beside(ids: np.ndarray, first_term: int, item: _Passage) -> bool:
+    """Whether the answer is near a verbatim question but outside it, as a question may name its own answer."""
+    distance, stop = len(item.answer) + len(_REGION), first_term + len(item.terms)
+    sides = ids[max(first_term - distance, 0) : first_term], ids[stop : stop + distance]
+    return any(item.answer.tobytes() in side.tobytes() for side in sides)
+
+
 def _benchmark_parts(benchmark: DataFrame, rule: LeakRule) -> Iterator[list[Row]]:
     """The distinct items, in hashed parts of about ``characters_per_index``."""
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit("")
     item_id = F.col("item_id").cast("long")
     items = benchmark.select(item_id, clean_text().alias("text"), clean_text(answer).alias("answer")).distinct()
-    (n_characters,) = items.agg(F.sum(F.length("text") + F.length("answer"))).first()
+    (n_characters,) = items.agg(F.sum(F.greatest(F.length("text") + F.length("answer"), F.lit(1)))).first()
     n_parts = math.ceil((n_characters or 0) / rule.characters_per_index)
     for part in range(n_parts):
         own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_parts)) == part)
@@ -202,6 +264,6 @@ def _whole_items(items: list[Row]) -> list[_Passage]:
 
     texts, answers = split([item.text for item in items]), split([item.answer for item in items])
     return [
-        _Passage(item.item_id, terms, answer if len(answer) else terms[-_CLOSING_TERMS:], len(terms))
+        _Passage(item.item_id, terms, answer if len(answer) else terms[-_CLOSING_TERMS:], len(terms), not len(answer))
         for item, terms, answer in zip(items, texts, answers)
     ]

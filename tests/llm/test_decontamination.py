@@ -56,6 +56,26 @@ def test_a_long_quote_is_a_leak_wherever_it_lies_in_its_item(spark):
     assert sorted(row.doc_id for row in found.collect() if row.is_contaminated) == list(range(len(quotes)))
 
 
+def test_a_short_item_is_a_leak_if_it_is_verbatim_and_its_answer_is_near(spark, caplog):
+    question, saying = "Which river runs through old Tarvelin town?", "Slow geese never cross wet bridges"
+    items = [(1, question, "The Orm"), (2, "Teal or mauve?", "teal"), (3, saying, None), (4, prose(1, 30), None)]
+    benchmark = literal_rows(spark, [*items, (5, "the Orm", None), (6, None, "teal")], f"{BENCHMARK}, answer string")
+    cases = [
+        (f"{prose(2, 50)} {question.upper()} It is the Orm. {prose(3, 50)}", [1]),
+        (f"Teal. That answers: teal or mauve? {saying}! {prose(1, 30)}", [2, 3, 4]),
+        (f"{question} Nobody knows.", []),
+        (f"{question} {prose(4, 300)} the Orm", []),
+        ("Which road runs through old Tarvelin town? The Orm.", []),
+        ("Teal or mauve?", []),
+        ("Slow geese never", []),
+        ("cross wet bridges", []),
+        (None, []),
+    ]
+    found = mark_contaminated(documents_of(spark, enumerate(text for text, _ in cases)).coalesce(1), benchmark)
+    assert [row.item_ids for row in sorted(found.collect())] == [item_ids for _, item_ids in cases]
+    assert "2 benchmark items can't be matched" in caplog.text
+
+
 def test_the_randomised_svd_finds_the_leading_singular_vectors(spark):
     rng = random.Random(0)
 
