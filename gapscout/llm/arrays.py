@@ -1,5 +1,8 @@
 """Ragged arrays in numpy, and their way from and to Arrow."""
 
+import itertools
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,6 +31,18 @@ def ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def slices_by_cost(costs: np.ndarray, budget: int) -> Iterator[slice]:
+    """Consecutive slices of the elements, each of which costs less than ``budget`` without its last one."""
+    firsts = np.flatnonzero(np.diff(offsets_of(costs)[:-1] // budget, prepend=-1))
+    return itertools.starmap(slice, itertools.pairwise([*firsts.tolist(), len(costs)]))
+
+
+def to_binaries(content: bytes, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    """The bytes from each of the 64-bit ``offsets`` to the next, without copying them."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def to_lists(values: np.ndarray | pa.Array, lengths) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 

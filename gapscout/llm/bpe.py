@@ -1,6 +1,5 @@
 """Byte-level BPE encoding and decoding of a text column. Nothing is shuffled."""
 
-import os
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
 from hashlib import sha256
@@ -10,10 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from gapscout.llm.arrays import offsets_of, to_lists
+from gapscout.llm.corpus import read_tokenizer_file
 from gapscout.llm.split_pattern import SPLIT_PATTERN, split_pieces
 from gapscout.llm.tasks import map_arrays, map_texts, replace_texts
 from gapscout.llm.transducer import MergeTransducer, StreamDecoder, parse_ranks
-from gapscout.scratch import hadoop_path
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 _MAX_REMEMBERED_PIECES = 100_000
@@ -29,13 +28,7 @@ class Tokenizer:
     @classmethod
     def load(cls, spark: SparkSession, name: str = MULTILINGUAL_RANKS, folder: str | None = None) -> "Tokenizer":
         """Read a rank file from any folder that Spark can reach, or else from the local one in ``TOKENIZER_DIR``."""
-        folder = folder or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
-        file_system, path = hadoop_path(spark, f"{folder}/{name}")
-        stream = file_system.open(path)
-        try:
-            return cls(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return cls(read_tokenizer_file(spark, name, folder))
 
     def encode(self, text: Column | str = "text") -> Column:
         """The ids of a whole text, without special tokens: none for a null or empty one."""

@@ -1,8 +1,12 @@
-"""A folder that holds each table of a corpus as ``<name>.parquet``."""
+"""The inputs of corpus jobs: a folder that holds each table as ``<name>.parquet``, and tokenizer files."""
+
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapscout.scratch import hadoop_path
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``."""
@@ -16,3 +20,14 @@ def is_held_out() -> Column:
 
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "labels").where(~is_held_out())
+
+
+def read_tokenizer_file(spark: SparkSession, name: str, folder: str | None = None) -> bytes:
+    """A file from any folder that Spark can reach, or else from the local one in ``TOKENIZER_DIR``."""
+    folder = folder or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
+    file_system, path = hadoop_path(spark, f"{folder}/{name}")
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()

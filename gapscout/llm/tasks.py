@@ -3,25 +3,20 @@
 A session that hasn't chosen a size for its Arrow batches is given a small one, on which no result depends.
 """
 
-import io
 import itertools
 import math
-import zipfile
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gapscout.scratch import hadoop_path, new_folder
+from gapscout.workers import ship_package
 
 # Small enough for the arrays made from a chunk to stay in the processor's cache.
 _CHUNK_BYTES = 2**19
@@ -149,27 +144,6 @@ def _task_schema(rows: DataFrame, schema: str) -> pa.Schema:
 
 
 def _prepare_workers(spark: SparkSession) -> None:
-    _ship_package(spark.sparkContext)
+    ship_package(spark.sparkContext)
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
-
-
-@cache
-def _ship_package(context: SparkContext) -> None:
-    """Let the Python workers import this package also where it isn't installed."""
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
-        # It runs from an archive, which spark-submit has handed out already.
-        return
-    with zipfile.ZipFile(content := io.BytesIO(), "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    spark = SparkSession.active()
-    file_system, path = hadoop_path(spark, location := f"{new_folder(spark, 'code')}.zip")
-    stream = file_system.create(path)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    file_system.deleteOnExit(path)
-    context.addPyFile(location)

@@ -7,7 +7,7 @@ from functools import cache, cached_property
 
 import numpy as np
 
-from gapscout.llm.arrays import mix, offsets_of, owners_of
+from gapscout.llm.arrays import mix, offsets_of, owners_of, to_binaries
 
 _BASE = 0x9E3779B97F4A7C15
 _N_STORED_POWERS = 2**20
@@ -69,6 +69,26 @@ class Words:
         return mix(~self._rolling.between(self.starts, np.minimum(self.stops, self.starts + length)))
 
 
+class ExactWords:
+    """The runs between ``separators`` in some encoded texts, as ``strings`` instead of hashes.
+
+    ``offsets`` has the number of each text's first word, and ``stops`` where in its text each word ends.
+    """
+
+    def __init__(self, texts: list[bytes], separators: bytes):
+        content = separators[:1].join([*texts, b""])
+        is_in_word = content.translate(bytes(byte not in separators for byte in range(256)))
+        starts, self._stops = _runs(np.frombuffer(is_in_word, np.uint8))
+        self._text_starts = offsets_of([len(text) + 1 for text in texts])
+        self.offsets = np.searchsorted(starts, self._text_starts)
+        self.counts = np.diff(self.offsets)
+        self.strings = to_binaries(content.translate(None, separators), offsets_of(self._stops - starts))
+
+    @cached_property
+    def stops(self) -> np.ndarray:
+        return self._stops - np.repeat(self._text_starts[:-1], self.counts)
+
+
 def spaced_words(characters: Characters) -> Words:
     """The runs between ASCII white space, with A to Z in lower case."""
     folded = _ascii_folding().take(characters.codes)
