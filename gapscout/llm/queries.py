@@ -11,12 +11,16 @@ from gapscout.llm.bpe import Tokenizer, encode_documents
 from gapscout.llm.corpus import is_held_out, read_table, training_labels
 from gapscout.llm.decontamination import mark_contaminated
 from gapscout.llm.jaccard import ShingleRule, near_duplicate_groups
+from gapscout.llm.json_tokenizer import JsonTokenizer
 from gapscout.llm.language import fit_text_model, identify_languages
+from gapscout.llm.lexical_search import rank_documents
 from gapscout.llm.neighbours import nearest_neighbours
 from gapscout.llm.quality import score_quality
 from gapscout.llm.repeats import remove_repeats
 from gapscout.llm.secret_scan import PATTERN_KINDS, find_secrets
 from gapscout.llm.sharding import assign_shards
+from gapscout.llm.token_store import write_token_store
+from gapscout.scratch import temporary_folder
 
 N_SHARDS = 16
 QUERY_EVERY = 20
@@ -105,3 +109,15 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether every document quotes or paraphrases benchmark items, and which."""
     return mark_contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that score highest under BM25 for every benchmark item."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place, length and checksum, as read back from a newly written token store."""
+    documents, scratch = read_table(spark, folder, "documents"), temporary_folder(spark, "tokens")
+    stored = write_token_store(documents, JsonTokenizer.load(spark), scratch).documents(as_bytes=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
