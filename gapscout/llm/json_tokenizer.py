@@ -1,10 +1,14 @@
 """Token ids from any tokenizer file of the ``tokenizers`` library.
 
-A byte-level tokenizer never merges across the start of a word. Its texts are therefore cut there, and the library
-is asked once per distinct piece, which gives the same ids several times faster. Other tokenizers get whole texts.
+A byte-level tokenizer never merges across the start or the end of a word. Its texts are therefore cut there, and the
+library is asked once per distinct piece, which gives the same ids several times faster. Other tokenizers get whole
+texts.
 """
 
 import json
+import re
+import string
+import struct
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -19,8 +23,14 @@ BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 _MAX_REMEMBERED_PIECES = 400_000
 _LONGEST_REMEMBERED_PIECE = 48
-# The bytes with which a control or white-space character can begin in UTF-8.
-_MAY_BE_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# A byte-level vocabulary spells bytes as Latin-1, and the invisible ones as the code points from 256 on.
+_BYTE_SYMBOLS = {byte: code for code, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD], 256)}
+# Latin, Greek and Cyrillic letters, on which all versions of Unicode agree.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-žΑ-ΡΣ-ώЀ-џ]+")
+_OCTETS = np.arange(256)
+# All bytes but those with which a control or white-space character can begin in UTF-8.
+_IS_VISIBLE = ~np.isin(_OCTETS, [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(_OCTETS, list(string.ascii_letters.encode()))
 
 
 @dataclass(frozen=True)
@@ -39,12 +49,12 @@ class JsonTokenizer:
         """The ids of whole texts, one after another, and how many each has. No special token or padding is added."""
         encoder, encoded = _encoder(self.definition), [text.encode() for text in texts]
         content, text_starts = b"".join(encoded), offsets_of(list(map(len, encoded)))
-        is_cut = np.zeros(len(content) + 1, bool)
+        is_cut, pairs = np.zeros(len(content) + 1, bool), _byte_pairs(content)
+        is_cut[:-2] = encoder.cuts_before.take(pairs)
+        # The last byte of a text makes no pair with the first of the next.
+        is_cut[text_starts - 1] = False
+        is_cut[1:-1] |= encoder.cuts_within.take(pairs)
         is_cut[text_starts] = True
-        if encoder.keeps_words_apart:
-            octets = np.frombuffer(content, np.uint8)
-            spaces = np.flatnonzero(octets[:-1] == ord(" "))
-            is_cut[spaces[~_MAY_BE_BLANK[octets[spaces + 1]]]] = True
         pieces = to_binaries(content, cuts := np.flatnonzero(is_cut)).dictionary_encode()
 
         known = list(map(encoder.__getitem__, pieces.dictionary.to_numpy(zero_copy_only=False)))
@@ -61,15 +71,28 @@ class _Encoder(dict):
         self.library = tokenizers.Tokenizer.from_buffer(definition)
         self.library.no_truncation()
         self.library.no_padding()
-        self.keeps_words_apart = _keeps_words_apart(json.loads(definition))
+        parsed = json.loads(definition)
+        self.cuts_before, self.cuts_within = _safe_cuts(parsed)
+        self._word_model = self.library.model if _keeps_words_apart(parsed) else None
 
     def __missing__(self, piece: bytes) -> bytes:
-        ids = np.array(self.library.encode(piece.decode(), add_special_tokens=False).ids, ID_TYPE).tobytes()
+        text = piece.decode()
+        if self._word_model and _PLAIN_WORD.fullmatch(text):
+            # It needs no splitting, which is most of what the library's whole pipeline costs.
+            ids = [token.id for token in self._word_model.tokenize(piece.decode("latin-1").translate(_BYTE_SYMBOLS))]
+        else:
+            ids = self.library.encode(text, add_special_tokens=False).ids
+        packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(piece) <= _LONGEST_REMEMBERED_PIECE:
             if len(self) >= _MAX_REMEMBERED_PIECES:
-                self.clear()
-            self[piece] = ids
-        return ids
+                self._forget_newest()
+            self[piece] = packed
+        return packed
+
+    def _forget_newest(self) -> None:
+        """Frequent pieces are met early, so it is the later half that goes."""
+        for _ in range(len(self) // 2):
+            self.popitem()
 
 
 @lru_cache(maxsize=1)
@@ -78,16 +101,39 @@ def _encoder(definition: bytes) -> _Encoder:
     return _Encoder(definition)
 
 
+def _byte_pairs(content: bytes) -> np.ndarray:
+    """Each byte together with the next, as a number of 16 bits."""
+    octets = np.frombuffer(content, np.uint8)
+    return octets[:-1].astype(np.uint16) << 8 | octets[1:]
+
+
+def _safe_cuts(definition: dict) -> tuple[np.ndarray, np.ndarray]:
+    """For every pair of bytes, whether a cut before it, and one within it, leaves the ids as they are."""
+    before, within = np.zeros((2, 256, 256), bool)
+    if _keeps_words_apart(definition):
+        markers = [token["content"].encode() for token in definition.get("added_tokens", [])]
+        # White space is split otherwise before an added token than before a word.
+        starts_word = _IS_VISIBLE & ~np.isin(_OCTETS, [marker[0] for marker in markers])
+        before[list(b" \n")] = within[ord("\n")] = starts_word
+        within[_IS_LETTER] = (_OCTETS < 0x80) & ~_IS_LETTER
+        for marker in markers:
+            within.flat[_byte_pairs(marker)] = False
+    return before.ravel(), within.ravel()
+
+
 def _keeps_words_apart(definition: dict) -> bool:
-    """Whether nothing before a space and a visible character sways the ids from that space on, nor the reverse."""
+    """Whether the tokenizer splits into runs of letters, digits, signs and white space, and does nothing else."""
     splitter = definition.get("pre_tokenizer") or {}
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space", True)
-        and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
-            for token in definition.get("added_tokens", [])
-        )
+        and all(map(_is_plain_marker, definition.get("added_tokens", [])))
     )
+
+
+def _is_plain_marker(token: dict) -> bool:
+    """Whether an added token is no word, holds no white space and is matched whatever stands around it."""
+    content, looks_around = token["content"], token["lstrip"] or token["rstrip"] or token["single_word"]
+    return content.split() == [content] and not content.isalpha() and not looks_around

@@ -11,10 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 import tokenizers
 import zstandard
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
+from gapscout.llm import json_tokenizer
 from gapscout.llm.json_tokenizer import BYTE_LEVEL_FILE, JsonTokenizer
 from gapscout.llm.planes import PlaneCodec
 from gapscout.llm.queries import stored_token_ids
@@ -27,6 +28,7 @@ LIBRARY = tokenizers.Tokenizer.from_buffer(TOKENIZER.definition)
 SMALL = StoreLayout(ids_per_block=100, ids_per_chunk=700)
 ROWS = [(doc_id, prose(doc_id, doc_id % 90)) for doc_id in random.Random(1).sample(range(-500, 500), 300)]
 AWKWARD = [*" \t\n\r\x1c\x85\xa0   　", " ", " ", "'s", "'", "a", "é", "7", "—", "<|endoftext|>"]
+AWKWARD += ["\n", "\n", "word", "'re", "l", ",", "_", "|>"]
 
 
 def ids_of(text: str | None, library: tokenizers.Tokenizer = LIBRARY) -> list[int]:
@@ -44,8 +46,10 @@ def folder(spark, tmp_path_factory) -> Path:
     return location
 
 
-@settings(max_examples=500, deadline=None)
+@settings(max_examples=1000, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3), max_size=12).map("".join), max_size=4))
+@example(["\n\n", "0"])
+@example(["a\n\n<|endoftext|>\n\n<b"])
 def test_encoding_by_pieces_equals_encoding_whole_texts(texts):
     ids, counts = TOKENIZER.encode(texts)
     assert ids.tolist() == [token for text in texts for token in ids_of(text)]
@@ -61,6 +65,19 @@ def test_tokenizers_that_look_across_words_get_whole_texts():
         assert JsonTokenizer(definition).encode([text])[0].tolist() == expected
 
 
+def test_an_added_token_that_is_a_word_is_still_found():
+    library = tokenizers.Tokenizer.from_buffer(TOKENIZER.definition)
+    library.add_tokens(["venlo"])
+    text = "venlo, bavenlomi\nvenlo"
+    assert JsonTokenizer(library.to_str().encode()).encode([text])[0].tolist() == ids_of(text, library)
+
+
+def test_a_full_memory_of_pieces_changes_no_id(monkeypatch):
+    monkeypatch.setattr(json_tokenizer, "_MAX_REMEMBERED_PIECES", 20)
+    text = prose(5, 3_000)
+    assert TOKENIZER.encode([text])[0].tolist() == ids_of(text)
+
+
 @pytest.mark.parametrize("plane_bits", [1, 8])
 @pytest.mark.parametrize("id_bits", [1, 16, 17, 32])
 def test_any_stretch_survives_its_planes(id_bits, plane_bits):
