@@ -1,11 +1,11 @@
 """Loading landed API responses into the fact table, a whole date at a time."""
 
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gapscout.functions.times import instant
@@ -34,22 +34,32 @@ def load_responses(
     """Replace the newest final date, or every date of a ``backfill``, by its latest good pull.
 
     A date without a good pull keeps its stored rows. Dates are loaded in groups, oldest first, and noted
-    in the load log once they are stored. A restart with the same run time passes over the noted dates,
-    unless the responses that have landed for them are others by now.
+    in the load log once they are stored. A restart with the same run time passes over a date if its last
+    load was by this run and from the very responses that have landed for it now.
     """
     facts, load_log = warehouse.table(tables.FACTS), warehouse.table(tables.LOAD_LOG)
     in_range = responses.where(F.col("search_date").between(*settings.load_dates(backfill)))
     fingerprint = F.xxhash64(F.sum(F.xxhash64("response_id", "pulled_at").cast("decimal(28)")))
     landed = dict(in_range.groupBy("search_date").agg(fingerprint).collect())
-    report = LoadReport(_finished_dates(load_log, landed, settings))
+    last_loads = _last_loads(load_log, list(landed), settings)
+    finished = (day for day, load in last_loads.items() if load.is_of_this_run and load.fingerprint == landed[day])
+    report = LoadReport(sorted(finished))
     pending, group_size = sorted(landed.keys() - report.already_loaded), settings.load.dates_per_commit
+    entry_numbers = count(max((load.entry_no or 0 for load in last_loads.values()), default=0) + 1)
+
+    def note(loads: list[tuple]) -> None:
+        entries = [(day, settings.run_time, *outcome, next(entry_numbers)) for day, *outcome in loads]
+        if entries:
+            load_log.append(literal_rows(warehouse.spark, entries, load_log.spec.schema).coalesce(1))
 
     for start in range(0, len(pending), group_size):
-        group = responses.where(F.col("search_date").isin(pending[start : start + group_size]))
+        dates = pending[start : start + group_size]
+        # A stop after the write must not leave an older entry to vouch for the new rows.
+        note([(day, None, None) for day in dates if day in last_loads])
         with short_lived_scratch():
-            written, skipped = _replace_dates(facts, parse_and_set_aside(warehouse, group), settings)
-        entries = [(day, settings.run_time, landed[day], n_rows) for day, n_rows in written.items()]
-        load_log.append(literal_rows(warehouse.spark, entries, load_log.spec.schema).coalesce(1))
+            parsed = parse_and_set_aside(warehouse, responses.where(F.col("search_date").isin(dates)))
+            written, skipped = _replace_dates(facts, parsed, settings)
+        note([(day, landed[day], n_rows) for day, n_rows in written.items()])
         report.rows_per_date |= written
         report.skipped_pulls |= skipped
     return report
@@ -62,10 +72,11 @@ def parse_and_set_aside(warehouse: Warehouse, responses: DataFrame) -> DataFrame
     return parsed
 
 
-def _finished_dates(load_log: Table, landed: Mapping[date, int], settings: Settings) -> list[date]:
-    of_this_run = load_log.read([settings.run_date]).where(F.col("ingested_at") == instant(settings.run_time))
-    noted = of_this_run.select("search_date", "fingerprint").collect()
-    return sorted({day for day, landed_then in noted if landed.get(day) == landed_then})
+def _last_loads(load_log: Table, dates: list[date], settings: Settings) -> dict[date, Row]:
+    is_of_this_run = (F.col("ingested_at") == instant(settings.run_time)).alias("is_of_this_run")
+    entries = load_log.read().where(F.col("search_date").isin(dates)).groupBy("search_date")
+    last = entries.agg(F.max(F.struct("entry_no", is_of_this_run, "fingerprint")))
+    return dict(last.collect()) if load_log.partitions() else {}
 
 
 def _replace_dates(

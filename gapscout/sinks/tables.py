@@ -1,5 +1,7 @@
 """The layouts of the tables that the batch jobs write."""
 
+from dataclasses import replace
+
 from pyspark.sql.types import (
     BooleanType,
     DateType,
@@ -24,14 +26,16 @@ def per_trend_table(name: str, measures: StructType) -> TableSpec:
 
 FACTS = TableSpec("search_daily", schemas.SEARCH_FACTS, ("search_date",))
 
-# A row per date and load: a fingerprint of the responses that had landed, and how many facts were written.
+# A row per date and load: a fingerprint of the responses that had landed, and how many facts were written. A date's
+# greatest entry_no tells what it holds now; without a fingerprint, that entry marks a load that may not have ended.
 LOAD_LOG = TableSpec(
     "load_log",
     StructType()
     .add("search_date", DateType())
     .add("ingested_at", TimestampType())
     .add("fingerprint", LongType())
-    .add("n_rows", LongType()),
+    .add("n_rows", LongType())
+    .add("entry_no", LongType()),
     ("run_date",),
     {"run_date": lambda: utc_date("ingested_at")},
 )
@@ -40,6 +44,9 @@ GAPS = TableSpec(
     "coverage_gaps", schemas.GAP_ROWS, ("run_date",), {"run_date": lambda: utc_date("calculated_at")}
 )
 
+# The matches that a repair took out of the results, as they were stored, and why.
+DROPPED_MATCHES = replace(GAPS, name="dropped_matches", schema=StructType([*GAPS.schema]).add("reason", StringType()))
+
 # The trends of each run that had to be matched without the classifier.
 FALLBACK_TRENDS = TableSpec(
     "fallback_trends",

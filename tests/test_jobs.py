@@ -107,6 +107,24 @@ def test_a_finished_date_is_loaded_again_after_new_responses_or_a_clear(spark, w
     assert load(first, response(3, body("corrected"), pulled_at=moment(23))) == [("corrected",)]
 
 
+@pytest.mark.parametrize("interlude", ["finished", "stopped", "by another run"])
+def test_a_rerun_undoes_a_pull_that_was_withdrawn(spark, warehouse, interlude):
+    def load(*landed: dict, settings=SETTINGS) -> None:
+        load_responses(warehouse, frame(spark, schemas.API_RESPONSES, list(landed)), settings)
+
+    first, withdrawn = response(1, body("first")), response(2, body("withdrawn"), pulled_at=moment(22))
+    load(first)
+    if interlude == "stopped":
+        with stop_after_write(FACTS), pytest.raises(Stopped):
+            load(first, withdrawn)
+    else:
+        hours = 12 if interlude == "finished" else 13
+        load(first, withdrawn, settings=replace(SETTINGS, run_time=moment(21, hours=hours)))
+    assert rows_of(warehouse.read(FACTS), "query") == [("withdrawn",)]
+    load(first)
+    assert rows_of(warehouse.read(FACTS), "query") == [("first",)]
+
+
 def test_fetched_pages_load_back_whole_and_a_failed_request_spoils_only_its_date(spark, warehouse, tmp_path):
     def made_up_api(site: str, request: dict) -> dict:
         if (site, request["startDate"], request["startRow"]) == ("large", "2025-06-27", 2):
