@@ -13,6 +13,8 @@ from gapscout.session import shuffle_partitions
 from gapscout.tally import Tally
 
 ROWS_PER_STRIP = 500
+ROWS_PER_TASK = 2_000_000
+_SAMPLED_ROWS_PER_TASK = 100
 _PAIRS_PER_TASK = 50_000_000
 # Keys beyond these are joined untiled, each making less than a thousandth of the pairs.
 _MAX_TILED_KEYS = 1_000
@@ -22,6 +24,17 @@ _HASH_ENTRY_BYTES = 32
 _MAX_BROADCAST_FAN_OUT = 10
 
 
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> list[int]:
+    """The ``xxhash64`` of the keys that are too large for one task, for choosing between two exact plans.
+
+    Sizes are estimated from a thin sample, so next to nothing is shuffled. At most the thousand largest are named.
+    """
+    fraction = min(_SAMPLED_ROWS_PER_TASK / rows_per_task, 1.0)
+    sizes = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction, seed=0).groupBy("key_hash").count()
+    hot = sizes.where(F.col("count") > fraction * rows_per_task).orderBy(F.desc("count"))
+    return [key.key_hash for key in hot.take(_MAX_TILED_KEYS)]
+
+
 def splittable_join(rows: DataFrame, lookup: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to an aggregate that has one row or few per key.
 
@@ -29,7 +42,7 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, keys: str | list[str], h
     aggregation before or after it. Joining on a hash of the keys as well gives it a partitioning of its own.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    key_hash = F.hash(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    key_hash = F.hash(*(F.col(key).cast(dict(rows.dtypes)[key]) for key in keys))
     left, right = rows.withColumn("_key_hash", key_hash), lookup.withColumn("_key_hash", key_hash)
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 

@@ -10,7 +10,7 @@ from gapscout.operators.matching import CANDIDATE_COLUMNS
 from gapscout.schemas import MATCH_KEY, QUESTION_KEY, TREND_KEY
 from gapscout.settings import MatchRule, Publication
 
-YES, NO, FAILED = "yes", "no", "failed"
+YES, NO, FAILED, NEVER_ASKED = "yes", "no", "failed", "never_asked"
 BY_MODEL, BY_FALLBACK = "model", "fallback"
 
 # Takes the rows of build_prompts and returns a log of answers in the layout of schemas.MODEL_ANSWERS.
@@ -28,12 +28,15 @@ def build_prompts(candidates: DataFrame, articles: DataFrame, publication: Publi
     return described.select(*MATCH_KEY, classifier_prompt(publication).alias("prompt"))
 
 
+def verdict_log(answers: DataFrame) -> DataFrame:
+    """Each answer reduced to its ``verdict``, which keeps the free text out of sorts and shuffles."""
+    verdict = F.when(~F.col("ok"), FAILED).when(answer_starts_with("answer", YES), YES).otherwise(NO)
+    return answers.select(*QUESTION_KEY, "answered_at", "answer_id", verdict.alias("verdict"))
+
+
 def latest_verdicts(answers: DataFrame) -> DataFrame:
     """One row per search and article in the log, with the ``verdict`` of its latest answer."""
-    verdict = F.when(~F.col("ok"), FAILED).when(answer_starts_with("answer", YES), YES).otherwise(NO)
-    # Reducing each answer to its verdict first keeps the free text out of the sort and the shuffle.
-    entries = answers.select(*QUESTION_KEY, "answered_at", "answer_id", verdict.alias("verdict"))
-    latest = entries.groupBy(*QUESTION_KEY).agg(
+    latest = verdict_log(answers).groupBy(*QUESTION_KEY).agg(
         F.max(F.struct("answered_at", "answer_id", "verdict")).alias("latest"), F.count("*").alias("n_answers")
     )
     return latest.select(*QUESTION_KEY, "latest.verdict", "latest.answered_at", "n_answers")

@@ -5,9 +5,12 @@ from pyspark.sql import functions as F
 
 from gapscout.functions.coverage import is_covered
 from gapscout.functions.times import hours_since, instant, utc_date
+from gapscout.operators.as_of import as_of_join
 from gapscout.operators.ranking import with_running_total
 from gapscout.operators.skew import lookup_join
-from gapscout.schemas import MATCH_KEY, TREND_KEY
+from gapscout.operators.verdicts import NEVER_ASKED, verdict_log
+from gapscout.schemas import MATCH_KEY, QUESTION_KEY, TREND_KEY
+from gapscout.scratch import materialize
 from gapscout.settings import Settings
 
 _ABSENT = "absent"
@@ -106,6 +109,23 @@ def match_periods(results: DataFrame) -> DataFrame:
     return periods.drop("period")
 
 
+def match_verdicts(results: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each stored match with the answer and ``verdict`` in force when it was stored, and the ``current_verdict``.
+
+    An answer is in force from the instant at which it was given until the pair's next one, so a failed call hides
+    earlier answers. Of simultaneous answers, the one with the greatest id counts.
+    """
+    matches = results.where(is_covered() & F.col("article_id").isNotNull()).select(*MATCH_KEY, "calculated_at")
+    stored = materialize(matches.distinct())
+    return as_of_join(stored, verdict_log(answers), QUESTION_KEY, "calculated_at", ["answered_at", "answer_id"]).select(
+        *stored.columns,
+        "in_force.answer_id",
+        "in_force.answered_at",
+        F.coalesce("in_force.verdict", F.lit(NEVER_ASKED)).alias("verdict"),
+        F.coalesce("latest.verdict", F.lit(NEVER_ASKED)).alias("current_verdict"),
+    )
+
+
 def _latest_run_date(results: DataFrame) -> Column:
     return results.agg(utc_date(F.max("calculated_at"))).scalar()
 

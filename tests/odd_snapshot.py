@@ -36,6 +36,7 @@ def write_odd_snapshot(folder: Path, seed: int) -> Path:
         ),
         "brand_terms": [{"term": "gazette"}, {"term": "unused"}],
     }
+    tables["gap_history"] += _results_of_real_articles(Random(seed), tables["cms_articles"])
     for name, rows in tables.items():
         has_unique_key = name in ("model_answers", "export_queries", "export_chart", "brand_terms")
         repeated = rows if has_unique_key else rows + random.sample(rows, len(rows) // 15)
@@ -136,6 +137,14 @@ def _results(random: Random) -> list[dict]:
     return rows
 
 
+def _results_of_real_articles(random: Random, articles: list[dict]) -> list[dict]:
+    """Matches that name articles of the CMS, half of them from runs amid the answers."""
+    rows = [row | {"article_id": random.choice(articles)["article_id"]} for row in _results(random) if row["article_id"]]
+    for row in rows[::2]:
+        row["calculated_at"] -= timedelta(days=18)
+    return rows
+
+
 def _responses(random: Random) -> list[dict]:
     def element() -> dict:
         metrics = {"clicks": random.choice([1, 3.9, -1.5, None]), "impressions": random.choice([9, 900.0]), "ctr": 0.1}
