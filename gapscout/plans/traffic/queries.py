@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gapscout.operators.routing import propagate_sections
 from gapscout.plans.snapshot import Snapshot
-from gapscout.reports import traffic
+from gapscout.reports import breakdowns, traffic
 
 
 def trend_landing_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,3 +52,19 @@ def approx_spike_ratio_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of each day's spread of spike ratios, which shows how unusual a spike is."""
     data = Snapshot(spark, folder)
     return traffic.spike_ratio_quantiles(data.facts(), data.settings)
+
+
+def traffic_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic by site, section and week, with every subtotal and the grand total."""
+    data = Snapshot(spark, folder)
+    return breakdowns.traffic_subtotals(data.facts(), data.read("cms_articles"))
+
+
+def approx_site_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimates of how many searches each pair of sites shares, month by month."""
+    return breakdowns.site_overlap(Snapshot(spark, folder).facts())
+
+
+def page_parameter_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """The traffic that lands on campaign, feed and other tagged addresses, by parameter."""
+    return breakdowns.parameter_traffic(Snapshot(spark, folder).facts())
