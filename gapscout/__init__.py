@@ -2,12 +2,24 @@
 
 from gapscout.settings import (
     ArticleRule,
+    ClickLagRule,
     LoadRule,
     MatchRule,
     Publication,
     SeedRule,
     Settings,
+    ShiftRule,
     SpikeRule,
 )
 
-__all__ = ["ArticleRule", "LoadRule", "MatchRule", "Publication", "SeedRule", "Settings", "SpikeRule"]
+__all__ = [
+    "ArticleRule",
+    "ClickLagRule",
+    "LoadRule",
+    "MatchRule",
+    "Publication",
+    "SeedRule",
+    "Settings",
+    "ShiftRule",
+    "SpikeRule",
+]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gapscout.functions.times import midnight
 from gapscout.jobs.trend_update import update_trends
 from gapscout.operators import detectors, trends
+from gapscout.operators.level_shifts import level_shifts
 from gapscout.operators.spelling import spelling_variants
 from gapscout.operators.stories import cluster_stories
 from gapscout.plans.snapshot import Snapshot
@@ -95,3 +96,9 @@ def trend_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
 def trend_story_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Each trend with the story that it is one wording of."""
     return cluster_stories(Snapshot(spark, folder).trends())
+
+
+def query_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """The dates on which a search's demand moved to a lasting new level, up or down."""
+    data = Snapshot(spark, folder)
+    return level_shifts(data.facts(), data.settings)

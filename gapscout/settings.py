@@ -23,6 +23,19 @@ class SpikeRule:
             raise ValueError("min_baseline_dates must lie between 1 and baseline_dates")
 
 
+@dataclass(frozen=True)
+class ShiftRule:
+    """When a change of level counts as lasting. A cut costs a multiple of the series' median, but at least a floor."""
+
+    min_dates: int = 14
+    penalty_factor: int = 3
+    min_penalty: int = 50
+
+    def __post_init__(self) -> None:
+        if self.min_dates < 1 or self.penalty_factor < 0 or self.min_penalty < 0:
+            raise ValueError("min_dates must be positive, and the penalties must not be negative")
+
+
 @dataclass(frozen=True)
 class MatchRule:
     """When an article is a candidate for a trend, and when keywords alone confirm it."""
@@ -47,6 +60,20 @@ class ArticleRule:
     lookback_days: int = 120
     # Sections that are searched for every day, whatever the news.
     evergreen_sections: tuple[str, ...] = ("Obituaries", "Games", "Puzzles", "Weather", "Wires")
+    # The longest pause between two articles of one author's burst.
+    burst_pause_hours: float = 6
+
+
+@dataclass(frozen=True)
+class ClickLagRule:
+    """Up to which age an article's clicks are followed, and how many days more its facts are waited for."""
+
+    max_age_days: int = 14
+    grace_days: int = 3
+
+    def __post_init__(self) -> None:
+        if self.max_age_days < 0 or self.grace_days < 0:
+            raise ValueError("max_age_days and grace_days must not be negative")
 
 
 @dataclass(frozen=True)
@@ -58,6 +85,8 @@ class LoadRule:
     rows_per_request: int = 25_000
     concurrent_requests: int = 8
     dates_per_commit: int = 15
+    # A site whose next pull takes longer than this has an outage.
+    pull_interval_hours: int = 24
 
 
 @dataclass(frozen=True)
@@ -86,6 +115,8 @@ class Settings:
     spike: SpikeRule = SpikeRule()
     match: MatchRule = MatchRule()
     articles: ArticleRule = ArticleRule()
+    shift: ShiftRule = ShiftRule()
+    click_lag: ClickLagRule = ClickLagRule()
     load: LoadRule = LoadRule()
     seed: SeedRule = SeedRule()
     publication: Publication = Publication()
