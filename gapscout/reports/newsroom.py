@@ -1,4 +1,6 @@
-"""Scorecards of the newsroom's response. Each trend is judged by the latest run that has it."""
+"""Scorecards of the newsroom's response. A stored trend is judged by the latest run that has it."""
+
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,11 +9,15 @@ from gapscout.functions.coverage import TIMELY_HOURS, gap_status, is_covered
 from gapscout.functions.numbers import is_finite, total
 from gapscout.functions.text import normalized
 from gapscout.functions.times import week_start
+from gapscout.operators.matching import matchable
 from gapscout.operators.ranking import with_running_total
+from gapscout.operators.sessions import with_sessions
 from gapscout.operators.skew import lookup_join
+from gapscout.operators.survival import event_curve
 from gapscout.reports.history import current_rows, with_run_date
 from gapscout.schemas import TREND_KEY
 from gapscout.scratch import materialize
+from gapscout.settings import Settings
 
 
 def section_response_times(results: DataFrame) -> DataFrame:
@@ -84,5 +90,34 @@ def story_coverage(stories: DataFrame, matches: DataFrame) -> DataFrame:
     return per_story.withColumn("gap_status", gap_status(F.col("gap_hours")))
 
 
+def publishing_bursts(articles: DataFrame, settings: Settings) -> DataFrame:
+    """Each author's runs of articles in quick succession, which tell rolling coverage from single pieces.
+
+    Authors are the stripped, lowercased names between a byline's commas. An article counts once for each of them,
+    however often it or the name is repeated. A collective byline such as "Staff" is never gathered in one task.
+    """
+    named = articles.withColumn("name", F.explode(F.split("author_bylines", ",")))
+    credited = named.select(normalized("name").alias("author"), "article_id", "publish_date", "primary_section")
+    credits = materialize(credited.where(F.col("author") != "").distinct())
+    pause = timedelta(hours=settings.articles.burst_pause_hours)
+    bursts = with_sessions(credits, ["author"], "publish_date", pause).groupBy(
+        "author", F.col("session_start").alias("burst_start"), F.col("session_end").alias("burst_end")
+    )
+    return bursts.agg(F.count("*").alias("n_articles"), F.count_distinct("primary_section").alias("n_sections"))
+
+
+def coverage_curve(trends: DataFrame, matches: DataFrame, settings: Settings) -> DataFrame:
+    """The estimated share of trends that is covered by each day of the publish window.
+
+    A trend counts only for the days that it has lived through, so a recent one isn't taken for a miss. Articles
+    from before the onset cover it on day 0, and those of the first 24 hours on day 1.
+    """
+    first_day = F.greatest(F.ceil(F.min("gap_hours") / 24), F.lit(0)).alias("coverage_day")
+    cases = matchable(trends).join(matches.groupBy(*TREND_KEY).agg(first_day), TREND_KEY, "left")
+    age = F.datediff(F.lit(settings.run_date), "trend_onset_date")
+    curve = event_curve(cases, age, F.col("coverage_day"), settings.match.days_after)
+    return curve.withColumnsRenamed({"n_events": "n_covered", "share": "covered_share"})
+
+
 def _timed_matches(results: DataFrame) -> DataFrame:
     return current_rows(with_run_date(results)).where(is_covered() & is_finite("gap_hours"))
