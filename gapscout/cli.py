@@ -15,9 +15,11 @@ from pyspark.sql.types import StructType
 from gapscout import schemas
 from gapscout.functions.text import normalized
 from gapscout.jobs import api_fetch, api_load, compaction, daily_gaps, export_seed, flows, trend_update
+from gapscout.jobs.audit import audit_copy
 from gapscout.jobs.catch_up import catch_up
 from gapscout.jobs.export_import import import_export
 from gapscout.jobs.publish import publish_results
+from gapscout.jobs.repair import repair_history
 from gapscout.models.hosted import hosted_classifier
 from gapscout.models.verdicts import VerdictModel, describe_pairs, labelled_pairs
 from gapscout.operators.verdicts import Classifier, logged_answers
@@ -28,7 +30,7 @@ from gapscout.settings import Settings
 from gapscout.sinks import tables, views
 from gapscout.sinks.warehouse import Warehouse
 from gapscout.sources.exports import read_export_lines
-from gapscout.sources.inputs import read_input, stream_input
+from gapscout.sources.inputs import read_as_stored, read_input, stream_input
 from gapscout.sources.literals import literal_rows
 from gapscout.streaming import classifier_health, coverage, facts, responses
 
@@ -102,6 +104,18 @@ class _Commands:
     def publish(self) -> None:
         publish_results(self.warehouse, self._read(self.args.results, schemas.GAP_ROWS), self.settings)
 
+    def audit(self) -> None:
+        args = self.args
+        both = (read_as_stored(self.spark, source, schemas.GAP_ROWS) for source in (args.source, args.published))
+        report = audit_copy(*both, by_checksums=not args.all_rows)
+        _deliver(report.findings, args.output)
+        if not report.is_faithful:
+            raise SystemExit(f"{report.n_lost_rows} rows are lost and {report.n_surplus_rows} are surplus")
+
+    def repair(self) -> None:
+        cms = self._read(self.args.articles, schemas.CMS_ARTICLES)
+        repair_history(self.warehouse, self._read(self.args.results, schemas.GAP_ROWS), cms, self.settings)
+
     def show(self) -> None:
         views.open_results(self.warehouse, self.settings)
         self.warehouse.view(self.args.view).show(self.args.rows, truncate=60)
@@ -147,11 +161,7 @@ class _Commands:
         VerdictModel.train(describe_pairs(pairs, cms)).save(self.args.model)
 
     def query(self) -> None:
-        result = ready_made_queries()[self.args.name](self.spark, self.args.tables)
-        if self.args.output:
-            result.write.parquet(self.args.output)
-        else:
-            result.show(truncate=60)
+        _deliver(ready_made_queries()[self.args.name](self.spark, self.args.tables), self.args.output)
 
     def _read(self, source: str, schema: StructType) -> DataFrame:
         return read_input(self.spark, source, schema)
@@ -166,6 +176,13 @@ class _Commands:
         return None
 
 
+def _deliver(rows: DataFrame, folder: str | None) -> None:
+    if folder:
+        rows.write.parquet(folder)
+    else:
+        rows.show(truncate=60)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gapscout", description="Find trending searches and the gaps in coverage.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -215,6 +232,16 @@ def _parser() -> argparse.ArgumentParser:
     publish = command(_Commands.publish, "make stored results the result table of this warehouse")
     publish.add_argument("--results", required=True, help=_SOURCE_HELP)
 
+    audit = command(_Commands.audit, "compare a published copy with its source, and fail if they differ", shared=[])
+    audit.add_argument("--source", required=True, help=_SOURCE_HELP)
+    audit.add_argument("--published", required=True, help=_SOURCE_HELP)
+    audit.add_argument("--all-rows", action="store_true", help="compare all rows, not just those whose checksums differ")
+    audit.add_argument("--output", help="a new folder for the findings; without it, the first are shown")
+
+    repair = command(_Commands.repair, "store a copy of another warehouse's results that agrees with today's articles")
+    repair.add_argument("--results", required=True, help=_SOURCE_HELP)
+    repair.add_argument("--articles", required=True, help=_SOURCE_HELP)
+
     show = command(_Commands.show, "show a view of the results")
     show.add_argument("view", choices=[views.BEST_MATCH, views.NOT_COVERED])
     show.add_argument("--rows", type=int, default=20, help="how many rows to show")

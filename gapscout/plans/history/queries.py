@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gapscout.jobs.compaction import compact_history
+from gapscout.jobs.repair import repair_history
 from gapscout.plans.snapshot import Snapshot
 from gapscout.reports import history, newsroom
-from gapscout.sinks import views
+from gapscout.sinks import tables, views
 
 
 def best_match_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,3 +60,30 @@ def author_coverage_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 def weekly_coverage_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Week by week, the share of trends that were covered and the peak demand that was missed."""
     return newsroom.weekly_coverage(Snapshot(spark, folder).read("gap_history"))
+
+
+def stored_match_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The model's verdict that was in force when each match was stored, and what it is now."""
+    data = Snapshot(spark, folder)
+    return history.match_verdicts(data.read("gap_history"), data.read("model_answers"))
+
+
+def gap_history_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """A stored copy of the history in which withdrawn and redated articles no longer count as coverage."""
+    data = Snapshot(spark, folder)
+    target = data.rehearsal()
+    repair_history(target, data.read("gap_history"), data.read("cms_articles"), data.settings)
+    return target.read(tables.GAPS)
+
+
+def author_publishing_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each author's bursts of articles published in quick succession."""
+    data = Snapshot(spark, folder)
+    return newsroom.publishing_bursts(data.eligible_articles(), data.settings)
+
+
+def time_to_coverage_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of trends that is covered by each day after their onset, allowing for those still open."""
+    analysis = Snapshot(spark, folder).classified_analysis()
+    matches = analysis.matches
+    return newsroom.coverage_curve(analysis.trends, matches, analysis.settings)

@@ -13,7 +13,12 @@ def statement_files() -> dict[str, Path]:
 
 
 def statement(name: str, settings: Settings | None = None) -> str:
-    """The text of ``<name>.sql``, in which ``{{other}}`` stands for the text of ``other.sql``.
+    """The text of ``<name>.sql`` as :func:`expand` completes it."""
+    return expand(statement_files()[name].read_text(encoding="utf-8"), settings)
+
+
+def expand(text: str, settings: Settings | None = None) -> str:
+    """A statement in which ``{{other}}`` has been replaced by the text of ``other.sql``.
 
     Its dates and the publication come from ``settings``, or else from those of the environment. Thresholds are
     the default ones.
@@ -31,6 +36,5 @@ def statement(name: str, settings: Settings | None = None) -> str:
         "publication": settings.publication.name,
         "location": settings.publication.location,
     }
-    text = statement_files()[name].read_text(encoding="utf-8")
     text = re.sub(r"\$\{(\w+)\}", lambda field: str(values[field[1]]).replace("'", "''"), text)
     return re.sub(r"\{\{(\w+)\}\}", lambda included: f"({statement(included[1], settings)})", text)

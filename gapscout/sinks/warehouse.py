@@ -81,6 +81,10 @@ class Warehouse:
     def has(self, spec: TableSpec) -> bool:
         return self.spark.catalog.tableExists(self.qualified(spec.name)) or path_exists(self.spark, self._folder(spec))
 
+    def holds(self, spec: TableSpec, rows: DataFrame) -> bool:
+        """Whether ``rows`` are read from any file of this warehouse's table."""
+        return self.has(spec) and not set(self.table(spec).read().inputFiles()).isdisjoint(rows.inputFiles())
+
     def table(self, spec: TableSpec) -> "Table":
         """The table, created if it is absent."""
         table = Table(self.spark, self.qualified(spec.name), spec)

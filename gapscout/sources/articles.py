@@ -48,8 +48,12 @@ def eligible_articles(cms: DataFrame, settings: Settings) -> DataFrame:
 
 def excluded_articles(cms: DataFrame, settings: Settings) -> DataFrame:
     """The rows that :func:`eligible_articles` leaves out, each with the first ``reason`` that applies."""
-    judged = with_publish_date(cms).select(*ARTICLE_COLUMNS, _exclusion_reason(settings).alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    return judge_articles(cms, settings).where(F.col("reason").isNotNull())
+
+
+def judge_articles(cms: DataFrame, settings: Settings, any_age: bool = False) -> DataFrame:
+    """Every row with the first ``reason`` for which it can't count as coverage, or null if it can."""
+    return with_publish_date(cms).select(*ARTICLE_COLUMNS, _exclusion_reason(settings, any_age).alias("reason"))
 
 
 def index_articles(articles: DataFrame) -> DataFrame:
@@ -71,12 +75,12 @@ def _is_recent(settings: Settings) -> Column:
     return F.col("publish_date") >= midnight(F.lit(settings.first_article_date))
 
 
-def _exclusion_reason(settings: Settings) -> Column:
+def _exclusion_reason(settings: Settings, any_age: bool) -> Column:
     rule = settings.articles
     return (
         F.when(~F.col("published_status").eqNullSafe(rule.published_status), "not_published")
         .when(F.col("publish_date").isNull(), "unreadable_date")
-        .when(~_is_recent(settings), "too_old")
+        .when(~(F.lit(any_age) | _is_recent(settings)), "too_old")
         .when(F.col("primary_section").isNull(), "no_section")
         .when(F.col("primary_section").isin(*rule.evergreen_sections), "evergreen")
         .when(F.col("headline").isNull(), "no_headline")

@@ -29,6 +29,18 @@ def read_input(spark: SparkSession, source: str, schema: StructType) -> DataFram
     return table.withColumns(casts)
 
 
+def read_as_stored(spark: SparkSession, source: str, usual: StructType) -> DataFrame:
+    """Read a source of :func:`read_input` with the types that it has, so that no cast can hide a difference.
+
+    If it has all the ``usual`` columns, then others, such as that of a partition, are left out. JSON keeps no types
+    and is taken to have the usual ones.
+    """
+    kind, location = _SOURCE.fullmatch(source).groups()
+    reader = spark.read.schema(usual) if kind == "json" else spark.read
+    rows = spark.table(location) if kind == "table" else reader.format(kind or "parquet").load(location)
+    return rows.select(*usual.names) if set(usual.names) <= set(rows.columns) else rows
+
+
 def stream_input(spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """Follow the files that land in a source of :func:`read_input`, or read a single file as a stream."""
     kind, location = _SOURCE.fullmatch(source).groups()
