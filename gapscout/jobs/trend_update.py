@@ -3,31 +3,31 @@
 Every batch of arrivals is stored as its own layer of daily sums, so applying a batch twice
 changes nothing. Trends are then detected anew for the searches that the batch can have affected: those
 it has facts for, and those with facts on a date whose baseline now spans other dates than before. Only
-the buckets of these searches are read, and only the weeks in which a trend changes are rewritten.
+the rows of these searches are looked up, and only the trends that change are written.
 """
 
-import logging
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructType
 
 from gapscout.operators import trends
-from gapscout.schemas import TREND_KEY
+from gapscout.schemas import TREND_KEY, per_trend
 from gapscout.scratch import materialize
 from gapscout.settings import Settings, SpikeRule
-from gapscout.sinks import tables
-from gapscout.sinks.layers import LayeredSpec, LayeredTable
-from gapscout.sinks.merge import Batch
+from gapscout.sinks.layers import LayeredSpec, LayeredTable, SoughtValues
 from gapscout.sinks.warehouse import TableSpec, Warehouse
 from gapscout.sources.literals import literal_rows
 
-log = logging.getLogger(__name__)
-
+TRENDS = LayeredSpec.upserted(
+    "trends",
+    per_trend().add("run_days", IntegerType()).add("peak_impressions", LongType()).add("spike_ratio", DoubleType()),
+    TREND_KEY,
+    sought_by="query",
+)
 _SUMS = StructType().add("search_date", DateType()).add("query", StringType()).add("impressions", LongType())
-_N_QUERY_BUCKETS = 32
 # The observed dates of the lookback period as of the last two batches, and a null that marks each batch.
 _BATCH_DATES = StructType().add("batch_id", LongType()).add("search_date", DateType())
 
@@ -36,11 +36,10 @@ def update_trends(warehouse: Warehouse, arrivals: DataFrame, batch_id: int, sett
     """Apply a batch of new fact rows, and return every old and new trend with its ``change_kind``.
 
     Batches are numbered upward, and the run time never goes back. After a stop, apply the interrupted batch
-    again before the next.
+    again before the next; it reports the same changes as its first attempt.
     """
-    batch, store = Batch(warehouse, batch_id), TrendStore(warehouse, tables.TRENDS)
-    changes = store.apply(arrivals, batch, settings)
-    batch.release()
+    store = TrendStore(warehouse, TRENDS)
+    changes = store.apply(arrivals, batch_id, settings)
     untouched = store.trends.read().join(changes, TREND_KEY, "left_anti")
     return changes.unionByName(untouched.withColumn("change_kind", F.lit("unchanged")))
 
@@ -48,31 +47,27 @@ def update_trends(warehouse: Warehouse, arrivals: DataFrame, batch_id: int, sett
 class TrendStore:
     """A table of ``trends`` together with the ``sums`` and dates that they were found in."""
 
-    def __init__(self, warehouse: Warehouse, spec: TableSpec):
-        self.trends = warehouse.table(spec)
-        sums = LayeredSpec(f"{spec.name}_sums", _SUMS, {"impressions": "sum(impressions)"}, _N_QUERY_BUCKETS)
-        self.sums = LayeredTable(warehouse, sums)
+    def __init__(self, warehouse: Warehouse, spec: LayeredSpec):
+        sums = LayeredSpec(f"{spec.name}_sums", _SUMS, {"impressions": "sum(impressions)"}, "query", "search_date")
+        self.trends, self.sums = LayeredTable(warehouse, spec), LayeredTable(warehouse, sums)
         self._dates = warehouse.table(TableSpec(f"{spec.name}_dates", _BATCH_DATES, ("batch_id",)))
         self._spark = warehouse.spark
 
-    def apply(self, arrivals: DataFrame, batch: Batch, settings: Settings) -> DataFrame:
+    def apply(self, arrivals: DataFrame, batch_id: int, settings: Settings) -> DataFrame:
         """Merge ``arrivals`` into the trends, and return :func:`compare_trends` for the searches affected."""
-        dates_before = self._dates_before(batch.id)
+        dates_before = self._dates_before(batch_id)
         counted = arrivals.where(F.col("impressions").isNotNull()).withColumn("query", F.lower("query"))
-        new_sums = self.sums.add(counted, batch.id)
+        new_sums = self.sums.add(counted, batch_id)
         dates = sorted(day for day in {*dates_before, *_distinct_dates(new_sums)} if day >= settings.first_fact_date)
-        dated_batch = literal_rows(self._spark, [(batch.id, day) for day in [None, *dates]], _BATCH_DATES)
-        self._dates.replace_partitions(dated_batch.coalesce(1), [batch.id])
-
-        is_shifted = F.col("search_date").isin(_shifted_dates(dates_before, dates, settings.spike))
-        affected = new_sums.union(self.sums.unmerged().where(is_shifted))
-        affected = materialize(affected.select("query", "bucket").distinct())
-        buckets = [bucket for (bucket,) in affected.select("bucket").distinct().collect()]
-        recent = trends.since(self.sums.unmerged(), settings.first_fact_date).where(F.col("bucket").isin(buckets))
-        found = self._detect(recent.join(affected, "query", "left_semi"), dates, settings.spike)
-        old = batch.rows_before(self.trends).join(affected, "query", "left_semi")
-        changes = materialize(compare_trends(old, found))
-        self._merge(changes.where(F.col("change_kind") != "unchanged"), batch)
+        dated_batch = literal_rows(self._spark, [(batch_id, day) for day in [None, *dates]], _BATCH_DATES)
+        self._dates.replace_partitions(dated_batch.coalesce(1), [batch_id])
+
+        shifted = self.sums.unmerged(dates=_shifted_dates(dates_before, dates, settings.spike), before=batch_id)
+        affected = SoughtValues(new_sums.union(shifted), "query")
+        found = self._detect(self.sums.unmerged(affected, since=settings.first_fact_date), dates, settings.spike)
+        changes = materialize(compare_trends(self.trends.read(affected, before=batch_id), found))
+        kind = F.col("change_kind")
+        self.trends.upsert(changes.where(kind != "unchanged"), batch_id, is_withdrawn=kind == "deleted")
         return changes
 
     def _dates_before(self, batch_id: int) -> list[date]:
@@ -88,14 +83,6 @@ class TrendStore:
         calendar = literal_rows(self._spark, enumerate(dates), "date_no int, search_date date")
         return trends.trends_of(trends.with_baseline(trends.on_calendar(totals, calendar), rule), rule)
 
-    def _merge(self, changes: DataFrame, batch: Batch) -> None:
-        if weeks := self.trends.partitions_of(changes):
-            batch.save(self.trends, weeks)
-            kept = batch.saved_rows(self.trends).join(changes, TREND_KEY, "left_anti")
-            standing = changes.where(F.col("change_kind") != "deleted").drop("change_kind")
-            self.trends.replace_partitions(kept.unionByName(standing), weeks)
-        log.info("Trends changed in %d weeks of %s", len(weeks), self.trends.name)
-
 
 def compare_trends(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each trend of either side with its newest figures, marked inserted, deleted, updated or unchanged."""

@@ -89,3 +89,8 @@ GAP_ROWS = (
 def without(schema: StructType, *names: str) -> StructType:
     """A new schema that lacks the named columns."""
     return StructType([column for column in schema if column.name not in names])
+
+
+def per_trend() -> StructType:
+    """A new schema that has just the key of a trend."""
+    return StructType([GAP_ROWS[name] for name in TREND_KEY])

@@ -1,47 +1,91 @@
 """Keyed tables to which a batch adds a layer, so that an update costs what the batch weighs.
 
 Rows of one key are merged when they are read. A layer is a partition named after its range of batches, so
-writing it again changes nothing. Now and then, the newest layers of like size are merged into one, which hides
-them from the moment it is stored. A row is thus rewritten only a logarithmic number of times.
+writing it again changes nothing, and a repeated batch can still see the table as it was before. Now and then, the
+newest layers of like size are merged into one, which hides them from the moment it is stored. A row is thus
+rewritten only a logarithmic number of times.
+
+A table whose rows are looked up is sorted by a hash of the sought column and written in small Parquet pages. A
+lookup of few values then reads about one page per value and layer, however large the table is.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructType
 
+from gapscout.operators.skew import splittable_join
+from gapscout.scratch import materialize
 from gapscout.sinks.warehouse import TableSpec, Warehouse
 
 _MAX_LAYERS = 8
+_ROWS_PER_PAGE = 1_000
+# More values are found by a join alone.
+_MAX_PUSHED_VALUES = 1_000
+# Of a longer IN list, Parquet would use only the least and the greatest value.
+_VALUES_PER_LIST = 10
 
 
 @dataclass(frozen=True)
 class LayeredSpec:
     """``merged`` has the SQL aggregate of each column of ``schema`` that isn't part of the key.
 
-    With more than one of ``n_buckets``, layers are also partitioned by a hash of the ``query``.
+    Rows can be looked up by the column ``sought_by``, and are kept apart by the week of the date ``dated_by``.
     """
 
     name: str
     schema: StructType
     merged: Mapping[str, str]
-    n_buckets: int = 1
+    sought_by: str | None = None
+    dated_by: str | None = None
+    is_upserted: bool = False
+
+    @classmethod
+    def upserted(cls, name: str, schema: StructType, keys: Sequence[str], **layout: str) -> "LayeredSpec":
+        """A table in which a key's newest row counts, unless that withdraws the key."""
+        versioned = StructType([*schema]).add("is_withdrawn", BooleanType()).add("batch_id", LongType())
+        newest = {column: f"max_by({column}, batch_id)" for column in versioned.names if column not in keys}
+        return cls(name, versioned, newest, is_upserted=True, **layout)
+
+    @property
+    def keys(self) -> list[str]:
+        return [name for name in self.schema.names if name not in self.merged]
 
     @cached_property
     def layers(self) -> TableSpec:
-        schema = StructType([*self.schema]).add("batches", StringType()).add("bucket", IntegerType())
-        return TableSpec(f"{self.name}_layers", schema, ("batches", "bucket"))
-
-    def bucket_of_row(self) -> Column:
-        return F.pmod(F.xxhash64("query"), F.lit(self.n_buckets)).cast("int")
+        schema = StructType([*self.schema]).add("sought_hash", LongType())
+        schema = schema.add("batches", StringType()).add("week_no", IntegerType())
+        options = {"parquet.page.row.count.limit": _ROWS_PER_PAGE} if self.sought_by else {}
+        return TableSpec(f"{self.name}_layers", schema, ("batches", "week_no"), options=options)
 
     def merge_sql(self, source: str) -> str:
         columns = ", ".join(f"{self.merged.get(name, name)} AS {name}" for name in self.schema.names)
-        keys = ", ".join(name for name in self.schema.names if name not in self.merged)
-        return f"SELECT {columns} FROM {source} GROUP BY {keys}"
+        return f"SELECT {columns} FROM {source} GROUP BY {', '.join(self.keys)}"
+
+    def shown_sql(self, source: str) -> str:
+        if self.is_upserted:
+            return f"SELECT * EXCEPT (is_withdrawn, batch_id) FROM ({self.merge_sql(source)}) WHERE NOT is_withdrawn"
+        return self.merge_sql(source)
+
+
+class SoughtValues:
+    """The distinct values of a column, ready to be looked up in tables that are ``sought_by`` it."""
+
+    def __init__(self, rows: DataFrame, column: str):
+        self._values = materialize(rows.select(column).distinct())
+        self._hashes = [value for (value,) in self._values.select(F.xxhash64(column)).take(_MAX_PUSHED_VALUES + 1)]
+
+    def __bool__(self) -> bool:
+        return bool(self._hashes)
+
+    def among(self, unmerged: DataFrame) -> DataFrame:
+        if len(self._hashes) <= _MAX_PUSHED_VALUES:
+            unmerged = unmerged.where(_has_any_hash(self._hashes))
+        return splittable_join(unmerged, self._values, self._values.columns, "left_semi")
 
 
 class LayeredTable:
@@ -49,19 +93,42 @@ class LayeredTable:
 
     def __init__(self, warehouse: Warehouse, spec: LayeredSpec):
         self.spec, self._warehouse, self._layers = spec, warehouse, warehouse.table(spec.layers)
-
-    def read(self) -> DataFrame:
-        return self._merged(self.unmerged())
-
-    def unmerged(self) -> DataFrame:
-        """The stored rows, up to one per key and layer, with their ``batches`` and ``bucket``."""
-        return self._layers.read(self._live_layers())
+        self._define_view()
+
+    def read(self, sought: SoughtValues | None = None, dates: Collection[date] | None = None, **limits) -> DataFrame:
+        """The merged rows: all, or those that the arguments of :meth:`unmerged` select."""
+        return self._warehouse.spark.sql(self.spec.shown_sql("{rows}"), rows=self.unmerged(sought, dates, **limits))
+
+    def unmerged(
+        self,
+        sought: SoughtValues | None = None,
+        dates: Collection[date] | None = None,
+        *,
+        since: date | None = None,
+        before: int | None = None,
+    ) -> DataFrame:
+        """The stored rows, up to one per key and layer.
+
+        They can be limited to ``sought`` values, to some ``dates`` or those ``since`` one, and to what was stored
+        ``before`` a batch.
+        """
+        rows = self._layers.read(self._live_layers(before))
+        if since is not None:
+            rows = rows.where(f"week_no >= {_week_no(since)} AND {self.spec.dated_by} >= DATE'{since}'")
+        if dates is not None:
+            in_weeks = _is_any("week_no", map(str, set(map(_week_no, dates))))
+            rows = rows.where(in_weeks).where(_is_any(self.spec.dated_by, (f"DATE'{day}'" for day in dates)))
+        return (rows if sought is None else sought.among(rows)).select(*self.spec.schema.names)
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch, in place of an earlier attempt of it, and return its layer. Batches are numbered upward."""
-        self._compact([layer for layer in self._live_layers() if _batch_range(layer)[1] < batch_id])
+        self._compact(self._live_layers(batch_id))
         self._write(rows, layer := f"{batch_id}to{batch_id}")
-        return self._layers.read([layer])
+        return self._layers.read([layer]).select(*self.spec.schema.names)
+
+    def upsert(self, rows: DataFrame, batch_id: int, is_withdrawn: Column | bool = False) -> None:
+        """:meth:`add` at most one row per key to an upserted table."""
+        self.add(rows.withColumns({"is_withdrawn": F.lit(is_withdrawn), "batch_id": F.lit(batch_id)}), batch_id)
 
     def _compact(self, finished: list[str]) -> None:
         if len(finished) >= _MAX_LAYERS:
@@ -74,25 +141,48 @@ class LayeredTable:
         self._layers.drop_partitions(set(self._layers.partitions()) - set(self._live_layers()))
 
     def _write(self, rows: DataFrame, layer: str) -> None:
-        placed = self._merged(rows).withColumns({"batches": F.lit(layer), "bucket": self.spec.bucket_of_row()})
-        self._layers.replace_partitions(placed.hint("rebalance", "bucket", "search_date"), [layer])
-        live = ", ".join(f"'{name}'" for name in {layer, *self._live_layers()})
-        source = f"{self._layers.name} WHERE batches IN ({live})"
-        self._warehouse.replace_view(self.spec.name, self.spec.merge_sql(source))
-
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        return rows.sparkSession.sql(self.spec.merge_sql("{rows}"), rows=rows)
-
-    def _live_layers(self) -> list[str]:
+        spec = self.spec
+        placed = rows.sparkSession.sql(spec.merge_sql("{rows}"), rows=rows).withColumns(
+            {
+                "sought_hash": F.xxhash64(spec.sought_by) if spec.sought_by else F.lit(None),
+                "batches": F.lit(layer),
+                "week_no": F.floor(F.unix_date(spec.dated_by) / 7).cast("int") if spec.dated_by else F.lit(0),
+            }
+        )
+        order = ["batches", "week_no", "sought_hash", *spec.keys]
+        arranged = placed.orderBy(*order) if spec.sought_by else placed.hint("rebalance", spec.keys[0])
+        self._layers.replace_partitions(arranged, [layer])
+        self._define_view()
+
+    def _define_view(self) -> None:
+        source = f"{self._layers.name} WHERE {_is_any('batches', map(repr, self._live_layers()))}"
+        self._warehouse.replace_view(self.spec.name, self.spec.shown_sql(source))
+
+    def _live_layers(self, before: int | None = None) -> list[str]:
         """The layers that no wider one hides, oldest first."""
         ranges = {layer: _batch_range(layer) for layer in self._layers.partitions()}
         live = []
         for layer in sorted(ranges, key=lambda name: (ranges[name][0], -ranges[name][1])):
             if not live or ranges[layer][1] > ranges[live[-1]][1]:
                 live.append(layer)
-        return live
+        return [layer for layer in live if before is None or ranges[layer][1] < before]
 
 
 def _batch_range(layer: str) -> tuple[int, int]:
     first, last = layer.split("to")
     return int(first), int(last)
+
+
+def _week_no(day: date) -> int:
+    return (day - date(1970, 1, 1)).days // 7
+
+
+def _is_any(column: str, literals: Iterable[str]) -> str:
+    return f"{column} IN ({', '.join(literals) or 'NULL'})"
+
+
+def _has_any_hash(hashes: list[int]) -> str:
+    if len(hashes) <= _VALUES_PER_LIST:
+        return _is_any("sought_hash", (f"{value}L" for value in hashes))
+    half = len(hashes) // 2
+    return f"({_has_any_hash(hashes[:half])} OR {_has_any_hash(hashes[half:])})"

@@ -17,13 +17,6 @@ from gapscout import schemas
 from gapscout.functions.times import utc_date, week_start
 from gapscout.sinks.warehouse import TableSpec
 
-
-def per_trend_table(name: str, measures: StructType) -> TableSpec:
-    """A table keyed by trend. It is partitioned by the week of the onset, as old weeks rarely change."""
-    schema = StructType([*(schemas.GAP_ROWS[column] for column in schemas.TREND_KEY), *measures])
-    return TableSpec(name, schema, ("onset_week",), {"onset_week": lambda: week_start("trend_onset_date")})
-
-
 FACTS = TableSpec("search_daily", schemas.SEARCH_FACTS, ("search_date",))
 
 # A row per date and load: a fingerprint of the responses that had landed, and how many facts were written. A date's
@@ -48,11 +41,7 @@ GAPS = TableSpec(
 DROPPED_MATCHES = replace(GAPS, name="dropped_matches", schema=StructType([*GAPS.schema]).add("reason", StringType()))
 
 # The trends of each run that had to be matched without the classifier.
-FALLBACK_TRENDS = TableSpec(
-    "fallback_trends",
-    StructType([schemas.GAP_ROWS[column] for column in schemas.TREND_KEY]).add("run_date", DateType()),
-    ("run_date",),
-)
+FALLBACK_TRENDS = TableSpec("fallback_trends", schemas.per_trend().add("run_date", DateType()), ("run_date",))
 
 MODEL_ANSWERS = TableSpec(
     "model_answers", schemas.MODEL_ANSWERS, ("answer_date",), {"answer_date": lambda: utc_date("answered_at")}
@@ -62,18 +51,15 @@ UNREADABLE_RESPONSES = TableSpec(
     "unreadable_responses", schemas.without(schemas.API_RESPONSES, "row_limit", "body"), ("search_date",)
 )
 
-TRENDS = per_trend_table(
-    "trends",
-    StructType().add("run_days", IntegerType()).add("peak_impressions", LongType()).add("spike_ratio", DoubleType()),
-)
-
-MATCH_PERIODS = per_trend_table(
+MATCH_PERIODS = TableSpec(
     "match_periods",
-    StructType()
+    schemas.per_trend()
     .add("article_id", StringType())
     .add("first_run_date", DateType())
     .add("last_run_date", DateType())
     .add("n_runs", IntegerType())
     .add("best_score", DoubleType())
     .add("is_current", BooleanType()),
+    ("onset_week",),
+    {"onset_week": lambda: week_start("trend_onset_date")},
 )

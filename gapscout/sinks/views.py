@@ -22,6 +22,11 @@ def open_results(warehouse: Warehouse, settings: Settings) -> Table:
     return results
 
 
+def now_in_micros(settings: Settings) -> str:
+    """The SQL for what a view takes to be now."""
+    return str(epoch_micros(settings.run_time)) if settings.pin_views else "unix_micros(current_timestamp())"
+
+
 def replace_best_match_view(warehouse: Warehouse, results: str) -> None:
     """Define the view of each trend's best article, over all runs stored in the table ``results``.
 
@@ -50,7 +55,7 @@ def replace_best_match_view(warehouse: Warehouse, results: str) -> None:
 
 def replace_not_covered_view(warehouse: Warehouse, results: str, settings: Settings) -> None:
     """Define the view of recent trends for which a run stored in the table ``results`` found nothing."""
-    now = epoch_micros(settings.run_time) if settings.pin_views else "unix_micros(current_timestamp())"
+    now = now_in_micros(settings)
     warehouse.replace_view(
         NOT_COVERED,
         f"""

@@ -21,7 +21,7 @@ from gapscout.tally import Tally
 PartitionValue = date | int | str
 
 _FILE_FORMATS = ("parquet", "orc", "json", "avro")
-_OPTIONS = {"json": "OPTIONS (timestampFormat 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX')"}
+_OPTIONS = {"json": {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}}
 
 
 @dataclass(frozen=True)
@@ -30,13 +30,14 @@ class TableSpec:
 
     ``derived_dates`` computes the partition columns that aren't in ``schema``; readers can filter on
     them but don't get them. Where methods speak of a table's partitions, they mean the values of
-    its first partition column, a date or a batch number.
+    its first partition column, a date or a batch number. ``options`` go to the storage format's writer.
     """
 
     name: str
     schema: StructType
     partition_by: tuple[str, ...]
     derived_dates: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
+    options: Mapping[str, object] = field(default_factory=dict)
 
     @property
     def stored_fields(self) -> list[StructField]:
@@ -98,9 +99,10 @@ class Warehouse:
             return self.table(spec).read()
         return stand_in_for_missing(self.spark, self.qualified(spec.name), spec.schema)
 
-    def replace_view(self, name: str, query: str) -> None:
+    def replace_view(self, name: str, query: str) -> "View":
         self.create()
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
+        return View(self.spark, self.qualified(name))
 
     def view(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
@@ -113,16 +115,29 @@ class Warehouse:
         has_files = file_system.exists(folder)
         file_system.mkdirs(folder)
         storage_format = has_files and _format_of(file_system.listFiles(folder, True)) or self.storage_format
+        options = {**_OPTIONS.get(storage_format, {}), **spec.options}
+        listed = ", ".join(f"{_quoted(name)} {_quoted(str(value))}" for name, value in options.items())
         self.create()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(spec.name)} "
-            f"({StructType(spec.stored_fields).toDDL()}) USING `{storage_format}` {_OPTIONS.get(storage_format, '')} "
+            f"({StructType(spec.stored_fields).toDDL()}) USING `{storage_format}` {listed and f'OPTIONS ({listed})'} "
             f"PARTITIONED BY ({', '.join(spec.partition_by)}) LOCATION {_quoted(self._folder(spec))}"
         )
         if has_files:
             self.spark.catalog.recoverPartitions(self.qualified(spec.name))
 
 
+@dataclass(frozen=True)
+class View:
+    """A view that exists in the catalog under ``name``."""
+
+    spark: SparkSession
+    name: str
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self.name)
+
+
 @dataclass(frozen=True)
 class Table:
     """A table that exists in the catalog under ``name``. Rows are matched to its columns by name."""

@@ -1,6 +1,6 @@
 """Streaming jobs that keep tables current between daily runs.
 
-None has a watermark, because facts and answers can come weeks late and must still count. State that
-grows with the data therefore lives in the partitioned tables themselves rather than in Spark's state
-store, and a micro-batch rewrites only the partitions that it touches.
+None drops a row for being late, because facts and answers can come weeks late and must still count. State that
+grows with the data therefore lives in layered tables rather than in Spark's state store. A micro-batch adds one
+layer to each, and reads only the rows of the keys that it touches.
 """

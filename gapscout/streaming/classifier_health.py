@@ -6,7 +6,6 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from gapscout.functions.coverage import answer_starts_with
 from gapscout.functions.times import utc_date
-from gapscout.sinks.merge import Batch
 from gapscout.sinks.warehouse import Table, TableSpec, Warehouse
 from gapscout.streaming.runner import run_stream
 
@@ -42,7 +41,7 @@ def maintain_classifier_health(warehouse: Warehouse, answers: DataFrame, every:
     """Keep :func:`weekly_answer_counts`. With one row per day, the state fits Spark's own state store."""
     health = warehouse.table(CLASSIFIER_HEALTH)
 
-    def apply_batch(all_windows: DataFrame, batch: Batch) -> None:
+    def apply_batch(all_windows: DataFrame, batch_id: int) -> None:
         health.replace_partitions(all_windows)
 
     counts = weekly_answer_counts(answers)

@@ -4,99 +4,123 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructType
 
-from gapscout.functions.coverage import gap_status, is_covered
+from gapscout.functions.coverage import NO_COVERAGE, gap_status, is_covered
+from gapscout.functions.times import utc_date, week_start
 from gapscout.operators.matching import keyword_matches, matchable
 from gapscout.reports.history import current_rows, with_run_date
-from gapscout.schemas import MATCH_KEY, TREND_KEY
+from gapscout.schemas import TREND_KEY, per_trend
 from gapscout.scratch import materialize
-from gapscout.settings import Settings
-from gapscout.sinks.merge import Batch
-from gapscout.sinks.tables import per_trend_table
-from gapscout.sinks.warehouse import Table, Warehouse
+from gapscout.settings import MatchRule, Settings
+from gapscout.sinks.layers import LayeredSpec, LayeredTable, SoughtValues
+from gapscout.sinks.warehouse import Table, TableSpec, View, Warehouse
 from gapscout.sources.articles import eligible_articles, index_articles, report_unreadable_dates
 from gapscout.streaming.runner import run_stream
 
-ARTICLE_COVERAGE = per_trend_table(
-    "article_coverage",
-    StructType()
+ARTICLE_COVERAGE = "article_coverage"
+TRACKED_TRENDS = TableSpec(
+    "tracked_trends", per_trend(), ("onset_week",), {"onset_week": lambda: week_start("trend_onset_date")}
+)
+COVERED_TRENDS = LayeredSpec.upserted(
+    "covered_trends",
+    per_trend()
     .add("n_articles", LongType())
     .add("first_article_id", StringType())
     .add("gap_hours", DoubleType())
     .add("gap_status", StringType()),
+    TREND_KEY,
 )
-CURRENT_GAPS = per_trend_table(
+CURRENT_GAPS = LayeredSpec.upserted(
     "current_gaps",
-    StructType()
+    per_trend()
     .add("run_date", DateType())
     .add("peak_impressions", LongType())
     .add("n_articles", LongType())
     .add("best_article_id", StringType())
     .add("match_score", DoubleType())
     .add("gap_hours", DoubleType()),
+    TREND_KEY,
 )
 # Counting each article once takes a row per trend and article behind each of the two tables.
-COVERING_ARTICLES = per_trend_table(
-    "covering_articles", StructType().add("article_id", StringType()).add("gap_hours", DoubleType())
+COVERING_ARTICLES = LayeredSpec(
+    "covering_articles",
+    per_trend().add("article_id", StringType()).add("gap_hours", DoubleType()),
+    {"gap_hours": "min(gap_hours)"},
+    sought_by="query",
 )
-CURRENT_MATCHES = per_trend_table(
-    "current_matches",
-    StructType()
+_BEST_OF_LAST_RUN = "max(struct(run_date, match_score, isnotnull(gap_hours), !isnan(gap_hours), -gap_hours, gap_hours))"
+LATEST_MATCHES = LayeredSpec(
+    "latest_matches",
+    per_trend()
+    .add("article_id", StringType())
     .add("run_date", DateType())
     .add("peak_impressions", LongType())
-    .add("article_id", StringType())
     .add("match_score", DoubleType())
     .add("gap_hours", DoubleType()),
+    {
+        "peak_impressions": "max(struct(run_date, peak_impressions)).peak_impressions",
+        **{name: f"{_BEST_OF_LAST_RUN}.{name}" for name in ("run_date", "match_score", "gap_hours")},
+    },
+    sought_by="query",
 )
 
 
 def maintain_article_coverage(
     warehouse: Warehouse, cms: DataFrame, trends: DataFrame, settings: Settings, every: str | None = None
-) -> Table:
+) -> View:
     """Keep, for each of the fixed ``trends``, how many arriving articles cover it and which came first.
 
-    The trends are read for every batch, so they should come from a stored table.
+    Every trend has its row from the start. A batch is matched with the trends of the weeks around its articles.
     """
-    coverage, covering = warehouse.table(ARTICLE_COVERAGE), warehouse.table(COVERING_ARTICLES)
-    tracked = matchable(trends).select(*TREND_KEY)
-    # Every trend has its row from the start, also if no article ever arrives.
-    coverage.replace_partitions(_first_coverage(tracked, covering.read()))
+    covered, covering = LayeredTable(warehouse, COVERED_TRENDS), LayeredTable(warehouse, COVERING_ARTICLES)
+    tracked = warehouse.table(TRACKED_TRENDS)
+    tracked.replace_all(matchable(trends))
+    coverage = warehouse.replace_view(
+        ARTICLE_COVERAGE,
+        f"""
+        SELECT query, trend_onset_date, coalesce(n_articles, 0) AS n_articles, first_article_id, gap_hours,
+            coalesce(gap_status, '{NO_COVERAGE}') AS gap_status
+        FROM {tracked.name} LEFT JOIN {warehouse.qualified(COVERED_TRENDS.name)} USING (query, trend_onset_date)
+        """,
+    )
 
-    def apply_batch(rows: DataFrame, batch: Batch) -> None:
+    def apply_batch(rows: DataFrame, batch_id: int) -> None:
         report_unreadable_dates(rows)
         articles = materialize(index_articles(eligible_articles(rows, settings)))
-        matches = keyword_matches(tracked, articles, settings.match)
-        arrived = materialize(matches.select(*MATCH_KEY, "gap_hours"))
-        weeks = batch.merge_into(covering, arrived, lambda merged: merged.distinct())
-        touched = tracked.where(coverage.partition_of_row().isin(weeks))
-        coverage.replace_partitions(_first_coverage(touched, covering.read(weeks)))
+        matches = keyword_matches(_trends_near(articles, tracked, settings.match), articles, settings.match)
+        touched = SoughtValues(covering.add(matches, batch_id), "query")
+        covered.upsert(_first_coverage(covering.read(touched)), batch_id)
 
-    run_stream(cms, warehouse, ARTICLE_COVERAGE.name, apply_batch, every)
+    run_stream(cms, warehouse, ARTICLE_COVERAGE, apply_batch, every)
     return coverage
 
 
-def maintain_current_gaps(warehouse: Warehouse, results: DataFrame, every: str | None = None) -> Table:
+def maintain_current_gaps(warehouse: Warehouse, results: DataFrame, every: str | None = None) -> LayeredTable:
     """Keep one row per trend with the number of matches and the best match of its latest run."""
-    gaps, matches = warehouse.table(CURRENT_GAPS), warehouse.table(CURRENT_MATCHES)
+    gaps, matches = LayeredTable(warehouse, CURRENT_GAPS), LayeredTable(warehouse, LATEST_MATCHES)
 
-    def apply_batch(rows: DataFrame, batch: Batch) -> None:
-        weeks = batch.merge_into(matches, rows, lambda merged: current_rows(merged).distinct())
-        gaps.replace_partitions(_best_current_match(matches.read(weeks)))
+    def apply_batch(rows: DataFrame, batch_id: int) -> None:
+        touched = SoughtValues(matches.add(rows, batch_id), "query")
+        gaps.upsert(_best_current_match(current_rows(matches.unmerged(touched))), batch_id)
 
     dated = with_run_date(results).withColumn("article_id", F.when(is_covered(), F.col("article_id")))
-    run_stream(dated.select(*CURRENT_MATCHES.schema.names), warehouse, CURRENT_GAPS.name, apply_batch, every)
+    run_stream(dated.select(*LATEST_MATCHES.schema.names), warehouse, CURRENT_GAPS.name, apply_batch, every)
     return gaps
 
 
-def _first_coverage(trends: DataFrame, covering: DataFrame) -> DataFrame:
-    per_trend = covering.groupBy(*TREND_KEY).agg(
-        F.count("*").alias("n_articles"), F.min(F.struct("gap_hours", "article_id")).alias("first")
-    )
-    return trends.join(per_trend, TREND_KEY, "left").select(
-        *TREND_KEY,
-        F.coalesce("n_articles", F.lit(0)).alias("n_articles"),
-        F.col("first.article_id").alias("first_article_id"),
-        "first.gap_hours",
-        gap_status(F.col("first.gap_hours")).alias("gap_status"),
+def _trends_near(articles: DataFrame, tracked: Table, rule: MatchRule) -> DataFrame:
+    days = articles.select(utc_date("publish_date").alias("day")).distinct()
+    onsets = F.sequence(F.date_sub("day", rule.days_after), F.date_add("day", rule.days_before))
+    weeks = days.select(F.explode(onsets).alias("onset")).select(week_start("onset").cast("string")).distinct()
+    return tracked.read({week for (week,) in weeks.collect()} & set(tracked.partitions()))
+
+
+def _first_coverage(covering: DataFrame) -> DataFrame:
+    first = F.min(F.struct("gap_hours", "article_id"))
+    return covering.groupBy(*TREND_KEY).agg(
+        F.count("*").alias("n_articles"),
+        first["article_id"].alias("first_article_id"),
+        first["gap_hours"].alias("gap_hours"),
+        gap_status(first["gap_hours"]).alias("gap_status"),
     )
 
 

@@ -1,18 +1,17 @@
 """Tables that follow a stream of search facts."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructType
 
-from gapscout.jobs.trend_update import TrendStore
+from gapscout.jobs.trend_update import TRENDS, TrendStore
 from gapscout.schemas import SEARCH_FACTS
 from gapscout.settings import Settings
 from gapscout.sinks.layers import LayeredSpec, LayeredTable
-from gapscout.sinks.merge import Batch
-from gapscout.sinks.tables import TRENDS
-from gapscout.sinks.warehouse import Table, Warehouse
+from gapscout.sinks.warehouse import Warehouse
 from gapscout.streaming.runner import run_stream
 
 DAILY_TOTALS = LayeredSpec(
@@ -45,23 +44,19 @@ def maintain_latest_facts(warehouse: Warehouse, facts: DataFrame, every: str | N
 
 def maintain_trend_alerts(
     warehouse: Warehouse, facts: DataFrame, settings: Settings, every: str | None = None
-) -> Table:
+) -> LayeredTable:
     """Keep one alert per trend: raised with its second spiking day, revised or withdrawn by later facts.
 
     The lookback period starts where ``settings`` put it, and moves on when the stream is started anew.
     """
     store = TrendStore(warehouse, TREND_ALERTS)
-
-    def apply_batch(rows: DataFrame, batch: Batch) -> None:
-        store.apply(rows, batch, settings)
-
     needed = facts.select("search_date", "query", "clicks", "impressions")
-    run_stream(needed, warehouse, TREND_ALERTS.name, apply_batch, every)
+    run_stream(needed, warehouse, TREND_ALERTS.name, partial(store.apply, settings=settings), every)
     return store.trends
 
 
 def _maintain_layers(warehouse: Warehouse, stream: DataFrame, spec: LayeredSpec, every: str | None) -> LayeredTable:
     table = LayeredTable(warehouse, spec)
     needed = stream.select(*spec.schema.names)
-    run_stream(needed, warehouse, spec.name, lambda rows, batch: table.add(rows, batch.id), every)
+    run_stream(needed, warehouse, spec.name, table.add, every)
     return table

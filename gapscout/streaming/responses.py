@@ -1,61 +1,72 @@
 """A fact table that follows the API responses as they land.
 
 A pull can look complete and turn out not to be when another of its responses arrives, so every parsed
-response is kept, and the earlier good pull can be put back.
+response is kept, and the earlier good pull can be put back. The audit is kept per pull, and a batch audits only
+the pulls that it adds to; of its dates' other pulls it reads one row each.
 """
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructType
 
 from gapscout.schemas import API_RESPONSES, SEARCH_FACTS, without
+from gapscout.scratch import materialize
 from gapscout.sinks import tables
-from gapscout.sinks.merge import Batch
+from gapscout.sinks.layers import LayeredSpec, LayeredTable, SoughtValues
 from gapscout.sinks.warehouse import Table, TableSpec, Warehouse
 from gapscout.sources import api_responses
+from gapscout.sources.api_responses import PULL_KEY
 from gapscout.streaming.runner import run_stream
 
 PULLED_FACTS = TableSpec(
     "pulled_facts", without(SEARCH_FACTS, "ingested_at").add(API_RESPONSES["pulled_at"]), ("search_date",)
 )
-_PARSED_RESPONSES = TableSpec(
+PULL_AUDIT = LayeredSpec.upserted(
+    "pull_audit",
+    StructType([API_RESPONSES[name] for name in PULL_KEY])
+    .add("n_responses", LongType())
+    .add("n_unreadable", LongType())
+    .add("n_rows", LongType())
+    .add("status", StringType()),
+    PULL_KEY,
+    dated_by="search_date",
+)
+PARSED_RESPONSES = LayeredSpec(
     "parsed_responses",
     without(API_RESPONSES, "body")
     .add("readable", BooleanType())
-    .add("rows", ArrayType(without(SEARCH_FACTS, "search_date", "ingested_at").toNullable()))
     .add("n_rows", IntegerType())
-    .add("batch_id", LongType()),
-    ("search_date", "batch_id"),
+    .add("rows", ArrayType(without(SEARCH_FACTS, "search_date", "ingested_at").toNullable())),
+    {"rows": "any_value(rows)"},
+    sought_by="pulled_at",
+    dated_by="search_date",
 )
 
 
 def maintain_pulled_facts(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> Table:
     """Keep, for every date, the rows of the latest pull that is readable and complete so far."""
-    facts = warehouse.table(PULLED_FACTS)
-    parsed = warehouse.table(_PARSED_RESPONSES)
-    unreadable = warehouse.table(tables.UNREADABLE_RESPONSES)
-
-    def apply_batch(rows: DataFrame, batch: Batch) -> None:
-        earlier = F.col("batch_id") < batch.id
-        dates = parsed.partitions_of(rows)
-        unseen = rows.join(parsed.read(dates).where(earlier), "response_id", "left_anti")
-        parsed.replace_partitions(api_responses.parse_responses(unseen).withColumn("batch_id", F.lit(batch.id)))
-
-        known = parsed.read(dates)
-        unreadable.replace_partitions(api_responses.unreadable_responses(known))
-        in_force = _pulls_in_force(known)
-        changed = _dates_that_differ(in_force, _pulls_in_force(known.where(earlier)))
-        if changed:
-            facts.replace_partitions(api_responses.rows_of_pulls(parsed.read(changed), in_force), changed)
+    facts, unreadable = warehouse.table(PULLED_FACTS), warehouse.table(tables.UNREADABLE_RESPONSES)
+    parsed, audit = LayeredTable(warehouse, PARSED_RESPONSES), LayeredTable(warehouse, PULL_AUDIT)
 
-    run_stream(responses, warehouse, PULLED_FACTS.name, apply_batch, every)
-    return facts
+    def apply_batch(rows: DataFrame, batch_id: int) -> None:
+        arrived = materialize(api_responses.parse_responses(rows))
+        dates, pull_times = facts.partitions_of(arrived), SoughtValues(arrived, "pulled_at")
+        seen = parsed.unmerged(pull_times, dates, before=batch_id)
+        added = parsed.add(arrived.join(seen, "response_id", "left_anti"), batch_id)
+        if spoiled := unreadable.partitions_of(api_responses.unreadable_responses(added)):
+            unreadable.replace_partitions(api_responses.unreadable_responses(parsed.unmerged(dates=spoiled)))
 
+        audit.upsert(api_responses.audit_pulls(parsed.unmerged(pull_times, dates)), batch_id)
+        in_force = api_responses.latest_good_pulls(audit.read(dates=dates))
+        so_far = api_responses.latest_good_pulls(audit.read(dates=dates, before=batch_id))
+        if changed := _dates_that_differ(in_force, so_far):
+            needed = parsed.unmerged(SoughtValues(in_force, "pulled_at"), changed)
+            facts.replace_partitions(api_responses.rows_of_pulls(needed, in_force), changed)
 
-def _pulls_in_force(parsed: DataFrame) -> DataFrame:
-    return api_responses.latest_good_pulls(api_responses.audit_pulls(parsed))
+    run_stream(responses, warehouse, PULLED_FACTS.name, apply_batch, every)
+    return facts
 
 
 def _dates_that_differ(pulls: DataFrame, other_pulls: DataFrame) -> list[date]:

@@ -5,8 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from gapscout.scratch import path_exists, short_lived_scratch
-from gapscout.sinks.merge import Batch
+from gapscout.scratch import short_lived_scratch
 from gapscout.sinks.warehouse import Warehouse
 
 
@@ -14,40 +13,27 @@ def run_stream(
     rows: DataFrame,
     warehouse: Warehouse,
     name: str,
-    apply_batch: Callable[[DataFrame, Batch], object],
+    apply_batch: Callable[[DataFrame, int], object],
     every: str | None = None,
     output_mode: str = "append",
     state_partitions: int | None = None,
 ) -> None:
-    """Pass each micro-batch of ``rows`` to ``apply_batch``, going on from where the stream last stopped.
+    """Pass each micro-batch of ``rows`` and its number to ``apply_batch``, going on from where it last stopped.
 
     It returns when the input that is there has been applied. With an interval such as
     ``every="5 minutes"`` it runs until it is stopped. The progress is kept inside the warehouse, as the
     batch numbers mean something only together with its tables.
     """
-    folder = f"{warehouse.location}/_streams/{name}"
-    uncommitted: list[Batch] = []
-
-    def release_committed() -> None:
-        while uncommitted:
-            uncommitted.pop().release()
 
     def handle(micro_batch: DataFrame, batch_id: int) -> None:
-        # Spark starts a batch only after it has committed the one before.
-        release_committed()
-        batch = Batch(warehouse, batch_id)
-        uncommitted.append(batch)
         with short_lived_scratch():
-            apply_batch(micro_batch, batch)
+            apply_batch(micro_batch, batch_id)
 
     rows = _with_state_partitions(rows, state_partitions) if state_partitions else rows
-    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/progress")
+    progress = f"{warehouse.location}/_streams/{name}/progress"
+    writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", progress)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.trigger(**trigger).foreachBatch(handle).start()
-    query.awaitTermination()
-    # A stream that is stopped from outside ends without error, yet may not have committed its last batch.
-    if uncommitted and path_exists(warehouse.spark, f"{folder}/progress/commits/{uncommitted[-1].id}"):
-        release_committed()
+    writer.trigger(**trigger).foreachBatch(handle).start().awaitTermination()
 
 
 def _with_state_partitions(rows: DataFrame, n_partitions: int) -> DataFrame:

@@ -160,7 +160,7 @@ def _responses(random: Random) -> list[dict]:
                 for place, size in enumerate(sizes):
                     content = json.dumps({"rows": [element() for _ in range(size)]})
                     start = 3 * place + random.choice([0] * 20 + [1, -3])
-                    other = {"site_url": site, "search_date": day, "pulled_at": _at(date(2025, 7, 1), hours=hour)}
+                    other = {"site_url": site, "search_date": day, "pulled_at": _at(day, hours=hour * (3 * hour + 2))}
                     content = random.choice(broken) if random.random() < 0.08 else content
                     rows.append(response(len(rows), content, start_row=start, row_limit=3, **other))
     return rows

@@ -14,12 +14,12 @@ from gapscout.jobs.catch_up import catch_up
 from gapscout.jobs.daily_gaps import run_daily_gaps
 from gapscout.jobs.export_seed import clear_facts, seed_from_export
 from gapscout.jobs.flows import load_and_run
-from gapscout.jobs.trend_update import update_trends
+from gapscout.jobs.trend_update import TRENDS, update_trends
 from gapscout.operators.trends import detect_trends
 from gapscout.operators.verdicts import logged_answers
 from gapscout.scratch import shared_root
 from gapscout.sinks import views
-from gapscout.sinks.tables import FACTS, FALLBACK_TRENDS, GAPS, TRENDS, UNREADABLE_RESPONSES
+from gapscout.sinks.tables import FACTS, FALLBACK_TRENDS, GAPS, UNREADABLE_RESPONSES
 from tests.comparing import assert_same_table, rows_of
 from tests.faults import Stopped, stop_after_write
 from tests.rows import (
@@ -206,11 +206,11 @@ def test_a_late_date_revises_the_trends_of_searches_that_got_no_facts(spark, war
     first = series("storm", with_hole) + series("derby", with_hole)
     late = [fact(day(-1), "derby", 900)]
     assert apply(0, first) == [("derby", 5.0, "inserted"), ("storm", 5.0, "inserted")]
-    assert apply(1, late) == [("derby", 5.0, "deleted"), ("storm", 5.38, "updated")]
-    assert apply(1, late) == [("storm", 5.38, "unchanged")]
+    for _ in range(2):
+        assert apply(1, late) == [("derby", 5.0, "deleted"), ("storm", 5.38, "updated")]
     with pytest.raises(ValueError, match="batch 1 has been applied"):
         apply(0, first)
-    assert rows_of(warehouse.read(TRENDS)) == [("storm", ONSET, 2, 100, 5.38)]
+    assert rows_of(warehouse.view(TRENDS.name)) == [("storm", ONSET, 2, 100, 5.38)]
 
 
 def test_stored_trends_follow_the_lookback_period_as_it_moves_on(spark, warehouse):
@@ -220,23 +220,17 @@ def test_stored_trends_follow_the_lookback_period_as_it_moves_on(spark, warehous
     update_trends(warehouse, facts, 0, SETTINGS)
     changes = update_trends(warehouse, nothing, 1, later)
     assert rows_of(changes, "query", "change_kind") == [("new", "updated"), ("old", "deleted")]
-    assert_same_table(warehouse.read(TRENDS), detect_trends(facts, later))
+    assert_same_table(warehouse.view(TRENDS.name), detect_trends(facts, later))
 
 
-def test_one_late_row_reads_one_bucket_and_rewrites_one_week(spark, warehouse, tmp_path):
+def test_one_late_row_writes_one_sum_and_one_trend_and_rewrites_nothing(spark, warehouse, tmp_path):
     rows = [row for number in range(200) for row in series(f"search {number}", [20] * (number % 2 * 7) + TRENDING)]
     update_trends(warehouse, frame(spark, schemas.SEARCH_FACTS, rows), 0, SETTINGS)
-    sums, trends = tmp_path / "warehouse" / "trends_sums_layers", tmp_path / "warehouse" / TRENDS.name
-    searches = {file: pq.ParquetFile(file).read()["query"].to_pylist() for file in sums.rglob("*.parquet")}
-    needed = {file for file in searches if "search 0" in searches[file]}
-    # Deliberately corrupted, so that reading any other bucket fails.
-    for file in (others := searches.keys() - needed):
-        file.write_bytes(b"unreadable")
-    trend_files = set(trends.rglob("*.parquet"))
+    files = set(tmp_path.glob("warehouse/*_layers/**/*.parquet"))
     changes = update_trends(warehouse, frame(spark, schemas.SEARCH_FACTS, [fact(ONSET, "search 0", 20)]), 1, SETTINGS)
     assert rows_of(changes.groupBy("change_kind").count()) == [("unchanged", 199), ("updated", 1)]
-    assert len(needed) == 1 < len(others)
-    assert [file.parent.name for file in trend_files & set(trends.rglob("*.parquet"))] == [f"onset_week={day(6)}"]
+    touched = files ^ set(tmp_path.glob("warehouse/*_layers/**/*.parquet"))
+    assert [pq.read_metadata(file).num_rows for file in touched] == [1, 1]
 
 
 def test_the_whole_flow_survives_stops_within_and_between_its_stages(spark, warehouse, store):
