@@ -24,15 +24,15 @@ from gapscout.models.hosted import hosted_classifier
 from gapscout.models.verdicts import VerdictModel, describe_pairs, labelled_pairs
 from gapscout.operators.verdicts import Classifier, logged_answers
 from gapscout.plans.catalog import ready_made_queries
-from gapscout.scratch import materialize
 from gapscout.session import build_session
 from gapscout.settings import Settings
 from gapscout.sinks import tables, views
+from gapscout.sinks.layers import LayeredTable
 from gapscout.sinks.warehouse import Warehouse
 from gapscout.sources.exports import read_export_lines
 from gapscout.sources.inputs import read_as_stored, read_input, stream_input
 from gapscout.sources.literals import literal_rows
-from gapscout.streaming import classifier_health, coverage, facts, responses
+from gapscout.streaming import classifier_health, click_lag, coverage, facts, outages, responses
 
 _SOURCE_HELP = "a Parquet path, or json:PATH, orc:PATH or table:NAME"
 _STREAM_SCHEMAS = {
@@ -43,6 +43,8 @@ _STREAM_SCHEMAS = {
     "article-coverage": schemas.CMS_ARTICLES,
     "current-gaps": schemas.GAP_ROWS,
     "classifier-health": schemas.MODEL_ANSWERS,
+    "click-lag": schemas.SEARCH_FACTS,
+    "pull-outages": schemas.API_RESPONSES,
 }
 
 
@@ -51,6 +53,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.command is _Commands.seed and not args.clear and not (args.queries and args.chart):
         parser.error("seed needs --queries and --chart, or --clear")
+    if args.command is _Commands.stream and args.table == "click-lag" and not args.articles:
+        parser.error("click-lag needs --articles")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("gapscout").setLevel(logging.INFO)
     args.command(_Commands(args))
@@ -148,12 +152,17 @@ class _Commands:
             case "trend-alerts":
                 facts.maintain_trend_alerts(warehouse, rows, self.settings, args.every)
             case "article-coverage":
-                trends = materialize(warehouse.read(tables.TRENDS))
+                trends = LayeredTable(warehouse, trend_update.TRENDS).read()
                 coverage.maintain_article_coverage(warehouse, rows, trends, self.settings, args.every)
             case "current-gaps":
                 coverage.maintain_current_gaps(warehouse, rows, args.every)
             case "classifier-health":
                 classifier_health.maintain_classifier_health(warehouse, rows, args.every)
+            case "click-lag":
+                cms = stream_input(self.spark, args.articles, schemas.CMS_ARTICLES, args.files_per_batch)
+                click_lag.maintain_click_lag(warehouse, cms, rows, self.settings, args.every)
+            case "pull-outages":
+                outages.maintain_pull_outages(warehouse, rows, self.settings, args.every)
 
     def train_verdicts(self) -> None:
         pairs = labelled_pairs(self._read(self.args.answers, schemas.MODEL_ANSWERS))
@@ -264,6 +273,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command(_Commands.stream, "keep a table current as files land")
     stream.add_argument("table", choices=_STREAM_SCHEMAS)
     stream.add_argument("--source", required=True, help=_SOURCE_HELP)
+    stream.add_argument("--articles", help="for click-lag, whose source is the facts: where the articles land")
     stream.add_argument("--every", help='keep running, with a batch every "5 minutes" or the like')
     stream.add_argument("--files-per-batch", type=int, help="take at most this many files into a batch")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gapscout.plans.snapshot import Snapshot
-from gapscout.streaming import classifier_health, coverage, facts, responses
+from gapscout.streaming import classifier_health, click_lag, coverage, facts, outages, responses
 
 
 def stream_api_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,3 +47,16 @@ def stream_classifier_health(spark: SparkSession, folder: str) -> DataFrame:
     """The classifier's answers and failures over sliding weeks, updated as they are logged."""
     data = Snapshot(spark, folder)
     return classifier_health.maintain_classifier_health(data.rehearsal(), data.stream("model_answers")).read()
+
+
+def stream_article_click_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Each article's traffic on each day of its first two weeks, while articles and facts both arrive."""
+    data = Snapshot(spark, folder)
+    both = data.stream("cms_articles"), data.stream("search_daily")
+    return click_lag.maintain_click_lag(data.rehearsal(), *both, data.settings).read()
+
+
+def stream_pull_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """An alert for each time that a site's daily pulls stopped, closed when they resumed."""
+    data = Snapshot(spark, folder)
+    return outages.maintain_pull_outages(data.rehearsal(), data.stream("api_responses"), data.settings).read()

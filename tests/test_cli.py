@@ -7,10 +7,13 @@ import pytest
 
 from gapscout import schemas
 from gapscout.cli import main
-from gapscout.sinks.tables import FACTS, GAPS, MATCH_PERIODS, MODEL_ANSWERS, TRENDS
+from gapscout.jobs.trend_update import TRENDS
+from gapscout.sinks.tables import FACTS, GAPS, MATCH_PERIODS, MODEL_ANSWERS
+from gapscout.streaming.click_lag import CLICK_LAG
 from gapscout.streaming.coverage import ARTICLE_COVERAGE
+from gapscout.streaming.outages import PULL_OUTAGES
 from tests.comparing import rows_of
-from tests.rows import ONSET, TRENDING, answer, article, body, day, response, series, write_parquet
+from tests.rows import ONSET, TRENDING, answer, article, body, day, moment, response, series, write_parquet
 
 
 @pytest.fixture
@@ -72,9 +75,19 @@ def test_stored_trends_under_own_thresholds_feed_the_coverage_stream(command, wa
     (tmp_path / "small.toml").write_text("[spike]\nmin_impressions = 10")
     arrivals = ["--arrivals", tmp_path / "facts.parquet", "--batch-id", 0]
     command("update-trends", *arrivals, "--settings", tmp_path / "small.toml")
-    assert rows_of(warehouse.read(TRENDS)) == [("otters", ONSET, 2, 10, 5.0)]
+    assert rows_of(warehouse.view(TRENDS.name)) == [("otters", ONSET, 2, 10, 5.0)]
     command("stream", "article-coverage", "--source", articles)
-    assert rows_of(warehouse.read(ARTICLE_COVERAGE), "query", "first_article_id") == [("otters", "a")]
+    assert rows_of(warehouse.view(ARTICLE_COVERAGE), "query", "first_article_id") == [("otters", "a")]
+
+
+def test_the_streams_of_click_lag_and_of_outages(command, warehouse, articles, tmp_path):
+    visits = series("otters", [7], first_offset=2, page="https://news.example/a")
+    write_parquet(tmp_path / "facts.parquet", schemas.SEARCH_FACTS, visits)
+    command("stream", "click-lag", "--source", tmp_path / "facts.parquet", "--articles", articles)
+    assert rows_of(warehouse.view(CLICK_LAG.name)) == [("a", 2, 1, 0, 7)]
+    write_parquet(tmp_path / "landed.parquet", schemas.API_RESPONSES, [response(1, None, pulled_at=moment())])
+    command("stream", "pull-outages", "--source", tmp_path / "landed.parquet")
+    assert rows_of(warehouse.view(PULL_OUTAGES), "site_url", "resumed_at") == [("https://news.example/", None)]
 
 
 def test_a_ready_made_query_takes_its_run_time_from_the_snapshot(spark, tmp_path):
