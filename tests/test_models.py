@@ -181,12 +181,12 @@ def test_a_theme_that_is_only_searched_for_becomes_a_topic_with_demand(spark):
     assert unmet == [("comet eclipse meteor orbit telescope", 10)]
 
 
-def test_clicks_on_a_shared_url_teach_a_nickname_and_decoys_stay_unmatched(spark, tmp_path):
+def test_clicks_on_a_shared_url_teach_a_nickname_that_no_article_has_and_decoys_stay_unmatched(spark, tmp_path):
     shared = "https://news.example/shared"
     earlier = [article(verb, f"Paddlers {verb}", moment(-30), canonical_url=shared) for verb in WORDS[:6]]
     decoys = [article(f"decoy {word}", f"Council {word} final") for word in WORDS]
     write_empty_snapshot(tmp_path)
-    articles = [*earlier, *decoys, article("new", "Paddlers reach final"), article("plain", "Otters", moment(-30))]
+    articles = [*earlier, *decoys, article("new", "Paddlers reach final")]
     write_parquet(tmp_path / "cms_articles.parquet", schemas.CMS_ARTICLES, articles)
     facts = series("otters", TRENDING, page=shared, clicks=1) + series("herons", TRENDING)
     write_parquet(tmp_path / "search_daily.parquet", schemas.SEARCH_FACTS, facts)
