@@ -65,7 +65,8 @@ def score_quality(documents: DataFrame, labels: DataFrame, min_score: float = MI
     """Per document: ``doc_id``, ``score`` from 0 to 1, and ``predicted``, which is 1 from ``min_score`` on.
 
     The model is learned from ``labels`` as in :func:`fit_quality_model`. A score depends on the text alone,
-    so repeated texts score alike; null and empty texts are scored as texts without words.
+    so repeated texts score alike; null and empty texts are scored as texts without words. Other columns are
+    ignored, and an empty table gives no rows. A very long text is read whole, in memory that grows with its length.
     """
     described = materialize(documents.select("doc_id", text_statistics().alias("statistics")))
     scored = described.select("doc_id", fit_quality_model(described, labels).score("statistics").alias("score"))

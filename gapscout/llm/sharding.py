@@ -69,6 +69,7 @@ def assign_shards(rows: DataFrame, n_shards: int, keys: Sequence[str] = ("doc_id
 
     The result depends on the rows and the seed, not on their order or partitioning. Null keys come first, a hash
     of the whole row orders those with equal keys, and each copy of a repeated row gets a slot of its own.
+    Texts of any length are only carried along, and an empty table stays empty.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be positive")

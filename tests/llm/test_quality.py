@@ -1,11 +1,15 @@
+import zlib
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from gapscout.llm.quality import fit_quality_model, isotonic_fit, score_quality
 from gapscout.llm.queries import quality_scores
 from gapscout.llm.text_statistics import SHARES, SIZES, text_statistics
 from gapscout.sources.literals import literal_rows
-from tests.llm.corpora import documents_of, odd_rows, sample_rows
+from tests.llm.corpora import bag, documents_of, odd_rows, sample_rows
 
 LABELS = "doc_id long, quality int"
 
@@ -29,6 +33,21 @@ def test_the_kernel_learns_what_no_line_separates(spark):
     unseen = described.where("doc_id >= 1000").select("doc_id", model.score("statistics")).collect()
     assert np.mean([(score > 0.5) == is_good[doc_id] for doc_id, score in unseen]) > 0.93
 
+    dense = model.features(np.tile(points[:1_000], len(SIZES + SHARES) // 2))
+    systems = (dense.T @ dense + penalty * np.eye(dense.shape[1]) for penalty in (0.001, 0.01, 0.1, 1.0, 10.0))
+    solutions = (np.linalg.solve(system, dense.T @ is_good[:1_000]) for system in systems)
+    assert any(model.weights == pytest.approx(solution, abs=1e-5) for solution in solutions)
+
+
+def test_held_out_labels_sway_no_score(spark, data_root, tmp_path):
+    labels = sample_rows(folder := data_root / "sf0.001", "labels")
+    for row in labels:
+        row["quality"] ^= zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0
+    for name, rows in (("labels", labels), ("documents", sample_rows(folder))):
+        pq.write_table(pa.Table.from_pylist(rows), tmp_path / f"{name}.parquet")
+    assert labels != sample_rows(folder, "labels")
+    assert bag(quality_scores(spark, str(tmp_path))) == bag(quality_scores(spark, str(folder)))
+
 
 def test_statistics_by_hand(spark):
     documents = documents_of(spark, [(1, "Go go 42!\nword #\nword #"), (2, None)])

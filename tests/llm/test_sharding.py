@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gapscout.llm.queries import shard_manifest
 from gapscout.llm.sharding import FeistelPermutation, assign_shards, write_shards
-from tests.llm.corpora import bag, odd_rows, sample_rows
+from tests.llm.corpora import bag, documents_of, odd_rows, sample_rows
 
 
 @pytest.mark.parametrize("size", [1, 2, 3, 4, 5, 16, 17, 1_000, 4_097])
@@ -27,9 +27,28 @@ def test_the_permutation_shuffles_by_its_seed_at_any_size():
         FeistelPermutation(3).forward([3])
 
 
+def position_by_hand(number: int, size: int) -> int:
+    def splitmix(value: int) -> int:
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            value = (value ^ value >> shift) * factor % 2**64
+        return value
+
+    half = ((size - 1).bit_length() + 1) // 2
+    left, right = divmod(number, 2**half)
+    for step in range(1, 9):
+        left, right = right, left ^ splitmix(right ^ splitmix(step)) >> 64 - half
+    number = left * 2**half + right
+    return number if number < size else position_by_hand(number, size)
+
+
+def test_a_null_text_has_the_size_and_checksum_of_an_empty_one(spark, tmp_path):
+    documents_of(spark, [(1, None), (2, "")]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert bag(shard_manifest(spark, str(tmp_path)).select("size", "text_crc32")) == {(1, 0): 2}
+
+
 def test_the_manifest_can_be_computed_from_the_ids(spark, sample):
     documents = sorted(sample_rows(sample), key=lambda row: row["doc_id"])
-    positions = FeistelPermutation(len(documents)).forward(range(len(documents)))
+    positions = [position_by_hand(number, len(documents)) for number in range(len(documents))]
     assert bag(shard_manifest(spark, str(sample)).drop("row_number")) == Counter(
         (row["doc_id"], len(content) + 1, zlib.crc32(content), "rows", position % 16, position // 16, None)
         for row, position in zip(documents, positions)
