@@ -5,10 +5,13 @@
 The first factor is a character n-gram model learned from documents of known language. The other two are learned
 from the pages themselves, by summing the verdicts of their texts per declared language and per host. A host's
 prior is smoothed towards that of its domain, the domain's towards that of its address suffix, and the suffix's
-towards all pages. No page counts as evidence about itself.
+towards all pages. No page counts as evidence about itself, and its copies count once.
+
+All visible text is read. What a page marks as its frame, or leaves outside its main part, weighs less.
 """
 
 import html
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,8 +38,8 @@ _GRAM_WEIGHT = 1 / 9
 # Markup that holds no prose of the page itself. An element that is never closed runs to the end.
 _HIDDEN = r"(?is)<!--.*?(?:-->|$)|<script\b.*?(?:</script|$)>?|<style\b.*?(?:</style|$)>?"
 _FRAME = "(?is)" + "|".join(rf"<{name}\b.*?</{name}>" for name in ("nav", "aside", "footer"))
-_MAIN_START = r"(?is)^.*?<(?:article|main)\b[^>]*>"
-_MAIN_END = r"(?is)</(?:article|main)>.*?(?:<article\b[^>]*>|$)"
+_MAIN_TAG = re.compile(r"<(/?)(?i:article|main)(?=[\s>])")
+_FRAME_WEIGHT = 0.2
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*+://|//)?(?:[^/?#@]*+@)?([^/?#:\s]*[^/?#:\s.])"
 # The last label, with the one before it where a country's registry has such a second level, as in co.uk.
 _SUFFIX = r"(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]++)$"
@@ -94,11 +97,15 @@ def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 5.
     evidence drops out of the product, as does a declared language that the model doesn't know. A page without
     any gets the commonest language, and ties go to the first language by name. ``smoothing`` is the number of
     pages that a broader prior weighs as.
+
+    Each copy of a repeated row has its own, equal result. Other columns are ignored, and no pages give no rows. A
+    very long page is read whole, at about 60 bytes of memory per character.
     """
     languages = model.languages
     evidence = materialize(_evidence(pages, model))
-    weighed = splittable_join(evidence, _host_priors(evidence, len(languages), smoothing), "host")
-    declarations = _declarations(evidence, languages, smoothing)
+    voters = materialize(evidence.drop("page_id", "log_likelihoods").dropDuplicates(["page_hash"]))
+    weighed = splittable_join(evidence, _host_priors(voters, len(languages), smoothing), "host")
+    declarations = _declarations(voters, languages, smoothing)
     weighed = weighed.join(F.broadcast(declarations), "declared_lang", "left")
 
     host_prior = _plus(_minus("host_votes", "vote"), _times("domain_prior", smoothing))
@@ -121,30 +128,43 @@ def identify_languages(pages: DataFrame, model: TextModel, smoothing: float = 5.
     )
 
 
-def visible_texts(markup: list[str]) -> list[str]:
-    """The prose of pages: that of their articles or main part if they mark one, without navigation and scripts."""
-    pages = pa.array(markup, pa.large_string())
-    for unwanted in (_HIDDEN, _MAIN_START, _MAIN_END, _FRAME, r"<[^<>]*>"):
-        pages = pc.replace_substring_regex(pages, unwanted, " ")
-    return [html.unescape(page) for page in pages.to_pylist()]
+def visible_texts(markup: list[str]) -> tuple[list[str], list[str]]:
+    """All the prose of each page, and the part of it that isn't in the frame or outside all articles."""
+
+    def without(pages: list[str], unwanted: str) -> list[str]:
+        return pc.replace_substring_regex(pa.array(pages, pa.large_string()), unwanted, " ").to_pylist()
+
+    def prose(pages: list[str]) -> list[str]:
+        return list(map(html.unescape, without(pages, r"<[^<>]*>")))
+
+    shown = without(markup, _HIDDEN)
+    return prose(shown), prose(list(map(_main_part, without(shown, _FRAME))))
+
+
+def _main_part(page: str) -> str:
+    tags = list(_MAIN_TAG.finditer(page))
+    start = min((tag.start() for tag in tags if not tag[1]), default=0)
+    return page[start : tags[-1].start() if tags and tags[-1][1] else None]
 
 
 def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
     """What each page says by itself. Its ``vote`` is the posterior from its text alone, and zero without text."""
 
     def read(markup: list[str]) -> pa.Array:
-        log_likelihoods = model.log_likelihoods(visible_texts(markup))
+        whole, main = map(model.log_likelihoods, visible_texts(markup))
+        log_likelihoods = _FRAME_WEIGHT * whole + (1 - _FRAME_WEIGHT) * main
         odds = np.exp(log_likelihoods - log_likelihoods.max(axis=1, keepdims=True))
         votes = odds / odds.sum(axis=1, keepdims=True) * log_likelihoods.any(axis=1, keepdims=True)
         return pa.StructArray.from_arrays(map(from_matrix, (log_likelihoods, votes)), ["log_likelihoods", "vote"])
 
     found = pages.select(
         "page_id",
+        F.xxhash64(clean_text("url"), "html").alias("page_hash"),
         F.regexp_extract(F.lower(clean_text("url")), _HOST, 1).alias("host"),
         F.nullif(F.lower(F.regexp_extract("html", _DECLARED, 1)), F.lit("")).alias("declared_lang"),
         map_texts(read, "log_likelihoods array<double>, vote array<double>", "html").alias("text"),
     )
-    return found.select("page_id", "host", "declared_lang", "text.*")
+    return found.select("page_id", "page_hash", "host", "declared_lang", "text.*")
 
 
 def _host_priors(evidence: DataFrame, n_languages: int, smoothing: float) -> DataFrame:

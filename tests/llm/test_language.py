@@ -1,5 +1,3 @@
-import re
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -42,7 +40,8 @@ def test_the_text_model_is_right_on_held_out_documents(spark, sample):
 def test_each_kind_of_evidence_decides_where_the_others_are_silent(spark, model):
     background = [(f"https://news{n}.example.com/{n}", ENGLISH) for n in range(80)]
     background += [(f"https://site{n}.example{n}.de/", GERMAN) for n in range(20)]
-    background += [("https://de.example.com/a", GERMAN), ("http://a.verein.co.uk:80/a", GERMAN)] * 20
+    hosts = ["https://de.example.com", "http://a.verein.co.uk:80"]
+    background += [(f"{host}/{n}", GERMAN) for host in hosts for n in range(20)]
     cases = [
         ("de", "https://DE.example.com/empty", ""),
         ("de", "https://user@b.verein.co.uk/", ""),
@@ -58,12 +57,50 @@ def test_each_kind_of_evidence_decides_where_the_others_are_silent(spark, model)
     assert all(0.5 < row.confidence <= 1 for row in found)
 
 
-def test_visible_text_leaves_out_the_frame_of_a_page():
+def test_all_visible_text_is_read_and_the_main_part_is_told_from_the_frame():
     pages = [
         "<title>t</title><script>a='</p>'</script><nav>menu</nav><!-- c --><p>fish &amp; chips<style>p{}",
-        "<div>ad</div><article>one</article><div>ad</div><article class=x>two</article><div>ad</div>",
+        "<div>ad</div><article>one</article><p>and</p><ARTICLE class=x>two</article><div>ad</div>",
     ]
-    assert [re.sub(r"\s+", " ", text).strip() for text in visible_texts(pages)] == ["t fish & chips", "one two"]
+    whole, main = ([" ".join(text.split()) for text in texts] for texts in visible_texts(pages))
+    assert (whole, main) == (["t menu fish & chips", "ad one and two ad"], ["t fish & chips", "one and two"])
+
+
+def test_a_teaser_in_another_language_does_not_decide(spark, model):
+    body, teaser = f"{GERMAN} " * 30, f"<article>{ENGLISH}</article>"
+    pages = [f"<main>{teaser}{body}</main>", f"{body}<aside>{teaser}</aside>", f"{body}{teaser}"]
+    found = identify_languages(pages_of(spark, [(1, "a.com", page) for page in pages]), model).collect()
+    assert [(row.lang, row.text_lang) for row in found] == [("de", "de")] * 3
+
+
+def test_the_posterior_equals_a_plain_computation_where_the_evidence_disagrees(spark, model):
+    rng, hosts = np.random.default_rng(0), ["a.one.de", "b.one.de", "a.two.de", "a.one.com", "b.one.com"]
+    choices = hosts, ["de", "en", ""], ["", "was", "will", "he", "es the", GERMAN, ENGLISH]
+    pages = [tuple(str(rng.choice(options)) for options in choices) for _ in range(60)]
+    likelihoods = np.exp(model.log_likelihoods([text for _, _, text in pages]))
+    votes = likelihoods / likelihoods.sum(axis=1, keepdims=True) * [[bool(text)] for _, _, text in pages]
+
+    def posterior(number: int) -> np.ndarray:
+        (host, declared, _), prior = pages[number], np.full(2, 0.5)
+        rings = [np.array([page[0].endswith(end) for page in pages]) for end in ("", host[5:], host[1:], host)]
+        for outer, inner in zip(rings, [*rings[1:], np.arange(60) == number]):
+            prior = votes[outer & ~inner].sum(axis=0) + 5 * prior / prior.sum()
+        if declared:
+            others = np.array([page[1] if place != number else "" for place, page in enumerate(pages)])
+            assumed = 5 * (0.8 * (np.array(model.languages) == declared) + 0.1)
+            prior *= (votes[others == declared].sum(axis=0) + assumed) / (votes[others != ""].sum(axis=0) + 5)
+        return prior * likelihoods[number] / (prior @ likelihoods[number])
+
+    rows = [(n, f"//{host}/{n}", f'<html lang="{declared}">{text}') for n, (host, declared, text) in enumerate(pages)]
+    found = identify_languages(pages_of(spark, rows + rows[:5] * 9), model).collect()
+    assert len(found) == 105 and any(row.text_lang not in (None, row.lang) for row in found)
+    for row in found:
+        assert row.lang == model.languages[posterior(row.page_id).argmax()]
+        assert row.confidence == pytest.approx(posterior(row.page_id).max(), abs=1e-6)
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark, model):
+    assert identify_languages(pages_of(spark, [(1, "a.com", "")]), model).first()[1:3] == ("de", 0.5)
 
 
 def test_odd_pages_all_get_a_language(spark, model):
