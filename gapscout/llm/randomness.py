@@ -1,4 +1,4 @@
-"""Does a string look drawn at random from its alphabet? Three tests, and how to act on many such verdicts."""
+"""Does a string look drawn at random from its alphabet? Five tests, and how to act on many such verdicts."""
 
 import math
 import re
@@ -8,6 +8,9 @@ from functools import cached_property
 
 import numpy as np
 
+# The letters that make up about four fifths of English and other Latin-script text.
+_FREQUENT_LETTERS = "etaoinsrldcu"
+
 
 @dataclass(frozen=True)
 class Encoding:
@@ -23,6 +26,17 @@ class Encoding:
         """Each character's place in the alphabet."""
         return np.frombuffer(token.encode().translate(self._places), np.uint8).astype(np.int64)
 
+    @cached_property
+    def kinds(self) -> np.ndarray:
+        """For each place in the alphabet, a number that tells capitals, small letters and the rest apart."""
+        return np.unique_inverse([sign.isupper() - sign.islower() for sign in self.alphabet]).inverse_indices
+
+    @cached_property
+    def pools(self) -> np.ndarray:
+        """The :attr:`kinds`, with frequent letters apart from rare ones."""
+        is_frequent = [sign.lower() in _FREQUENT_LETTERS for sign in self.alphabet]
+        return np.unique_inverse(2 * self.kinds + is_frequent).inverse_indices
+
     @cached_property
     def _places(self) -> bytes:
         return bytes.maketrans(self.alphabet.encode(), bytes(range(len(self.alphabet))))
@@ -49,11 +63,13 @@ def infer_encoding(token: str) -> Encoding | None:
 
 
 def randomness(token: str, encoding: Encoding) -> float:
-    """Fisher's combination of the three tests: about uniform for random strings, and near 0 for others."""
+    """Fisher's combination of the tests: about uniform for random strings, and near 0 for others."""
     digits, base = encoding.digits(token), len(encoding.alphabet)
-    tests = (uniformity_test, runs_test, serial_correlation_test)
-    half = -sum(math.log(max(test(digits, base), 1e-100)) for test in tests)
-    return min(math.exp(-half) * (1 + half + half**2 / 2), 1.0)
+    p_values = [test(digits, base) for test in (uniformity_test, runs_test, serial_correlation_test)]
+    p_values += [pooled_uniformity_test(digits, encoding.pools), kind_runs_test(digits, encoding.kinds)]
+    # The tests overlap, and weigh as four independent ones (Brown 1975).
+    half = -0.8 * sum(math.log(max(p_value, 1e-60)) for p_value in p_values)
+    return min(math.exp(-half) * (1 + half + half**2 / 2 + half**3 / 6), 1.0)
 
 
 def uniformity_test(digits: np.ndarray, base: int) -> float:
@@ -70,6 +86,22 @@ def uniformity_test(digits: np.ndarray, base: int) -> float:
     return _upper_tail(6 / skewness * (math.cbrt(1 + skewness * standardised / 2) - 1) + skewness / 6)
 
 
+def pooled_uniformity_test(digits: np.ndarray, pools: np.ndarray) -> float:
+    """The same test on a few pools of characters, which even a short string fills; names favour frequent letters."""
+    expected = np.bincount(pools) * len(digits) / len(pools)
+    statistic = ((np.bincount(pools[digits], minlength=len(expected)) - expected) ** 2 / expected).sum()
+    variance = 2 / (9 * (len(expected) - 1))
+    return _upper_tail((math.cbrt(statistic / (len(expected) - 1)) - 1 + variance) / math.sqrt(variance))
+
+
+def kind_runs_test(digits: np.ndarray, kinds: np.ndarray) -> float:
+    """The p-value of the number of runs of capitals, small letters and digits; names change case too seldom."""
+    shares, n_pairs = np.bincount(kinds) / len(kinds), len(digits) - 1
+    alike = shares @ shares
+    variance = n_pairs * alike * (1 - alike) + 2 * (n_pairs - 1) * ((shares**3).sum() - alike**2)
+    return 2 * _upper_tail(abs(np.count_nonzero(np.diff(kinds[digits])) - n_pairs * (1 - alike)) / math.sqrt(variance))
+
+
 def runs_test(digits: np.ndarray, base: int) -> float:
     """The p-value of the number of runs in the lower and upper half of the alphabet; words have too few."""
     n_changes, n_pairs = np.count_nonzero(np.diff(digits < base // 2)), len(digits) - 1
@@ -86,18 +118,21 @@ def least_random_enough(p_values: np.ndarray, counts: np.ndarray, max_missed: fl
     """The least p-value to report, given how many strings have each of the ascending ``p_values``.
 
     First Benjamini and Hochberg's procedure dismisses strings as not random, so that random ones are at most
-    ``max_missed`` of those dismissed. Then the cut-off rises until, by Storey's estimate, at most ``max_false`` of
-    the reported strings aren't random: random strings spread evenly over all p-values and few others reach the
-    upper half, so any excess over that level in the lower half is false.
+    ``max_missed`` of those dismissed. Then the cut-off rises until at most ``max_false`` of the reported strings
+    show as false. Random strings spread evenly over all p-values, so what lies between the cut-off and a pivot in
+    excess of the level above that pivot is false. This is Storey's estimate, at the pivot that shows the most.
     """
     is_dismissed = p_values < max_missed * np.cumsum(counts) / counts.sum()
     first_kept = np.flatnonzero(is_dismissed).max(initial=-1) + 1
-    n_upper = counts[p_values >= 0.5].sum()
-    # Two standard errors above the estimate, so that the chance spread of a few real secrets hides none.
-    n_random = 2 * (n_upper + 2 * math.sqrt(2 * n_upper + 2))
     n_reported = np.cumsum(counts[::-1])[::-1]
-    is_clean = n_random * (1 - p_values) >= (1 - max_false) * n_reported
-    return float(p_values[first_kept:][is_clean[first_kept:]].min(initial=0.5))
+    for place in range(first_kept, len(p_values)):
+        shares_below = (p_values[place + 1 :] - p_values[place]) / (1 - p_values[place])
+        n_below, expected = n_reported[place] - n_reported[place + 1 :], n_reported[place] * shares_below
+        # Two standard errors are allowed, so that the chance spread of a few real secrets hides none.
+        excess = n_below - expected - 2 * np.sqrt(expected * (1 - shares_below) + 1)
+        if excess.max(initial=0) <= max_false * n_reported[place]:
+            return float(p_values[place])
+    return max_missed
 
 
 def _upper_tail(z: float) -> float:

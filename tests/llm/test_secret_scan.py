@@ -1,5 +1,6 @@
 """Every key, token and password here is made up for the tests."""
 
+import builtins
 import hashlib
 import random
 import re
@@ -71,6 +72,18 @@ def test_random_strings_are_redacted_and_names_are_left(spark):
     assert (redacted[600], redacted[601]) == (f"a token = {PLACEHOLDER} b", None)
 
 
+def test_few_keys_among_very_many_names_of_their_length_are_found_with_few_false_reports(spark):
+    rng, names = random.Random(1), set()
+    parts = sorted({word.title() for name in dir(builtins) + dir(np) for word in re.findall("[A-Z]?[a-z]{3,}", name)})
+    while len(names) < 20_000:
+        name = "".join(rng.sample([*rng.sample(parts, rng.randint(3, 5)), rng.choice(["", "", "", "V2", "ID"])], 4))
+        names |= {name} if 24 <= len(name) < 32 else set()
+    texts = [*(made_up_key(seed, 24) for seed in range(200)), *sorted(names)]
+    flagged = [row.doc_id for row in find_secrets(documents_of(spark, enumerate(texts))).collect() if row.secrets]
+    n_keys = sum(doc_id < 200 for doc_id in flagged)
+    assert n_keys >= 180 and n_keys >= 0.95 * len(flagged)
+
+
 @pytest.mark.parametrize("encoding", ENCODINGS, ids=lambda encoding: encoding.name)
 @pytest.mark.parametrize("length", [20, 64])
 def test_random_strings_have_about_uniform_p_values(encoding, length):
@@ -101,6 +114,7 @@ def test_the_cut_off_rises_where_many_strings_barely_pass():
     random_only = least_random_enough(p_values, np.full(999, 10), 0.01, 0.05)
     diluted = least_random_enough(p_values, 10 + 500 * (p_values < 0.1), 0.01, 0.05)
     assert random_only == 0.001 and 0.09 < diluted <= 0.1
+    assert 0.69 < least_random_enough(p_values, 10 + 500 * (p_values < 0.7), 0.01, 0.05) <= 0.701
 
 
 def test_no_documents(no_documents):
