@@ -77,7 +77,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of every document lies in strings of 400 bytes that occur twice, and a digest of the rest."""
+    """How much of every document lies in strings of 400 bytes that occur twice, and the text that is left.
+
+    The digest is of the kept bytes. In ``kept_text``, U+FFFD stands for a character that a removal has cut.
+    """
     n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["stop"] - span["start"])
     return remove_repeats(read_table(spark, folder, "documents")).select(
         "doc_id",
@@ -85,6 +88,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         n_removed.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("removed") > 0).alias("has_repeats"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("kept_text"),
     )
 
 

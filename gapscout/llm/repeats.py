@@ -65,7 +65,8 @@ def remove_repeats(documents: DataFrame, rule: RepeatRule = RepeatRule()) -> Dat
 
     Texts are taken as UTF-8, and a span (``start``, ``stop``) may cut a character. No string reaches across
     documents, but both occurrences may be in one, and overlap. Every occurrence goes, so repeated rows of at least
-    a window lose all their text. Null, empty and shorter texts lose nothing.
+    a window lose all their text. Null, empty and shorter texts lose nothing. Other columns are ignored, and an
+    empty table gives no rows. A very long text is cut into pieces by one task, which must hold it many times over.
     """
     content = F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("content")
     rows = documents.select("doc_id", content)
