@@ -24,6 +24,7 @@ from gapscout.scratch import temporary_folder
 
 N_SHARDS = 16
 QUERY_EVERY = 20
+N_TOXIC_CATEGORIES = 4
 CLOSE_COPIES = ShingleRule(n_words=3, min_percent=90)
 
 
@@ -71,8 +72,8 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Whether and in what way every document is toxic. The labels of held-out documents aren't learned from."""
     documents = read_table(spark, folder, "documents")
-    examples = toxicity.with_cued_categories(toxicity.labelled_examples(documents, training_labels(spark, folder)))
-    chain = toxicity.fit_chain(examples, [*toxicity.CATEGORY_CUES, toxicity.TOXIC])
+    examples = toxicity.labelled_examples(documents, training_labels(spark, folder))
+    chain = toxicity.fit_chain(examples, [toxicity.TOXIC], N_TOXIC_CATEGORIES)
     return toxicity.score_toxicity(documents, chain)
 
 

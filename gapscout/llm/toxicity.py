@@ -3,10 +3,13 @@
 Each category has a logistic model over a text's words and word stems, and over the probabilities of the
 categories before it. In training these are predicted out of fold, so that a later model learns how far the
 earlier ones can be trusted on texts that they haven't seen. Spark counts the features of a bounded sample of
-labelled documents and keeps the telling ones; the small sparse matrix that remains is solved in memory.
+labelled documents and keeps the telling ones. The examples are then dealt into shards of bounded size, a task fits
+the chain on each, and the weights are averaged (Zhang, Duchi and Wainwright 2013), so no example leaves the
+executors. Where only an overall verdict is labelled, categories are learned by clustering the positive examples.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,18 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gapscout.functions.numbers import total
 from gapscout.llm.arrays import from_lists, from_matrix, owners_of, to_lists
 from gapscout.llm.logistic import SparseRows, fit_logistic, sigmoid
-from gapscout.llm.tasks import clean_text, map_arrays, map_texts
+from gapscout.llm.tasks import Batches, clean_text, map_arrays, map_groups, map_texts, sum_over_partitions
 from gapscout.llm.words import Characters, terms
 from gapscout.scratch import materialize
+from gapscout.tally import Tally
 
 TOXIC = "toxic"
-# Words that tell which kind of abuse a document holds, once it is known to be toxic.
-CATEGORY_CUES = {
-    "insult": "clown dumb fool idiot imbecile jerk loser moron stupid".split(),
-    "contempt": "disgusting filth garbage parasite pathetic scum trash vermin worthless".split(),
-}
 _STEM_LENGTH = 5
 _N_FOLDS = 4
 _PENALTY = 0.1
@@ -34,6 +34,8 @@ _VALUE_SCALE = 10.0
 # A feature is used if chance would give its excess of positive documents with a probability below about e**-x.
 _MIN_EVIDENCE = 9.0
 _SCREEN_BITS = 18
+_N_CLUSTERINGS = 8
+_N_CLUSTERING_ROUNDS = 4
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,8 @@ def score_toxicity(documents: DataFrame, chain: ToxicityChain, min_score: float
     """Per document: ``doc_id``, ``is_toxic``, the ``score`` of the chain's last category and ``categories``.
 
     ``categories`` maps each earlier category to its probability. Scores depend on the whole text alone. Null and
-    empty texts score as any text does that has no telling word.
+    empty texts score as any text does that has no telling word. Repeated rows score alike, other columns are ignored,
+    and an empty table gives no rows. A very long text is read whole, at about 40 bytes of memory per character.
     """
     scored = documents.select("doc_id", chain.probabilities().alias("probabilities"))
     score, earlier = F.element_at("probabilities", -1), chain.categories[:-1]
@@ -85,27 +88,17 @@ def labelled_examples(
     return examples.groupBy("doc_id", *categories).agg(F.max("text").alias("text"))
 
 
-def with_cued_categories(examples: DataFrame, cues: Mapping[str, Sequence[str]] = CATEGORY_CUES) -> DataFrame:
-    """Tell the kinds of abuse apart where only ``toxic`` is labelled: a toxic text has those whose cues it holds."""
-    cue_hashes = [terms(Characters(list(words))).hashes for words in cues.values()]
-
-    def has_cues(texts: list[str]) -> pa.Array:
-        words = terms(Characters(texts))
-        counts = [np.bincount(words.owners[np.isin(words.hashes, own)], minlength=len(texts)) for own in cue_hashes]
-        return from_matrix(np.sign(counts, dtype=np.int32).T)
-
-    cued = examples.withColumn("cued", map_texts(has_cues, "array<int>"))
-    return cued.withColumns({name: F.col("cued")[i] * F.col(TOXIC) for i, name in enumerate(cues)}).drop("cued")
-
-
-def fit_chain(examples: DataFrame, categories: Sequence[str]) -> ToxicityChain:
+def fit_chain(
+    examples: DataFrame, categories: Sequence[str], n_learned: int = 0, entries_per_task: int = 500_000
+) -> ToxicityChain:
     """Learn the ``categories`` of :func:`labelled_examples` in order, so the overall verdict should come last.
 
-    Copies of a text are one example, with every category that any of them has. Without examples every probability
-    is 0.5, which flags nothing.
+    Up to ``n_learned`` categories go before them. These divide the examples that have the verdict by their telling
+    words, and each is named after its most typical one. Copies of a text are one example, with every category that
+    any of them has. Without examples every probability is 0.5, which flags nothing.
     """
     examples = materialize(examples.groupBy("text").agg(F.array(*map(F.max, categories)).alias("flags")))
-    vocabulary = _telling_features(examples)
+    vocabulary, has_verdict = _telling_features(examples), F.element_at("flags", -1) > 0
 
     def sparse_row(texts: list[str]) -> pa.Array:
         rows = _feature_rows(texts, vocabulary)
@@ -114,14 +107,75 @@ def fit_chain(examples: DataFrame, categories: Sequence[str]) -> ToxicityChain:
         return pa.StructArray.from_arrays(parts, ["columns", "values"])
 
     row = map_texts(sparse_row, "columns array<int>, values array<float>").alias("row")
-    table = examples.select(F.xxhash64("text").alias("text_hash"), "flags", row).toArrow()
-    table = table.flatten().sort_by("text_hash")
-    columns, lengths = from_lists(table["row.columns"])
-    shape = len(table), len(vocabulary)
-    features = SparseRows(owners_of(lengths).astype(np.int32), columns, from_lists(table["row.values"])[0], shape)
-    flags = from_lists(table["flags"])[0].reshape(len(table), len(categories))
-    folds = table["text_hash"].to_numpy() % _N_FOLDS
-    return ToxicityChain(list(categories), vocabulary, _fit_links(features, flags, folds))
+    described = examples.select(F.xxhash64("text").alias("text_hash"), "flags", row)
+    sized = Tally(described, n_entries=total(F.size("row.columns") + 1))
+    rows, n_shards = materialize(sized.rows), max(math.ceil(sized.figures()["n_entries"] / entries_per_task), 1)
+    centres = _cluster(rows.where(has_verdict).coalesce(n_shards), len(vocabulary), n_learned)
+    if len(centres):
+        nearest = map_arrays(lambda own: pa.array(_nearest(_matrix(own, len(vocabulary)), centres)), "long", "row")
+        learned = F.array(*((has_verdict & (F.col("nearest") == kind)).cast("int") for kind in range(len(centres))))
+        rows = rows.withColumn("nearest", nearest).withColumn("flags", F.concat(learned, "flags"))
+        categories = [*_names(examples.where(has_verdict), vocabulary[centres.argmax(axis=1)]), *categories]
+    return ToxicityChain(list(categories), vocabulary, _mean_links(rows, len(vocabulary), len(categories), n_shards))
+
+
+def _mean_links(rows: DataFrame, n_features: int, n_links: int, n_shards: int) -> list[np.ndarray]:
+    def fit_shard(shard: pa.Table) -> dict:
+        shard = shard.sort_by("text_hash")
+        flags, folds = from_lists(shard["flags"])[0].reshape(-1, n_links), shard["text_hash"].to_numpy() % _N_FOLDS
+        weights = np.concatenate(_fit_links(_matrix(shard["row"].combine_chunks(), n_features), flags, folds))
+        return {"place": np.flatnonzero(weights), "weight": weights[weights != 0]}
+
+    shards = rows.withColumn("shard", F.pmod(F.hash("text_hash"), F.lit(n_shards))).repartition(2 * n_shards, "shard")
+    sums = map_groups(shards, ["shard"], fit_shard, "place long, weight double").groupBy("place").sum("weight")
+    stops = np.cumsum(n_features + 1 + np.arange(n_links))
+    weights = np.zeros(stops[-1])
+    for place, summed in sums.collect():
+        weights[place] = summed / n_shards
+    return np.split(weights, stops[:-1])
+
+
+def _cluster(rows: DataFrame, n_features: int, n_clusters: int) -> np.ndarray:
+    """The centres of spherical k-means: the best of several runs, which share their passes over the rows."""
+    if not (n_clusters and n_features):
+        return np.zeros((0, n_features))
+    centres = np.random.default_rng(0).random((_N_CLUSTERINGS, n_clusters, n_features))
+
+    def add(sums: np.ndarray, batches: Batches) -> None:
+        for features in (_matrix(batch["row"], n_features) for batch in batches):
+            unit_values = features.values / np.sqrt(np.bincount(features.rows, features.values**2))[features.rows]
+            for own_sums, own_centres in zip(sums, centres):
+                np.add.at(own_sums, (_nearest(features, own_centres)[features.rows], features.columns), unit_values)
+
+    for _ in range(_N_CLUSTERING_ROUNDS):
+        sums = sum_over_partitions(rows.select("row"), add, centres.shape)
+        lengths = np.linalg.norm(sums, axis=2)
+        centres = sums / np.maximum(lengths, 1e-12)[:, :, None]
+    best = lengths.sum(axis=1).round(6).argmax()
+    return centres[best, lengths[best] > 0]
+
+
+def _nearest(features: SparseRows, centres: np.ndarray) -> np.ndarray:
+    return np.argmax([features.times(centre) for centre in centres], axis=0)
+
+
+def _matrix(rows: pa.StructArray, n_features: int) -> SparseRows:
+    (columns, lengths), (values, _) = from_lists(rows.field("columns")), from_lists(rows.field("values"))
+    return SparseRows(owners_of(lengths).astype(np.int32), columns, values, (len(rows), n_features))
+
+
+def _names(examples: DataFrame, features: np.ndarray) -> list[str]:
+    """For each feature, its number and the commonest word of the examples that has it."""
+
+    def holders(texts: list[str]) -> pa.Array:
+        words, joined, found = terms(Characters(texts)), "\n".join(texts), [[None] * len(features) for _ in texts]
+        for word, _, number in np.argwhere(_feature_hashes(texts)[0][:, :, None] == features):
+            found[words.owners[word]][number] = joined[words.starts[word] : words.stops[word]].lower()
+        return pa.array(found, pa.list_(pa.string()))
+
+    held = examples.select(map_texts(holders, "array<string>").alias("words"))
+    commonest = held.agg(*(F.mode(F.col("words")[number], True) for number in range(len(features)))).first()
+    return [f"{number}_{word}" for number, word in enumerate(commonest, 1)]
 
 
 def _fit_links(features: SparseRows, flags: np.ndarray, folds: np.ndarray) -> list[np.ndarray]:

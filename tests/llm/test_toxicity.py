@@ -4,6 +4,7 @@ import zlib
 import numpy as np
 import pytest
 
+from gapscout.llm import toxicity
 from gapscout.llm.logistic import SparseRows, fit_logistic, sigmoid
 from gapscout.llm.queries import toxicity_scores
 from gapscout.llm.toxicity import TOXIC, fit_chain, labelled_examples, score_toxicity
@@ -18,6 +19,32 @@ def test_held_out_toxic_documents_are_caught_and_clean_ones_left(spark, data_roo
     held_out = [row for row in sample_rows(folder, "labels") if zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0]
     assert np.mean([found[row["doc_id"]].is_toxic for row in held_out if row["toxic"]]) >= 0.9
     assert np.mean([found[row["doc_id"]].is_toxic for row in held_out if not row["toxic"]]) <= 0.01
+    flagged = [(row["lang"], found[row["doc_id"]]) for row in sample_rows(folder) if found[row["doc_id"]].is_toxic]
+    for language in ("de", "en", "es", "fr"):
+        assert np.mean([max(row.categories.values()) > 0.5 for own, row in flagged if own == language]) >= 0.9
+
+
+def test_categories_are_learned_from_one_verdict_and_fitted_in_shards(spark):
+    # Made-up marker words of two kinds, which make every third text toxic.
+    markers = [" grrk grrk brrt", "", "", " hssz hssz pfft", "", ""]
+    documents = documents_of(spark, [(n, prose(n, 40) + markers[n % 6]) for n in range(900)])
+    labels = literal_rows(spark, [(n, int(n % 3 == 0)) for n in range(780)], "doc_id long, toxic int")
+    chain = fit_chain(labelled_examples(documents, labels), [TOXIC], n_learned=2, entries_per_task=600)
+    for row in score_toxicity(documents.where("doc_id >= 780"), chain).collect():
+        named = [name[2:] for name, probability in row.categories.items() if probability > 0.5]
+        assert (row.is_toxic, named) == (row.doc_id % 3 == 0, markers[row.doc_id % 6].split()[:1])
+
+
+def test_no_label_reaches_the_probability_that_is_fed_on_for_its_own_fold(monkeypatch):
+    def fed_forward(labels: np.ndarray) -> np.ndarray:
+        toxicity._fit_links(features, np.column_stack([labels, labels]), folds)
+        return inputs[-1].dense[:, 1]
+
+    inputs, is_marked, folds = [], np.arange(400) % 3 == 0, np.arange(400) % 4
+    monkeypatch.setattr(toxicity, "fit_logistic", lambda *args: inputs.append(args[0]) or fit_logistic(*args))
+    features = SparseRows(np.flatnonzero(is_marked), np.zeros(134, int), np.ones(134), (400, 1))
+    plain, flipped = fed_forward(is_marked.astype(int)), fed_forward((is_marked ^ (folds == 0)).astype(int))
+    assert ((plain > 0.5) == is_marked).all() and ((plain == flipped) == (folds == 0)).all()
 
 
 def test_a_later_category_is_learned_through_the_earlier_ones(spark):
