@@ -1,12 +1,13 @@
 """Finding the documents that quote or paraphrase the items of a benchmark.
 
-Every passage of every document is compared with the benchmark's in the latent space of
+Every passage of every document is compared with the benchmark passages that share its rare terms, in the space of
 :mod:`gapscout.llm.latent_index`. Around each candidate, the longest common subsequence with the benchmark passage
 is taken, weighted by rarity so that function words prove nothing. A close rendering is a leak by itself, and a
-loose one if the item's answer stands near it. Items too short for this are looked up verbatim, with their answers.
+loose one if the item's answer stands near it; its two clauses may have changed places. Items too short for this
+are looked up verbatim in the same pass.
 
-The benchmark is indexed in parts of bounded size, and the corpus is read three times for each, and once more if
-the part has short items. No text is shuffled.
+The corpus is read three times: to weigh the terms, for the SVD and to search. No text is shuffled. Only a benchmark
+beyond ``characters_per_index``, some 35,000 items, is taken in parts, which bounds the index that every task holds.
 """
 
 import itertools
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gapscout.llm.arrays import offsets_of, owners_of, to_lists
-from gapscout.llm.latent_index import BLOCK_TERMS, Blocks, LatentIndex, fit_latent_index, term_ids
+from gapscout.llm.latent_index import BLOCK_TERMS, Blocks, LatentIndex, ProbeLists, fit_latent_index, term_ids
 from gapscout.llm.tasks import clean_text, map_texts, text_digest
 from gapscout.llm.words import RollingHash
 from gapscout.operators.skew import bulky_join, splittable_join
@@ -31,7 +32,7 @@ from gapscout.sources.literals import literal_rows
 
 log = logging.getLogger(__name__)
 
-_LEAK = "item_id long, overlap double, has_answer boolean, cosine double"
+_LEAK = "item_id long, overlap double, has_answer boolean, cosine double, is_weak boolean"
 _LONGEST_PASSAGE = 64
 # With so many, any quote of up to three quarters of a passage's length lies whole in some passage.
 _BRIDGES_PER_CUT = 3
@@ -51,28 +52,37 @@ class LeakRule:
     min_overlap_with_answer: float = 0.5
     # Shorter subsequences can't be told from chance, so shorter items must be verbatim and have their answer near.
     min_terms: int = 8
-    characters_per_index: int = 250_000
+    # What the overlap loses if the passage's two clauses are aligned apart, in which chance has more room.
+    swap_penalty: float = 0.1
+    characters_per_index: int = 8_000_000
 
 
 def mark_contaminated(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Per document: ``doc_id``, ``is_contaminated``, the sorted ``item_ids`` that it leaks and their best ``overlap``.
 
     See :func:`find_leaks`. Null and empty texts are clean, as is everything if the benchmark is empty. A clean
-    document has no items and an overlap of 0, and repeated texts are marked alike.
+    document has no items and an overlap of 0, and repeated texts are marked alike. Weak evidence contaminates
+    nothing, and is listed in ``weak_item_ids``. Other columns are ignored, and an empty table gives no rows. A very
+    long text is searched whole, at about 60 bytes of memory per character.
     """
-    by_text = find_leaks(documents, benchmark, rule).groupBy("digest")
-    leaks = by_text.agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"), F.max("overlap").alias("overlap"))
+    is_weak, item_id = F.col("is_weak"), F.col("item_id")
+    leaks = find_leaks(documents, benchmark, rule).groupBy("digest").agg(
+        F.array_sort(F.collect_set(F.when(~is_weak, item_id))).alias("item_ids"),
+        F.max(F.when(~is_weak, F.col("overlap"))).alias("overlap"),
+        F.array_sort(F.collect_set(F.when(is_weak, item_id))).alias("weak_item_ids"),
+    )
     return splittable_join(documents.select("doc_id", text_digest().alias("digest")), leaks, "digest", "left").select(
         "doc_id",
         F.col("overlap").isNotNull().alias("is_contaminated"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
         F.coalesce("overlap", F.lit(0.0)).alias("overlap"),
+        F.coalesce("weak_item_ids", F.array()).alias("weak_item_ids"),
     )
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows, with all their columns, that :func:`mark_contaminated` finds clean."""
-    leaks = find_leaks(documents, benchmark, rule)
+    leaks = find_leaks(documents, benchmark, rule).where(~F.col("is_weak"))
     leaking = materialize(leaks.select("digest").distinct(), leaks.count())
     rows = documents.select(text_digest().alias("digest"), F.struct("*").alias("row"))
     return bulky_join(rows, leaking, "digest", "left_anti").select("row.*")
@@ -87,8 +97,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
     which can leak, as can the overlapping passages that bridge each cut.
 
     An item with fewer than ``min_terms`` leaks where all its terms stand in a row with its answer near, and has a
-    null ``cosine``. Those that ask nothing can't be matched, and their number is logged: items without terms, and
-    those without an answer that have no more than the four terms that would serve as one.
+    null ``cosine``. The evidence ``is_weak`` if such an item has no answer and at most four terms, as any text may
+    hold those by chance. Only items without terms aren't searched for, and their number is logged.
     """
     leaks = literal_rows(documents.sparkSession, [], f"digest binary, {_LEAK}")
     leaks = documents.select("doc_id").limit(0).unionByName(leaks, allowMissingColumns=True)
@@ -97,26 +107,38 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = Leak
         finders = []
         if long_items := [item for item in items if len(item.terms) >= rule.min_terms]:
             finders.append(_fit_finder(documents, long_items, rule))
-        if short_items := [item for item in items if len(item.terms) < rule.min_terms and item.has_question]:
+        if short_items := [item for item in items if 0 < len(item.terms) < rule.min_terms]:
             finders.append(_ShortItemFinder(short_items))
         n_unmatchable += len(items) - len(long_items) - len(short_items)
-        for finder in finders:
-            found = map_texts(finder, f"array<struct<{_LEAK}>>").alias("found")
+        if finders:
+            found = F.concat(*(map_texts(finder, f"array<struct<{_LEAK}>>") for finder in finders)).alias("found")
             found = documents.select("doc_id", text_digest().alias("digest"), found)
             found = found.select("doc_id", "digest", F.inline_outer("found")).where(F.col("overlap").isNotNull())
             leaks = leaks.unionByName(materialize(found))
     if n_unmatchable:
-        log.warning("%d benchmark items can't be matched: they are empty, or too short with no answer", n_unmatchable)
+        log.warning("%d benchmark items can't be matched, as they have no terms", n_unmatchable)
     return leaks
 
 
 def weighted_subsequences(passages: np.ndarray, regions: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """For each row of terms in ``passages``, the weight of its heaviest common subsequence with that of ``regions``."""
+    return _prefix_subsequences(passages, regions, weights)[-1]
+
+
+def clause_subsequences(passages: np.ndarray, regions: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The greatest sum of :func:`weighted_subsequences` of two clauses, wherever a passage is cut into them."""
+    suffixes = _prefix_subsequences(passages[:, ::-1], regions[:, ::-1], weights)[::-1]
+    return (_prefix_subsequences(passages, regions, weights) + suffixes).max(axis=0)
+
+
+def _prefix_subsequences(passages: np.ndarray, regions: np.ndarray, weights: np.ndarray) -> np.ndarray:
     best = np.zeros((len(regions), regions.shape[1] + 1), np.float32)
-    for terms in passages.T:
+    by_length = np.zeros((passages.shape[1] + 1, len(regions)), np.float32)
+    for length, terms in enumerate(passages.T, 1):
         extended = best[:, :-1] + (regions == terms[:, None]) * weights[terms][:, None]
         best[:, 1:] = np.maximum.accumulate(np.maximum(best[:, 1:], extended), axis=1)
-    return best[:, -1]
+        by_length[length] = best[:, -1]
+    return by_length
 
 
 @dataclass(frozen=True)
@@ -141,6 +163,7 @@ class _LeakFinder:
         self._terms = np.zeros((len(passages), max(len(passage.terms) for passage in passages)), np.int32)
         for row, passage in zip(self._terms, passages):
             row[: len(passage.terms)] = index.vocabulary.columns[passage.terms]
+        self._lists = ProbeLists(self._terms, index.idf)
         size_ratios = np.count_nonzero(self._terms, axis=1) / (2 * BLOCK_TERMS)
         self._min_cosines = rule.min_relative_cosine * np.sqrt(np.minimum(size_ratios, 1 / size_ratios), dtype="f4")
 
@@ -159,19 +182,18 @@ class _LeakFinder:
                 passage, (overlap, cosine, first_term) = self._passages[key[1]], best[key]
                 has_answer = _has_answer(ids, first_term, passage)
                 if has_answer or overlap >= self._rule.min_overlap:
-                    leaks.append((passage.item_id, overlap, has_answer, round(cosine, 3)))
+                    leaks.append((passage.item_id, overlap, has_answer, round(cosine, 3), False))
                     owners.append(owner)
         return _leak_lists(leaks, owners, len(texts))
 
     def _candidates(self, blocks: Blocks) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """In steps: the first blocks of corpus passages, the benchmark passages near them, and the cosines."""
-        vectors = self._index.unit_vectors(blocks)
-        for first in range(0, len(vectors), _ROWS_PER_STEP):
-            cosines = vectors[first : first + _ROWS_PER_STEP] @ self._index.probes
-            hits = np.flatnonzero(cosines >= self._min_cosines)
-            for some in range(0, len(hits), _ROWS_PER_STEP):
-                rows, passages = np.divmod(hits[some : some + _ROWS_PER_STEP], len(self._passages))
-                yield blocks.passages[first + rows], passages, cosines[rows, passages]
+        for visits in self._lists.visits(blocks):
+            for first in range(0, len(visits[0]), _ROWS_PER_STEP):
+                starts, passages = (side[first : first + _ROWS_PER_STEP] for side in visits)
+                cosines = self._index.cosines(blocks, starts, passages)
+                if (is_near := cosines >= self._min_cosines[passages]).any():
+                    yield starts[is_near], passages[is_near], cosines[is_near]
 
     def _aligned(self, blocks: Blocks, starts: np.ndarray, passages: np.ndarray) -> Iterator[tuple[int, float]]:
         """The places and overlaps of the candidates whose common subsequence is enough, at least with the answer."""
@@ -179,12 +201,17 @@ class _LeakFinder:
         # Positions beyond a text fall in the empty block after it, and those before it in the one before.
         first, last = blocks.offsets[owners] * BLOCK_TERMS - 1, blocks.offsets[owners + 1] * BLOCK_TERMS - 1
         regions = blocks.terms.ravel()[np.clip(starts[:, None] * BLOCK_TERMS + _REGION, first[:, None], last[:, None])]
-        terms = self._terms[passages]
-        overlaps = weighted_subsequences(terms, regions, idf) / idf[terms].sum(axis=1)
-        if len(close := np.flatnonzero(overlaps >= self._rule.min_overlap_with_answer)):
-            n_terms = weighted_subsequences(terms[close], regions[close], np.sign(idf))
-            for place in close[n_terms >= self._rule.min_terms].tolist():
-                yield place, round(float(overlaps[place]), 4)
+        terms, rule = self._terms[passages], self._rule
+        wholes = idf[terms].sum(axis=1)
+        in_order, swapped = weighted_subsequences(terms, regions, idf) / wholes, np.zeros(len(terms))
+        # Neither clause can have more in common with the region than the whole passage has.
+        if len(some := np.flatnonzero(2 * in_order - rule.swap_penalty >= rule.min_overlap_with_answer)):
+            swapped[some] = clause_subsequences(terms[some], regions[some], idf) / wholes[some] - rule.swap_penalty
+        for overlaps, align in ((in_order, weighted_subsequences), (swapped * (swapped > in_order), clause_subsequences)):
+            if len(close := np.flatnonzero(overlaps >= rule.min_overlap_with_answer)):
+                n_terms = align(terms[close], regions[close], np.sign(idf))
+                for place in close[n_terms >= rule.min_terms].tolist():
+                    yield place, round(float(overlaps[place]), 4)
 
 
 class _ShortItemFinder:
@@ -206,9 +233,9 @@ class _ShortItemFinder:
                 quote = own[first_term : first_term + n_terms].tobytes()
                 for number, item in enumerate(self._items.get(quote, ())):
                     if item.is_continued or _has_answer_beside(own, first_term, item):
-                        found[owner, quote, number] = item.item_id
+                        found[owner, quote, number] = (item.item_id, 1.0, True, None, not item.has_question)
         keys = sorted(found)
-        return _leak_lists([(found[key], 1.0, True, None) for key in keys], [key[0] for key in keys], len(texts))
+        return _leak_lists([found[key] for key in keys], [key[0] for key in keys], len(texts))
 
 
 def _run_hashes(ids: np.ndarray, n_terms: int) -> np.ndarray:
@@ -218,7 +245,8 @@ def _run_hashes(ids: np.ndarray, n_terms: int) -> np.ndarray:
 
 def _leak_lists(leaks: list[tuple], owners: list[int], n_texts: int) -> pa.Array:
     fields = {"item_id": pa.int64(), "overlap": pa.float64(), "has_answer": pa.bool_(), "cosine": pa.float64()}
-    return to_lists(pa.array(leaks, pa.struct(fields)), np.bincount(np.array(owners, int), minlength=n_texts))
+    evidence = pa.array(leaks, pa.struct(fields | {"is_weak": pa.bool_()}))
+    return to_lists(evidence, np.bincount(np.array(owners, int), minlength=n_texts))
 
 
 def _fit_finder(documents: DataFrame, items: list[_Passage], rule: LeakRule) -> _LeakFinder:

@@ -11,13 +11,17 @@ from functools import cached_property
 import numpy as np
 from pyspark.sql import DataFrame
 
-from gapscout.llm.arrays import offsets_of, owners_of
+from gapscout.llm.arrays import offsets_of, owners_of, ranges, slices_by_cost
 from gapscout.llm.tasks import Batches, clean_text, sum_over_partitions, text_chunks
 from gapscout.llm.words import Characters, terms
 
 BLOCK_TERMS = 16
 _TERM_BITS = 22
+_MAX_COLUMNS = 2**15
 _OVERSAMPLING = 8
+# A probe is listed under its rarest terms up to the first share of its weight, and is visited from the second on.
+_LISTED_SHARE, _VISITING_SHARE = 0.6, 0.125
+_POSTINGS_PER_STEP = 2**17
 
 
 def term_ids(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -29,12 +33,15 @@ def term_ids(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Numbers the benchmark's terms from 2 on. Column 0 is padding, and column 1 stands for every other term."""
+    """Numbers the benchmark's terms from 2 on. Column 0 is padding, and column 1 stands for every other term.
+
+    The terms of a large benchmark share 32,768 columns, as in feature hashing, which bounds the latent basis.
+    """
 
     ids: np.ndarray
 
     def __len__(self) -> int:
-        return len(self.ids) + 2
+        return min(len(self.ids), _MAX_COLUMNS) + 2
 
     def __reduce__(self) -> tuple:
         return Vocabulary, (self.ids,)
@@ -42,7 +49,7 @@ class Vocabulary:
     @cached_property
     def columns(self) -> np.ndarray:
         columns = np.ones(2**_TERM_BITS, np.int32)
-        columns[self.ids] = np.arange(2, len(self))
+        columns[self.ids] = np.arange(len(self.ids)) % _MAX_COLUMNS + 2
         return columns
 
 
@@ -82,22 +89,54 @@ class Blocks:
             sums[entries[own] >> 32] += block_values[entries[own + np.arange(count)[:, None]] & 0xFFFFFFFF].sum(axis=0)
 
 
+class ProbeLists:
+    """Inverted lists of the benchmark passages, so that a corpus passage is compared with few of them."""
+
+    def __init__(self, terms: np.ndarray, idf: np.ndarray):
+        distinct = np.sort(terms, axis=1)
+        distinct[:, 1:] *= distinct[:, 1:] != distinct[:, :-1]
+        distinct = np.take_along_axis(distinct, np.argsort(-idf[distinct], axis=1, kind="stable"), axis=1)
+        shares = idf[distinct] / idf[distinct].sum(axis=1, keepdims=True)
+        probes, places = np.nonzero(np.cumsum(shares, axis=1) - shares < _LISTED_SHARE)
+        # A corpus passage has room for only a part of a longer one.
+        shares *= np.maximum(np.count_nonzero(terms, axis=1, keepdims=True) / (2 * BLOCK_TERMS), 1)
+        order = np.argsort(distinct[probes, places], kind="stable")
+        self._offsets = offsets_of(np.bincount(distinct[probes, places], minlength=len(idf)))
+        self._probes, self._shares = probes[order], shares[probes, places][order]
+
+    def visits(self, blocks: Blocks) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In steps: the first blocks of corpus passages, and the probes with which they share enough rare terms."""
+        sizes = np.diff(self._offsets)[blocks.distinct]
+        for own in slices_by_cost(sizes.sum(axis=1), _POSTINGS_PER_STEP):
+            rows, places = np.nonzero(sizes[own.start : own.stop + 1])
+            columns = blocks.distinct[rows := rows + own.start, places]
+            postings = ranges(self._offsets[columns], self._offsets[columns + 1])
+            met = self._probes[postings] << 32 | np.repeat(rows, sizes[rows, places])
+            pairs, of_posting = np.unique(met, return_inverse=True)
+            shares = np.bincount(of_posting, self._shares[postings])
+            shares[:-1] += shares[1:] * (np.diff(pairs) == 1)
+            visited = pairs[(shares >= _VISITING_SHARE) & (pairs & 0xFFFFFFFF < own.stop)]
+            yield visited & 0xFFFFFFFF, visited >> 32
+
+
 @dataclass(frozen=True)
 class LatentIndex:
     vocabulary: Vocabulary
     idf: np.ndarray
     # Each term's TF-IDF vector in the basis of the leading right singular vectors.
     term_vectors: np.ndarray
-    # A column per benchmark passage, scaled up by as much as the passage's unit vector loses in that basis.
+    # A row per benchmark passage, scaled up by as much as the passage's unit vector loses in that basis.
     probes: np.ndarray
 
     def blocks(self, texts: list[str]) -> Blocks:
         ids, lengths = term_ids(texts)
         return Blocks(self.vocabulary.columns.take(ids), lengths)
 
-    def unit_vectors(self, blocks: Blocks) -> np.ndarray:
-        """The passages in the latent space. Their products with the probes estimate cosines."""
-        return blocks.passage_sums(self.term_vectors) / np.sqrt(blocks.passage_sums(self.idf**2))[:, None]
+    def cosines(self, blocks: Blocks, starts: np.ndarray, probes: np.ndarray) -> np.ndarray:
+        """Estimates, in the latent space, for the passages at the blocks ``starts`` and the ``probes`` beside them."""
+        terms = np.hstack([blocks.distinct[starts], blocks.distinct[starts + 1]])
+        vectors = sum(self.term_vectors.take(column, axis=0) for column in terms.T)
+        return np.einsum("ij,ij->i", vectors, self.probes[probes]) / np.linalg.norm(self.idf[terms], axis=1)
 
 
 def fit_latent_index(
@@ -163,4 +202,4 @@ def fit_latent_index(
     projected = project_benchmark(singular_vectors)
     probes = projected / np.maximum((projected**2).sum(axis=1, keepdims=True), 1e-12)
     term_vectors = np.ascontiguousarray(singular_vectors * idf[:, None], np.float32)
-    return LatentIndex(vocabulary, idf, term_vectors, np.ascontiguousarray(probes.T, np.float32))
+    return LatentIndex(vocabulary, idf, term_vectors, probes.astype(np.float32))

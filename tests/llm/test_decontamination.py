@@ -6,7 +6,13 @@ import random
 import numpy as np
 import pytest
 
-from gapscout.llm.decontamination import LeakRule, find_leaks, mark_contaminated, weighted_subsequences
+from gapscout.llm.decontamination import (
+    LeakRule,
+    clause_subsequences,
+    find_leaks,
+    mark_contaminated,
+    weighted_subsequences,
+)
 from gapscout.llm.latent_index import Blocks, fit_latent_index, term_ids
 from gapscout.llm.queries import benchmark_contamination
 from gapscout.sources.literals import literal_rows
@@ -73,7 +79,47 @@ def test_a_short_item_is_a_leak_if_it_is_verbatim_and_its_answer_is_near(spark,
     ]
     found = mark_contaminated(documents_of(spark, enumerate(text for text, _ in cases)).coalesce(1), benchmark)
     assert [row.item_ids for row in sorted(found.collect())] == [item_ids for _, item_ids in cases]
-    assert "2 benchmark items can't be matched" in caplog.text
+    assert sorted(row.doc_id for row in found.collect() if row.weak_item_ids == [5]) == [0, 3, 4]
+    assert "1 benchmark items can't be matched" in caplog.text
+
+
+def test_an_item_of_four_terms_is_found_as_weak_evidence(spark):
+    documents = documents_of(spark, enumerate(["Well, slow geese never cross.", "slow geese never"]))
+    found = mark_contaminated(documents, literal_rows(spark, [(1, "Slow geese never cross")], BENCHMARK))
+    assert [(row.is_contaminated, row.weak_item_ids) for row in sorted(found.collect())] == [(False, [1]), (False, [])]
+
+
+@pytest.mark.parametrize("n_items", [200, 20_000])
+def test_three_scans_find_what_aligning_all_pairs_finds_whatever_the_size_of_the_benchmark(spark, n_items):
+    def rephrased(number: int) -> str:
+        own = edited(rng, items[number], number // 2 % 2 * 3).split()
+        cut = len(own) // 2 * (number % 2)
+        return " ".join([prose(90_000 + number, rng.randrange(30)), *own[cut:], *own[:cut]])
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    rng, n_read = random.Random(0), spark.sparkContext.accumulator(0)
+    items = [prose(number, rng.randint(15, 60)) for number in range(n_items)]
+    texts = [*map(rephrased, range(80)), *(prose(80_000 + number, 90) for number in range(40))]
+    plain = documents_of(spark, enumerate(texts)).coalesce(1)
+    found = find_leaks(plain.mapInArrow(counted, plain.schema), literal_rows(spark, enumerate(items), BENCHMARK))
+    assert n_read.value == 3 * len(texts)
+
+    ids, lengths = term_ids(items[:200] + texts)
+    table = np.zeros((len(lengths), lengths.max()), int)
+    table[np.arange(lengths.max()) < lengths[:, None]] = np.unique_inverse(ids).inverse_indices + 1
+    weights, expected = np.sign(np.arange(table.max() + 1), dtype="f4"), set()
+    for doc_id, region in enumerate(table[200:]):
+        shares = clause_subsequences(table[:200, :60], np.tile(region, (200, 1)), weights) / lengths[:200]
+        expected |= {(doc_id, item_id) for item_id in np.flatnonzero(shares >= 0.8).tolist()}
+    pairs = set(bag(found.select("doc_id", "item_id")))
+    for kind in range(4):
+        own = {pair for pair in expected if pair[0] % 4 == kind}
+        assert len(own) == 20 and len(own & pairs) >= 18
+    assert pairs <= expected
 
 
 def test_the_randomised_svd_finds_the_leading_singular_vectors(spark):
