@@ -4,6 +4,7 @@
 
 ``TABLES`` holds ``documents.parquet``, ``labels.parquet`` and ``benchmark.parquet``. Each stage takes all that the
 one before has kept, and all but the last return the columns of the documents. An empty table gives an empty result.
+Further columns pass through under any name, and a very long text is read whole, in memory that grows with its length.
 """
 
 import argparse
@@ -22,7 +23,7 @@ from gapscout.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score below 0.3. Null and empty texts are scored like any other."""
+    """Drop the documents that score below 0.3. Null and empty texts are scored too, and repeated rows fare alike."""
     return keep_good_documents(docs, training_labels(spark, sf_dir))
 
 
@@ -32,17 +33,18 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote or paraphrase a benchmark item. Null and empty texts stay."""
+    """Drop the documents that quote or paraphrase a benchmark item, all copies alike. Null and empty texts stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a placeholder for each secret and count ``n_chars`` anew. A null text keeps the count that it had."""
-    return redact_secrets(docs).withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    """Put a placeholder for each secret and count any ``n_chars`` anew, but for a null text. Every row stays."""
+    counts = {"n_chars": F.coalesce(F.length("text"), "n_chars")} if "n_chars" in docs.columns else {}
+    return redact_secrets(docs).withColumns(counts)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give ``doc_id``, ``token_ids``, ``n_tokens`` and digests of the ids and their decoding. Null has no tokens."""
+    """Per row, repeats too: ``doc_id``, ``token_ids``, ``n_tokens`` and digests of ids and decoding. Null has none."""
     return encode_documents(docs, Tokenizer.load(spark))
 
 

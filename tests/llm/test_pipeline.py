@@ -1,5 +1,6 @@
 import hashlib
 import random
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -52,6 +53,15 @@ def test_each_stage_removes_its_own_cases_and_passes_odd_rows(spark, folder, odd
     assert sorted(row.decoded_sha256 for row in rows["tokens"]) == sorted(digests)
 
 
+def test_a_whole_run_needs_only_ids_and_texts(spark, folder, tmp_path):
+    shutil.copytree(folder, tables := tmp_path / "tables", ignore=shutil.ignore_patterns("documents.*"))
+    documents = documents_of(spark, [*CLEAN, *JUNK, COPY, NEAR_COPY, LEAK, SECRET])
+    documents.select("doc_id", "text").write.parquet(str(tables / "documents.parquet"))
+    kept = dict([*CLEAN, (203, SECRET[1].replace("madeupword", PLACEHOLDER))])
+    decoded = dict(corpus_pipeline.run(spark, str(tables)).select("doc_id", "decoded_sha256").collect())
+    assert decoded == {doc_id: hashlib.sha256(text.encode()).hexdigest() for doc_id, text in kept.items()}
+
+
 def test_a_run_over_no_documents_is_empty(spark, folder, no_documents):
     no_documents.write.parquet(str(folder / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(folder))
