@@ -3,11 +3,13 @@
 The lists are laid end to end and cut into shards of bounded size, so a list that holds much of the data spans
 many shards. A task takes one shard and a bounded block of the queries that probe it, so a shard is copied only as
 often as its own queries call for. How many lists a query probes is tuned against brute force, since it depends on
-how clustered the vectors are.
+how clustered the vectors are. The few vectors that are far longer than the rest get an index of their own, as
+they would squeeze all others into one spot of the search space.
 """
 
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,10 +30,10 @@ log = logging.getLogger(__name__)
 NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 _FOUND = "query_id long, vec_id long, score double"
 _TILE = ["shard", "block"]
-_MAX_LISTS = 4_096
 _SAMPLE_PER_LIST = 64
 _N_CLUSTERING_ROUNDS = 10
 _VECTORS_PER_CELL = 512
+_QUERIES_PER_STEP = 256
 
 
 @dataclass(frozen=True)
@@ -45,14 +47,16 @@ class SearchRule:
     max_sample_values: int = 2**23
     # The most queries that are also answered by brute force, to tune the search or to measure its recall.
     max_trial_queries: int = 200
+    # The lists number the root of the vectors, up to this many, as every task holds their centres.
+    max_lists: int = 16_384
     vectors_per_shard: int = 8_192
-    queries_per_task: int = 1_024
+    queries_per_task: int = 4_096
     seed: int = 0
 
 
 @dataclass(frozen=True)
 class InvertedLists:
-    """The part of an index that every task holds: at most 4,096 centres, and the shards of their lists."""
+    """The part of an index that every task holds: the centres, and the shards of their lists."""
 
     space: SearchSpace
     centres: np.ndarray
@@ -61,8 +65,9 @@ class InvertedLists:
 
     def ranks(self, queries: np.ndarray) -> np.ndarray:
         """For each query and list, the number of lists whose centre is nearer."""
-        distances = _distances(self.space.place_queries(queries), self.centres)
-        return np.argsort(np.argsort(distances, axis=1, kind="stable"), axis=1)
+        parts = np.array_split(self.space.place_queries(queries), len(queries) // _QUERIES_PER_STEP + 1)
+        orders = (np.argsort(_distances(part, self.centres), axis=1, kind="stable") for part in parts)
+        return np.vstack([np.argsort(order, axis=1).astype(np.min_scalar_type(len(self.centres))) for order in orders])
 
 
 @dataclass(frozen=True)
@@ -79,16 +84,27 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, rule: SearchRu
 
     Both inputs have ``vec_id`` and ``embedding``. The score is the exact inner product in double precision, ties
     go to the smaller id, and no query finds its own id. Rows take no part if their id is null, or if their vector
-    is null, zero, holds a null or non-finite number or hasn't the commonest length. Of several vectors under
-    one id, the one that sorts last counts.
+    is null, zero or holds a null or non-finite number. A query meets the vectors of its own dimension. Of several
+    vectors under one id, the one that sorts last counts. Other columns are ignored, and empty tables give no rows.
     """
-    vectors = materialize(usable_vectors(embeddings))
-    if vectors.isEmpty():
-        return literal_rows(embeddings.sparkSession, [], NEIGHBOURS)
-    has_common_length = F.size("vector") == vectors.agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
-    index = build_index(vectors.where(has_common_length), rule)
-    queries = materialize(usable_vectors(queries).where(has_common_length))
-    return search(index, queries, tune_probes(index, queries, rule), rule)
+    vectors, queries = materialize(usable_vectors(embeddings)), materialize(usable_vectors(queries))
+    found = literal_rows(embeddings.sparkSession, [], NEIGHBOURS)
+    for (n_dimensions,) in queries.select(F.size("vector")).distinct().collect():
+        asking = queries.where(is_alike := F.size("vector") == n_dimensions)
+        for band in norm_bands(vectors.where(is_alike)):
+            index = build_index(band, rule)
+            found = found.union(search(index, asking, tune_probes(index, asking, rule), rule))
+    return _best(found, rule.k)
+
+
+def norm_bands(vectors: DataFrame) -> Iterator[DataFrame]:
+    """All vectors, in bands that reach to twice the norm of 99% of those left, so that there are very few."""
+    while True:
+        usual, longest = vectors.agg(F.percentile_approx(_norm(), 0.99), F.max(_norm())).first()
+        if longest is None:
+            return
+        yield vectors if longest <= 2 * usual else vectors.where(_norm() <= 2 * usual)
+        vectors = vectors.limit(0) if longest <= 2 * usual else vectors.where(_norm() > 2 * usual)
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -100,11 +116,10 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def build_index(vectors: DataFrame, rule: SearchRule = SearchRule()) -> VectorIndex:
-    """Index all of the :func:`usable_vectors`, which must be of one length and at least one."""
-    length = F.aggregate("vector", F.lit(0.0), F.hypot)
-    n_vectors, n_dimensions, longest = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(length)).first()
+    """Index all of the :func:`usable_vectors`, which must be of one dimension and at least one."""
+    n_vectors, n_dimensions, longest = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(_norm())).first()
     space = SearchSpace.draw(n_dimensions, longest, rule.seed)
-    n_lists = min(math.isqrt(n_vectors), _MAX_LISTS)
+    n_lists = min(math.isqrt(n_vectors), rule.max_lists)
     _, sample = _sample(vectors, min(n_lists * _SAMPLE_PER_LIST, rule.max_sample_values // n_dimensions), rule.seed)
     centres = _cluster(space.place_vectors(sample), n_lists)
 
@@ -125,11 +140,16 @@ def build_index(vectors: DataFrame, rule: SearchRule = SearchRule()) -> VectorIn
 
 
 def tune_probes(index: VectorIndex, queries: DataFrame, rule: SearchRule = SearchRule()) -> int:
-    """The fewest lists to probe so that they hold ``list_recall`` of the true neighbours of some trial queries."""
+    """The fewest lists to probe so that they hold ``list_recall`` of the true neighbours of some trial queries.
+
+    Where the queries are too few to tell, indexed vectors stand in for them.
+    """
     lists, (ids, trials) = index.lists, _sample(queries, rule.max_trial_queries, rule.seed)
+    if len(ids) < rule.max_trial_queries / 10:
+        ids, trials = _sample(index.vectors, rule.max_trial_queries, rule.seed)
     truth = F.broadcast(_brute_force(index.vectors, ids, trials, rule.k))
-    found = index.vectors.join(truth, "vec_id").select("query_id", "list").collect() if len(ids) else []
-    # With so few queries or vectors, nothing can be estimated and probing every list is cheap.
+    found = index.vectors.join(truth, "vec_id").select("query_id", "list").collect()
+    # With so few vectors, nothing can be estimated and probing every list is cheap.
     if len(found) < rule.k * rule.max_trial_queries / 10:
         return len(lists.centres)
     ranks = dict(zip(ids.tolist(), lists.ranks(trials)))
@@ -149,7 +169,7 @@ def search(index: VectorIndex, queries: DataFrame, n_probes: int, rule: SearchRu
         sizes[number] = size
 
     def probed(ranks: np.ndarray) -> np.ndarray:
-        n_too_few = (np.cumsum(sizes[np.argsort(ranks, axis=1)], axis=1) <= rule.k).sum(axis=1, keepdims=True)
+        n_too_few = np.array([[np.searchsorted(np.cumsum(sizes[np.argsort(own)]), rule.k, "right")] for own in ranks])
         return ranks < np.maximum(n_probes, n_too_few + 1)
 
     def route(batches: Batches):
@@ -169,7 +189,8 @@ def search(index: VectorIndex, queries: DataFrame, n_probes: int, rule: SearchRu
                 if len(askers := np.flatnonzero(wave[:, cell["list"]])):
                     ids = np.frombuffer(cell["ids"], np.int64)
                     blocks = [np.frombuffer(block, np.float32).reshape(len(ids), -1) for block in cell["blocks"]]
-                    vectors = np.frombuffer(cell["vectors"]).reshape(len(ids), -1)
+                    width = len(cell["vectors"]) // (len(ids) * leaders.queries.shape[1])
+                    vectors = np.frombuffer(cell["vectors"], f"f{width}").reshape(len(ids), -1).astype(float)
                     leaders.offer(*scan.survivors(askers, blocks), ids, vectors)
         return leaders.columns()
 
@@ -213,6 +234,10 @@ def _brute_force(vectors: DataFrame, query_ids: np.ndarray, queries: np.ndarray,
     return _best(map_partitions(vectors.select("vec_id", "vector"), scan_all, _FOUND), k)
 
 
+def _norm() -> Column:
+    return F.aggregate("vector", F.lit(0.0), F.hypot)
+
+
 def _best(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -233,6 +258,9 @@ def _cells(shard: pa.Table, space: SearchSpace) -> dict:
     shard = shard.sort_by([("list", "ascending"), ("vec_id", "ascending")])
     numbers, ids, vectors = shard["list"].to_numpy(), shard["vec_id"].to_numpy(), to_matrix(shard["vector"])
     placed = space.place_vectors(vectors)
+    with np.errstate(over="ignore"):
+        # Most embeddings come in single precision, and are then moved in it without loss.
+        vectors = narrow if ((narrow := vectors.astype(np.float32)) == vectors).all() else vectors
     starts = np.flatnonzero((np.arange(len(ids)) - np.searchsorted(numbers, numbers)) % _VECTORS_PER_CELL == 0)
     cells = [slice(start, stop) for start, stop in zip(starts, [*starts[1:], len(ids)])]
     return {
