@@ -62,7 +62,9 @@ def encode_documents(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Per document: ``doc_id``, ``token_ids``, two digests by which they can be checked, and ``n_tokens``.
 
     ``ids_sha256`` is that of the ids as little-endian unsigned 32-bit integers, and ``decoded_sha256`` that of the
-    text which they decode to. A null text is encoded as the empty one, which has no tokens.
+    text which they decode to. A null text is encoded as the empty one, which has no tokens. Each copy of a repeated
+    row has its own result, other columns are ignored, and an empty table gives no rows. A very long text is encoded
+    whole, in memory that grows with its length.
     """
 
     def encode(texts: list[str]) -> dict:
