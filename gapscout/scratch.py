@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -73,6 +73,19 @@ def short_lived_scratch() -> Iterator[None]:
         yield
 
 
+def in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each stage to the stored result of the one before, and keep only the newest result on disk."""
+    spark, earlier = rows.sparkSession, None
+    for stage in stages:
+        file_system, path = hadoop_path(spark, folder := temporary_folder(spark, "stage"))
+        with short_lived_scratch():
+            (result := stage(rows)).write.parquet(f"{folder}/rows")
+        if earlier is not None:
+            file_system.delete(earlier, True)
+        rows, earlier = spark.read.schema(result.schema).parquet(f"{folder}/rows"), path
+    return rows
+
+
 def path_exists(spark: SparkSession, location: str) -> bool:
     file_system, path = hadoop_path(spark, location)
     return file_system.exists(path)

@@ -14,7 +14,7 @@ from gapscout.plans.ingest.queries import api_pull_audit, articles_load
 from gapscout.plans.matching.queries import match_candidates, story_coverage
 from gapscout.plans.runs.queries import keyword_gap_run
 from gapscout.plans.traffic.queries import approx_top_queries, trend_landing_pages
-from gapscout.scratch import materialize, path_exists, shared_root, short_lived_scratch
+from gapscout.scratch import in_stages, materialize, path_exists, shared_root, short_lived_scratch
 
 
 @pytest.fixture
@@ -94,6 +94,16 @@ def test_short_lived_scratch_removes_only_what_was_made_within_it(spark):
     assert [path_exists(spark, file) for file in (before, within, after)] == [True, False, True]
 
 
+def test_stages_leave_only_their_input_and_their_last_result(spark):
+    def doubled(rows):
+        files.extend([*rows.inputFiles(), *(inner := materialize(rows)).inputFiles()])
+        return inner.withColumn("id", F.col("id") * 2)
+
+    files = []
+    assert in_stages(materialize(spark.range(1, 2, numPartitions=1)), [doubled] * 2).collect() == [(4,)]
+    assert [path_exists(spark, file) for file in files] == [True, False, False, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
