@@ -8,6 +8,7 @@ Further columns pass through under any name, and a very long text is read whole,
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from gapscout.llm.decontamination import drop_contaminated
 from gapscout.llm.jaccard import drop_near_duplicates
 from gapscout.llm.quality import keep_good_documents
 from gapscout.llm.secret_scan import redact_secrets
-from gapscout.scratch import materialize
+from gapscout.scratch import in_stages
 from gapscout.session import build_session
 
 
@@ -59,10 +60,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, each reading its predecessor's result from Parquet."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    stages = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return in_stages(read_table(spark, sf_dir, "documents"), stages)
 
 
 if __name__ == "__main__":

@@ -207,7 +207,8 @@ class _LeakFinder:
         # Neither clause can have more in common with the region than the whole passage has.
         if len(some := np.flatnonzero(2 * in_order - rule.swap_penalty >= rule.min_overlap_with_answer)):
             swapped[some] = clause_subsequences(terms[some], regions[some], idf) / wholes[some] - rule.swap_penalty
-        for overlaps, align in ((in_order, weighted_subsequences), (swapped * (swapped > in_order), clause_subsequences)):
+        swapped *= swapped > in_order
+        for overlaps, align in ((in_order, weighted_subsequences), (swapped, clause_subsequences)):
             if len(close := np.flatnonzero(overlaps >= rule.min_overlap_with_answer)):
                 n_terms = align(terms[close], regions[close], np.sign(idf))
                 for place in close[n_terms >= rule.min_terms].tolist():
