@@ -3,7 +3,8 @@
 An article is *about* more words than its headline has: those of its summary, of the searches that led
 readers to it, and of the searches that the classifier confirmed for it. A headline word *implies* a
 word if its articles are about that word far more often than articles in general. What is learned from
-some articles with a nickname thus carries over to others that have neither a summary nor clicks yet.
+some articles with a nickname thus carries over to others that have neither a summary nor clicks yet. A word
+that no article has must also imply the headline word in turn, as a nickname does and "photos" doesn't.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -31,7 +32,8 @@ def learn_implications(
     searches = clicked_searches(articles, facts).union(confirmed.select("article_id", "query"))
     cues = indexed.select("article_id", F.explode("tokens").alias("cue"))
     together = possible_implications(cues, subject_words(articles, searches), min_strength)
-    counts = together.groupBy("cue", "token", "n_cue", "n_about").count()
+    counts = together.groupBy("cue", "token", "is_written", "n_cue", "n_about").count()
+    counts = counts.where(F.col("is_written") | (_share("count", "n_about") >= min_strength))
     base_rate = F.col("n_about") / indexed.agg(F.count("*")).scalar()
     strength = F.try_divide(_share("count", "n_cue") - base_rate, 1 - base_rate)
     return counts.select("cue", "token", strength.alias("strength")).where(F.col("strength") >= min_strength)

@@ -193,6 +193,17 @@ def test_clicks_on_a_shared_url_teach_a_nickname_that_no_article_has_and_decoys_
     assert rows_of(queries.semantic_gap_matches(spark, str(tmp_path)), "query", "article_id") == [("otters", "new")]
 
 
+def test_a_word_that_searchers_add_to_anything_is_implied_by_no_headline(spark):
+    rows = [article(f"{word}{copy}", word) for word in WORDS for copy in range(3)]
+    clicks = [fact(ONSET, "photos", 9, clicks=1, page=row["canonical_url"]) for row in rows[:9]]
+    clicks += [fact(ONSET, "paddlers", 9, clicks=1, page=row["canonical_url"]) for row in rows[:3]]
+    articles = eligible_articles(frame(spark, schemas.CMS_ARTICLES, rows), SETTINGS)
+    facts = frame(spark, schemas.SEARCH_FACTS, clicks)
+    verdicts = latest_verdicts(frame(spark, schemas.MODEL_ANSWERS, []))
+    implications = paraphrases.learn_implications(articles, index_articles(articles), facts, verdicts)
+    assert rows_of(implications, "cue", "token") == [(WORDS[0], "paddlers")]
+
+
 def test_topics_account_for_every_article_and_trend(spark, sample):
     table = queries.headline_topics(spark, sample).toArrow().to_pandas()
     assert table.n_articles.sum() == run_sql(sample, statement("articles_with_keywords")).num_rows
