@@ -244,7 +244,7 @@ def _parser() -> argparse.ArgumentParser:
     audit = command(_Commands.audit, "compare a published copy with its source, and fail if they differ", shared=[])
     audit.add_argument("--source", required=True, help=_SOURCE_HELP)
     audit.add_argument("--published", required=True, help=_SOURCE_HELP)
-    audit.add_argument("--all-rows", action="store_true", help="compare all rows, not just those whose checksums differ")
+    audit.add_argument("--all-rows", action="store_true", help="compare all rows, without screening by checksums")
     audit.add_argument("--output", help="a new folder for the findings; without it, the first are shown")
 
     repair = command(_Commands.repair, "store a copy of another warehouse's results that agrees with today's articles")

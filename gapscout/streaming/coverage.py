@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType
 
 from gapscout.functions.coverage import NO_COVERAGE, gap_status, is_covered
 from gapscout.functions.times import utc_date, week_start

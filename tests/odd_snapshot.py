@@ -139,7 +139,8 @@ def _results(random: Random) -> list[dict]:
 
 def _results_of_real_articles(random: Random, articles: list[dict]) -> list[dict]:
     """Matches that name articles of the CMS, half of them from runs amid the answers."""
-    rows = [row | {"article_id": random.choice(articles)["article_id"]} for row in _results(random) if row["article_id"]]
+    matches = [row for row in _results(random) if row["article_id"]]
+    rows = [row | {"article_id": random.choice(articles)["article_id"]} for row in matches]
     for row in rows[::2]:
         row["calculated_at"] -= timedelta(days=18)
     return rows

@@ -74,7 +74,8 @@ def test_a_shared_address_counts_once_and_real_nulls_are_no_subtotals(spark):
 
 def test_no_facts_give_no_rows(spark):
     facts, cms = frame(spark, schemas.SEARCH_FACTS, []), frame(spark, schemas.CMS_ARTICLES, [])
-    assert all(rows.isEmpty() for rows in (traffic_subtotals(facts, cms), site_overlap(facts), parameter_traffic(facts)))
+    for report in (traffic_subtotals(facts, cms), site_overlap(facts), parameter_traffic(facts)):
+        assert report.isEmpty()
 
 
 def test_sets_that_fit_their_sketches_overlap_exactly(spark, data_root, odd_folder):
@@ -85,7 +86,7 @@ def test_sets_that_fit_their_sketches_overlap_exactly(spark, data_root, odd_fold
 
 
 def test_large_sets_merged_from_daily_sketches_are_within_two_percent_of_the_union(spark):
-    spans = {"a": (0, 900_000), "b": (600_000, 1_000_000), "c": (10, 900_000), "d": (2_000_000, 2_200_000), "e": (0, 70)}
+    spans = {"a": (0, 900_000), "b": (600_000, 1_000_000), "c": (10, 900_000), "d": (-200_000, 0), "e": (0, 70)}
     members = literal_rows(spark, [], "period int, site string, day long, id long")
     for site, span in spans.items():
         members = members.union(spark.range(*span).select(F.lit(1), F.lit(site), F.col("id") % 3, "id"))

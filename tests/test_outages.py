@@ -46,7 +46,7 @@ def test_the_clock_alone_raises_an_alert_and_the_next_pull_closes_it(alerts_at):
 
 def test_late_pulls_shorten_split_and_withdraw_alerts(alerts_at):
     first = alerts_at(200, short=[0, 100, 190], split=[100, 190], gone=[150, 190], open=[170])
-    assert [alert[:2] for alert in first] == [("gone", 150), ("open", 170), ("short", 0), ("short", 100), ("split", 100)]
+    assert [row[:2] for row in first] == [("gone", 150), ("open", 170), ("short", 0), ("short", 100), ("split", 100)]
     assert alerts_at(201, short=[10, 80, 300], split=[150], gone=[170], open=[180]) == [
         ("short", 10, 80, 70),
         ("short", 100, 190, 90),
