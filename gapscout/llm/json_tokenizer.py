@@ -13,15 +13,17 @@ from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import tokenizers
 from pyspark.sql import SparkSession
 
-from gapscout.llm.arrays import offsets_of, ranges, to_binaries
+from gapscout.llm.arrays import offsets_of, to_binaries
 from gapscout.llm.corpus import read_tokenizer_file
 
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
-_MAX_REMEMBERED_PIECES = 400_000
+# About 100 MB in each worker.
+_MAX_REMEMBERED_PIECES = 650_000
 _LONGEST_REMEMBERED_PIECE = 48
 # A byte-level vocabulary spells bytes as Latin-1, and the invisible ones as the code points from 256 on.
 _BYTE_SYMBOLS = {byte: code for code, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD], 256)}
@@ -58,10 +60,9 @@ class JsonTokenizer:
         pieces = to_binaries(content, cuts := np.flatnonzero(is_cut)).dictionary_encode()
 
         known = list(map(encoder.__getitem__, pieces.dictionary.to_numpy(zero_copy_only=False)))
-        offsets, numbers = offsets_of(list(map(len, known))) // ID_TYPE.itemsize, pieces.indices.to_numpy()
-        starts, stops = offsets[numbers], offsets[numbers + 1]
-        counts = np.diff(offsets_of(stops - starts)[np.searchsorted(cuts, text_starts)])
-        return np.frombuffer(b"".join(known), ID_TYPE)[ranges(starts, stops)], counts
+        _, offsets, ids = pa.array(known, pa.large_binary()).take(pieces.indices).buffers()
+        ends = np.frombuffer(offsets, np.int64, len(cuts))[np.searchsorted(cuts, text_starts)] // ID_TYPE.itemsize
+        return np.frombuffer(ids or b"", ID_TYPE, ends[-1]), np.diff(ends)
 
 
 class _Encoder(dict):
