@@ -7,7 +7,10 @@
 3. Families are cut into blocks of bounded size, which :mod:`gapscout.llm.skip_join` joins. A task returns a
    star for each group that it finds, never the pairs.
 4. Every block gets its family's most central set, which ties the blocks of a huge group of near copies together
-   in linear time. Only the sets that it leaves unconnected are compared with the other blocks.
+   in linear time.
+5. The *strays* that it leaves unconnected meet the rest of their family in waves, the most central sets first.
+   Components are contracted between waves: a stray that has reached the anchor's asks no more, and the others
+   skip the blocks of their own. Only sets that stay apart to the end meet every block within their reach.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -33,6 +36,8 @@ from gapscout.scratch import in_tasks_for, materialize
 _SCREEN_MARGIN = 0.12
 # What a set adds to a block besides its shingles, which bounds the number of tiny sets in a block.
 _SET_WEIGHT = 100
+# The side of all sets whose component is too small for blocks of its own. No set has this id.
+_MIXED = -1
 
 
 @dataclass(frozen=True)
@@ -56,7 +61,8 @@ def near_duplicate_groups(
     Words are the runs between ASCII white space, with A to Z in lower case. A text with fewer words than a
     shingle has is one shingle; a null text or one without words has none and is linked with nothing. Repeated
     rows are linked with each other. A null id names no component, so ``component_id`` is null only if all of
-    the component's ids are.
+    the component's ids are. Other columns are ignored, an empty table gives no rows, and a very long text is read
+    whole, in memory that grows with its length.
 
     ``count_links`` adds ``n_links``, the number of other documents that each is linked with. Counting has to
     look at every link, so its time, unlike that of grouping, is quadratic in a group of different near copies.
@@ -93,10 +99,7 @@ def _group_texts(documents: DataFrame, listed: DataFrame, rule: ShingleRule, cou
     if count_links:
         stars = _join_across_blocks(seats, seats.where("is_member"), sets, rule)
     else:
-        stars = _join_within_blocks(seats, sets, rule)
-        if (strays := stars.where("is_stray").select("family", "set_id")).count():
-            # Visitors answer too: one that is tied to the anchor never asks, yet may be a stray's only partner.
-            stars = stars.unionByName(_join_across_blocks(seats.join(strays, strays.columns), seats, sets, rule))
+        stars = _settle_strays(_join_within_blocks(seats, sets, rule), seats, sets, rule)
 
     stars = stars.withColumnsRenamed({"set_id": "node", "centre": "neighbour"})
     linked = connected_components(stars.select("node", "digest", "n_links"), stars, n_stars := stars.count())
@@ -169,7 +172,7 @@ def _family_seats(sets: DataFrame, rule: ShingleRule) -> DataFrame:
     is_visitor = (F.array("host_rank", "host") > F.array("rank", "family")) & _within_reach("remaining", rule)
     seats = splittable_join(prefixes, hosts, "shingle").where(is_member | is_visitor)
     seats = seats.select(*columns, "centrality", F.col("host").alias("family"), is_member.alias("is_member"))
-    return materialize(seats.distinct(), prefixes.count())
+    return materialize(seats.distinct(), prefixes.count()).withColumn("side", F.lit(_MIXED))
 
 
 def _within_reach(reach: str, rule: ShingleRule) -> Column:
@@ -189,19 +192,63 @@ def _join_within_blocks(seats: DataFrame, sets: DataFrame, rule: ShingleRule) ->
     return _join_tiles(placed, ["family", "block"], sets, rule)
 
 
+def _settle_strays(stars: DataFrame, seats: DataFrame, sets: DataFrame, rule: ShingleRule) -> DataFrame:
+    """Add to ``stars`` those that connect their strays with whatever these are linked to.
+
+    Each seat answers in one wave, to all that are strays by then. A link is thus passed over only if its ends are
+    connected already. Visitors answer too: one that is tied to the anchor may be a stray's only partner. The first
+    wave places about as many askers as there are seats and each further one twice as many, so waves are few.
+    """
+    if (strays := stars.where("is_stray").select("family", "set_id", "is_stray")).isEmpty():
+        return stars
+    budget = n_seats = seats.count()
+    seats = seats.join(strays, ["family", "set_id"], "left").fillna({"is_stray": False})
+    seats = materialize(seats.withColumn("is_waiting", F.lit(True)), n_seats)
+    # Equally central sets must not all fall due at once.
+    priority = F.col("centrality") + F.hash("set_id") / 2.0**52
+    while True:
+        waiting = F.ceil(F.sum(F.when(F.col("is_waiting"), F.col("size") + _SET_WEIGHT)) / rule.shingles_per_block)
+        unsettled = seats.groupBy("family").agg((F.count_if("is_stray") * waiting).alias("n_asks")).where("n_asks > 0")
+        if not (n_asks := unsettled.agg(total("n_asks")).first()[0]):
+            return stars
+        answerers = splittable_join(seats.where("is_waiting"), unsettled, "family", "left_semi")
+        if n_asks <= budget:
+            return stars.unionByName(_join_across_blocks(seats.where("is_stray"), answerers, sets, rule))
+
+        bars = answerers.groupBy("family").agg(F.percentile_approx(priority, 1 - budget / n_asks).alias("bar"))
+        seats = materialize(splittable_join(seats, bars, "family"), n_seats)
+        is_due = F.col("is_waiting") & (priority >= F.col("bar"))
+        stars = stars.unionByName(_join_across_blocks(seats.where("is_stray"), seats.where(is_due), sets, rule))
+        seats = seats.withColumn("is_waiting", F.col("is_waiting") & ~is_due).drop("bar")
+        seats, budget = _contracted(seats, stars, rule, n_seats), 2 * budget
+
+
+def _contracted(seats: DataFrame, stars: DataFrame, rule: ShingleRule, n_seats: int) -> DataFrame:
+    """The seats, of which those connected to their anchor stray no more, with a large component as their ``side``."""
+    links = stars.withColumnsRenamed({"set_id": "node", "centre": "neighbour"})
+    labelled = connected_components(seats.withColumn("node", F.col("set_id")), links, stars.count())
+    labelled = materialize(labelled.drop("node", "side"), n_seats)
+    side = F.when(_n_blocks(rule) > 1, F.col("component")).otherwise(_MIXED).alias("side")
+    components = labelled.groupBy("family", "component").agg(F.bool_and("is_stray").alias("is_stray"), side)
+    contracted = splittable_join(labelled.drop("is_stray"), components, ["family", "component"])
+    return materialize(contracted.drop("component"), n_seats)
+
+
 def _join_across_blocks(askers: DataFrame, answerers: DataFrame, sets: DataFrame, rule: ShingleRule) -> DataFrame:
-    """Compare ``askers`` with their families' ``answerers``, skipping the blocks whose sets are out of their reach."""
+    """Compare ``askers`` with their families' ``answerers``, but for blocks out of reach or of their own ``side``."""
 
     def in_blocks(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
         counts = rows.groupBy(*keys).agg(_n_blocks(rule).alias("n_blocks"))
         return splittable_join(rows, counts, keys).withColumn(name, _own_block())
 
-    block, tile = ["family", "size_class", "block"], ["family", "size_class", "block", "strip"]
-    answerers = answerers.withColumn("size_class", F.floor(F.log(1.02, "size")))
-    answerers = materialize(in_blocks(answerers, ["family", "size_class"], "block"))
+    kind = ["family", "block_side", "size_class"]
+    block, tile = [*kind, "block"], [*kind, "block", "strip"]
+    answerers = answerers.withColumns({"block_side": F.col("side"), "size_class": F.floor(F.log(1.02, "size"))})
+    answerers = materialize(in_blocks(answerers, kind, "block"))
     bounds = answerers.groupBy(*block).agg(F.min("size").alias("least_size"), F.max("reach").alias("most_reach"))
     asking = splittable_join(in_blocks(askers, ["family"], "strip"), bounds, "family")
-    asking = materialize(asking.where(_within_reach("reach", rule)).select(*tile, "set_id", "is_member"))
+    is_foreign = (F.col("side") != F.col("block_side")) | (F.col("side") == _MIXED)
+    asking = materialize(asking.where(_within_reach("reach", rule) & is_foreign).select(*tile, "set_id", "is_member"))
     answering = splittable_join(answerers, asking.select(*tile).distinct(), block).select(*asking.columns)
     placed = asking.withColumn("asks", F.lit(True)).unionByName(answering.withColumn("asks", F.lit(False)))
     return _join_tiles(placed.withColumns({"answers": ~F.col("asks"), "is_anchor": F.lit(False)}), tile, sets, rule)

@@ -56,6 +56,12 @@ def star_of_copies(seed: int) -> list[str]:
     ]
 
 
+def loose_copies(n_copies: int) -> list[tuple]:
+    """Copies of one text, most of which are linked only with those light edits that overlap one of their own."""
+    rng, original = random.Random(2), prose(1, 200)
+    return [(number, edited(rng, original, 4 if number % 4 else 1)) for number in range(n_copies)]
+
+
 @pytest.mark.parametrize("percent", [30, 60, 80, 90, 100])
 def test_the_skip_join_equals_brute_force(percent):
     rng = random.Random(percent)
@@ -97,15 +103,30 @@ def test_copies_linked_only_with_their_original_find_it_across_blocks(spark):
     assert bag(found) == Counter(row[:3] for row in brute_force(rows, rule))
 
 
-def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
-    n_placed, join_tiles = [], jaccard._join_tiles
+@pytest.fixture
+def n_placed(monkeypatch) -> list[int]:
+    """How many sets each pass has sent to its tasks."""
+    counts, join_tiles = [], jaccard._join_tiles
 
     def counting(*arguments):
         stars = join_tiles(*arguments)
-        n_placed.append(stars.count())
+        counts.append(stars.count())
         return stars
 
     monkeypatch.setattr(jaccard, "_join_tiles", counting)
+    return counts
+
+
+def test_copies_that_the_anchor_misses_take_about_linear_work(spark, n_placed):
+    rule, few = ShingleRule(shingles_per_block=9_000), loose_copies(800)
+    found = near_duplicate_groups(documents_of(spark, few), rule)
+    assert bag(found) == Counter(row[:3] for row in brute_force(few, rule)) and len(n_placed) > 2
+    for_few = sum(n_placed)
+    near_duplicate_groups(documents_of(spark, loose_copies(4 * len(few))), rule)
+    assert sum(n_placed) - for_few < 5 * for_few
+
+
+def test_a_large_group_of_near_copies_takes_linear_work(spark, n_placed):
     rng = random.Random(1)
     rows = [(number, edited(rng, prose(1, 200), 1)) for number in range(2_000)]
     groups = near_duplicate_groups(documents_of(spark, rows), ShingleRule(shingles_per_block=20_000))
