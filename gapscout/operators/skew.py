@@ -22,6 +22,7 @@ _MAX_BROADCAST_BYTES = 32 * 2**20
 _HASH_ENTRY_BYTES = 32
 # A broadcast leaves the larger side in the few tasks that its size earns, so it must not multiply much.
 _MAX_BROADCAST_FAN_OUT = 10
+_SCREEN_WORDS = 2**19
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> list[int]:
@@ -61,6 +62,20 @@ def bulky_join(rows: DataFrame, stored: DataFrame, keys: str | list[str], how: s
     return splittable_join(rows, F.broadcast(stored) if n_bytes <= _MAX_BROADCAST_BYTES else stored, keys, how)
 
 
+def screened_by(rows: DataFrame, wanted: DataFrame, key: str, n_words: int = _SCREEN_WORDS) -> DataFrame:
+    """All rows whose ``key`` is in ``wanted``, and a few others, without moving any row.
+
+    It saves costly work ahead of an exact join. The keys are hashed into a bitmap of at most ``n_words`` times 64
+    bits, which is broadcast. Keys beyond about a tenth of the bits only let more of the other rows through.
+    """
+    key_hash = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+    word, bit = F.pmod(key_hash, F.lit(n_words)).alias("word"), F.shiftrightunsigned(key_hash, 58).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = F.broadcast(wanted.groupBy(word).agg(F.bit_or(mask).alias("bits")))
+    tested = rows.select(word, mask.alias("mask"), F.struct("*").alias("row")).join(bitmap, "word")
+    return tested.where(F.col("bits").bitwiseAND(F.col("mask")) != 0).select("row.*")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_strip: int = ROWS_PER_STRIP
 ) -> DataFrame:
