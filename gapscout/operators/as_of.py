@@ -6,14 +6,20 @@ hot key is cut into ordered slices, and only the last entry of each slice is han
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, TimestampType
 
+from gapscout.functions.times import midnight
 from gapscout.operators.ranking import with_running_max
 from gapscout.operators.skew import ROWS_PER_TASK, hot_key_hashes, splittable_join
 from gapscout.scratch import materialize
 
+# Looking forward is looking backward along the negated time.
+_TIME_SIGNS = {"backward": [1], "forward": [-1], "either": [1, -1]}
+
 
 def as_of_join(
     rows: DataFrame,
@@ -42,6 +48,54 @@ def as_of_join(
     return _within_one_task(timeline)
 
 
+def nearest_join(
+    rows: DataFrame,
+    log: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    order: Sequence[str],
+    direction: str = "either",
+    within: timedelta | int | None = None,
+    allow_same_time: bool = True,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """Add to each row the ``nearest`` entry of its keys, looking ``backward``, ``forward`` or ``either`` way.
+
+    The entry may be at most ``within`` away. Times are instants, dates, which stand for their UTC midnight, or on
+    both sides whole numbers. Of two times that are equally near the earlier wins, and of one time the greatest entry
+    by ``order``. Nulls, repeats and hot keys fare as in :func:`as_of_join`, which runs once per direction.
+    """
+    if direction not in _TIME_SIGNS:
+        raise ValueError(f"direction must be one of {', '.join(_TIME_SIGNS)}")
+    are_numbers = {isinstance(field.dataType, IntegralType) for field in (rows.schema[at], log.schema[order[0]])}
+    if len(are_numbers if within is None else are_numbers | {not isinstance(within, timedelta)}) > 1:
+        raise TypeError("the two times and the limit must all be whole numbers, or none of them")
+    limit = within // timedelta(microseconds=1) if isinstance(within, timedelta) else within
+
+    entry = F.struct(*order, *log.drop(*keys, *order).columns).alias("_entry")
+    found = rows.select(*keys, _ticks(rows, at).alias("_ticks"), F.struct("*").alias("_row"))
+    for turn, sign in enumerate(_TIME_SIGNS[direction]):
+        entries = log.select(*keys, (sign * _ticks(log, order[0])).alias("_moment"), entry)
+        moment = sign * F.col("_ticks")
+        asked = (materialize(found) if turn else found).withColumn("_at", moment if allow_same_time else moment - 1)
+        distance = moment - F.col("in_force._moment")
+        is_near = distance.isNotNull() if limit is None else distance <= limit
+        offer = F.when(is_near, F.struct(distance.alias("distance"), F.col("in_force._entry").alias("entry")))
+        best = (F.least("_best", offer) if turn else offer).alias("_best")
+        found = as_of_join(asked, entries, keys, "_at", ["_moment"], rows_per_task)
+        found = found.select(*keys, "_ticks", "_row", best)
+    return found.select("_row.*", F.col("_best.entry").alias("nearest"))
+
+
+def _ticks(rows: DataFrame, name: str) -> Column:
+    kind = rows.schema[name].dataType
+    if isinstance(kind, IntegralType):
+        return F.col(name).cast("long")
+    if not isinstance(kind, DateType | TimestampType):
+        raise TypeError(f"{name} must be an instant, a date or a whole number, not {kind.simpleString()}")
+    return F.unix_micros(midnight(name) if isinstance(kind, DateType) else name)
+
+
 def _within_one_task(timeline: DataFrame) -> DataFrame:
     entries_first = Window.partitionBy("key").orderBy("moment", F.col("entry").isNull())
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gapscout.jobs.compaction import compact_history
 from gapscout.jobs.repair import repair_history
 from gapscout.plans.snapshot import Snapshot
-from gapscout.reports import history, newsroom
+from gapscout.reports import history, newsroom, timelines
 from gapscout.sinks import tables, views
 
 
@@ -68,6 +68,17 @@ def stored_match_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return history.match_verdicts(data.read("gap_history"), data.read("model_answers"))
 
 
+def failed_call_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each failed call of the model left its pair without an answer, and what the answer then was."""
+    return timelines.failed_call_recovery(Snapshot(spark, folder).read("model_answers"))
+
+
+def match_visibility_at_onset(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether searchers were shown each matched article within a week of the trend's onset, and how near to it."""
+    data = Snapshot(spark, folder)
+    return timelines.visibility_at_onset(data.read("gap_history"), data.facts())
+
+
 def gap_history_repair(spark: SparkSession, folder: str) -> DataFrame:
     """A stored copy of the history in which withdrawn and redated articles no longer count as coverage."""
     data = Snapshot(spark, folder)
