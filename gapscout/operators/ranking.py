@@ -1,6 +1,6 @@
 """Running totals and ranks over groups that may be too large for one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,18 +16,24 @@ def with_running_total(
     The rows are cut into ordered slices that are summed in parallel, and only the one total of each
     slice passes through a window over the whole group. The columns ``within`` must not be null.
     """
-    return _running(rows, name, value, order, within, F.sum, lambda carried, own: F.coalesce(carried, F.lit(0)) + own)
+    return with_running_totals(rows, {name: value}, order, within)
+
+
+def with_running_totals(
+    rows: DataFrame, values: Mapping[str, Column], order: Sequence[Column], within: Sequence[str] = ()
+) -> DataFrame:
+    """Several named sums of :func:`with_running_total` from one sort."""
+    return _running(rows, values, order, within, F.sum, lambda carried, own: F.coalesce(carried, F.lit(0)) + own)
 
 
 def with_running_max(rows: DataFrame, name: str, value: Column, order: Sequence[Column]) -> DataFrame:
     """Add ``name``: the greatest ``value`` up to and including each row, found as in :func:`with_running_total`."""
-    return _running(rows, name, value, order, (), F.max, F.greatest)
+    return _running(rows, {name: value}, order, (), F.max, F.greatest)
 
 
 def _running(
     rows: DataFrame,
-    name: str,
-    value: Column,
+    values: Mapping[str, Column],
     order: Sequence[Column],
     within: Sequence[str],
     aggregate: Callable[[Column], Column],
@@ -36,8 +42,9 @@ def _running(
     # Stored because range boundaries are sampled: both readers must see the same slices.
     sliced = materialize(rows.repartitionByRange(*within, *order).withColumn("slice", F.spark_partition_id()))
     earlier_slices = Window.partitionBy(*within).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    totals = sliced.groupBy(*within, "slice").agg(aggregate(value).alias("carried"))
-    carried = totals.withColumn("carried", aggregate(F.col("carried")).over(earlier_slices))
+    carries = {name: f"carried_{name}" for name in values}
+    totals = sliced.groupBy(*within, "slice").agg(*(aggregate(values[name]).alias(carries[name]) for name in values))
+    carried = totals.withColumns({carry: aggregate(F.col(carry)).over(earlier_slices) for carry in carries.values()})
     in_slice = Window.partitionBy(*within, "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = combine(F.col("carried"), aggregate(value).over(in_slice))
-    return sliced.join(carried, [*within, "slice"]).select(*rows.columns, running.alias(name))
+    running = (combine(F.col(carries[name]), aggregate(values[name]).over(in_slice)).alias(name) for name in values)
+    return sliced.join(carried, [*within, "slice"]).select(*rows.columns, *running)

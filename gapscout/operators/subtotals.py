@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapscout.functions.numbers import total
+from gapscout.operators.ranking import with_running_totals
+from gapscout.operators.skew import lookup_join
+from gapscout.scratch import materialize
 
 Levels = Sequence[Sequence[str]]
 
@@ -55,3 +58,31 @@ def subtotals(
         *(F.count_distinct(name).alias(name) for name in distinct),
     )
     return totals.select("total_level", *dimensions, "n_rows", *sums, *distinct)
+
+
+def drill_down(rows: DataFrame, hierarchy: Sequence[str], sums: Sequence[str] = (), by: str = "n_rows") -> DataFrame:
+    """The rollup of ``hierarchy`` as a tree, in which each node is placed among its siblings ``by`` one of its sums.
+
+    A node's ``depth`` says how many of the dimensions it has a value for, null being one. ``rank`` starts at 1 with
+    the largest sibling, ties going to the lower value and null first. ``share`` is the node's part of its parent,
+    and ``running_share`` that of all siblings up to it; both are null for the root and under a parent of 0. A parent
+    with very many children is ranked in slices. No rows give no rows.
+    """
+    if by not in ("n_rows", *sums):
+        raise ValueError("nodes are ranked by n_rows or by one of the sums")
+
+    def path(depth: Column) -> Column:
+        steps = (F.when(depth > place, F.col(name)).alias(name) for place, name in enumerate(hierarchy))
+        return F.struct(depth.alias("depth"), *steps).alias("parent")
+
+    nodes = subtotals(rows, hierarchy, rollup(hierarchy), sums)
+    nodes = materialize(nodes.select((len(hierarchy) - F.bit_count("total_level")).alias("depth"), *nodes.columns[1:]))
+    running, order = {"rank": F.lit(1), "so_far": F.col(by)}, [F.desc(by), *map(F.col, hierarchy)]
+    ranked = with_running_totals(nodes.select("*", path(F.col("depth") - 1)), running, order, ["parent"])
+    parents = nodes.where(F.col("depth") < len(hierarchy)).select(path(F.col("depth")), F.col(by).alias("of_parent"))
+    return lookup_join(ranked, parents, "parent", "left").select(
+        *nodes.columns,
+        "rank",
+        F.try_divide(by, "of_parent").alias("share"),
+        F.try_divide("so_far", "of_parent").alias("running_share"),
+    )

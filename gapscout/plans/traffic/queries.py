@@ -60,6 +60,12 @@ def traffic_subtotals(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.traffic_subtotals(data.facts(), data.read("cms_articles"))
 
 
+def traffic_drill_down(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sections carry each site's impressions, and which pages each section's."""
+    data = Snapshot(spark, folder)
+    return breakdowns.traffic_drill_down(data.facts(), data.read("cms_articles"))
+
+
 def approx_site_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of how many searches each pair of sites shares, month by month."""
     return breakdowns.site_overlap(Snapshot(spark, folder).facts())

@@ -8,7 +8,7 @@ from gapscout.functions.times import week_start
 from gapscout.functions.urls import url_parameters
 from gapscout.operators.overlap import pairwise_overlap, sketch_sets
 from gapscout.operators.skew import bulky_join
-from gapscout.operators.subtotals import Levels, cube, subtotals
+from gapscout.operators.subtotals import Levels, cube, drill_down, subtotals
 from gapscout.operators.trends import traffic_totals
 from gapscout.scratch import materialize
 
@@ -21,13 +21,19 @@ def traffic_subtotals(facts: DataFrame, cms: DataFrame, levels: Levels = cube(TR
     A page has the first section, by code point, of the articles of any status at its address, so no fact counts
     twice. A page without a host has a null site, and one that is no article a null section.
     """
-    sections = cms.select("canonical_url", "primary_section").dropna().groupBy("canonical_url")
-    sections = materialize(sections.agg(F.min("primary_section").alias("primary_section")))
-    places = {"site": _site(), "canonical_url": bare_url("page"), "week_start": week_start("search_date")}
-    placed = bulky_join(facts.withColumns(places), sections, "canonical_url", "left")
+    placed = _with_places(facts, cms).withColumn("week_start", week_start("search_date"))
     return subtotals(placed, TRAFFIC_DIMENSIONS, levels, ["clicks", "impressions"], {"n_queries": F.lower("query")})
 
 
+def traffic_drill_down(facts: DataFrame, cms: DataFrame) -> DataFrame:
+    """The tree of sites, their sections and their bare pages, each ranked by impressions and with its share of them.
+
+    Sites and sections are those of :func:`traffic_subtotals`.
+    """
+    hierarchy = ["site", "primary_section", "canonical_url"]
+    return drill_down(_with_places(facts, cms), hierarchy, ["clicks", "impressions"], by="impressions")
+
+
 def site_overlap(facts: DataFrame) -> DataFrame:
     """Per month and pair of sites with facts in it, estimates of the searches that each, either and both have."""
     months = facts.select(F.trunc("search_date", "month").alias("month_start"), _site().alias("site"), "query")
@@ -49,5 +55,12 @@ def parameter_traffic(facts: DataFrame) -> DataFrame:
     )
 
 
+def _with_places(facts: DataFrame, cms: DataFrame) -> DataFrame:
+    sections = cms.select("canonical_url", "primary_section").dropna().groupBy("canonical_url")
+    sections = materialize(sections.agg(F.min("primary_section").alias("primary_section")))
+    places = {"site": _site(), "canonical_url": bare_url("page")}
+    return bulky_join(facts.withColumns(places), sections, "canonical_url", "left")
+
+
 def _site() -> Column:
     return F.nullif(site_of("page"), F.lit(""))
