@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gapscout.operators.lateness import lateness_profile
 from gapscout.plans.snapshot import Snapshot
 from gapscout.reports import quality
 from gapscout.scratch import materialize
@@ -16,6 +17,11 @@ def fact_quality_by_date(spark: SparkSession, folder: str) -> DataFrame:
     return quality.fact_quality_by_date(data.facts(), data.settings)
 
 
+def fact_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How many facts, clicks and impressions would be late under each delay, for choosing a stream's days of grace."""
+    return lateness_profile(Snapshot(spark, folder).facts(), "search_date", "ingested_at", ["clicks", "impressions"])
+
+
 def fact_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """What reloading each stored date from its latest good pull would change."""
     data = Snapshot(spark, folder)
