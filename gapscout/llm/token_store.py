@@ -21,7 +21,8 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import zstandard
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapscout.functions.numbers import total
@@ -37,6 +38,7 @@ from gapscout.sources.literals import literal_rows
 _CHUNKS = (
     "segment int, offset long, n_ids long, n_bytes long, doc_ids array<long>, lengths array<long>, frames array<binary>"
 )
+_PLACE = ["segment", "offset"]
 _MANIFEST = (
     "id_bits int, plane_bits int, ids_per_block int, level int, "
     "end_id long, tokenizer_sha256 string, n_documents long, n_ids long, n_bytes long"
@@ -104,21 +106,44 @@ class TokenStore:
         The ids are an array, or ``as_bytes`` little-endian unsigned 32-bit integers. A store that has lost a file
         is refused, and a damaged plane fails its checksum.
         """
-        chunks, codec = self._spark.read.schema(_CHUNKS).parquet(f"{self._folder}/chunks"), self._codec
+        chunks = self._chunks()
         if (n_ids := chunks.agg(total("n_ids")).first()[0]) != self.manifest.n_ids:
             raise ValueError(f"{self._folder} holds {n_ids} ids instead of {self.manifest.n_ids}")
+        return self._unpacked(chunks, as_bytes)
 
-        def unpack(batches: Batches) -> Iterator[dict]:
+    def documents_between(self, first_id: int, last_id: int, as_bytes: bool = False) -> DataFrame:
+        """The rows of :meth:`documents` from one ``doc_id`` to another, both included, and none with a null id.
+
+        The index names the chunks that can hold them, and Parquet skips the row groups of all others.
+        """
+        begins_in_time = F.col("first_doc_id").isNull() | (F.col("first_doc_id") <= last_id)
+        holding, place = self.index.where(begins_in_time & (F.col("last_doc_id") >= first_id)), F.struct(*_PLACE)
+        first, last = holding.agg(F.min(place), F.max(place)).first()
+        is_named = _is_from(*first) & ~_is_from(last.segment, last.offset + 1) if first else F.lit(False)
+        chunks = self._chunks().where(is_named)
+        if (n_chunks := chunks.count()) != (n_listed := holding.count()):
+            raise ValueError(f"{self._folder} holds {n_chunks} chunks of these documents instead of {n_listed}")
+        return self._unpacked(chunks, as_bytes).where(F.col("doc_id").between(first_id, last_id))
+
+    def damaged_chunks(self) -> DataFrame:
+        """The rows of the index whose chunk is ``missing``, ``repeated`` or ``corrupt``, with that as their ``fault``.
+
+        Every plane is inflated against its checksum, and every document must close with the end id. Where reading
+        stops at the first fault, this names all documents that have to be encoded again. A file that Parquet itself
+        can't read counts as missing from where it fails.
+        """
+        codec, end_id = self._codec, self.manifest.end_id
+
+        def inspect(batches: Batches) -> Iterator[dict]:
             for chunk in (row for batch in batches for row in batch.to_pylist()):
-                ids, lengths = codec.decompress(chunk["frames"], 0, chunk["n_ids"]), chunk["lengths"]
-                offsets = offsets_of(lengths)
-                starts = chunk["start"] + chunk["offset"] + offsets[:-1]
-                own = to_binaries(ids.data, offsets * ids.itemsize) if as_bytes else to_lists(ids.view("<i4"), lengths)
-                yield {"doc_id": chunk["doc_ids"], "start": starts, "n_tokens": lengths, "token_ids": own}
+                yield {name: [chunk[name]] for name in _PLACE} | {"is_sound": [_is_sound(chunk, codec, end_id)]}
 
-        segment_starts = self.index.where(F.col("offset") == 0).select("segment", "start")
-        schema = f"doc_id long, start long, n_tokens long, token_ids {'binary' if as_bytes else 'array<int>'}"
-        return map_partitions(bulky_join(chunks, segment_starts, "segment"), unpack, schema)
+        chunks = self._chunks(ignoreCorruptFiles="true")
+        inspected = map_partitions(chunks, inspect, "segment int, offset long, is_sound boolean")
+        found = inspected.groupBy(*_PLACE).agg(F.count("*").alias("copies"), F.bool_and("is_sound").alias("is_sound"))
+        fault = F.when(F.col("copies").isNull(), "missing").when(F.col("copies") > 1, "repeated")
+        judged = self.index.join(found, _PLACE, "left").withColumn("fault", fault.when(~F.col("is_sound"), "corrupt"))
+        return judged.where(F.col("fault").isNotNull()).select(*self.index.columns, "fault")
 
     def ids_between(self, start: int, stop: int) -> np.ndarray:
         """A stretch of the stream, such as one training sequence. The index names the few chunks that are read."""
@@ -133,6 +158,37 @@ class TokenStore:
             parts.append(self._codec.decompress(frames, *own))
         return np.concatenate(parts)
 
+    def _chunks(self, **options: str) -> DataFrame:
+        return self._spark.read.schema(_CHUNKS).options(**options).parquet(f"{self._folder}/chunks")
+
+    def _unpacked(self, chunks: DataFrame, as_bytes: bool) -> DataFrame:
+        codec = self._codec
+
+        def unpack(batches: Batches) -> Iterator[dict]:
+            for chunk in (row for batch in batches for row in batch.to_pylist()):
+                ids, lengths = codec.decompress(chunk["frames"], 0, chunk["n_ids"]), chunk["lengths"]
+                offsets = offsets_of(lengths)
+                starts = chunk["start"] + chunk["offset"] + offsets[:-1]
+                own = to_binaries(ids.data, offsets * ids.itemsize) if as_bytes else to_lists(ids.view("<i4"), lengths)
+                yield {"doc_id": chunk["doc_ids"], "start": starts, "n_tokens": lengths, "token_ids": own}
+
+        segment_starts = self.index.where(F.col("offset") == 0).select("segment", "start")
+        schema = f"doc_id long, start long, n_tokens long, token_ids {'binary' if as_bytes else 'array<int>'}"
+        return map_partitions(bulky_join(chunks, segment_starts, "segment"), unpack, schema)
+
+
+def _is_from(segment: int, offset: int) -> Column:
+    """Whether a chunk lies at or after a place, in a form that reaches the Parquet reader."""
+    return (F.col("segment") > segment) | ((F.col("segment") == segment) & (F.col("offset") >= offset))
+
+
+def _is_sound(chunk: dict, codec: PlaneCodec, end_id: int) -> bool:
+    try:
+        ends = codec.decompress(chunk["frames"], 0, chunk["n_ids"])[np.cumsum(chunk["lengths"]) - 1]
+    except (zstandard.ZstdError, IndexError, ValueError):
+        return False
+    return sum(chunk["lengths"]) == chunk["n_ids"] and bool((ends == end_id).all())
+
 
 def _pack(batches: Batches, tokenizer: JsonTokenizer, codec: PlaneCodec, layout: StoreLayout) -> Iterator[dict]:
     offset = 0

@@ -7,6 +7,7 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import tokenizers
@@ -21,6 +22,7 @@ from gapscout.llm.planes import PlaneCodec
 from gapscout.llm.queries import stored_token_ids
 from gapscout.llm.token_store import StoreLayout, TokenStore, write_token_store
 from tests.llm.corpora import documents_of, odd_rows, prose, sample_rows
+from tests.metrics import rows_through
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 TOKENIZER = JsonTokenizer((FOLDER / BYTE_LEVEL_FILE).read_bytes())
@@ -140,6 +142,45 @@ def test_odd_rows_are_all_stored_in_order(odd_documents, tmp_path, layout):
     assert [row.start for row in stored] == [0, *np.cumsum([row.n_tokens for row in stored[:-1]])]
 
 
+def test_a_range_of_documents_is_read_from_its_own_chunks(spark, folder):
+    store = TokenStore(spark, str(folder))
+    everything = sorted(store.documents().collect())
+    for first_id, last_id in [(-999, 999), (900, 999), (5, -5), (everything[7].doc_id,) * 2, (-70, 70)]:
+        chosen = store.documents_between(first_id, last_id)
+        assert sorted(chosen.collect()) == [row for row in everything if first_id <= row.doc_id <= last_id]
+    assert 0 < rows_through(chosen, "Scan") - store.index.count() < store.index.count() / 2
+
+
+def test_a_range_finds_the_documents_that_share_a_chunk_with_null_ids(odd_documents, tmp_path):
+    store = write_token_store(odd_documents, TOKENIZER, str(tmp_path))
+    assert sorted(row.doc_id for row in store.documents_between(-7, -4).collect()) == [-7, -6, -5, -4, -4, -4]
+    assert store.damaged_chunks().collect() == []
+
+
+def test_an_audit_names_every_damaged_chunk_and_the_others_stay_readable(spark, tmp_path):
+    index = write_token_store(documents_of(spark, ROWS), TOKENIZER, str(tmp_path), SMALL).index.collect()
+    files = {entry.segment: tmp_path / "chunks" / entry.file for entry in index}
+    # The damage is made up for the test: a lost file, a doubled one, a cut one and a flipped bit.
+    for checksum in tmp_path.glob("chunks/.*.crc"):
+        checksum.unlink()
+    files[0].unlink()
+    files[1].with_name("copy.parquet").write_bytes(files[1].read_bytes())
+    files[2].write_bytes(files[2].read_bytes()[:100])
+    chunks = (table := pq.read_table(files[3])).to_pylist()
+    frame = chunks[0]["frames"][0]
+    chunks[0]["frames"][0] = frame[:20] + bytes([frame[20] ^ 1]) + frame[21:]
+    pq.write_table(pa.Table.from_pylist(chunks, table.schema), files[3])
+
+    store, faults = TokenStore(spark, str(tmp_path)), {0: "missing", 1: "repeated", 2: "missing"}
+    expected = [(entry.segment, entry.offset, faults[entry.segment]) for entry in index if entry.segment in faults]
+    found = store.damaged_chunks().select("segment", "offset", "fault").collect()
+    assert sorted(found) == sorted([*expected, (3, 0, "corrupt")])
+    files[2].unlink()
+    assert store.documents_between(400, 500).count() == sum(doc_id >= 400 for doc_id, _ in ROWS)
+    with pytest.raises(ValueError, match="chunks of these documents"):
+        store.documents_between(-500, -490)
+
+
 def test_an_empty_table_gives_an_empty_store(no_documents, tmp_path):
     store = write_token_store(no_documents, TOKENIZER, str(tmp_path))
     assert store.manifest.n_ids == 0 and store.documents().collect() == []
