@@ -56,6 +56,12 @@ def collapse_runs(documents: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     return found.select("doc_id", "found.n_words", "found.runs", collapsed)
 
 
+def without_loops(documents: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
+    """Every row with all its columns, whatever their names, and its ``text`` as :func:`collapse_runs` leaves it."""
+    collapsed = map_texts(lambda texts: _collapse(texts, rule).field("collapsed"), "string")
+    return documents.withColumn("text", F.coalesce(collapsed, "text"))
+
+
 def _collapse(texts: list[str], rule: RunRule) -> pa.StructArray:
     """The runs of each text, and what is left of it if it has any."""
     encoded = [text.encode() for text in texts]

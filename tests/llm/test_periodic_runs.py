@@ -6,8 +6,8 @@ import re
 import numpy as np
 import pytest
 
-from gapscout.llm.periodic_runs import RunRule, collapse_runs
-from tests.llm.corpora import documents_of, odd_rows, prose, sample_rows
+from gapscout.llm.periodic_runs import RunRule, collapse_runs, without_loops
+from tests.llm.corpora import bag, documents_of, odd_rows, prose, sample_rows
 
 
 def split(text: str | None) -> list[str]:
@@ -65,6 +65,15 @@ def test_each_period_is_found_at_exactly_four_repeats_and_not_a_word_below(spark
     assert {run.period for run in assert_equals_every_period(spark, texts)} >= {*range(1, 70), 1023, 1024}
 
 
+def test_removing_loops_keeps_every_row_and_column(spark, no_documents):
+    documents = documents_of(spark, [(1, "go on " * 5 + "now"), *odd_rows()], clashing=True)
+    cleaned = without_loops(documents)
+    assert cleaned.columns == documents.columns and bag(cleaned.drop("text")) == bag(documents.drop("text"))
+    texts = bag(cleaned.select("doc_id", "text"))
+    assert (1, "go on now") in texts and texts == bag(collapse_runs(documents).select("doc_id", "collapsed"))
+    assert without_loops(no_documents).collect() == []
+
+
 def test_words_in_which_polynomial_hashes_collide_and_near_runs_abound(spark):
     thue_morse = [str(number.bit_count() % 2) for number in range(2048)]
     shorter, fibonacci = ["a"], ["a", "b"]
