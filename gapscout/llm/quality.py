@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gapscout.llm.arrays import to_matrix
 from gapscout.llm.tasks import Batches, map_arrays, map_partitions, sum_over_partitions
 from gapscout.llm.text_statistics import STATISTICS, text_statistics
-from gapscout.operators.skew import splittable_join
+from gapscout.operators.skew import screened_by, splittable_join
 from gapscout.scratch import materialize
 
 MIN_SCORE = 0.3
@@ -74,8 +74,12 @@ def score_quality(documents: DataFrame, labels: DataFrame, min_score: float = MI
 
 
 def keep_good_documents(documents: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows, with all their columns, that :func:`score_quality` predicts to be good."""
-    model = fit_quality_model(documents.select("doc_id", text_statistics().alias("statistics")), labels)
+    """The rows, with all their columns, that :func:`score_quality` predicts to be good.
+
+    No text is shuffled, and only the labelled ones are described a second time.
+    """
+    labelled = screened_by(documents.select("doc_id", "text"), labels, "doc_id")
+    model = fit_quality_model(labelled.select("doc_id", text_statistics().alias("statistics")), labels)
     return documents.where(model.score(text_statistics()) >= min_score)
 
 

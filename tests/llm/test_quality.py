@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from gapscout.llm.quality import fit_quality_model, isotonic_fit, score_quality
+from gapscout.llm.quality import fit_quality_model, isotonic_fit, keep_good_documents, score_quality
 from gapscout.llm.queries import quality_scores
 from gapscout.llm.text_statistics import SHARES, SIZES, text_statistics
 from gapscout.sources.literals import literal_rows
@@ -79,3 +79,9 @@ def test_without_both_classes_all_texts_score_alike(spark, odd_documents, labels
 
 def test_no_documents(spark, no_documents):
     assert score_quality(no_documents, literal_rows(spark, [(1, 1)], LABELS)).collect() == []
+
+
+def test_the_filter_learns_the_same_model_from_the_labelled_rows_alone(spark, sample):
+    documents, labels = (spark.read.parquet(str(sample / f"{name}.parquet")) for name in ("documents", "labels"))
+    predicted = score_quality(documents, labels).where("predicted = 1").select("doc_id")
+    assert bag(keep_good_documents(documents, labels).select("doc_id")) == bag(predicted)
