@@ -87,6 +87,29 @@ def nearest_join(
     return found.select("_row.*", F.col("_best.entry").alias("nearest"))
 
 
+def periods_in_force(
+    log: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """The log as the longest periods in which :func:`as_of_join` gives a key the same ``values``.
+
+    A period has its keys, the struct ``held`` of these values, the ``previous`` one, ``valid_from`` and ``valid_to``.
+    It includes its start but not its end, which is null while it lasts. Null is a value like any other, and entries
+    that another of their instant outranks never hold. Null keys and times, repeats and hot keys fare as in the join.
+    """
+    entry = F.struct(F.struct(*order).alias("rank"), F.struct(*values).alias("held"))
+    instants = log.dropna(subset=[*keys, order[0]]).groupBy(*keys, F.col(order[0]).alias("valid_from"))
+    instants = materialize(instants.agg(F.max(entry)["held"].alias("held")))
+
+    def with_neighbour(rows: DataFrame, direction: str, *columns: str) -> DataFrame:
+        others, at = rows.select(*keys, "valid_from", *columns), "valid_from"
+        return nearest_join(rows, others, keys, at, [at], direction, allow_same_time=False, rows_per_task=rows_per_task)
+
+    compared = with_neighbour(instants, "backward", "held").withColumn("previous", F.col("nearest.held"))
+    changes = compared.where(~F.col("held").eqNullSafe(F.col("previous")))
+    changes = materialize(changes.select(*keys, "held", "previous", "valid_from"))
+    return with_neighbour(changes, "forward").select(*changes.columns, F.col("nearest.valid_from").alias("valid_to"))
+
+
 def _ticks(rows: DataFrame, name: str) -> Column:
     kind = rows.schema[name].dataType
     if isinstance(kind, IntegralType):

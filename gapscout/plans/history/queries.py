@@ -98,3 +98,8 @@ def time_to_coverage_curve(spark: SparkSession, folder: str) -> DataFrame:
     analysis = Snapshot(spark, folder).classified_analysis()
     matches = analysis.matches
     return newsroom.coverage_curve(analysis.trends, matches, analysis.settings)
+
+
+def verdict_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """From when to when each verdict of the model held, and which one it overturned."""
+    return timelines.verdict_periods(Snapshot(spark, folder).read("model_answers"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gapscout.functions.coverage import is_covered
 from gapscout.functions.text import bare_url
 from gapscout.functions.times import MICROS_PER_HOUR
-from gapscout.operators.as_of import nearest_join
+from gapscout.operators.as_of import nearest_join, periods_in_force
 from gapscout.operators.skew import screened_by
 from gapscout.operators.trends import traffic_totals
 from gapscout.operators.verdicts import FAILED, verdict_log
@@ -38,6 +38,17 @@ def failed_call_recovery(answers: DataFrame) -> DataFrame:
     )
 
 
+def verdict_periods(answers: DataFrame) -> DataFrame:
+    """The periods in which each search and article had one ``verdict``, with the ``previous_verdict`` that it replaced.
+
+    Answers that repeat the verdict begin no new period, and of simultaneous ones the greatest id counts. ``valid_to``
+    is the start of the next period, and null for the verdict that holds now.
+    """
+    periods = periods_in_force(verdict_log(answers), QUESTION_KEY, ["answered_at", "answer_id"], ["verdict"])
+    previous = F.col("previous.verdict").alias("previous_verdict")
+    return periods.select(*QUESTION_KEY, "held.verdict", previous, "valid_from", "valid_to")
+
+
 def visibility_at_onset(results: DataFrame, facts: DataFrame, max_days: int = 7) -> DataFrame:
     """Each stored match with the day nearest its onset on which its search showed its article, and that day's traffic.
 
