@@ -7,7 +7,7 @@ those of any longer period without reading the members again.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapscout.operators.skew import tiled_join
@@ -19,11 +19,15 @@ PRECISION = 15
 _SKETCHES_PER_STRIP = 32
 
 
+def sketch_of(member: Column | str, precision: int = PRECISION) -> Column:
+    """The aggregate sketch of the distinct members that aren't null."""
+    # Hashed first because a sketch ignores empty text.
+    return F.theta_sketch_agg(F.when(F.isnotnull(member), F.xxhash64(member)), precision)
+
+
 def sketch_sets(rows: DataFrame, keys: Sequence[str], member: Column | str, precision: int = PRECISION) -> DataFrame:
     """Per keys, the ``sketch`` of the distinct members that aren't null."""
-    # Hashed first because a sketch ignores empty text.
-    hashed = F.when(F.isnotnull(member), F.xxhash64(member))
-    return rows.groupBy(*keys).agg(F.theta_sketch_agg(hashed, precision).alias("sketch"))
+    return rows.groupBy(*keys).agg(sketch_of(member, precision).alias("sketch"))
 
 
 def merge_sketches(sketches: DataFrame, keys: Sequence[Column | str], precision: int = PRECISION) -> DataFrame:
@@ -52,3 +56,36 @@ def pairwise_overlap(sketches: DataFrame, within: Sequence[str], name: str, prec
         F.least(F.greatest(either, "n_own", "n_other"), F.col("n_own") + F.col("n_other")).alias("n_either"),
         F.least(shared, "n_own", "n_other").alias("n_shared"),
     )
+
+
+def turnover(sketches: DataFrame, within: Sequence[str], period: str) -> DataFrame:
+    """Per group and ``period``, estimates of how its set differs from those of the group's earlier periods.
+
+    Of its ``n_members``, ``n_kept`` were in the ``previous`` period that the group has, ``n_returned`` only in earlier
+    ones and ``n_new`` in none; ``n_lost`` of the previous period's are gone. The first three parts add up to the whole,
+    and in a first period all are new. There must be one sketch per group and period, and a task sees only these.
+    """
+    in_order = Window.partitionBy(*within).orderBy(period)
+    earlier = {
+        "previous": F.lag(period).over(in_order),
+        "last": F.lag("sketch").over(in_order),
+        "ever": F.theta_union_agg("sketch", PRECISION).over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
+    }
+    n_members = F.theta_sketch_estimate("sketch")
+
+    def estimate(sketch: Column) -> Column:
+        return F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0))
+
+    n_kept = F.least(estimate(F.theta_intersection("sketch", "last")), n_members, estimate(F.col("last")))
+    n_new = F.least(estimate(F.theta_difference("sketch", "ever")), F.col("n_members") - F.col("n_kept"))
+    counted = sketches.withColumns(earlier).withColumns({"n_members": n_members, "n_kept": n_kept})
+    return counted.withColumn("n_new", n_new).select(
+        *within,
+        period,
+        "previous",
+        "n_members",
+        "n_kept",
+        (F.col("n_members") - F.col("n_kept") - F.col("n_new")).alias("n_returned"),
+        "n_new",
+        (estimate(F.col("last")) - F.col("n_kept")).alias("n_lost"),
+    )

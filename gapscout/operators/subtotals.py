@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapscout.functions.numbers import total
+from gapscout.operators.overlap import PRECISION, sketch_of
 from gapscout.operators.ranking import with_running_totals
 from gapscout.operators.skew import lookup_join
 from gapscout.scratch import materialize
@@ -47,17 +48,32 @@ def subtotals(
     a value like any other. Nulls add 0 to a sum and aren't counted as distinct. No rows give no rows.
     """
     distinct = distinct or {}
-    if not dimensions or not levels or not all(set(kept) <= set(dimensions) for kept in levels):
-        raise ValueError("levels must be one or more subsets of at least one dimension")
     finest = rows.groupBy(*dimensions, *(value.alias(name) for name, value in distinct.items()))
     cells = finest.agg(F.count("*").alias("n_rows"), *(F.sum(name).alias(name) for name in sums))
-    once_each = {total_level(dimensions, kept): list(kept) for kept in levels}
-    totals = cells.groupingSets(list(once_each.values()), *dimensions).agg(
-        F.grouping_id().cast("int").alias("total_level"),
-        *(total(name).alias(name) for name in ("n_rows", *sums)),
-        *(F.count_distinct(name).alias(name) for name in distinct),
+    return _at_levels(cells, dimensions, levels, sums, {name: F.count_distinct(name) for name in distinct})
+
+
+def sketched_subtotals(
+    rows: DataFrame,
+    dimensions: Sequence[str],
+    levels: Levels,
+    sums: Sequence[str],
+    distinct: Mapping[str, Column],
+    precision: int = PRECISION,
+) -> DataFrame:
+    """:func:`subtotals` with exact sums, but with the ``distinct`` counts estimated from theta sketches.
+
+    Only one row per finest cell is repeated for the levels, however many values it has and however many columns are
+    counted. Counts are exact up to ``2 ** precision``, and never exceed ``n_rows``.
+    """
+    cells = rows.groupBy(*dimensions).agg(
+        F.count("*").alias("n_rows"),
+        *(F.sum(name).alias(name) for name in sums),
+        *(sketch_of(member, precision).alias(name) for name, member in distinct.items()),
     )
-    return totals.select("total_level", *dimensions, "n_rows", *sums, *distinct)
+    estimates = {name: F.theta_sketch_estimate(F.theta_union_agg(name, precision)) for name in distinct}
+    counts = {name: F.least(estimate, total("n_rows")) for name, estimate in estimates.items()}
+    return _at_levels(cells, dimensions, levels, sums, counts)
 
 
 def drill_down(rows: DataFrame, hierarchy: Sequence[str], sums: Sequence[str] = (), by: str = "n_rows") -> DataFrame:
@@ -86,3 +102,17 @@ def drill_down(rows: DataFrame, hierarchy: Sequence[str], sums: Sequence[str] =
         F.try_divide(by, "of_parent").alias("share"),
         F.try_divide("so_far", "of_parent").alias("running_share"),
     )
+
+
+def _at_levels(
+    cells: DataFrame, dimensions: Sequence[str], levels: Levels, sums: Sequence[str], counts: Mapping[str, Column]
+) -> DataFrame:
+    if not dimensions or not levels or not all(set(kept) <= set(dimensions) for kept in levels):
+        raise ValueError("levels must be one or more subsets of at least one dimension")
+    once_each = {total_level(dimensions, kept): list(kept) for kept in levels}
+    totals = cells.groupingSets(list(once_each.values()), *dimensions).agg(
+        F.grouping_id().cast("int").alias("total_level"),
+        *(total(name).alias(name) for name in ("n_rows", *sums)),
+        *(count.alias(name) for name, count in counts.items()),
+    )
+    return totals.select("total_level", *dimensions, "n_rows", *sums, *counts)

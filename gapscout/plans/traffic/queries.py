@@ -74,3 +74,14 @@ def approx_site_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def page_parameter_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """The traffic that lands on campaign, feed and other tagged addresses, by parameter."""
     return breakdowns.parameter_traffic(Snapshot(spark, folder).facts())
+
+
+def approx_reach_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimates of the searches and pages behind every subtotal of site, section and week."""
+    data = Snapshot(spark, folder)
+    return breakdowns.reach_subtotals(data.facts(), data.read("cms_articles"))
+
+
+def approx_query_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimates of how many searches each site keeps, wins and loses from week to week."""
+    return breakdowns.query_turnover(Snapshot(spark, folder).facts())

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from gapscout.functions.text import bare_url, site_of
 from gapscout.functions.times import week_start
 from gapscout.functions.urls import url_parameters
-from gapscout.operators.overlap import pairwise_overlap, sketch_sets
+from gapscout.operators.overlap import pairwise_overlap, sketch_sets, turnover
 from gapscout.operators.skew import bulky_join
-from gapscout.operators.subtotals import Levels, cube, drill_down, subtotals
+from gapscout.operators.subtotals import Levels, cube, drill_down, sketched_subtotals, subtotals
 from gapscout.operators.trends import traffic_totals
 from gapscout.scratch import materialize
 
@@ -25,6 +25,13 @@ def traffic_subtotals(facts: DataFrame, cms: DataFrame, levels: Levels = cube(TR
     return subtotals(placed, TRAFFIC_DIMENSIONS, levels, ["clicks", "impressions"], {"n_queries": F.lower("query")})
 
 
+def reach_subtotals(facts: DataFrame, cms: DataFrame, levels: Levels = cube(TRAFFIC_DIMENSIONS)) -> DataFrame:
+    """The rows of :func:`traffic_subtotals` with the searches estimated, and with an estimate of the bare pages."""
+    placed = _with_places(facts, cms).withColumn("week_start", week_start("search_date"))
+    members = {"n_queries": F.lower("query"), "n_pages": F.col("canonical_url")}
+    return sketched_subtotals(placed, TRAFFIC_DIMENSIONS, levels, ["clicks", "impressions"], members)
+
+
 def traffic_drill_down(facts: DataFrame, cms: DataFrame) -> DataFrame:
     """The tree of sites, their sections and their bare pages, each ranked by impressions and with its share of them.
 
@@ -42,6 +49,16 @@ def site_overlap(facts: DataFrame) -> DataFrame:
     return pairwise_overlap(sketches, ["month_start"], "site").withColumnsRenamed(names)
 
 
+def query_turnover(facts: DataFrame) -> DataFrame:
+    """Per site and week with facts, estimates of the searches that it kept, won back, won anew and lost.
+
+    Pages without a host count as a null site.
+    """
+    weeks = facts.select(_site().alias("site"), week_start("search_date").alias("week_start"), "query")
+    changes = turnover(sketch_sets(weeks, ["site", "week_start"], F.lower("query")), ["site"], "week_start")
+    return changes.withColumnsRenamed({"previous": "previous_week_start", "n_members": "n_queries"})
+
+
 def parameter_traffic(facts: DataFrame) -> DataFrame:
     """Per name and value of a URL parameter, the facts that carry it, their distinct bare pages and their traffic.
 
