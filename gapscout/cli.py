@@ -32,7 +32,7 @@ from gapscout.sinks.warehouse import Warehouse
 from gapscout.sources.exports import read_export_lines
 from gapscout.sources.inputs import read_as_stored, read_input, stream_input
 from gapscout.sources.literals import literal_rows
-from gapscout.streaming import classifier_health, click_lag, coverage, facts, outages, responses
+from gapscout.streaming import classifier_health, click_lag, coverage, facts, outages, responses, verdict_lag
 
 _SOURCE_HELP = "a Parquet path, or json:PATH, orc:PATH or table:NAME"
 _STREAM_SCHEMAS = {
@@ -44,6 +44,7 @@ _STREAM_SCHEMAS = {
     "current-gaps": schemas.GAP_ROWS,
     "classifier-health": schemas.MODEL_ANSWERS,
     "click-lag": schemas.SEARCH_FACTS,
+    "verdict-lag": schemas.MODEL_ANSWERS,
     "pull-outages": schemas.API_RESPONSES,
 }
 
@@ -53,8 +54,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.command is _Commands.seed and not args.clear and not (args.queries and args.chart):
         parser.error("seed needs --queries and --chart, or --clear")
-    if args.command is _Commands.stream and args.table == "click-lag" and not args.articles:
-        parser.error("click-lag needs --articles")
+    if args.command is _Commands.stream and args.table in ("click-lag", "verdict-lag") and not args.articles:
+        parser.error(f"{args.table} needs --articles")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("gapscout").setLevel(logging.INFO)
     args.command(_Commands(args))
@@ -161,6 +162,9 @@ class _Commands:
             case "click-lag":
                 cms = stream_input(self.spark, args.articles, schemas.CMS_ARTICLES, args.files_per_batch)
                 click_lag.maintain_click_lag(warehouse, cms, rows, self.settings, args.every)
+            case "verdict-lag":
+                cms = stream_input(self.spark, args.articles, schemas.CMS_ARTICLES, args.files_per_batch)
+                verdict_lag.maintain_verdict_lag(warehouse, cms, rows, self.settings, args.every)
             case "pull-outages":
                 outages.maintain_pull_outages(warehouse, rows, self.settings, args.every)
 
@@ -273,7 +277,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command(_Commands.stream, "keep a table current as files land")
     stream.add_argument("table", choices=_STREAM_SCHEMAS)
     stream.add_argument("--source", required=True, help=_SOURCE_HELP)
-    stream.add_argument("--articles", help="for click-lag, whose source is the facts: where the articles land")
+    stream.add_argument("--articles", help="for click-lag and verdict-lag: where the articles land")
     stream.add_argument("--every", help='keep running, with a batch every "5 minutes" or the like')
     stream.add_argument("--files-per-batch", type=int, help="take at most this many files into a batch")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gapscout.plans.snapshot import Snapshot
-from gapscout.streaming import classifier_health, click_lag, coverage, facts, outages, responses
+from gapscout.streaming import classifier_health, click_lag, coverage, facts, outages, responses, verdict_lag
 
 
 def stream_api_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,3 +60,10 @@ def stream_pull_outages(spark: SparkSession, folder: str) -> DataFrame:
     """An alert for each time that a site's daily pulls stopped, closed when they resumed."""
     data = Snapshot(spark, folder)
     return outages.maintain_pull_outages(data.rehearsal(), data.stream("api_responses"), data.settings).read()
+
+
+def stream_article_verdict_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """The hours until the model first looked at each article and confirmed it, while articles and answers arrive."""
+    data = Snapshot(spark, folder)
+    both = data.stream("cms_articles"), data.stream("model_answers")
+    return verdict_lag.maintain_verdict_lag(data.rehearsal(), *both, data.settings).read()

@@ -76,6 +76,22 @@ class ClickLagRule:
             raise ValueError("max_age_days and grace_days must not be negative")
 
 
+@dataclass(frozen=True)
+class IntervalRule:
+    """How long a row of one stream waits for those of another, and over how many state stores a key is spread.
+
+    Rows more than ``grace_days`` behind take a slower way. No result depends on that, nor on ``n_salts``.
+    """
+
+    max_age_days: int = 14
+    grace_days: int = 3
+    n_salts: int = 8
+
+    def __post_init__(self) -> None:
+        if self.max_age_days < 0 or self.grace_days < 0 or self.n_salts < 1:
+            raise ValueError("max_age_days and grace_days must not be negative, and n_salts must be positive")
+
+
 @dataclass(frozen=True)
 class LoadRule:
     """Which dates a load of API responses covers, how they are fetched, and how many commit at a time."""
@@ -117,6 +133,7 @@ class Settings:
     articles: ArticleRule = ArticleRule()
     shift: ShiftRule = ShiftRule()
     click_lag: ClickLagRule = ClickLagRule()
+    verdict_lag: IntervalRule = IntervalRule()
     load: LoadRule = LoadRule()
     seed: SeedRule = SeedRule()
     publication: Publication = Publication()

@@ -29,7 +29,7 @@ from gapscout.sinks.layers import LayeredSpec, LayeredTable, SoughtValues
 from gapscout.sinks.warehouse import Warehouse
 from gapscout.sources.articles import eligible_articles
 from gapscout.streaming.runner import run_stream
-from gapscout.streaming.watermarks import Watermark
+from gapscout.streaming.watermarks import Watermark, shifted
 
 log = logging.getLogger(__name__)
 
@@ -103,8 +103,8 @@ class _IntervalJoin:
             lambda: self._days.add(facts, batch_id),
         )
         ages = range(self._rule.max_age_days + 1)
-        all_days = self._days.read(of_articles, {_shifted(day, age) for day in article_dates for age in ages})
-        reached = {_shifted(day, -age) for day in fact_dates for age in ages}
+        all_days = self._days.read(of_articles, {shifted(day, age) for day in article_dates for age in ages})
+        reached = {shifted(day, -age) for day in fact_dates for age in ages}
         earlier_articles = self._articles.unmerged(of_facts, reached, before=batch_id)
         self.totals.add(self._pairs(new_articles, all_days).union(self._pairs(earlier_articles, new_days)), batch_id)
 
@@ -127,8 +127,4 @@ class _IntervalJoin:
 
     def _first_open_day(self, watermark: date | None) -> date:
         """The first day of publication whose articles the watermark leaves open."""
-        return _shifted(watermark or date.min, -self._rule.max_age_days - self._rule.grace_days)
-
-
-def _shifted(day: date, n_days: int) -> date:
-    return date.fromordinal(min(max(day.toordinal() + n_days, 1), date.max.toordinal()))
+        return shifted(watermark or date.min, -self._rule.max_age_days - self._rule.grace_days)

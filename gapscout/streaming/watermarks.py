@@ -34,3 +34,8 @@ class Watermark:
 
     def _slowest(self, newest_dates: Mapping[str, date]) -> date | None:
         return min(newest_dates.values()) if newest_dates.keys() >= set(self._streams) else None
+
+
+def shifted(day: date, n_days: int) -> date:
+    """The date some days later or earlier, but no further than dates go."""
+    return date.fromordinal(min(max(day.toordinal() + n_days, 1), date.max.toordinal()))
