@@ -14,17 +14,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapscout.llm.arrays import mix, offsets_of, to_lists
-from gapscout.llm.tasks import map_texts
+from gapscout.llm.tasks import map_texts, replace_texts
 from gapscout.llm.words import ExactWords
 
 _WHITE_SPACE = b" \t\n\v\f\r"
 _FIRST_SCALE = 8
 _PLACE_BITS = 32
 _FOUND = "n_words long, runs array<struct<start: long, length: long, period: long>>, collapsed string"
+_SPANS = "spans array<struct<start long, length long, period long, start_byte long, stop_byte long, phrase string>>"
 
 
 @dataclass(frozen=True)
@@ -62,6 +64,31 @@ def without_loops(documents: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     return documents.withColumn("text", F.coalesce(collapsed, "text"))
 
 
+def run_spans(documents: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
+    """One row per run of :func:`collapse_runs`, for showing loops in place or counting their phrases over a corpus.
+
+    It has ``doc_id``, ``start``, ``length`` and ``period``, the run's UTF-8 bytes from ``start_byte`` to before
+    ``stop_byte``, and its first period as the ``phrase``, with single spaces. A text without runs has no row.
+    """
+    located = replace_texts(documents.select("doc_id", "text"), partial(_locate, rule=rule), _SPANS)
+    return located.select("doc_id", F.inline("spans"))
+
+
+def _locate(texts: list[str], rule: RunRule) -> dict:
+    words = ExactWords([text.encode() for text in texts], _WHITE_SPACE)
+    owners, starts, stops, periods = _find_runs(words, rule)
+    phrases = [b" ".join(words.strings.slice(*first).to_pylist()) for first in zip(starts.tolist(), periods.tolist())]
+    spans = {
+        "start": starts - words.offsets[owners],
+        "length": stops - starts,
+        "period": periods,
+        "start_byte": words.stops[starts] - pc.binary_length(words.strings.take(starts)).to_numpy(),
+        "stop_byte": words.stops[stops - 1],
+        "phrase": pa.array(phrases, pa.string()),
+    }
+    return {"spans": to_lists(pa.record_batch(spans).to_struct_array(), np.bincount(owners, minlength=len(texts)))}
+
+
 def _collapse(texts: list[str], rule: RunRule) -> pa.StructArray:
     """The runs of each text, and what is left of it if it has any."""
     encoded = [text.encode() for text in texts]

@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from gapscout.llm.periodic_runs import RunRule, collapse_runs, without_loops
+from gapscout.llm.periodic_runs import RunRule, collapse_runs, run_spans, without_loops
 from tests.llm.corpora import bag, documents_of, odd_rows, prose, sample_rows
 
 
@@ -112,3 +112,10 @@ def test_odd_rows_are_left_as_they_are_and_nothing_is_shuffled(odd_documents, no
 def test_too_few_repeats_are_refused():
     with pytest.raises(ValueError, match="min_repeats"):
         RunRule(min_repeats=2)
+
+
+def test_spans_place_each_run_in_the_bytes_of_its_text(spark, no_documents):
+    rows = [(1, None), (2, ""), (3, "no loop"), *[(None, " é: " + "ü\tb  " * 4 + "end")] * 2, (5, "x " * 200_000)]
+    expected = {(None, 1, 8, 2, 5, 27, "ü b"): 2, (5, 0, 200_000, 1, 0, 399_999, "x"): 1}
+    assert bag(run_spans(documents_of(spark, rows, True))) == expected
+    assert run_spans(no_documents).collect() == []
