@@ -65,25 +65,52 @@ def rank_documents(
     ignored. The corpus is read once, however many items there are; a very long text is read whole, at about 80 bytes
     of memory per term.
     """
-    item_terms = materialize(items.select("item_id", F.explode(terms_of()).alias("term")).distinct())
-    vocabulary = number_terms(item_terms)
-    corpus = Tally(
-        bags_of(documents, vocabulary, limits.vocabulary_bytes),
-        n_documents=F.count_if(F.col("n_terms") > 0),
-        n_terms=total("n_terms"),
-        n_bag_terms=total(F.size("terms")),
-    )
-    bags, size = materialize(corpus.rows), corpus.figures()
-
-    weights = vocabulary.join(_term_weights(bags, size["n_documents"]), "term_no")
-    postings = materialize(splittable_join(item_terms, weights, "term").select("item_id", "term_no", "weight"))
-    normed = bags.withColumn("norm", _length_norm(size["n_documents"], size["n_terms"], ranking))
-    classes = bag_classes(normed.where(F.size("terms") > 0), ranking.n_hits)
-    leaders = _leading_classes(classes, size["n_bag_terms"], postings, ranking, limits)
-
-    hits = leaders.select("item_id", F.explode("members").alias("doc_id"), "score")
-    rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id"))
-    return hits.select("item_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= ranking.n_hits)
+    return BagIndex(documents, items, limits).rank(ranking)
+
+
+class BagIndex:
+    """The documents as stored bags of the items' terms, to be ranked and explained without reading a text again."""
+
+    def __init__(self, documents: DataFrame, items: DataFrame, limits: TaskLimits = TaskLimits()):
+        item_terms = materialize(items.select("item_id", F.explode(terms_of()).alias("term")).distinct())
+        vocabulary = number_terms(item_terms)
+        corpus = Tally(
+            bags_of(documents, vocabulary, limits.vocabulary_bytes),
+            n_documents=F.count_if(F.col("n_terms") > 0),
+            n_terms=total("n_terms"),
+            n_bag_terms=total(F.size("terms")),
+        )
+        self._bags, self._size, self._limits = materialize(corpus.rows), corpus.figures(), limits
+        weights = vocabulary.join(_term_weights(self._bags, self._size["n_documents"]), "term_no")
+        self._postings = materialize(splittable_join(item_terms, weights, "term"))
+
+    def rank(self, ranking: Ranking = Ranking()) -> DataFrame:
+        """The result of :func:`rank_documents`."""
+        classes, postings = bag_classes(self._normed(ranking), ranking.n_hits), self._postings.drop("term")
+        leaders = _leading_classes(classes, self._size["n_bag_terms"], postings, ranking, self._limits)
+        hits = leaders.select("item_id", F.explode("members").alias("doc_id"), "score")
+        rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id"))
+        return hits.select("item_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= ranking.n_hits)
+
+    def explain(self, pairs: DataFrame, ranking: Ranking = Ranking()) -> DataFrame:
+        """For any ``pairs`` (``item_id``, ``doc_id``), each shared ``term`` with its ``tf``, ``weight`` and ``points``.
+
+        A pair's points add up to its score. Repeated pairs and copies of a row are explained once, and different texts
+        under one id one after the other. A pair with a null id, or without a shared term of some weight, has no row.
+        """
+        pairs = pairs.select("item_id", "doc_id").distinct()
+        bags = splittable_join(self._normed(ranking), pairs.select("doc_id").distinct(), "doc_id", "left_semi")
+        held = splittable_join(pairs, bags.distinct(), "doc_id").select(
+            "item_id", "doc_id", "norm", F.inline(F.arrays_zip("terms", "counts")).alias("term_no", "tf")
+        )
+        tf = F.col("tf").cast("long")
+        impact = F.call_function("div", 10**9 * tf, 1000 * tf + ranking.saturation_tenths * F.col("norm"))
+        shared = splittable_join(held, self._postings, ["item_id", "term_no"])
+        return shared.select("item_id", "doc_id", "term", "tf", "weight", (F.col("weight") * impact).alias("points"))
+
+    def _normed(self, ranking: Ranking) -> DataFrame:
+        norm = _length_norm(self._size["n_documents"], self._size["n_terms"], ranking)
+        return self._bags.where(F.size("terms") > 0).withColumn("norm", norm)
 
 
 def bag_classes(bags: DataFrame, n_members: int) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gapscout.llm import lexical_search
-from gapscout.llm.lexical_search import Ranking, TaskLimits, bag_classes, rank_documents
+from gapscout.llm.lexical_search import BagIndex, Ranking, TaskLimits, bag_classes, rank_documents
 from gapscout.llm.queries import benchmark_hits
 from gapscout.sources.literals import literal_rows
 from tests.comparing import assert_same_table, run_sql
@@ -96,3 +96,16 @@ def test_empty_and_wordless_tables_give_no_hits(spark, no_documents):
     assert rank_documents(no_documents, items).collect() == []
     assert rank_documents(documents_of(spark, [(1, None), (2, "?!")]), items).collect() == []
     assert rank_documents(documents, items.limit(0)).collect() == []
+
+
+def test_one_index_serves_several_rankings_and_explains_their_scores(spark):
+    documents = [(number, prose(number, 5 + number)) for number in range(40)] + [(40, None), (41, "rare " * 3_000)] * 2
+    items = [(1, prose(3, 6)), (2, "Rare nowhere"), (3, None)]
+    index = BagIndex(documents_of(spark, documents, True), literal_rows(spark, items, ITEMS))
+    for ranking in (Ranking(), Ranking(3, 15, 40)):
+        expected = score_every_pair(documents, items, ranking)
+        assert bag(hits := index.rank(ranking)) == expected
+        sums = index.explain(hits, ranking).groupBy("item_id", "doc_id").sum("points")
+        assert set(bag(sums)) == {(item_id, doc_id, score) for item_id, _, doc_id, score in expected}
+    pairs = literal_rows(spark, [(2, 41), (2, 40), (2, None), (None, 41), (3, 41)], "item_id long, doc_id long")
+    assert bag(index.explain(pairs).select("doc_id", "term", "tf")) == {(41, "rare", 3_000): 1}
