@@ -15,8 +15,10 @@ that Spark commits the files on any storage and a trainer needs nothing but Arro
     folder without it is unfinished.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, fields
+from functools import reduce
 from hashlib import sha256
 
 import numpy as np
@@ -39,6 +41,7 @@ _CHUNKS = (
     "segment int, offset long, n_ids long, n_bytes long, doc_ids array<long>, lengths array<long>, frames array<binary>"
 )
 _PLACE = ["segment", "offset"]
+_TOTALS = ["n_documents", "n_ids", "n_bytes"]
 _MANIFEST = (
     "id_bits int, plane_bits int, ids_per_block int, level int, "
     "end_id long, tokenizer_sha256 string, n_documents long, n_ids long, n_bytes long"
@@ -82,12 +85,37 @@ def write_token_store(
     ranged = texts.repartitionByRange(shuffle_partitions(spark), "doc_id", "hash")
     segments = ranged.sortWithinPartitions("doc_id", "hash").withColumn("segment", F.spark_partition_id())
     chunks = map_partitions(segments, lambda batches: _pack(batches, tokenizer, codec, layout), _CHUNKS)
-    chunks.write.options(**_ENVELOPE).parquet(f"{folder}/chunks")
+    return _write(chunks, folder, [*asdict(codec).values(), layout.end_id, sha256(tokenizer.definition).hexdigest()])
+
+
+def concatenate_stores(stores: Sequence["TokenStore"], folder: str) -> "TokenStore":
+    """One store in a new ``folder`` with the streams of all, for a corpus that is encoded delivery by delivery.
 
+    Chunks are copied as they are: nothing is encoded, inflated or shuffled. The stores must be complete and of one
+    tokenizer, end id and codec, and their ids must follow one another. Empty ones may stand anywhere.
+    """
+    formats = {store.manifest[: -len(_TOTALS)] for store in stores}
+    if len(formats) != 1:
+        raise ValueError("there must be one or more stores, all of one tokenizer, end id and codec")
+    parts, n_segments, edges = [], 0, []
+    for store in stores:
+        parts.append(store.chunks().withColumn("segment", F.col("segment") + n_segments))
+        if store.manifest.n_documents:
+            ends = F.min_by("first_doc_id", "start"), F.max_by("last_doc_id", "start")
+            *doc_ids, last_segment = store.index.agg(*ends, F.max("segment")).first()
+            edges += [-math.inf if doc_id is None else doc_id for doc_id in doc_ids]
+            n_segments += last_segment + 1
+    if edges != sorted(edges):
+        raise ValueError("the ids of each store must follow those of the one before")
+    return _write(reduce(lambda earlier, later: earlier.union(later), parts), folder, formats.pop())
+
+
+def _write(chunks: DataFrame, folder: str, store_format: Sequence) -> "TokenStore":
+    spark = chunks.sparkSession
+    chunks.write.options(**_ENVELOPE).parquet(f"{folder}/chunks")
     _index_of(spark.read.schema(_CHUNKS).parquet(f"{folder}/chunks")).write.parquet(f"{folder}/index")
-    totals = spark.read.parquet(f"{folder}/index").agg(total("n_documents"), total("n_ids"), total("n_bytes")).first()
-    manifest = [*asdict(codec).values(), layout.end_id, sha256(tokenizer.definition).hexdigest(), *totals]
-    literal_rows(spark, [manifest], _MANIFEST).coalesce(1).write.json(f"{folder}/manifest")
+    totals = spark.read.parquet(f"{folder}/index").agg(*map(total, _TOTALS)).first()
+    literal_rows(spark, [[*store_format, *totals]], _MANIFEST).coalesce(1).write.json(f"{folder}/manifest")
     return TokenStore(spark, folder)
 
 
@@ -106,10 +134,14 @@ class TokenStore:
         The ids are an array, or ``as_bytes`` little-endian unsigned 32-bit integers. A store that has lost a file
         is refused, and a damaged plane fails its checksum.
         """
+        return self._unpacked(self.chunks(), as_bytes)
+
+    def chunks(self) -> DataFrame:
+        """The stored chunks, still compressed, once it is certain that they hold as many ids as were written."""
         chunks = self._chunks()
         if (n_ids := chunks.agg(total("n_ids")).first()[0]) != self.manifest.n_ids:
             raise ValueError(f"{self._folder} holds {n_ids} ids instead of {self.manifest.n_ids}")
-        return self._unpacked(chunks, as_bytes)
+        return chunks
 
     def documents_between(self, first_id: int, last_id: int, as_bytes: bool = False) -> DataFrame:
         """The rows of :meth:`documents` from one ``doc_id`` to another, both included, and none with a null id.
@@ -153,7 +185,8 @@ class TokenStore:
         parts = []
         for entry in sorted(overlapping.collect(), key=lambda entry: entry.start):
             chunks = self._spark.read.schema(_CHUNKS).parquet(f"{self._folder}/chunks/{entry.file}")
-            (frames,) = chunks.where(F.col("offset") == entry.offset).select("frames").first()
+            is_listed = (F.col("segment") == entry.segment) & (F.col("offset") == entry.offset)
+            (frames,) = chunks.where(is_listed).select("frames").first()
             own = max(start - entry.start, 0), min(stop - entry.start, entry.n_ids)
             parts.append(self._codec.decompress(frames, *own))
         return np.concatenate(parts)

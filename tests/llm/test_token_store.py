@@ -20,7 +20,7 @@ from gapscout.llm import json_tokenizer
 from gapscout.llm.json_tokenizer import BYTE_LEVEL_FILE, JsonTokenizer
 from gapscout.llm.planes import PlaneCodec
 from gapscout.llm.queries import stored_token_ids
-from gapscout.llm.token_store import StoreLayout, TokenStore, write_token_store
+from gapscout.llm.token_store import StoreLayout, TokenStore, concatenate_stores, write_token_store
 from tests.llm.corpora import documents_of, odd_rows, prose, sample_rows
 from tests.metrics import rows_through
 
@@ -194,3 +194,22 @@ def test_a_store_is_neither_overwritten_nor_read_with_a_file_missing(spark, tmp_
     next(tmp_path.glob("chunks/*.parquet")).unlink()
     with pytest.raises(ValueError, match="ids instead of"):
         TokenStore(spark, str(tmp_path)).documents()
+
+
+def test_deliveries_are_concatenated_into_the_stream_of_the_whole_corpus(spark, folder, tmp_path, no_documents):
+    later = [(1_000 + number, prose(number, 40)) for number in range(30)] + [(2_000, None)]
+    first = TokenStore(spark, str(folder))
+    empty = write_token_store(no_documents, TOKENIZER, str(tmp_path / "empty"), SMALL)
+    second = write_token_store(documents_of(spark, later), TOKENIZER, str(tmp_path / "second"), SMALL)
+    whole, stream = concatenate_stores([first, empty, second], str(tmp_path / "whole")), stream_of(ROWS + later)
+
+    documents = sorted(whole.documents().collect())
+    assert [token for row in documents for token in row.token_ids] == stream
+    assert all(stream[row.start : row.start + row.n_tokens] == row.token_ids for row in documents)
+    seam = first.manifest.n_ids
+    assert whole.ids_between(seam - 50, seam + 600).tolist() == stream[seam - 50 : seam + 600]
+
+    with pytest.raises(ValueError, match="must follow"):
+        concatenate_stores([second, first], str(tmp_path / "refused"))
+    with pytest.raises(ValueError, match="codec"):
+        concatenate_stores([first, write_token_store(no_documents, TOKENIZER, str(tmp_path / "other"))], str(tmp_path))
