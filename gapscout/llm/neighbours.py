@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapscout.llm.arrays import from_matrix, offsets_of, ranges, to_matrix
+from gapscout.llm.arrays import offsets_of, ranges, to_matrix
 from gapscout.llm.dimension_scan import DimensionScan, Leaders, SearchSpace
 from gapscout.llm.tasks import Batches, map_arrays, map_group_pairs, map_groups, map_partitions
 from gapscout.operators.skew import splittable_join
@@ -108,11 +108,18 @@ def norm_bands(vectors: DataFrame) -> Iterator[DataFrame]:
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """One ``vector`` of doubles per ``vec_id``, for the rows that have a direction."""
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+    """One ``vector`` per ``vec_id``, for the rows that have a direction. Single precision isn't widened.
+
+    The ids are counted first, so the vectors are shuffled only if some id repeats.
+    """
+    vector_type = "array<float>" if dict(embeddings.dtypes).get("embedding") == "array<float>" else "array<double>"
+    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast(vector_type).alias("vector"))
+    rows = rows.where(F.col("vec_id").isNotNull())
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
-    rows = rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
-    return rows.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    usable = rows.where(is_finite & F.exists("vector", lambda value: value != 0))
+    if rows.groupBy("vec_id").count().where(F.col("count") > 1).isEmpty():
+        return usable
+    return usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
 def build_index(vectors: DataFrame, rule: SearchRule = SearchRule()) -> VectorIndex:
@@ -124,7 +131,7 @@ def build_index(vectors: DataFrame, rule: SearchRule = SearchRule()) -> VectorIn
     centres = _cluster(space.place_vectors(sample), n_lists)
 
     def nearest_list(rows: pa.Array) -> pa.Array:
-        return pa.array(_nearest(space.place_vectors(to_matrix(rows)), centres), pa.int32())
+        return pa.array(_nearest(space.place_vectors(_doubles(rows)), centres), pa.int32())
 
     listed = materialize(vectors.withColumn("list", map_arrays(nearest_list, "int", "vector")))
     counts = dict(listed.groupBy("list").count().collect())
@@ -174,13 +181,13 @@ def search(index: VectorIndex, queries: DataFrame, n_probes: int, rule: SearchRu
 
     def route(batches: Batches):
         for part in _in_parts(batches):
-            vectors = to_matrix(part["vector"])
-            for query_id, vector, own in zip(part["vec_id"].to_pylist(), vectors, probed(lists.ranks(vectors))):
+            wanted = probed(lists.ranks(_doubles(part["vector"])))
+            for place, own in enumerate(wanted):
                 shards = np.unique(ranges(lists.first_shards[own], lists.last_shards[own] + 1))
-                yield {"vec_id": [query_id], "vector": from_matrix(vector[None]), "shards": [shards]}
+                yield {name: part[name].slice(place, 1) for name in ("vec_id", "vector")} | {"shards": [shards]}
 
     def scan_shard(cells: pa.Table, asking: pa.Table) -> dict:
-        leaders = Leaders(asking["vec_id"].to_numpy(), to_matrix(asking["vector"]), rule.k)
+        leaders = Leaders(asking["vec_id"].to_numpy(), _doubles(asking["vector"]), rule.k)
         scan, ranks = DimensionScan(lists.space, leaders, rule.significance), lists.ranks(leaders.queries)
         is_close, cells = ranks <= n_probes // 8, cells.to_pylist()
         # The closest lists go first: they shrink the radii against which the others are tested.
@@ -194,7 +201,8 @@ def search(index: VectorIndex, queries: DataFrame, n_probes: int, rule: SearchRu
                     leaders.offer(*scan.survivors(askers, blocks), ids, vectors)
         return leaders.columns()
 
-    routed = materialize(map_partitions(queries, route, "vec_id long, vector array<double>, shards array<long>"))
+    schema = f"vec_id long, vector {dict(queries.dtypes)['vector']}, shards array<long>"
+    routed = materialize(map_partitions(queries, route, schema))
     tiles = in_tiles(index.cells, routed, rule.queries_per_task)
     return _best(map_group_pairs(*tiles, _TILE, scan_shard, _FOUND), rule.k)
 
@@ -228,12 +236,17 @@ def _brute_force(vectors: DataFrame, query_ids: np.ndarray, queries: np.ndarray,
     def scan_all(batches: Batches):
         leaders = Leaders(query_ids, queries, k)
         for part in _in_parts(batches):
-            leaders.offer_all(part["vec_id"].to_numpy(), to_matrix(part["vector"]))
+            leaders.offer_all(part["vec_id"].to_numpy(), _doubles(part["vector"]))
         yield leaders.columns()
 
     return _best(map_partitions(vectors.select("vec_id", "vector"), scan_all, _FOUND), k)
 
 
+def _doubles(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors travel in the precision in which they came, and are widened before any arithmetic."""
+    return to_matrix(vectors).astype(np.float64, copy=False)
+
+
 def _norm() -> Column:
     return F.aggregate("vector", F.lit(0.0), F.hypot)
 
@@ -245,7 +258,7 @@ def _best(found: DataFrame, k: int) -> DataFrame:
 
 def _sample(vectors: DataFrame, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     rows = vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(size).toArrow()
-    return rows["vec_id"].to_numpy(), to_matrix(rows["vector"]) if len(rows) else np.zeros((0, 0))
+    return rows["vec_id"].to_numpy(), _doubles(rows["vector"]) if len(rows) else np.zeros((0, 0))
 
 
 def _in_parts(batches: Batches) -> Batches:
@@ -256,7 +269,7 @@ def _in_parts(batches: Batches) -> Batches:
 
 def _cells(shard: pa.Table, space: SearchSpace) -> dict:
     shard = shard.sort_by([("list", "ascending"), ("vec_id", "ascending")])
-    numbers, ids, vectors = shard["list"].to_numpy(), shard["vec_id"].to_numpy(), to_matrix(shard["vector"])
+    numbers, ids, vectors = shard["list"].to_numpy(), shard["vec_id"].to_numpy(), _doubles(shard["vector"])
     placed = space.place_vectors(vectors)
     with np.errstate(over="ignore"):
         # Most embeddings come in single precision, and are then moved in it without loss.
