@@ -57,8 +57,8 @@ def run(warehouse, land):
 
 def test_a_hot_key_is_spread_state_is_evicted_and_late_rows_still_pair(spark, warehouse, run):
     def events_in_state() -> list:
-        state = spark.read.format("statestore").option("joinSide", "right")
-        return state.load(f"{warehouse.location}/_streams/pairs/progress").select("value.event.id", "partition_id").collect()
+        state = spark.read.load(f"{warehouse.location}/_streams/pairs/progress", "statestore", joinSide="right")
+        return state.select("value.event.id", "partition_id").collect()
 
     hot = [(100 + number, "hot", moment(1, minutes=number)) for number in range(600)]
     edges = [(10, "hot", moment(5)), (11, "hot", moment(5, microseconds=1)), (12, "hot", moment(microseconds=-1))]
