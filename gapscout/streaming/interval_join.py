@@ -74,7 +74,8 @@ class WatermarkedJoin:
             is_pair = F.col(OPENER).isNotNull() & F.col(EVENT).isNotNull()
             pairs = rows.where(is_pair).select(OPENER, EVENT)
             for missed in self._reconcile(rows.where(~is_pair), batch_id):
-                pairs = pairs.union(missed)
+                # In this order they get the warehouse's session: that of a stateful batch can't split a hot key.
+                pairs = missed.union(pairs)
             apply_pairs(pairs, batch_id)
 
         run_stream(self._timely_pairs().unionByName(self._bypass()), self._warehouse, self._name, apply_batch, every)

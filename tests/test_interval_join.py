@@ -37,13 +37,17 @@ def run(warehouse, land):
     """Land more rows, restart the join, and hold all pairs so far against a nested loop."""
     so_far, found = ([], []), set()
 
+    def gather(pairs, batch_id: int) -> None:
+        found.update(ids := rows_of(pairs.selectExpr("opener.id AS one", "event.id AS other")))
+        assert not ids or pairs._jdf.sparkSession().conf().get("spark.sql.adaptive.enabled") == "true"
+
     def land_and_run(*arrivals: list[tuple]) -> WatermarkedJoin:
         streams = []
         for name, rows, earlier in zip(("openers", "events"), arrivals, so_far):
             earlier += [row for row in rows if None not in row]
             streams.append(Timed(land(name, ROWS, [dict(zip(ROWS.names, row)) for row in rows]), "at"))
         join = WatermarkedJoin(warehouse, "pairs", *streams, "key", RULE)
-        join.run(lambda pairs, _: found.update(rows_of(pairs.selectExpr("opener.id AS one", "event.id AS other"))))
+        join.run(gather)
         assert found == {
             (one, other)
             for one, key, opened_at in so_far[0]
