@@ -27,7 +27,7 @@ HEX, BASE62 = ENCODINGS[0], ENCODINGS[6]
 
 def pattern_spans(text: str) -> list[tuple]:
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *match.span(2)) for match in re.finditer(assignment, text, re.I | re.A) if len(match[2]) >= 8]
+    spans = [("assign", *match.span()) for match in re.finditer(assignment, text, re.I | re.A) if len(match[2]) >= 8]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 16]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 32]
     return sorted(spans, key=lambda span: span[1])
@@ -60,6 +60,12 @@ def test_edge_cases_of_the_patterns_and_odd_rows(spark):
     )
 
 
+def test_an_assignment_is_reported_from_its_keyword_on_and_loses_only_its_value(spark):
+    documents = documents_of(spark, [(0, f"😀 Token = '{'a' * 32}' end")])
+    assert find_secrets(documents).first().secrets == [("assign", 2, 43), ("hex", 11, 43)]
+    assert redact_secrets(documents).first().text == f"😀 Token = '{PLACEHOLDER}' end"
+
+
 def test_random_strings_are_redacted_and_names_are_left(spark):
     rng, parts = random.Random(0), "get set user account name request handler factory list item value manager".split()
     keys = [f"use key_live_{made_up_key(seed, 32 + seed % 20)} here" for seed in range(200)]
