@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapscout.functions.numbers import total
+from gapscout.operators.skew import bulky_join
 from gapscout.scratch import materialize
 from gapscout.session import shuffle_partitions
 
@@ -12,7 +13,8 @@ def spelling_variants(facts: DataFrame, trends: DataFrame) -> DataFrame:
     """Every pair of a trending search and a search in ``facts`` at an edit distance of exactly 1.
 
     The texts are joined on what is left of them around the place of the edit, so that only true pairs
-    meet, however many searches begin or end alike.
+    meet, however many searches begin or end alike. These joins sort and merge: the planner takes a row per
+    character to weigh no more than the stored texts, and would gather them all for a broadcast.
     """
     trending = trends.select("query").distinct()
     totals = facts.groupBy(F.lower("query").alias("variant_query")).agg(
@@ -22,16 +24,16 @@ def spelling_variants(facts: DataFrame, trends: DataFrame) -> DataFrame:
 
     # Hashes stand in for the texts while each is exploded into a row per character.
     query_gaps = _gaps(trending, "query", "query_hash").withColumnRenamed("width", "query_width")
-    meetings = query_gaps.join(_gaps(nearby, "variant_query", "variant_hash"), "around_gap")
+    meetings = query_gaps.hint("merge").join(_gaps(nearby, "variant_query", "variant_hash"), "around_gap")
     edited = meetings.where(F.col("query_width") + F.col("width") > 0).select("query_hash", "variant_hash")
     pairs = (
         edited.distinct()
-        .join(trending, F.col("query_hash") == F.xxhash64("query"))
-        .join(nearby, F.col("variant_hash") == F.xxhash64("variant_query"))
+        .join(trending.hint("merge"), F.col("query_hash") == F.xxhash64("query"))
+        .join(nearby.hint("merge"), F.col("variant_hash") == F.xxhash64("variant_query"))
         .where(F.levenshtein("query", "variant_query", threshold=1) == 1)
     )
     also_trending = trending.select(F.col("query").alias("variant_query"), F.lit(True).alias("variant_trends"))
-    flagged = pairs.join(also_trending, "variant_query", "left").fillna({"variant_trends": False})
+    flagged = pairs.join(also_trending.hint("merge"), "variant_query", "left").fillna({"variant_trends": False})
     return flagged.select("query", "variant_query", "variant_impressions", "variant_trends")
 
 
@@ -48,7 +50,7 @@ def _sharing_a_half(totals: DataFrame, trending: DataFrame) -> DataFrame:
         half for change in (-1, 0, 1) for half in halves("variant_query", F.length("variant_query") + change)
     ]
     probes = totals.withColumn("half", F.explode(F.array(*possible)))
-    return probes.join(trending_halves.distinct(), "half", "left_semi").drop("half").distinct()
+    return bulky_join(probes, materialize(trending_halves.distinct()), "half", "left_semi").drop("half").distinct()
 
 
 def _gaps(texts: DataFrame, text: str, hash_name: str) -> DataFrame:
