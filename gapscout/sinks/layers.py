@@ -1,9 +1,9 @@
 """Keyed tables to which a batch adds a layer, so that an update costs what the batch weighs.
 
-Rows of one key are merged when they are read. A layer is a partition named after its range of batches, so
-writing it again changes nothing, and a repeated batch can still see the table as it was before. Now and then, the
-newest layers of like size are merged into one, which hides them from the moment it is stored. A row is thus
-rewritten only a logarithmic number of times.
+A layer has one row per key, and those of several layers are merged when they are read. A layer is a partition
+named after its range of batches, so writing it again changes nothing, and a repeated batch can still see the table
+as it was before. Now and then, the newest layers of like size are merged into one, which hides them from the moment
+it is stored. A row is thus rewritten only a logarithmic number of times.
 
 A table whose rows are looked up is sorted by a hash of the sought column and written in small Parquet pages. A
 lookup of few values then reads about one page per value and layer, however large the table is.
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructType
 
-from gapscout.operators.skew import splittable_join
+from gapscout.operators.skew import aggregate_rare_keys, splittable_join
 from gapscout.scratch import materialize
 from gapscout.sinks.warehouse import TableSpec, Warehouse
 
@@ -35,6 +35,8 @@ class LayeredSpec:
     """``merged`` has the SQL aggregate of each column of ``schema`` that isn't part of the key.
 
     Rows can be looked up by the column ``sought_by``, and are kept apart by the week of the date ``dated_by``.
+    Where a batch seldom repeats a key, ``dealt_by`` names key columns by which to deal it out before it is merged.
+    That changes no result. Rows that are equal in them share a file, and so compress well.
     """
 
     name: str
@@ -43,6 +45,7 @@ class LayeredSpec:
     sought_by: str | None = None
     dated_by: str | None = None
     is_upserted: bool = False
+    dealt_by: tuple[str, ...] = ()
 
     @classmethod
     def upserted(cls, name: str, schema: StructType, keys: Sequence[str], **layout: str) -> "LayeredSpec":
@@ -66,10 +69,11 @@ class LayeredSpec:
         columns = ", ".join(f"{self.merged.get(name, name)} AS {name}" for name in self.schema.names)
         return f"SELECT {columns} FROM {source} GROUP BY {', '.join(self.keys)}"
 
-    def shown_sql(self, source: str) -> str:
+    def shown_sql(self, source: str, n_layers: int) -> str:
+        merged = self.merge_sql(source) if n_layers > 1 else f"SELECT {', '.join(self.schema.names)} FROM {source}"
         if self.is_upserted:
-            return f"SELECT * EXCEPT (is_withdrawn, batch_id) FROM ({self.merge_sql(source)}) WHERE NOT is_withdrawn"
-        return self.merge_sql(source)
+            return f"SELECT * EXCEPT (is_withdrawn, batch_id) FROM ({merged}) WHERE NOT is_withdrawn"
+        return merged
 
 
 class SoughtValues:
@@ -97,7 +101,9 @@ class LayeredTable:
 
     def read(self, sought: SoughtValues | None = None, dates: Collection[date] | None = None, **limits) -> DataFrame:
         """The merged rows: all, or those that the arguments of :meth:`unmerged` select."""
-        return self._warehouse.spark.sql(self.spec.shown_sql("{rows}"), rows=self.unmerged(sought, dates, **limits))
+        layers = self._live_layers(limits.get("before"))
+        rows = self.unmerged(sought, dates, layers=layers, **limits)
+        return self._warehouse.spark.sql(self.spec.shown_sql("{rows}", len(layers)), rows=rows)
 
     def unmerged(
         self,
@@ -106,13 +112,14 @@ class LayeredTable:
         *,
         since: date | None = None,
         before: int | None = None,
+        layers: Collection[str] | None = None,
     ) -> DataFrame:
         """The stored rows, up to one per key and layer.
 
         They can be limited to ``sought`` values, to some ``dates`` or those ``since`` one, and to what was stored
-        ``before`` a batch.
+        ``before`` a batch or else in given ``layers``.
         """
-        rows = self._layers.read(self._live_layers(before))
+        rows = self._layers.read(self._live_layers(before) if layers is None else layers)
         if since is not None:
             rows = rows.where(f"week_no >= {_week_no(since)} AND {self.spec.dated_by} >= DATE'{since}'")
         if dates is not None:
@@ -142,7 +149,12 @@ class LayeredTable:
 
     def _write(self, rows: DataFrame, layer: str) -> None:
         spec = self.spec
-        placed = rows.sparkSession.sql(spec.merge_sql("{rows}"), rows=rows).withColumns(
+
+        def merge(some: DataFrame) -> DataFrame:
+            return some.sparkSession.sql(spec.merge_sql("{rows}"), rows=some)
+
+        merged = aggregate_rare_keys(rows, spec.dealt_by, merge) if spec.dealt_by else merge(rows)
+        placed = merged.withColumns(
             {
                 "sought_hash": F.xxhash64(spec.sought_by) if spec.sought_by else F.lit(None),
                 "batches": F.lit(layer),
@@ -150,13 +162,14 @@ class LayeredTable:
             }
         )
         order = ["batches", "week_no", "sought_hash", *spec.keys]
-        arranged = placed.orderBy(*order) if spec.sought_by else placed.hint("rebalance", spec.keys[0])
+        arranged = placed.orderBy(*order) if spec.sought_by else placed.sortWithinPartitions(*order)
         self._layers.replace_partitions(arranged, [layer])
         self._define_view()
 
     def _define_view(self) -> None:
-        source = f"{self._layers.name} WHERE {_is_any('batches', map(repr, self._live_layers()))}"
-        self._warehouse.replace_view(self.spec.name, self.spec.shown_sql(source))
+        layers = self._live_layers()
+        source = f"{self._layers.name} WHERE {_is_any('batches', map(repr, layers))}"
+        self._warehouse.replace_view(self.spec.name, self.spec.shown_sql(source, len(layers)))
 
     def _live_layers(self, before: int | None = None) -> list[str]:
         """The layers that no wider one hides, oldest first."""

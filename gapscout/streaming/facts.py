@@ -26,7 +26,10 @@ DAILY_TOTALS = LayeredSpec(
 )
 _NEWEST_FIRST = ("ingested_at", "impressions", "clicks", "ctr", "avg_position")
 LATEST_FACTS = LayeredSpec(
-    "latest_facts", SEARCH_FACTS, {name: f"max(struct({', '.join(_NEWEST_FIRST)})).{name}" for name in _NEWEST_FIRST}
+    "latest_facts",
+    SEARCH_FACTS,
+    {name: f"max(struct({', '.join(_NEWEST_FIRST)})).{name}" for name in _NEWEST_FIRST},
+    dealt_by=("query", "page"),
 )
 TREND_ALERTS = replace(TRENDS, name="trend_alerts")
 

@@ -11,6 +11,12 @@ def rows_through(collected: DataFrame, step: str) -> int:
     return sum(node.metrics().apply("numOutputRows").value() for node in nodes if node.nodeName().startswith(step))
 
 
+def rows_shuffled(collected: DataFrame) -> int:
+    """The rows that all shuffles wrote, when the frame was collected."""
+    nodes = _nodes(collected._jdf.queryExecution().executedPlan())
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in nodes if node.nodeName() == "Exchange")
+
+
 def _nodes(plan) -> Iterator:
     yield plan
     if plan.nodeName() == "AdaptiveSparkPlan":

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from gapscout import schemas
 from gapscout.sinks.layers import LayeredSpec, LayeredTable, SoughtValues
+from gapscout.sinks.warehouse import Table
 from gapscout.sources.inputs import stream_input
 from gapscout.streaming import coverage, facts, responses
-from tests.metrics import rows_through
+from tests.metrics import rows_shuffled, rows_through
 from tests.rows import ONSET, SETTINGS, article, body, fact, frame, moment, response, result
 
 N_STORED, N_CHANGED = 100_000, 5
@@ -83,3 +84,22 @@ def test_five_hundred_keys_are_looked_up_without_a_scan(spark, warehouse):
     found = table.unmerged(SoughtValues(keys(500), "query"))
     assert len(found.collect()) == 500 and rows_through(found, "Scan parquet") <= 550_000
     assert table.read(SoughtValues(keys(3_998_000, 4_001_000), "query")).count() == 2_000
+
+
+@pytest.mark.parametrize("n_restatements", [1, 400_000], ids=["calm", "hot key"])
+def test_a_large_batch_of_facts_is_shuffled_once_on_its_way_to_a_reader(spark, warehouse, monkeypatch, n_restatements):
+    n_keys, replace_partitions, n_shuffled = 300_000, Table.replace_partitions, []
+
+    def measured(table, rows, *partitions):
+        rows.toArrow()
+        n_shuffled.append(rows_shuffled(rows))
+        replace_partitions(table, rows, *partitions)
+
+    monkeypatch.setattr(Table, "replace_partitions", measured)
+    rows = spark.range(n_keys + n_restatements).crossJoin(frame(spark, schemas.SEARCH_FACTS, [fact(ONSET, "", 1)]))
+    rows = rows.withColumns({"query": F.least("id", F.lit(n_keys - 1)).cast("string"), "impressions": F.col("id")})
+    table = LayeredTable(warehouse, facts.LATEST_FACTS)
+    table.add(rows.drop("id"), 0)
+    shown = table.read()
+    assert sorted(shown.toArrow()["impressions"].to_pylist()) == [*range(n_keys - 1), n_keys + n_restatements - 1]
+    assert n_keys <= sum(n_shuffled) + rows_shuffled(shown) < 1.01 * n_keys
