@@ -9,6 +9,7 @@ from gapscout.functions.coverage import gap_status, is_covered
 from gapscout.functions.numbers import total
 from gapscout.functions.text import normalized
 from gapscout.functions.times import hours_since, utc_date
+from gapscout.operators.skew import aggregate_rare_keys
 from gapscout.schemas import FACT_KEY
 from gapscout.settings import Settings
 from gapscout.sources import api_responses
@@ -28,7 +29,8 @@ def fact_quality_by_date(facts: DataFrame, settings: Settings) -> DataFrame:
         "n_late": lag_days > settings.load.reporting_lag_days,
         "n_measured": impressions.isNotNull(),
     }
-    per_key = facts.groupBy(*FACT_KEY).agg(*(F.count_if(test).alias(name) for name, test in tests.items()))
+    counts = [F.count_if(test).alias(name) for name, test in tests.items()]
+    per_key = aggregate_rare_keys(facts, FACT_KEY, lambda rows: rows.groupBy(*FACT_KEY).agg(*counts))
     first_date, last_date = settings.load_dates(backfill=True)
     offsets = facts.sparkSession.range(0, (last_date - first_date) // timedelta(days=1) + 1, numPartitions=1)
     expected = offsets.select(F.date_add(F.lit(first_date), F.col("id").cast("int")).alias("search_date"))
