@@ -1,14 +1,15 @@
 """Totals at several levels of detail in one pass, with distinct counts that are exact at each level.
 
 Grouping sets repeat every row once per level. The rows are therefore first reduced to one per finest cell and
-counted value, which is combined on the map side, and only these are repeated. The counted value stays part of the
-shuffle key, so not even the grand total brings its values to one task.
+counted value, which is combined on the map side, and only these are repeated. Before that, one row of each value is
+marked in every cell of every level. A distinct count is then a count of marks, which each task adds up by itself: the
+repeated rows are never shuffled, and not even the grand total brings its values to one task.
 """
 
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapscout.functions.numbers import total
@@ -16,6 +17,7 @@ from gapscout.operators.overlap import PRECISION, sketch_of
 from gapscout.operators.ranking import with_running_totals
 from gapscout.operators.skew import lookup_join
 from gapscout.scratch import materialize
+from gapscout.session import shuffle_partitions
 
 Levels = Sequence[Sequence[str]]
 
@@ -47,10 +49,17 @@ def subtotals(
     A dimension that is totalled over is null, and :func:`total_level` tells it from a null in the data, which is
     a value like any other. Nulls add 0 to a sum and aren't counted as distinct. No rows give no rows.
     """
-    distinct = distinct or {}
+    distinct, numbered, counts = distinct or {}, _numbered(dimensions, levels), {}
     finest = rows.groupBy(*dimensions, *(value.alias(name) for name, value in distinct.items()))
     cells = finest.agg(F.count("*").alias("n_rows"), *(F.sum(name).alias(name) for name in sums))
-    return _at_levels(cells, dimensions, levels, sums, {name: F.count_distinct(name) for name in distinct})
+    for name in distinct:
+        marks = {level: f"_counts_{len(counts)}_at_{level}" for level in numbered}
+        # A stated number of partitions, as each sort holds a task's rows once more than adaptive execution expects.
+        cells = cells.repartition(shuffle_partitions(rows.sparkSession), name)
+        cells = cells.withColumns({marks[level]: mark for level, mark in _first_of_value(name, numbered).items()})
+        is_marked = F.coalesce(*(F.when(F.grouping_id() == level, F.col(mark)) for level, mark in marks.items()))
+        counts[name] = F.count_if(is_marked)
+    return _at_levels(cells, dimensions, levels, sums, counts)
 
 
 def sketched_subtotals(
@@ -104,13 +113,39 @@ def drill_down(rows: DataFrame, hierarchy: Sequence[str], sums: Sequence[str] =
     )
 
 
+def _numbered(dimensions: Sequence[str], levels: Levels) -> dict[int, list[str]]:
+    if not dimensions or not levels or not all(set(kept) <= set(dimensions) for kept in levels):
+        raise ValueError("levels must be one or more subsets of at least one dimension")
+    return {total_level(dimensions, kept): list(kept) for kept in levels}
+
+
+def _first_of_value(value: str, levels: Mapping[int, Sequence[str]]) -> dict[int, Column]:
+    """For each level, whether a row is the first with its non-null ``value`` in its cell of that level.
+
+    Levels that refine one another share a sort order, so a cube of three dimensions takes three sorts.
+    """
+    orders, order_of = [], {}
+    for level, kept in sorted(levels.items(), key=lambda item: len(item[1])):
+        order = next((order for order in orders if set(order) <= {value, *kept}), None)
+        if order is None:
+            orders.append(order := [value])
+        order += [name for name in kept if name not in order]
+        order_of[level] = order
+
+    def is_first(level: int) -> Column:
+        in_order = Window.partitionBy(value).orderBy(*order_of[level][1:] or [value])
+        opens_cell = F.row_number().over(in_order) == 1
+        for name in levels[level]:
+            opens_cell |= ~F.col(name).eqNullSafe(F.lag(name).over(in_order))
+        return F.col(value).isNotNull() & opens_cell
+
+    return {level: is_first(level) for level in levels}
+
+
 def _at_levels(
     cells: DataFrame, dimensions: Sequence[str], levels: Levels, sums: Sequence[str], counts: Mapping[str, Column]
 ) -> DataFrame:
-    if not dimensions or not levels or not all(set(kept) <= set(dimensions) for kept in levels):
-        raise ValueError("levels must be one or more subsets of at least one dimension")
-    once_each = {total_level(dimensions, kept): list(kept) for kept in levels}
-    totals = cells.groupingSets(list(once_each.values()), *dimensions).agg(
+    totals = cells.groupingSets(list(_numbered(dimensions, levels).values()), *dimensions).agg(
         F.grouping_id().cast("int").alias("total_level"),
         *(total(name).alias(name) for name in ("n_rows", *sums)),
         *(count.alias(name) for name, count in counts.items()),

@@ -7,7 +7,7 @@ from gapscout.functions.text import bare_url, site_of
 from gapscout.functions.times import week_start
 from gapscout.functions.urls import url_parameters
 from gapscout.operators.overlap import pairwise_overlap, sketch_sets, turnover
-from gapscout.operators.skew import bulky_join
+from gapscout.operators.skew import sparse_left_join
 from gapscout.operators.subtotals import Levels, cube, drill_down, sketched_subtotals, subtotals
 from gapscout.operators.trends import traffic_totals
 from gapscout.scratch import materialize
@@ -76,7 +76,7 @@ def _with_places(facts: DataFrame, cms: DataFrame) -> DataFrame:
     sections = cms.select("canonical_url", "primary_section").dropna().groupBy("canonical_url")
     sections = materialize(sections.agg(F.min("primary_section").alias("primary_section")))
     places = {"site": _site(), "canonical_url": bare_url("page")}
-    return bulky_join(facts.withColumns(places), sections, "canonical_url", "left")
+    return sparse_left_join(facts.withColumns(places), sections, "canonical_url")
 
 
 def _site() -> Column:

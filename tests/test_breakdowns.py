@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gapscout import schemas
 from gapscout.functions.urls import url_parameters
+from gapscout.operators import skew
 from gapscout.operators.overlap import merge_sketches, pairwise_overlap, sketch_sets
 from gapscout.operators.subtotals import cube, rollup, subtotals, total_level
 from gapscout.plans.statements import statement
@@ -19,7 +20,7 @@ from gapscout.plans.traffic import queries
 from gapscout.reports.breakdowns import parameter_traffic, site_overlap, traffic_subtotals
 from gapscout.sources.literals import literal_rows
 from tests.comparing import assert_same_table, rows_of, run_sql
-from tests.metrics import rows_through
+from tests.metrics import rows_shuffled, rows_through
 from tests.rows import ONSET, article, fact, frame
 
 DIMENSIONS = ("site", "desk", "week")
@@ -54,6 +55,19 @@ def test_rows_are_reduced_before_they_are_repeated_for_the_levels(spark):
     assert rows_through(found, "Expand") == 8 * 5
 
 
+def test_counted_values_are_not_shuffled_once_per_level(spark):
+    rows = spark.range(10_000).selectExpr("id % 2 AS site", "id % 3 AS desk", "id % 5 AS week", "id AS reader")
+    found = subtotals(rows, DIMENSIONS, cube(DIMENSIONS), distinct={"n": F.col("reader").cast("string")})
+    assert sum(row.n for row in found.collect()) == 8 * 10_000
+    assert rows_shuffled(found) < 2.1 * 10_000
+
+
+def test_two_columns_are_counted_independently(spark):
+    rows = literal_rows(spark, [("a", "x", 1, 1, 7), ("a", "y", 1, 1, 8), ("b", "x", 1, None, 8)], CELLS)
+    found = subtotals(rows, ["site"], rollup(["site"]), distinct={"n": F.col("reader"), "m": F.col("clicks")})
+    assert rows_of(found) == [(0, "a", 2, 1, 2), (0, "b", 1, 0, 1), (1, None, 3, 1, 2)]
+
+
 def test_a_level_must_consist_of_the_dimensions(spark):
     with pytest.raises(ValueError, match="subsets"):
         subtotals(literal_rows(spark, [], CELLS), DIMENSIONS, [("reader",)])
@@ -72,6 +86,19 @@ def test_a_shared_address_counts_once_and_real_nulls_are_no_subtotals(spark):
     ]
 
 
+def test_facts_on_other_pages_are_not_shuffled_to_meet_a_large_archive(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    facts = [fact(ONSET, "storm", 1, page=f"https://news.example/{number}") for number in range(10_000)]
+    cms = [article(str(number), "x") for number in range(100)]
+    tables = frame(session, schemas.SEARCH_FACTS, facts), frame(session, schemas.CMS_ARTICLES, cms)
+    by_broadcast = traffic_subtotals(*tables).collect()
+    monkeypatch.setattr(skew, "_MAX_BROADCAST_BYTES", 0)
+    found = traffic_subtotals(*tables)
+    assert sorted(found.collect(), key=str) == sorted(by_broadcast, key=str)
+    assert rows_shuffled(found) < 2_000
+
+
 def test_no_facts_give_no_rows(spark):
     facts, cms = frame(spark, schemas.SEARCH_FACTS, []), frame(spark, schemas.CMS_ARTICLES, [])
     for report in (traffic_subtotals(facts, cms), site_overlap(facts), parameter_traffic(facts)):
