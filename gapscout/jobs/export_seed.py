@@ -58,10 +58,11 @@ def _seed(
     settings: Settings,
 ) -> SeedReport:
     boost_from = first_boosted_date(lines_per_date, settings.seed)
-    _facts_to_discard(warehouse).replace_all(seed_facts(usable, lines_per_date, settings))
-
     n_queries = lines_per_status.get("ok", 0)
-    n_rows = n_queries * sum(lines_per_date.values())
+    rows_per_date = {day: n_queries * n_lines for day, n_lines in lines_per_date.items()}
+    _facts_to_discard(warehouse).replace_all(seed_facts(usable, lines_per_date, settings), rows_per_date)
+
+    n_rows = sum(rows_per_date.values())
     report = SeedReport(min(lines_per_date), max(lines_per_date), boost_from, lines_per_status, n_rows)
     log.info("Seeded %d rows for %d queries, %s to %s", n_rows, n_queries, report.first_date, report.last_date)
     return report
